@@ -1,0 +1,28 @@
+"""The counts that most reports share."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from turnout.plans.appointments import LABELS
+
+LABEL_RATES = ("kept_rate", "can_rate", "resch_rate", "no_show_rate")
+
+
+def tally() -> list[Column]:
+    """Aggregates of appointments that appear once each: ``n_appointments`` and ``n_no_show``."""
+    return [F.count("*").alias("n_appointments"), F.sum("appt_no_show").alias("n_no_show")]
+
+
+def add_tallies() -> list[Column]:
+    """Aggregates that add up earlier results of ``tally``."""
+    return [F.sum(name).alias(name) for name in ("n_appointments", "n_no_show")]
+
+
+def label_rates() -> list[Column]:
+    """Aggregates: the mean of each label, named as in ``LABEL_RATES``."""
+    return [F.avg(label).alias(rate) for label, rate in zip(LABELS, LABEL_RATES, strict=True)]
+
+
+def with_no_show_rate(tallies: DataFrame) -> DataFrame:
+    """Add ``no_show_rate``, which is null without appointments."""
+    return tallies.withColumn("no_show_rate", F.try_divide("n_no_show", "n_appointments"))
