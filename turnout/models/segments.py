@@ -32,12 +32,13 @@ def attendance_segments(
         .drop("n_appointments")
     )
     patients = materialize(habits, "habits")
-    if patients.isEmpty():
+    points = patients.groupBy(*LABEL_RATES).count()
+    if points.limit(2).count() < 2:
         return patients.withColumn("segment", F.lit(0))
 
     as_vector = array_to_vector(F.array(*LABEL_RATES))
     learner = KMeans(
         k=N_SEGMENTS, weightCol="count", predictionCol="segment", initSteps=4, maxIter=200, seed=0
     )
-    model = learner.fit(patients.groupBy(*LABEL_RATES).count().withColumn("features", as_vector))
+    model = learner.fit(points.withColumn("features", as_vector))
     return model.transform(patients.withColumn("features", as_vector)).drop("features")

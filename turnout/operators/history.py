@@ -66,7 +66,7 @@ def with_history(
     measures: Mapping[str, Measure],
     per_day: Step | None = None,
 ) -> DataFrame:
-    """Add a column per measure. ``day`` names a date column without nulls.
+    """Add or replace a column per measure. ``day`` names a date column without nulls.
 
     ``per_day`` may add more columns that depend on just the key and the day, usually through
     a join on the key. That join then shares the shuffle of the history and its skew handling.
@@ -101,7 +101,7 @@ def with_daily_history(
     for name, measure in measures.items():
         grains.setdefault(measure.per, {})[name] = measure
 
-    result = rows
+    result = rows.drop(*measures)
     for per, members in grains.items():
         days = daily_history(rows, [*keys, *per], day, members)
         if per_day and not per:

@@ -43,6 +43,10 @@ def lookup(
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the columns of its group. As in ``groupBy``, null keys form a group."""
+    # Groups are fewer than their rows, which the planner cannot tell. Were it to broadcast the
+    # rows, all those of a heavy key would leave the join through one task.
+    if _fits_broadcast(rows):
+        groups = F.broadcast(groups)
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same_group).drop(*renamed.values())

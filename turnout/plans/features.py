@@ -86,11 +86,11 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
     settled = F.col("appt_at") < local_time(study.settled_until)
     visits = weighted_visits(
         rows, "appt_provider_id", "appt_location_id", "appt_reason", "lead_days"
-    ).withColumn("weight", F.col("weight") * flag(settled))
+    ).withColumns(
+        {"weight": F.col("weight") * flag(settled), **calendar_columns(study), **reason_columns()}
+    )
     history = with_attendance(
-        visits,
-        SkewedKey(rows, "pat_id"),
-        per_day=lambda days: pick_cover(days.join(patients, "pat_id")),
+        visits, SkewedKey(rows, "pat_id"), per_day=lambda days: _with_patient(days, patients)
     )
 
     # An appointment without a reason is not published, but it did count as history.
@@ -98,16 +98,21 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
     staffed = with_provider(published, tables["providers"], SkewedKey(rows, "appt_provider_id"))
     placed = join_groups(staffed, route_bands(rows, tables, study), ROUTE)
     derived = {
-        **calendar_columns(study),
         **rate_band_columns(),
-        **reason_columns(),
         "appt_date": F.col("appt_day"),
         "appt_w_resp_prov": flag(sees_own_provider()),
+    }
+    return placed.withColumns(derived).select(*KEYS, "appt_location_id", *COLUMNS)
+
+
+def _with_patient(days: DataFrame, patients: DataFrame) -> DataFrame:
+    """Join the ``_patient_facts``, and work out those that depend on the day."""
+    on_the_day = {
         "pat_age": age_band(),
         "preg": flag((F.col("preg") == 1) | recently_pregnant()),
         "insurance": insurance_code(),
     }
-    return placed.withColumns(derived).select(*KEYS, "appt_location_id", *COLUMNS)
+    return pick_cover(days.join(patients, "pat_id")).withColumns(on_the_day)
 
 
 def _patient_facts(tables: Warehouse, study: Study, until: datetime) -> DataFrame:

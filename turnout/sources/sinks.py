@@ -13,19 +13,25 @@ from turnout.sources.scratch import persisted
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _COMPLETE = "_SUCCESS"
+_SPARK_OUTPUT = ("part-", _COMPLETE, "_temporary")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the Parquet table at ``path`` hold exactly these rows, and read it back.
 
-    What an earlier or a stopped write left there is replaced too, so a failed job can simply
-    be run again. A folder with anything but Spark's own output in it is refused: a mistyped
-    path must not cost other data.
+    What an earlier or a stopped write left there is replaced too, so a failed job can simply be
+    run again. A mistyped path must not cost other data, so a folder is refused unless it is
+    empty or holds a version of this table: the same columns, or some more or fewer.
     """
     spark = rows.sparkSession
-    foreign = [name for name in Folder(spark, path).names() if not _is_spark_output(name)]
+    names = Folder(spark, path).names()
+    foreign = [name for name in names if not name.lstrip(".").startswith(_SPARK_OUTPUT)]
     if foreign:
         raise FileExistsError(f"{path} is not a table to replace: it holds {foreign[0]}")
+    if any(name.startswith("part-") for name in names):
+        old, new = set(spark.read.parquet(path).columns), set(rows.columns)
+        if not (old <= new or new <= old):
+            raise FileExistsError(f"{path} holds a table with other columns")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -36,13 +42,11 @@ def replace_catalog_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last write to the table at ``path`` ran to its end."""
-    return Folder(spark, path).has(_COMPLETE)
-
-
-def _is_spark_output(name: str) -> bool:
-    return name.lstrip(".").startswith(("part-", "_", "spark-staging-"))
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``replace_table`` wrote, refusing the remains of a write that did not finish."""
+    if not Folder(spark, path).has(_COMPLETE):
+        raise FileNotFoundError(f"there is no complete table at {path}")
+    return spark.read.parquet(path)
 
 
 class MergeTable:

@@ -9,9 +9,9 @@ from turnout.functions.aggregates import sum_if
 from turnout.plans.appointments import LABELS, arrived_late
 from turnout.plans.insurance import insurance_code, pick_cover, policy_index
 from turnout.sources import Source, Warehouse
-from turnout.sources.scratch import materialize, new_folder, persisted
+from turnout.sources.scratch import materialize, new_folder
 from turnout.sources.sinks import Merge, MergeTable, replace_table
-from turnout.streaming.runner import arriving_appointments, catch_up
+from turnout.streaming.runner import arriving_appointments, catch_up, catch_up_by_batch
 from turnout.study import DEFAULT_STUDY, Study
 
 _DAILY_OUTCOMES = (
@@ -47,21 +47,20 @@ def stream_clinic_daily_outcomes(
     on_time = ~F.col("late")
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        with persisted(arrivals):
-            replace_table(arrivals.where("late").drop("late"), f"{target}/late/batch={batch}")
-            counts = arrivals.groupBy(*day).agg(
-                F.count_if(on_time).alias("n_appointments"),
-                sum_if(on_time, "appt_kept").alias("n_kept"),
-                sum_if(on_time, "appt_no_show").alias("n_no_show"),
-                F.count_if("late").alias("n_late"),
-            )
-            table.merge(batch, counts, _add_counts(day))
+        replace_table(arrivals.where("late").drop("late"), f"{target}/late/batch={batch}")
+        counts = arrivals.groupBy(*day).agg(
+            F.count_if(on_time).alias("n_appointments"),
+            sum_if(on_time, "appt_kept").alias("n_kept"),
+            sum_if(on_time, "appt_no_show").alias("n_no_show"),
+            F.count_if("late").alias("n_late"),
+        )
+        table.merge(batch, counts, _add_counts(day))
 
     columns = [*day, "pat_id", "loaded_at", "appt_kept", "appt_no_show"]
     stream = arriving_appointments(
         Warehouse(spark, source), study, *columns, arrived_late().alias("late")
     )
-    catch_up(spark, stream.writeStream.foreachBatch(update), target)
+    catch_up_by_batch(stream, update, target)
     return table.read()
 
 
@@ -88,7 +87,7 @@ def stream_insurance_mix(
         table.merge(batch, counts, _add_counts(["appt_month", "insurance"]))
 
     stream = arriving_appointments(tables, study, "pat_id", "appt_day")
-    catch_up(spark, stream.writeStream.foreachBatch(update), target)
+    catch_up_by_batch(stream, update, target)
     return table.read()
 
 

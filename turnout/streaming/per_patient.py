@@ -12,9 +12,9 @@ from turnout.operators.joins import lookup
 from turnout.plans.conditions import event_evidence
 from turnout.plans.incremental import patient_bucket
 from turnout.sources import Source, Warehouse
-from turnout.sources.scratch import new_folder, persisted
+from turnout.sources.scratch import new_folder
 from turnout.sources.sinks import MergeTable
-from turnout.streaming.runner import arriving_appointments, catch_up
+from turnout.streaming.runner import arriving_appointments, catch_up_by_batch
 from turnout.study import DEFAULT_STUDY, Study
 
 EPISODE_GAP_DAYS = 14
@@ -51,15 +51,15 @@ def stream_patient_attendance(
         return totals.join(_current_standing(latest.read()), "pat_id")
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        with persisted(arrivals.where(F.isnotnull("pat_id"))) as visits:
-            latest.merge(batch, visits, _keep_latest_visits)
-            counts = visits.groupBy("pat_id").agg(
-                F.count("*").alias("n_appointments"), F.count_if(_missed()).alias("n_no_show")
-            )
-            table.merge(batch, counts, add_attendance)
+        visits = arrivals.where(F.isnotnull("pat_id"))
+        latest.merge(batch, visits, _keep_latest_visits)
+        counts = visits.groupBy("pat_id").agg(
+            F.count("*").alias("n_appointments"), F.count_if(_missed()).alias("n_no_show")
+        )
+        table.merge(batch, counts, add_attendance)
 
     stream = arriving_appointments(Warehouse(spark, source), study, "pat_id", "appt_at", "outcome")
-    catch_up(spark, stream.writeStream.foreachBatch(update), target)
+    catch_up_by_batch(stream, update, target)
     return table.read().drop("n_no_show")
 
 
@@ -105,7 +105,7 @@ def stream_visit_episodes(
 
     columns = ["pat_id", "appt_day", "appt_no_show"]
     stream = arriving_appointments(Warehouse(spark, source), study, *columns)
-    catch_up(spark, stream.writeStream.foreachBatch(update), target)
+    catch_up_by_batch(stream, update, target)
     return table.read()
 
 
@@ -145,7 +145,7 @@ def stream_condition_registry(
         table.merge(batch, event_evidence(events, tables), _widen_dates)
 
     stream = tables.stream("clinical_events").where(F.isnotnull("startdate")).drop("loaded_at")
-    catch_up(spark, stream.writeStream.foreachBatch(update), target)
+    catch_up_by_batch(stream, update, target)
     return table.read()
 
 

@@ -1,10 +1,13 @@
 """What the streaming jobs have in common: their input and the way they are run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from turnout.plans.appointments import study_appointments
 from turnout.sources import Warehouse
+from turnout.sources.scratch import persisted
 from turnout.study import Study
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -20,6 +23,23 @@ def arriving_appointments(tables: Warehouse, study: Study, *columns: Column | st
     return rows.select("appt_id", *columns).dropDuplicates(["appt_id"])
 
 
+def catch_up_by_batch(
+    stream: DataFrame, update: Callable[[DataFrame, int], None], target: str
+) -> None:
+    """``catch_up``, calling ``update`` with the rows and the number of each batch.
+
+    A batch is always computed in full, once. Spark saves the stream's state only as the rows
+    pass, so that has to happen even when ``update`` skips a batch that it has seen before.
+    """
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with persisted(rows):
+            rows.write.format("noop").mode("append").save()
+            update(rows, batch)
+
+    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(run), target)
+
+
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     """Run a stream from its checkpoint under ``target`` until it has read all that has arrived.
 
