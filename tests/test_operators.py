@@ -85,7 +85,9 @@ def test_group_totals(spark):
 
 @few_examples
 @given(st.lists(st.tuples(keys, days_near_leap_day, st.integers(0, 2)), min_size=25, max_size=50))
-def test_history_equals_comparing_all_pairs(spark, rows):
+def test_history_equals_comparing_all_pairs(spark, rows_with_copies):
+    rows = set(rows_with_copies)
+
     def year_before(day):
         return day.replace(year=day.year - 1, day=min(day.day, 28))
 
@@ -100,7 +102,7 @@ def test_history_equals_comparing_all_pairs(spark, rows):
         )
         return key, day, value, *(sum(values) if values else None for values in spans)
 
-    table = frame(spark, "k int, day date, v int", rows)
+    table = frame(spark, "k int, day date, v int", rows_with_copies)
     measures = {span.name: Measure(F.sum, "v", span) for span in Span}
     measures["alike"] = Measure(F.sum, "v", per=("v",))
     result = with_history(table, SkewedKey(table, "k", heavy_rows=9), "day", measures)
@@ -108,9 +110,7 @@ def test_history_equals_comparing_all_pairs(spark, rows):
 
 
 def test_history_of_a_heavy_key_is_spread_over_tasks(spark):
-    rows = spark.range(8000).select(
-        F.lit(1).alias("k"), F.date_from_unix_date((F.col("id") % 400).cast("int")).alias("day")
-    )
+    rows = spark.range(8000).selectExpr("id", "1 AS k", "date_from_unix_date(int(id % 400)) AS day")
     key = SkewedKey(rows, "k", heavy_rows=100)
     with session_settings(spark, NO_COALESCING):
         assert largest_share(with_history(rows, key, "day", {"n": Measure(F.max, "day")})) < 0.3
@@ -137,7 +137,7 @@ def test_linked_history_with_a_widely_shared_owner(spark):
         series=frame(spark, "owner int, day date, v int", series),
         totals={"v": F.sum},
     )
-    assert_same_rows(result.collect(), [brute_force(*row) for row in rows])
+    assert_same_rows(result.collect(), [brute_force(*row) for row in set(rows)])
 
 
 @pytest.mark.parametrize(("combine", "brute_force"), [(F.sum, sum), (F.max, max)])

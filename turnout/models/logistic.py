@@ -44,7 +44,7 @@ def predict(
     summary is not shipped to the executors.
     """
     scores = [
-        _score(intercept, weights, features)
+        _score(intercept, weights.tolist())
         for intercept, weights in zip(
             model.interceptVector, model.coefficientMatrix.toArray(), strict=True
         )
@@ -54,7 +54,8 @@ def predict(
     odds = {f"p_{name}": F.exp(score) for name, score in zip(classes, scores, strict=True)}
     total = sum(map(F.col, odds))
     means = [F.avg(F.col(name) / total).alias(name) for name in odds]
-    return rows.withColumns(odds).groupBy("appt_id", *keep).agg(*means)
+    scored = rows.withColumn("held", _held_indicators(features)).withColumns(odds)
+    return scored.groupBy("appt_id", *keep).agg(*means)
 
 
 def indicators(features: Sequence[str]) -> list[str]:
@@ -75,6 +76,12 @@ def _one_hot(features: Sequence[str]) -> Column:
     return array_to_vector(flags.cast("array<double>")).alias("features")
 
 
-def _score(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:
-    terms = zip(indicators(features), weights, strict=True)
-    return F.expr(" + ".join(f"double({test}) * {weight}D" for test, weight in terms)) + intercept
+def _held_indicators(features: Sequence[str]) -> Column:
+    """The positions of the few ``indicators`` that hold for a row."""
+    positions = (f"if({test}, {i}, -1)" for i, test in enumerate(indicators(features)))
+    return F.filter(F.expr(f"array({', '.join(positions)})"), lambda position: position >= 0)
+
+
+def _score(intercept: float, weights: list[float]) -> Column:
+    table = F.lit(weights)
+    return F.aggregate("held", F.lit(float(intercept)), lambda score, i: score + table[i])

@@ -54,7 +54,7 @@ class _Equations:
         self._provider = SkewedKey(pairs, _PROVIDER)
 
     def unsolved(self) -> DataFrame:
-        """Per provider: the ``residual`` while all effects are 0, and the matrix's ``diagonal``."""
+        """Per provider: the ``residual`` at zero effects, the ``diagonal`` and the ``row_sum``."""
         n = F.col("n")
         excess = F.col("missed") - n * self._mean
         totals = {"patient_n": F.sum(n), "patient_excess": F.sum(excess)}
@@ -67,6 +67,7 @@ class _Equations:
                 (F.sum("missed") / F.sum(n)).alias("raw_rate"),
                 F.sum(excess - share * F.col("patient_excess")).alias("residual"),
                 (F.sum(n - share * n) + PENALTY).alias("diagonal"),
+                ((F.sum(share) + 1) * PENALTY).alias("row_sum"),
             )
         )
 
@@ -103,11 +104,11 @@ def _solve(equations: _Equations) -> DataFrame:
             sums,
             F.sum(guess * residual).alias("size"),
             F.sum(guess * F.col("product")).alias("curvature"),
-            F.max(F.abs(residual)).alias("worst"),
+            F.max(F.abs(residual) / F.col("row_sum")).alias("error_bound"),
         )
         state = materialize(observed, "provider-effects")
-        # Each diagonal entry outweighs the rest of its row by the penalty, which bounds the error.
-        if (sums.get["worst"] or 0.0) / PENALTY <= _TOLERANCE:
+        # The bound holds because the matrix has no positive entry off its diagonal.
+        if (sums.get["error_bound"] or 0.0) <= _TOLERANCE:
             return state
 
         size = sums.get["size"]

@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.functions.aggregates import Combine
 from turnout.functions.numbers import or_zero
 from turnout.operators.joins import join_groups
 from turnout.operators.skew import SkewedKey, Step
+from turnout.sources.scratch import materialize
 
 # Days are ordered as yyyymmdd numbers, in which a calendar year is a constant distance.
 _ONE_YEAR = 10_000
@@ -65,28 +66,30 @@ def with_history(
     day: str,
     measures: Mapping[str, Measure],
     per_day: Step | None = None,
+    collapse: Step = DataFrame.distinct,
 ) -> DataFrame:
-    """Add or replace a column per measure. ``day`` names a date column without nulls.
-
-    ``per_day`` may add more columns that depend on just the key and the day, usually through
-    a join on the key. That join then shares the shuffle of the history and its skew handling.
+    """The distinct rows, with a column added or replaced per measure.
+
+    Args:
+        day: A date column without nulls.
+        per_day: Adds more columns that depend on just the key and the day, usually by a join on
+            the key. That join then shares the history's shuffle and its skew handling.
+        collapse: How copies of a row become one. An ordinary key cannot have many, so for those
+            this too shares the shuffle. A heavy key's copies are collapsed before any shuffle.
     """
 
     def row_by_row(part: DataFrame) -> DataFrame:
-        if measures:
-            columns = {
-                name: _over_span(measure, measure.value, [key.name, *measure.per], day)
-                for name, measure in measures.items()
-            }
-            # Shuffling first keeps the measures' inputs out of the shuffle.
-            part = part.repartition(key.name).withColumns(columns)
-        return per_day(part) if per_day else part
-
-    return key.route(
-        rows,
-        ordinary=row_by_row,
-        heavy=lambda part: with_daily_history(part, [key.name], day, measures, per_day),
-    )
+        windows = _windows(measures, [key.name], day)
+        columns = {name: m.combine(m.value).over(windows[name]) for name, m in measures.items()}
+        history = collapse(part.repartition(key.name)).withColumns(columns)
+        return per_day(history) if per_day else history
+
+    def day_by_day(part: DataFrame) -> DataFrame:
+        # These rows are read several times. Storing them saves as many scans of the whole source.
+        stored = materialize(collapse(part), "heavy-keys")
+        return with_daily_history(stored, [key.name], day, measures, per_day)
+
+    return key.route(rows, ordinary=row_by_row, heavy=day_by_day)
 
 
 def with_daily_history(
@@ -96,7 +99,10 @@ def with_daily_history(
     measures: Mapping[str, Measure],
     per_day: Step | None = None,
 ) -> DataFrame:
-    """Like ``with_history``, for keys that all have many rows a day, such as clinics."""
+    """Add the measures by way of ``daily_history``, leaving the rows as they are.
+
+    This is the better plan when all keys have many rows a day, as clinics do.
+    """
     grains: dict[tuple[str, ...], dict[str, Measure]] = {(): {}} if per_day else {}
     for name, measure in measures.items():
         grains.setdefault(measure.per, {})[name] = measure
@@ -119,17 +125,21 @@ def daily_history(
     totals = rows.groupBy(*keys, day).agg(
         *(measure.combine(measure.value).alias(name) for name, measure in measures.items())
     )
+    others = {name: m for name, m in measures.items() if m.span is not Span.SAME_DAY}
+    windows = _windows(others, keys, day)
     return totals.withColumns(
-        {
-            name: _over_span(measure, name, keys, day)
-            for name, measure in measures.items()
-            if measure.span is not Span.SAME_DAY
-        }
+        {name: measure.combine(name).over(windows[name]) for name, measure in others.items()}
     )
 
 
-def _over_span(measure: Measure, value: Column | str, keys: Sequence[str], day: str) -> Column:
-    number = F.expr(f"year(`{day}`) * {_ONE_YEAR}L + month(`{day}`) * 100 + day(`{day}`)")
-    order = number.desc() if measure.span is Span.LATER else number
-    window = Window.partitionBy(*keys).orderBy(order).rangeBetween(*_FRAMES[measure.span])
-    return measure.combine(value).over(window)
+def _windows(
+    measures: Mapping[str, Measure], keys: Sequence[str], day: str
+) -> dict[str, WindowSpec]:
+    number = F.year(day).cast("long") * _ONE_YEAR + F.month(day) * 100 + F.dayofmonth(day)
+
+    def window(measure: Measure) -> WindowSpec:
+        group = dict.fromkeys([*keys, *measure.per])
+        order = number.desc() if measure.span is Span.LATER else number
+        return Window.partitionBy(*group).orderBy(order).rangeBetween(*_FRAMES[measure.span])
+
+    return {name: window(measure) for name, measure in measures.items()}

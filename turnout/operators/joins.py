@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.columns import named
-from turnout.operators.skew import SkewedKey
+from turnout.operators.skew import SkewedKey, shuffle_partitions
 
 
 def lookup(
@@ -32,8 +32,7 @@ def lookup(
     if not key.heavy_values:
         return facts.join(table, key.name, how)
 
-    n_lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(key.is_heavy, n_lanes).otherwise(1)
+    lanes = F.when(key.is_heavy, shuffle_partitions(facts)).otherwise(1)
     # The partition number separates even identical rows and, unlike a random salt, comes out
     # the same when a task is run again.
     dealt = facts.withColumn("_lane", F.spark_partition_id() % lanes)

@@ -23,7 +23,7 @@ def with_linked_history(
     totals: Mapping[str, Combine],
     own: Mapping[str, Combine] | None = None,
 ) -> DataFrame:
-    """Add totals over the series of all owners linked to a row's key, up to the day before.
+    """The distinct rows, with totals over their linked owners' series up to the day before.
 
     An owner's series is copied into its readers' history while they are few. Readers of a
     widely shared series look their own days up in it instead, so the work is never the number

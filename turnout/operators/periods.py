@@ -27,10 +27,10 @@ def period_index(
     """One row per key, with the ``periods`` that ``in_force`` needs for a range of days.
 
     Joining this index does not multiply the facts, as a join to the periods themselves would.
-    Periods are cut to whole days within the range. One that shares its first day with a period
-    of the same kind that started later and lasts as long can never be the newest in force, and
-    is left out. So the calendar bounds a key's array, at about one entry per day and kind,
-    however many periods the key has. A period without a start is never in force.
+    The calendar bounds a key's array, however many periods the key has: they are cut to whole
+    days within the range, and of those with the same kind and days only the newest is kept.
+    Nor is one kept that a newer one with the same first day outlasts, which in practice leaves
+    about one entry per day and kind. A period without a start is never in force.
     """
     first_day, last_day = map(F.lit, days)
     clipped = periods.where(F.col(key).isNotNull() & F.col(start).isNotNull()).withColumns(
@@ -71,8 +71,13 @@ def merge_periods(periods: DataFrame, key: SkewedKey, start: str, end: str) -> D
     """
     # Compared as a struct, an open end is later than every time.
     reach = F.struct(F.isnull(end).alias("open"), F.col(end).alias("end"))
-    starts = periods.groupBy(key.name, start).agg(F.max(reach).alias("reach"))
-    reached = with_preceding(starts, key, [start], "reached", F.max, F.col("reach"))
+
+    def longest_per_start(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key.name, start).agg(F.max(reach).alias("reach"))
+
+    reached = with_preceding(
+        periods, key, [start], "reached", F.max, F.col("reach"), collapse=longest_per_start
+    )
     opens_spell = 1 - flag(F.col("reached.open") | (F.col(start) <= F.col("reached.end")))
     numbered = with_preceding(reached, key, [start], "spells_before", F.sum, opens_spell)
     return (

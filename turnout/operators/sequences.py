@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnout.functions.aggregates import Combine, combine_pair
 from turnout.functions.numbers import or_zero
 from turnout.operators.joins import join_groups, lookup
-from turnout.operators.skew import SkewedKey
+from turnout.operators.skew import SkewedKey, Step, shuffle_partitions
 from turnout.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -17,19 +17,27 @@ _COPIES_PER_CHUNK = 10_000
 
 
 def with_preceding(
-    rows: DataFrame, key: SkewedKey, order: Order, name: str, combine: Combine, value: Column
+    rows: DataFrame,
+    key: SkewedKey,
+    order: Order,
+    name: str,
+    combine: Combine,
+    value: Column,
+    collapse: Step = lambda rows: rows,
 ) -> DataFrame:
     """Add ``combine(value)`` over the key's preceding rows as ``name``; null for its first row.
 
     An ordinary key is one window. A heavy key is cut into consecutive slices of even size, and
-    each slice continues from what the slices before it add up to.
+    each slice continues from what the slices before it add up to. Copies of a row stay, unless a
+    ``collapse`` step is given as for ``with_history``.
     """
 
     def whole(part: DataFrame) -> DataFrame:
-        return part.withColumn(name, combine(value).over(_preceding([key.name], order)))
+        together = collapse(part.repartition(key.name))
+        return together.withColumn(name, combine(value).over(_preceding([key.name], order)))
 
     def in_slices(part: DataFrame) -> DataFrame:
-        sliced = _slice(part, [key.name, *order])
+        sliced = _slice(collapse(part), [key.name, *order])
         one_slice = [key.name, "_slice"]
         carried = sliced.groupBy(*one_slice).agg(
             combine(combine(value)).over(_preceding([key.name], ["_slice"])).alias("_carried")
@@ -91,7 +99,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
         rows.withColumn("_times", times)
         .where(wanted > 0)
         .withColumn("_chunk", F.explode(chunk_starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_chunk")
+        .repartition(shuffle_partitions(rows), *rows.columns, "_chunk")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .select(*rows.columns)
     )

@@ -23,6 +23,11 @@ _HITS_AT_THRESHOLD = 200
 Step = Callable[[DataFrame], DataFrame]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 class SkewedKey:
     """A key column and its heavy values, which are measured once, when first needed.
 

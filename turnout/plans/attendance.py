@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnout import rules
 from turnout.functions.columns import named
-from turnout.functions.dates import day_of
+from turnout.functions.dates import day_of, local_time
 from turnout.functions.encode import band, flag
 from turnout.functions.numbers import or_zero
 from turnout.operators.history import Measure, Span, past_year, with_history
@@ -24,21 +24,31 @@ RATES = ("kept_perc", "can_perc", "resch_perc", "no_show_perc")
 LAST_LABELS = ("last_appt_kept", "last_appt_can", "last_appt_resc", "last_appt_no_show")
 
 
-def weighted_visits(appointments: DataFrame, *columns: str) -> DataFrame:
-    """One row per appointment, whose ``weight`` in later history is its number of copies.
+def weighted_visits(appointments: DataFrame, study: Study, *columns: Column | str) -> DataFrame:
+    """What history needs of each row, and the given columns.
 
-    Callers can set the weight to 0 to give an appointment a history without it being part of
-    anyone's.
+    A row's ``weight`` in the history of later ones is 1, or 0 while its outcome is not settled.
     """
-    visit = ["appt_id", "pat_id", "appt_at", *LABELS, *columns]
-    visits = appointments.groupBy(*visit).agg(F.count("*").alias("weight"))
-    return visits.withColumn("appt_day", day_of("appt_at"))
+    weight = flag(F.col("appt_at") < local_time(study.settled_until)).alias("weight")
+    return appointments.select("appt_id", "pat_id", "appt_at", "appt_day", *LABELS, weight, *columns)
+
+
+def with_prior_rates(appointments: DataFrame, study: Study) -> DataFrame:
+    """Each appointment once, with its labels and just the counts and ``RATES`` of its history."""
+    visits, patient = weighted_visits(appointments, study), SkewedKey(appointments, "pat_id")
+    history = with_history(visits, patient, "appt_day", _volume_measures(), collapse=_add_up_copies)
+    return history.withColumns(_volume_columns())
 
 
 def with_attendance(
     visits: DataFrame, patient: SkewedKey, per_day: Step | None = None
 ) -> DataFrame:
-    """Add the columns of ``attendance_history`` to ``weighted_visits`` that name a provider."""
+    """Collapse copies and add the columns of ``attendance_history``.
+
+    Args:
+        visits: ``weighted_visits`` with ``appt_provider_id``.
+        per_day: As for ``with_history``.
+    """
     counts = F.col("weight") > 0
     measures = _volume_measures() | {
         "previous": Measure(F.max, F.when(counts, F.struct("appt_at", "appt_id", *LABELS))),
@@ -46,7 +56,8 @@ def with_attendance(
         "met_provider": Measure(F.max, counts, per=("appt_provider_id",)),
     }
     days_since = F.datediff("appt_day", day_of("previous.appt_at"))
-    history = with_history(visits, patient, "appt_day", measures, per_day).withColumns(
+    history = with_history(visits, patient, "appt_day", measures, per_day, _add_up_copies)
+    history = history.withColumns(
         {
             **_volume_columns(),
             "no_prev_appt": flag(F.isnull("previous")),
@@ -57,6 +68,11 @@ def with_attendance(
     return _with_last_labels(history).drop(*measures)
 
 
+def _add_up_copies(visits: DataFrame) -> DataFrame:
+    visit = [name for name in visits.columns if name != "weight"]
+    return visits.groupBy(*visit).agg(F.sum("weight").alias("weight"))
+
+
 def _volume_measures() -> dict[str, Measure]:
     weight = F.col("weight")
     return {
@@ -125,7 +141,7 @@ def attendance_history(
     The rates are null without history.
     """
     rows = patient_appointments(Warehouse(spark, source)["appointments"], study)
-    visits = weighted_visits(rows, "appt_provider_id")
+    visits = weighted_visits(rows, study, "appt_provider_id")
     return with_attendance(visits, SkewedKey(rows, "pat_id")).select(
         "appt_id",
         "previous_appointments",
@@ -143,6 +159,4 @@ def prior_rate_bands(
 ) -> DataFrame:
     """The patient's earlier outcome rates and past year's visits, banded, per appointment."""
     rows = patient_appointments(Warehouse(spark, source)["appointments"], study)
-    patient = SkewedKey(rows, "pat_id")
-    history = with_history(weighted_visits(rows), patient, "appt_day", _volume_measures())
-    return history.withColumns(_volume_columns()).select("appt_id", *named(rate_band_columns()))
+    return with_prior_rates(rows, study).select("appt_id", *named(rate_band_columns()))

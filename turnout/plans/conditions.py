@@ -202,7 +202,7 @@ def recent_pregnancy(
     )
     rows = patient_appointments(tables["appointments"], study)
     dated = with_linked_history(
-        once(rows, "pat_id", "appt_day"),
+        rows.select("appt_id", "pat_id", "appt_day"),
         SkewedKey(rows, "pat_id"),
         "appt_day",
         links=active_links(tables["person_links"]).withColumnRenamed("person_id", "owner"),

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout import rules
 from turnout.functions.columns import named
 from turnout.functions.dates import local_time
 from turnout.functions.encode import flag
@@ -31,6 +32,7 @@ from turnout.plans.conditions import (
 from turnout.plans.insurance import insurance_code, pick_cover, policy_index
 from turnout.plans.layout import COLUMNS, KEYS
 from turnout.plans.patients import (
+    DEMOGRAPHICS,
     age_band,
     demographic_columns,
     home_zip,
@@ -64,11 +66,12 @@ def appointment_features(
 def study_features(tables: Warehouse, study: Study) -> DataFrame:
     """The feature table with its identifying columns and ``appt_location_id``."""
     rows = patient_appointments(tables["appointments"], study)
-    return _features(rows, tables, study, until=study.end)
+    # An appointment without a reason is not published, but it does count as history.
+    return _features(rows, tables, study, until=study.end).where(F.isnotnull("appt_reason"))
 
 
 def upcoming_features(tables: Warehouse, study: Study) -> DataFrame:
-    """``study_features`` for all bookings from now on.
+    """``study_features`` for all bookings from now on, with or without a reason.
 
     Their history is what has been settled since the study's start. Their labels mean nothing
     yet, except that they show which bookings have been called off.
@@ -83,36 +86,39 @@ def upcoming_features(tables: Warehouse, study: Study) -> DataFrame:
 
 def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime) -> DataFrame:
     patients = materialize(_patient_facts(tables, study, until), "patients")
-    settled = F.col("appt_at") < local_time(study.settled_until)
     visits = weighted_visits(
-        rows, "appt_provider_id", "appt_location_id", "appt_reason", "lead_days"
-    ).withColumns(
-        {"weight": F.col("weight") * flag(settled), **calendar_columns(study), **reason_columns()}
+        rows, study, "appt_provider_id", "appt_location_id", "appt_reason", "lead_days"
     )
     history = with_attendance(
         visits, SkewedKey(rows, "pat_id"), per_day=lambda days: _with_patient(days, patients)
     )
-
-    # An appointment without a reason is not published, but it did count as history.
-    published = history.where(F.isnotnull("appt_reason"))
-    staffed = with_provider(published, tables["providers"], SkewedKey(rows, "appt_provider_id"))
-    placed = join_groups(staffed, route_bands(rows, tables, study), ROUTE)
+    staffed = with_provider(history, tables["providers"], SkewedKey(rows, "appt_provider_id"))
+    placed = join_groups(staffed, route_bands(rows, patients, tables, study), ROUTE)
     derived = {
+        **calendar_columns(study),
+        **reason_columns(),
         **rate_band_columns(),
         "appt_date": F.col("appt_day"),
         "appt_w_resp_prov": flag(sees_own_provider()),
+        "insurance": insurance_code(),
     }
-    return placed.withColumns(derived).select(*KEYS, "appt_location_id", *COLUMNS)
+    unpacked = placed.select("*", "traits.*", "specialties.*").withColumns(derived)
+    return unpacked.select(*KEYS, "appt_location_id", *COLUMNS)
 
 
 def _with_patient(days: DataFrame, patients: DataFrame) -> DataFrame:
-    """Join the ``_patient_facts``, and work out those that depend on the day."""
-    on_the_day = {
-        "pat_age": age_band(),
-        "preg": flag((F.col("preg") == 1) | recently_pregnant()),
-        "insurance": insurance_code(),
-    }
-    return pick_cover(days.join(patients, "pat_id")).withColumns(on_the_day)
+    """Join the ``_patient_facts``, and work out those that depend on the day.
+
+    Finished features travel on in one struct, ``traits``. As separate columns they make the
+    code that Spark generates for the later joins too large for the JVM to optimise.
+    """
+    constant = ["income", *DEMOGRAPHICS, *rules.LASTING_CONDITIONS]
+    on_the_day = {"pat_age": age_band(), "preg": flag((F.col("preg") == 1) | recently_pregnant())}
+    return (
+        pick_cover(days.join(patients, "pat_id"))
+        .withColumn("traits", F.struct(*constant, *named(on_the_day)))
+        .drop(*constant, "preg")
+    )
 
 
 def _patient_facts(tables: Warehouse, study: Study, until: datetime) -> DataFrame:
@@ -138,15 +144,14 @@ def patient_profile(spark: SparkSession, source: Source, study: Study = DEFAULT_
     """
     tables = Warehouse(spark, source)
     areas = _best_zip_rows(tables["zip_areas"])
-    demographics = demographic_columns()
     registration = ["pat_responsible_provider_id", "pat_date_of_birth"]
     patients = study_patients(
-        tables, study, *registration, *named(demographics), "pat_income", home_zip()
+        tables, study, *registration, *named(demographic_columns()), "pat_income", home_zip()
     )
     housed = lookup(with_income_band(patients, areas), areas.drop("income"), "zip").select(
         "pat_id",
         *registration,
-        *demographics,
+        *DEMOGRAPHICS,
         "income",
         "imputed",
         F.col("lat").alias("pat_lat"),

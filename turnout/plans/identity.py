@@ -10,7 +10,7 @@ from turnout.operators.components import connected_components
 from turnout.operators.joins import lookup
 from turnout.operators.linked import with_linked_history
 from turnout.operators.skew import SkewedKey
-from turnout.plans.appointments import once, patient_appointments
+from turnout.plans.appointments import patient_appointments
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize
 from turnout.study import DEFAULT_STUDY, Study
@@ -65,9 +65,10 @@ def person_level_history(
     patient = SkewedKey(rows, "pat_id")
     shared = materialize(_shared_links(tables["person_links"]), "shared-links")
     sharing = shared.select("pat_id", "crowd", F.lit(True).alias("shares")).distinct()
-    visits = lookup(once(rows, "pat_id", "appt_day", "appt_no_show"), sharing, patient)
+    visits = lookup(rows.select("appt_id", "pat_id", "appt_day", "appt_no_show"), sharing, patient)
     daily = (
         visits.where("shares")
+        .distinct()
         .groupBy("pat_id", "crowd", "appt_day")
         .agg(F.count("*").alias("linked"), F.sum("appt_no_show").alias("linked_no_show"))
     )

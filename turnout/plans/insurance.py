@@ -13,7 +13,7 @@ from turnout.operators.history import with_history
 from turnout.operators.joins import lookup
 from turnout.operators.periods import in_force, merge_periods, period_index
 from turnout.operators.skew import SkewedKey
-from turnout.plans.appointments import once, study_appointments
+from turnout.plans.appointments import study_appointments
 from turnout.sources import Source, Warehouse
 from turnout.study import DEFAULT_STUDY, Study
 
@@ -42,50 +42,64 @@ def policy_index(tables: Warehouse, first: datetime, last: datetime) -> DataFram
 
 
 def pick_cover(indexed: DataFrame) -> DataFrame:
-    """Replace a joined ``policy_index`` by the ``cover`` at 00:00 of ``appt_day``.
+    """Replace a joined ``policy_index`` by what ``cover`` needs to know about ``appt_day``."""
 
-    That is an array with the newest policy of each kind in force. The latest start comes first,
-    and of equal starts the lowest code.
-    """
-
-    def newest(code: int) -> Column:
+    def newest_start(code: int) -> Column:
         of_kind = F.filter("periods", lambda policy: policy.insurance == code)
-        start = F.array_max(of_kind.policy_start_dt).alias("policy_start_dt")
-        return F.struct(start, F.lit(-code).alias("precedence"), F.lit(code).alias("insurance"))
+        return F.array_max(of_kind.policy_start_dt)
 
-    kinds = F.sort_array(F.array(*map(newest, rules.INSURANCE_CODES)), asc=False)
     return (
         indexed.withColumn("periods", in_force("appt_day"))
-        .withColumn("cover", F.filter(kinds, lambda kind: kind.policy_start_dt.isNotNull()))
+        .withColumns({_since(code): newest_start(code) for code in rules.INSURANCE_CODES})
         .drop("periods")
     )
 
 
 def with_cover(
-    visits: DataFrame, patient: SkewedKey, index: DataFrame, how: str = "left"
+    appointments: DataFrame, index: DataFrame, *columns: str, how: str = "left"
 ) -> DataFrame:
-    """Join a ``policy_index`` and ``pick_cover``; for a heavy patient just once per day."""
+    """Each appointment once, with the given columns and its ``pick_cover`` from the index."""
     return with_history(
-        visits,
-        patient,
+        appointments.select("appt_id", "pat_id", "appt_day", *columns),
+        SkewedKey(appointments, "pat_id"),
         "appt_day",
         measures={},
         per_day=lambda days: pick_cover(days.join(index, "pat_id", how)),
     )
 
 
+def cover() -> Column:
+    """After ``pick_cover``: an array with the newest policy of each kind in force at 00:00.
+
+    The latest start comes first, and of equal starts the lowest code.
+    """
+    kinds = [
+        F.struct(
+            F.col(_since(code)).alias("policy_start_dt"),
+            F.lit(-code).alias("precedence"),
+            F.lit(code).alias("insurance"),
+        )
+        for code in rules.INSURANCE_CODES
+    ]
+    held = F.filter(F.array(*kinds), lambda kind: kind.policy_start_dt.isNotNull())
+    return F.sort_array(held, asc=False)
+
+
 def insurance_code() -> Column:
-    """The published ``insurance``: the first kind in ``cover``, if there is any."""
-    return F.coalesce(F.get("cover", 0).insurance, F.lit(rules.UNINSURED)).alias("insurance")
+    """The published ``insurance``: the first kind in the ``cover``, if there is any."""
+    return F.coalesce(F.get(cover(), 0).insurance, F.lit(rules.UNINSURED)).alias("insurance")
+
+
+def _since(code: int) -> str:
+    return f"insured_{code}_since"
 
 
 def insurance_as_of(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The kind of insurance in force on the day of each appointment, and since when."""
     tables = Warehouse(spark, source)
     rows = study_appointments(tables["appointments"], study)
-    index = policy_index(tables, study.start, study.end)
-    covered = with_cover(once(rows, "pat_id", "appt_day"), SkewedKey(rows, "pat_id"), index)
-    since = F.get("cover", 0).policy_start_dt.alias("policy_start_dt")
+    covered = with_cover(rows, policy_index(tables, study.start, study.end))
+    since = F.get(cover(), 0).policy_start_dt.alias("policy_start_dt")
     return covered.select("appt_id", insurance_code(), since)
 
 

@@ -29,12 +29,10 @@ def history_at_booking(
         F.isnotnull("pat_id") & (F.col("appt_at") < local_time(study.end))
     )
     as_of = F.when(in_window(study), F.least(day_of("appt_create_timestamp"), "appt_day"))
-    visits = once(rows, "pat_id", "appt_day", "appt_no_show", as_of.alias("as_of_day"))
-
     # An appointment enters the timeline twice: as history on its own day, and as a question on
     # the day it was booked.
-    entries = F.posexplode(F.array("appt_day", "as_of_day")).alias("entry", "day")
-    timeline = visits.select("appt_id", "pat_id", "appt_no_show", entries).dropna(subset="day")
+    entries = F.posexplode(F.array("appt_day", as_of)).alias("entry", "day")
+    timeline = rows.select("appt_id", "pat_id", "appt_no_show", entries).dropna(subset="day")
     is_history = F.col("entry") == 0
     measures = {
         "n_prior": Measure(F.sum, F.when(is_history, 1)),

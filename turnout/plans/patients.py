@@ -16,6 +16,8 @@ from turnout.plans.appointments import once, patient_appointments
 from turnout.sources import Source, Warehouse
 from turnout.study import DEFAULT_STUDY, Study
 
+DEMOGRAPHICS = ("pat_family_size", "ethnicity", "race", "language", "gender")
+
 
 def live_patients(patients: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per undeleted patient, with ``pat_id`` and the given columns."""

@@ -66,14 +66,16 @@ def distance_band() -> Column:
     return band(F.col("miles"), rules.DISTANCE_BANDS, rules.UNKNOWN_DISTANCE).alias("appt_dist")
 
 
-def route_bands(appointments: DataFrame, tables: Warehouse, study: Study) -> DataFrame:
-    """The distance bands of every route that live patients take to the appointments.
+def route_bands(
+    appointments: DataFrame, patients: DataFrame, tables: Warehouse, study: Study
+) -> DataFrame:
+    """The distance bands of every route from the patients' ``zip`` to their appointments.
 
     There is a row per route and band, with the least ``miles`` behind it. Conflicting positions
     are thus settled once per route, and can at most give an appointment a row per band. The
     result is stored so that the planner sees how small it is.
     """
-    homes = live_patients(tables["patients"], home_zip())
+    homes = patients.select("pat_id", "zip")
     routes = lookup(appointments, homes, "pat_id", "inner").select(*ROUTE).distinct()
     bands = with_miles(routes, tables, study).groupBy(*ROUTE, distance_band())
     return materialize(bands.agg(F.min("miles").alias("miles")), "routes")
@@ -93,7 +95,8 @@ def travel_distance_band(
 ) -> DataFrame:
     """The distance from the patient's home ZIP to the clinic of each appointment, and its band."""
     tables = Warehouse(spark, source)
-    bands = route_bands(patient_appointments(tables["appointments"], study), tables, study)
+    rows = patient_appointments(tables["appointments"], study)
+    bands = route_bands(rows, live_patients(tables["patients"], home_zip()), tables, study)
     visits = live_patient_visits(tables, study, ["appt_location_id"], [home_zip()])
     return join_groups(visits, bands, ROUTE).select("appt_id", "appt_dist", "miles")
 

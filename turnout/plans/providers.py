@@ -17,7 +17,7 @@ SPECIALTIES = tuple(rules.TYPED_SPECIALTY_PATTERNS)
 
 
 def with_provider(visits: DataFrame, providers: DataFrame, provider: SkewedKey) -> DataFrame:
-    """Add ``appt_prov_usual_loc`` and the specialty flags, which are null for unknown providers.
+    """Add ``appt_prov_usual_loc`` and ``specialties``, a struct of flags or null if unknown.
 
     The specialty texts are matched once per provider, not once per appointment.
     """
@@ -29,7 +29,9 @@ def with_provider(visits: DataFrame, providers: DataFrame, provider: SkewedKey)
         for name in SPECIALTIES
     }
     described = providers.select(
-        F.col("prov_id").alias(provider.name), "prov_usual_location_id", *named(specialties)
+        F.col("prov_id").alias(provider.name),
+        "prov_usual_location_id",
+        F.struct(*named(specialties)).alias("specialties"),
     )
     at_usual_clinic = F.col("appt_location_id") == F.col("prov_usual_location_id")
     return (
@@ -47,4 +49,4 @@ def provider_features(
     rows = study_appointments(tables["appointments"], study)
     visits = once(rows, "appt_provider_id", "appt_location_id")
     described = with_provider(visits, tables["providers"], SkewedKey(rows, "appt_provider_id"))
-    return described.select("appt_id", "appt_prov_usual_loc", *SPECIALTIES)
+    return described.select("appt_id", "appt_prov_usual_loc", "specialties.*")

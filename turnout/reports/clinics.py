@@ -92,7 +92,7 @@ def approx_wait_quantiles(
     as small and as easy to merge as a quantile sketch, and has no error.
     """
     rows = study_appointments(Warehouse(spark, source)["appointments"], study)
-    visits = once(rows, "pat_id", "appt_day", "appt_location_id", "lead_days")
+    visits = rows.select("appt_id", "pat_id", "appt_day", "appt_location_id", "lead_days")
     last_day = {"last_day": Measure(F.max, F.when(F.isnotnull("pat_id"), F.col("appt_day")))}
     waits = {
         "lead_time": {"n_days": F.col("lead_days")},

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from turnout.functions.aggregates import sum_if
 from turnout.functions.columns import named, row_per_entry
-from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import (
     LABELS,
     calendar_columns,
@@ -84,8 +83,7 @@ def no_show_by_insurance_and_age(
     patients = live_patients(tables["patients"], "pat_date_of_birth").join(
         policy_index(tables, study.start, study.end), "pat_id", "left"
     )
-    visits = once(rows, "pat_id", "appt_day", "appt_no_show")
-    covered = with_cover(visits, SkewedKey(rows, "pat_id"), patients, how="inner")
+    covered = with_cover(rows, patients, "appt_no_show", how="inner")
     groups = covered.groupBy(insurance_code(), age_band().alias("pat_age"))
     return with_no_show_rate(groups.agg(*tally()))
 

@@ -89,12 +89,13 @@ def no_show_streaks(spark: SparkSession, source: Source, study: Study = DEFAULT_
     rows = patient_appointments(Warehouse(spark, source)["appointments"], study)
     # The no-shows of one run are followed by the same number of other appointments.
     numbered = with_preceding(
-        once(rows, "pat_id", "appt_at", "appt_no_show"),
+        rows.select("appt_id", "pat_id", "appt_at", "appt_no_show"),
         SkewedKey(rows, "pat_id"),
         order=[F.desc("appt_at"), F.desc("appt_id")],
         name="others_after",
         combine=F.sum,
         value=1 - F.col("appt_no_show"),
+        collapse=DataFrame.distinct,
     )
     runs = (
         numbered.where(F.col("appt_no_show") == 1)
@@ -127,7 +128,7 @@ def return_after_miss(
     rows = live_appointments(Warehouse(spark, source)["appointments"]).where(
         F.isnotnull("pat_id") & (F.col("appt_at") > local_time(study.start)) & (missed | kept)
     )
-    visits = once(rows, "pat_id", "appt_at", "appt_day", "appt_provider_id", "outcome")
+    visits = rows.select("appt_id", "pat_id", "appt_at", "appt_day", "appt_provider_id", "outcome")
     kept_visit = F.when(kept, F.struct("appt_at", "appt_id", "appt_provider_id"))
     measures = {"back": Measure(F.min, kept_visit, Span.LATER)}
     same_provider = flag(F.col("back.appt_provider_id") == F.col("appt_provider_id"))

@@ -13,7 +13,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries in the folder; none if it does not exist."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
@@ -21,6 +21,10 @@ class Folder:
         """Whether the folder exists."""
         return self._files.exists(self._root)
 
+    def is_empty(self) -> bool:
+        """Whether the folder has no entries or does not exist."""
+        return not self.exists() or len(self._files.listStatus(self._root)) == 0
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._root.suffix(f"/{name}"))

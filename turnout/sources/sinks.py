@@ -82,12 +82,13 @@ class MergeTable:
     def merge(self, batch: int, changes: DataFrame, combine: Merge) -> None:
         """Replace the touched partitions by ``combine(their rows, changes)``.
 
-        A batch that was merged before is skipped.
+        A batch that was merged before is skipped. ``combine`` must leave at least one row in
+        each of these partitions, or Spark would not overwrite it.
         """
         self._publish_staged()
         if self._applied.has(str(batch)):
             return
-        if not self._applied.exists():
+        if self._applied.is_empty():
             first = combine(self.read(), changes).withColumn("part", self._partition)
             self._publish(batch, first, overwrite="static")
             return
@@ -98,7 +99,7 @@ class MergeTable:
         self._publish_staged()
 
     def _stored(self) -> DataFrame:
-        if not self._applied.exists():
+        if self._applied.is_empty():
             return small_table(self._spark, [], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(self._rows)
 
