@@ -1,7 +1,9 @@
 """What the streaming jobs have in common: their input and the way they are run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +22,22 @@ def arriving_appointments(tables: Warehouse, study: Study, *columns: Column | st
     The state is one id per appointment of the study window, spread evenly over the executors.
     """
     rows = study_appointments(tables.stream("appointments"), study)
-    return rows.select("appt_id", *columns).dropDuplicates(["appt_id"])
+    return _thin_out_copies(rows.select("appt_id", *columns)).dropDuplicates(["appt_id"])
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Keep one copy of an appointment per Arrow batch.
+
+    On a stream, ``dropDuplicates`` has no step before its shuffle, so a row that a faulty feed
+    repeats millions of times would otherwise arrive at one task in full.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["appt_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(first_copies, rows.schema)
 
 
 def catch_up_by_batch(
