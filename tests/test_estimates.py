@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from tests.builders import appointment, at, by_key, patient, write_tables
-from tests.compare import assert_matches_sql, connect
+from tests.builders import appointment, at, by_key, frame, patient, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 from turnout.definitions import with_shared_terms
 from turnout.models.odds import no_show_odds_ratios, odds_ratios
 from turnout.models.provider_effects import PENALTY, adjusted_provider_rates
 from turnout.models.risk import (
+    calibration,
     clinic_no_show_forecast,
     no_show_classifier,
     outcome_classifier,
@@ -57,6 +58,13 @@ def test_no_show_risk_holds_up_on_the_last_year(spark, sample_source):
     assert log_loss(np.where(missed, risk, 1 - risk)) < log_loss(np.where(missed, usual, 1 - usual))
 
 
+def test_calibration_steps(spark):
+    risks = [(0.0, 0), (0.04, 1), (0.05, 0), (0.96, 1), (1.0, 1)]
+    steps = calibration(frame(spark, "p_no_show double, appt_no_show int", risks))
+    expected = [(0, 2, 1, 0.02, 0.5), (5, 1, 0, 0.05, 0.0), (95, 2, 2, 0.98, 1.0)]
+    assert_same_rows(steps.collect(), expected)
+
+
 def test_outcome_chances_beat_the_usual_shares(spark, sample_source):
     result = outcome_classifier(spark, sample_source)
     known = "AND outcome <> 'unknown'"

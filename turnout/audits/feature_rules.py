@@ -1,13 +1,16 @@
 """Audits of single features: where the rule behind one is ambiguous, incomplete or leaks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout import rules
+from turnout.functions.columns import row_per_entry
 from turnout.functions.dates import day_of
-from turnout.functions.encode import flag
+from turnout.functions.encode import first_match, flag
 from turnout.operators.joins import lookup
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import once, patient_appointments
+from turnout.plans.attendance import RATES, rate_band_columns, with_prior_rates
 from turnout.plans.conditions import (
     ALL_CONDITIONS,
     PUBLISHED_CONDITIONS,
@@ -15,7 +18,7 @@ from turnout.plans.conditions import (
     event_evidence,
     pooled_evidence,
 )
-from turnout.plans.insurance import policy_index, with_cover
+from turnout.plans.insurance import cover, policy_index, with_cover
 from turnout.plans.patients import live_patients
 from turnout.sources import Source, Warehouse
 from turnout.sources.literals import small_table
@@ -32,7 +35,7 @@ def insurance_conflicts(
     tables = Warehouse(spark, source)
     rows = patient_appointments(tables["appointments"], study)
     index = policy_index(tables, study.start, study.end)
-    covered = with_cover(once(rows, "pat_id", "appt_day"), SkewedKey(rows, "pat_id"), index)
+    covered = with_cover(rows, index).withColumn("cover", cover())
     first, second = F.get("cover", 0), F.get("cover", 1)
     return covered.where(F.array_size("cover") > 1).select(
         "appt_id",
@@ -43,6 +46,38 @@ def insurance_conflicts(
     )
 
 
+def last_rate_band_audit(
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """What the last band of each earlier-rate feature is made of, and how the parts differ.
+
+    That band holds high rates, but also patients with no history, those whose zero rests on too
+    little of it, and rates that fall between the other bands. If their no-show rates are far
+    apart, the band hides signal from a model.
+    """
+    rows = patient_appointments(Warehouse(spark, source)["appointments"], study)
+    bands = rate_band_columns()
+    highest_banded = max(highest for _, highest, _ in rules.RATE_BANDS)
+
+    def cause(name: str) -> Column:
+        rate = F.col(name)
+        causes = (
+            (rate.isNull(), "no_history"),
+            (rate == 0, "little_history"),
+            (rate > highest_banded, "high_rate"),
+        )
+        return F.when(bands[name] == rules.OTHER_RATE, first_match(causes, "between_bands"))
+
+    per_feature = row_per_entry("feature", {name: {"cause": cause(name)} for name in RATES})
+    return (
+        with_prior_rates(rows, study)
+        .select(per_feature, "appt_no_show")
+        .where(F.isnotnull("cause"))
+        .groupBy("feature", "cause")
+        .agg(F.count("*").alias("n_appointments"), F.avg("appt_no_show").alias("no_show_rate"))
+    )
+
+
 def condition_source_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Per condition, the live patients who have it by chart, by events or by both.
 

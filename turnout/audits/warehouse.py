@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from turnout.functions.aggregates import sum_if
 from turnout.functions.columns import row_per_entry
-from turnout.functions.numbers import or_zero
+from turnout.functions.encode import flag
+from turnout.functions.numbers import finite
 from turnout.functions.text import fold
 from turnout.plans.appointments import once, study_appointments
 from turnout.plans.patients import home_zip
@@ -38,6 +39,8 @@ FOREIGN_KEYS = {
     ("payers", "payer_name_id"): (("policies", "payer_name_id"),),
 }
 
+_LOOKUP_KEY = ["lookup_name", "lookup_key"]
+
 
 def source_schema_check(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of every source column are null or blank; worth a look before a refresh.
@@ -119,43 +122,57 @@ def lookup_key_conflicts(
     Each appointment that reaches such a key can get several rows in the feature table.
     """
     tables = Warehouse(spark, source)
-    visits = once(study_appointments(tables["appointments"], study), "pat_id", "appt_location_id")
-
-    def reached_through(keys: DataFrame) -> DataFrame:
-        id_column, key_column = keys.columns
-        return (
-            visits.groupBy(id_column)
-            .count()
-            .join(keys, id_column)
-            .groupBy(F.col(key_column).alias("lookup_key"))
-            .agg(F.sum("count").alias("n_appointments"))
-        )
-
-    zips = _conflicts(
-        "zip_areas",
-        tables["zip_areas"].select(fold("zip").alias("lookup_key"), "income", "lat", "lng"),
-        reached_through(tables["patients"].select("pat_id", home_zip()).distinct()),
-    )
-    clinics = _conflicts(
-        "location_coords",
-        clinic_positions(tables["location_coords"], study).toDF("lookup_key", "lat", "lng"),
-        reached_through(clinic_names(tables["locations"])),
+    entries = _lookup_entries(tables, study)
+    return (
+        entries.groupBy(*entries.columns)
+        .count()
+        .groupBy(*_LOOKUP_KEY)
+        .agg(F.count("*").alias("n_versions"), F.sum("count").alias("n_rows"))
+        .where(F.col("n_versions") > 1)
+        .join(_lookup_demand(tables, study), _LOOKUP_KEY, "left")
+        .fillna(0)
     )
-    return zips.union(clinics)
 
 
-def _conflicts(lookup_name: str, entries: DataFrame, reached: DataFrame) -> DataFrame:
-    versions = entries.where(F.isnotnull("lookup_key")).groupBy(*entries.columns).count()
+def lookup_key_gaps(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """ZIPs and clinic names that appointments need a position for, but that have none.
+
+    This is the work list for whoever keeps the two lookups: every appointment counted here has
+    an unknown distance. ``listed`` is 1 if the key has rows, though none with both coordinates.
+    """
+    tables = Warehouse(spark, source)
+    has_position = finite("lat").isNotNull() & finite("lng").isNotNull()
+    keys = _lookup_entries(tables, study).groupBy(*_LOOKUP_KEY)
     return (
-        versions.groupBy("lookup_key")
-        .agg(F.count("*").alias("n_versions"), F.sum("count").alias("n_rows"))
-        .where(F.col("n_versions") > 1)
-        .join(reached, "lookup_key", "left")
-        .select(
-            F.lit(lookup_name).alias("lookup_name"),
-            "lookup_key",
-            "n_versions",
-            "n_rows",
-            or_zero("n_appointments").alias("n_appointments"),
-        )
+        _lookup_demand(tables, study)
+        .join(keys.agg(F.max(has_position).alias("placed")), _LOOKUP_KEY, "left")
+        .where(flag(F.col("placed")) == 0)
+        .select(*_LOOKUP_KEY, flag(F.isnotnull("placed")).alias("listed"), "n_appointments")
     )
+
+
+def _lookup_entries(tables: Warehouse, study: Study) -> DataFrame:
+    """The rows of both hand-kept lookups that have a key, repeats included."""
+    zips = tables["zip_areas"].select(fold("zip").alias("lookup_key"), "income", "lat", "lng")
+    clinics = clinic_positions(tables["location_coords"], study)
+    return _both_lookups(zips, clinics.withColumnRenamed("clinic_name", "lookup_key"))
+
+
+def _lookup_demand(tables: Warehouse, study: Study) -> DataFrame:
+    """The ``n_appointments`` that ask for each key of the lookups, deleted patients' too."""
+    visits = once(study_appointments(tables["appointments"], study), "pat_id", "appt_location_id")
+
+    def through(id_column: str, keys: DataFrame) -> DataFrame:
+        per_id = visits.groupBy(id_column).count()
+        return per_id.join(keys.toDF(id_column, "lookup_key"), id_column).drop(id_column)
+
+    zips = through("pat_id", tables["patients"].select("pat_id", home_zip()).distinct())
+    clinics = through("appt_location_id", clinic_names(tables["locations"]))
+    keys = _both_lookups(zips, clinics).groupBy(*_LOOKUP_KEY)
+    return keys.agg(F.sum("count").alias("n_appointments"))
+
+
+def _both_lookups(zips: DataFrame, clinics: DataFrame) -> DataFrame:
+    zips = zips.withColumn("lookup_name", F.lit("zip_areas"))
+    clinics = clinics.withColumn("lookup_name", F.lit("location_coords"))
+    return zips.unionByName(clinics, allowMissingColumns=True).where(F.isnotnull("lookup_key"))

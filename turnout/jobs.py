@@ -54,10 +54,12 @@ _JOBS = (
     warehouse.source_schema_check,
     warehouse.unmatched_references,
     warehouse.lookup_key_conflicts,
+    warehouse.lookup_key_gaps,
     feed.appointment_attrition,
     feed.outcome_indicator_audit,
     feed.late_arrival_profile,
     feature_rules.insurance_conflicts,
+    feature_rules.last_rate_band_audit,
     feature_rules.condition_source_agreement,
     feature_rules.diagnosis_leakage,
     vocabulary.specialty_frequencies,
@@ -87,6 +89,7 @@ _JOBS = (
     per_patient.stream_visit_episodes,
     per_patient.stream_condition_registry,
     risk.no_show_classifier,
+    risk.no_show_calibration,
     risk.outcome_classifier,
     risk.clinic_no_show_forecast,
     risk.reminder_call_list,

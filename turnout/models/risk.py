@@ -33,6 +33,26 @@ def no_show_classifier(
     return scored.select("appt_id", "appt_no_show", "p_no_show")
 
 
+def no_show_calibration(
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Predicted beside actual no-show rates of the last year, in steps of five points of risk.
+
+    Overbooking and call lists take the risks at face value; this shows where that is safe.
+    """
+    return calibration(_held_out_risk(Warehouse(spark, source), study))
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """``no_show_calibration`` of any appointments with ``p_no_show`` and ``appt_no_show``."""
+    step = F.least(F.floor(F.col("p_no_show") * 20), F.lit(19))
+    return scored.groupBy((step * 5).cast("int").alias("from_percent")).agg(
+        *tally(),
+        F.avg("p_no_show").alias("predicted_rate"),
+        F.avg("appt_no_show").alias("no_show_rate"),
+    )
+
+
 def clinic_no_show_forecast(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
