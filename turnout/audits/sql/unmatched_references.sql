@@ -1,42 +1,43 @@
-WITH ids (table_name, column_name, id, found) AS (
-    SELECT 'appointments', 'appt_patient_id', appt_patient_id,
-           appt_patient_id IN (SELECT pat_id FROM patients) FROM appointments
-    UNION ALL
-    SELECT 'person_links', 'pat_id', pat_id,
-           pat_id IN (SELECT pat_id FROM patients) FROM person_links
-    UNION ALL
-    SELECT 'diagnoses', 'patient_id', patient_id,
-           patient_id IN (SELECT pat_id FROM patients) FROM diagnoses
-    UNION ALL
-    SELECT 'policies', 'patient_id', patient_id,
-           patient_id IN (SELECT pat_id FROM patients) FROM policies
-    UNION ALL
-    SELECT 'appointments', 'appt_provider_id', appt_provider_id,
-           appt_provider_id IN (SELECT prov_id FROM providers) FROM appointments
-    UNION ALL
-    SELECT 'patients', 'pat_responsible_provider_id', pat_responsible_provider_id,
-           pat_responsible_provider_id IN (SELECT prov_id FROM providers) FROM patients
-    UNION ALL
-    SELECT 'appointments', 'appt_location_id', appt_location_id,
-           appt_location_id IN (SELECT location_id FROM locations) FROM appointments
-    UNION ALL
-    SELECT 'providers', 'prov_usual_location_id', prov_usual_location_id,
-           prov_usual_location_id IN (SELECT location_id FROM locations) FROM providers
-    UNION ALL
-    SELECT 'clinical_events', 'personid', personid,
-           personid IN (SELECT person_id FROM person_links) FROM clinical_events
-    UNION ALL
-    SELECT 'clinical_events', 'eventcodeid', eventcodeid,
-           eventcodeid IN (SELECT eventcodeid FROM event_codes) FROM clinical_events
-    UNION ALL
-    SELECT 'policies', 'payer_name_id', payer_name_id,
-           payer_name_id IN (SELECT payer_name_id FROM payers) FROM policies
+WITH pointers (table_name, column_name, ids, known) AS (
+    VALUES
+        ('appointments', 'appt_patient_id',
+         ARRAY(SELECT appt_patient_id FROM appointments),
+         ARRAY(SELECT pat_id FROM patients)),
+        ('person_links', 'pat_id',
+         ARRAY(SELECT pat_id FROM person_links),
+         ARRAY(SELECT pat_id FROM patients)),
+        ('diagnoses', 'patient_id',
+         ARRAY(SELECT patient_id FROM diagnoses),
+         ARRAY(SELECT pat_id FROM patients)),
+        ('policies', 'patient_id',
+         ARRAY(SELECT patient_id FROM policies),
+         ARRAY(SELECT pat_id FROM patients)),
+        ('appointments', 'appt_provider_id',
+         ARRAY(SELECT appt_provider_id FROM appointments),
+         ARRAY(SELECT prov_id FROM providers)),
+        ('patients', 'pat_responsible_provider_id',
+         ARRAY(SELECT pat_responsible_provider_id FROM patients),
+         ARRAY(SELECT prov_id FROM providers)),
+        ('appointments', 'appt_location_id',
+         ARRAY(SELECT appt_location_id FROM appointments),
+         ARRAY(SELECT location_id FROM locations)),
+        ('providers', 'prov_usual_location_id',
+         ARRAY(SELECT prov_usual_location_id FROM providers),
+         ARRAY(SELECT location_id FROM locations)),
+        ('clinical_events', 'personid',
+         ARRAY(SELECT personid FROM clinical_events),
+         ARRAY(SELECT person_id FROM person_links)),
+        ('clinical_events', 'eventcodeid',
+         ARRAY(SELECT eventcodeid FROM clinical_events),
+         ARRAY(SELECT eventcodeid FROM event_codes)),
+        ('policies', 'payer_name_id',
+         ARRAY(SELECT payer_name_id FROM policies),
+         ARRAY(SELECT payer_name_id FROM payers))
 )
 SELECT
     table_name, column_name,
-    count(*) AS n_rows,
-    count(*) FILTER (id IS NULL) AS n_null,
-    count(id) FILTER (found IS NOT TRUE) AS n_unmatched,
-    count(DISTINCT id) FILTER (found IS NOT TRUE) AS n_unmatched_ids
-FROM ids
-GROUP BY ALL
+    len(ids) AS n_rows,
+    len(ids) - list_count(ids) AS n_null,
+    len(unmatched) AS n_unmatched,
+    len(list_distinct(unmatched)) AS n_unmatched_ids
+FROM (SELECT *, list_filter(ids, lambda id: NOT list_contains(known, id)) AS unmatched FROM pointers)
