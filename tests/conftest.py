@@ -43,7 +43,7 @@ def cluster_plans(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_source() -> str:
-    """A small clinic network, with enough appointments to judge a model by."""
+    """A small clinic network, with enough appointments to test a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

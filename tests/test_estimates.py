@@ -72,7 +72,8 @@ def test_outcome_chances_beat_the_usual_shares(spark, sample_source):
     assert_matches_sql(result.select("appt_id", "outcome"), labels, sample_source)
 
     scored = result.collect()
-    counts = dict(query(sample_source, f"SELECT outcome, count(*) FROM {TRAINING} {known} GROUP BY 1"))
+    per_outcome = f"SELECT outcome, count(*) FROM {TRAINING} {known} GROUP BY outcome"
+    counts = dict(query(sample_source, per_outcome))
     usual = [counts[row.outcome] / sum(counts.values()) for row in scored]
     assert log_loss([row[f"p_{row.outcome}"] for row in scored]) <= 0.98 * log_loss(usual)
     assert np.allclose([sum(row[f"p_{name}"] for name in OUTCOMES) for row in scored], 1)

@@ -62,7 +62,8 @@ def test_lookup_equals_a_plain_join(spark, how):
         "k", F.expr("CASE id % 5 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN NULL ELSE id % 40 END")
     )
     table = frame(spark, "k bigint, v int", [(1, 10), (1, 11), (3, 30), (None, 0), (99, 99)])
-    assert_same_rows(lookup(facts, table, "k", how).collect(), facts.join(table, "k", how).collect())
+    expected = facts.join(table, "k", how).collect()
+    assert_same_rows(lookup(facts, table, "k", how).collect(), expected)
 
 
 @pytest.mark.usefixtures("cluster_plans")
@@ -143,7 +144,7 @@ def test_linked_history_with_a_widely_shared_owner(spark):
 @pytest.mark.parametrize(("combine", "brute_force"), [(F.sum, sum), (F.max, max)])
 def test_running_value_continues_across_slices(spark, combine, brute_force):
     chance = random.Random(5)
-    rows = [(chance.choice([1, 1, 1, None, None, n]), n, chance.randrange(n + 1)) for n in range(300)]
+    rows = [(chance.choice([1, 1, 1, None, None, n]), n, chance.randint(0, n)) for n in range(300)]
     expected = []
     for key, position, value in rows:
         before = [v for k, p, v in rows if k == key and p < position]

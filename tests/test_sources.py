@@ -34,7 +34,7 @@ def test_empty_tables_are_reported_with_zeros(spark, tmp_path):
 
 
 def test_dataframes_can_stand_in_for_files(spark):
-    locations = spark.sql("SELECT 'extra' AS note, 'North' AS LOCATION_DISPLAY_NAME, 1L location_id")
+    locations = spark.sql("SELECT 0 AS extra, 'North' AS LOCATION_DISPLAY_NAME, 1L AS location_id")
     assert tuple(Warehouse(spark, {"locations": locations})["locations"].first()) == (1, "North")
     with pytest.raises(SchemaError, match="locations.location_id"):
         Warehouse(spark, {"locations": locations.drop("location_id")})["locations"]

@@ -70,4 +70,5 @@ def test_late_visit_unites_two_episodes(spark, tmp_path):
     add_rows(source, "appointments", [appointment(3, "2015-03-15 23:00", "no_show")])
     stream_visit_episodes(spark, source, target=target)
     stored = spark.read.parquet(f"{target}/rows").drop("part")
-    assert_same_rows(stored.collect(), [(1, at("2015-03-01").date(), at("2015-03-29").date(), 3, 1)])
+    united = (1, at("2015-03-01").date(), at("2015-03-29").date(), 3, 1)
+    assert_same_rows(stored.collect(), [united])

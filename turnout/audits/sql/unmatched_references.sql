@@ -33,11 +33,16 @@ WITH pointers (table_name, column_name, ids, known) AS (
         ('policies', 'payer_name_id',
          ARRAY(SELECT payer_name_id FROM policies),
          ARRAY(SELECT payer_name_id FROM payers))
-)
+),
+used AS (SELECT table_name, column_name, unnest(ids) AS id, 1 AS present FROM pointers),
+targets AS (SELECT DISTINCT table_name, column_name, unnest(known) AS id, 1 AS found FROM pointers)
 SELECT
     table_name, column_name,
-    len(ids) AS n_rows,
-    len(ids) - list_count(ids) AS n_null,
-    len(unmatched) AS n_unmatched,
-    len(list_distinct(unmatched)) AS n_unmatched_ids
-FROM (SELECT *, list_filter(ids, lambda id: NOT list_contains(known, id)) AS unmatched FROM pointers)
+    count(present) AS n_rows,
+    count(present) FILTER (id IS NULL) AS n_null,
+    count(id) FILTER (found IS NULL) AS n_unmatched,
+    count(DISTINCT id) FILTER (found IS NULL) AS n_unmatched_ids
+FROM (SELECT table_name, column_name FROM pointers)
+LEFT JOIN used USING (table_name, column_name)
+LEFT JOIN targets USING (table_name, column_name, id)
+GROUP BY ALL

@@ -30,7 +30,8 @@ def weighted_visits(appointments: DataFrame, study: Study, *columns: Column | st
     A row's ``weight`` in the history of later ones is 1, or 0 while its outcome is not settled.
     """
     weight = flag(F.col("appt_at") < local_time(study.settled_until)).alias("weight")
-    return appointments.select("appt_id", "pat_id", "appt_at", "appt_day", *LABELS, weight, *columns)
+    needed = ["appt_id", "pat_id", "appt_at", "appt_day", *LABELS, weight]
+    return appointments.select(*needed, *columns)
 
 
 def with_prior_rates(appointments: DataFrame, study: Study) -> DataFrame:

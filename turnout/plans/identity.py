@@ -104,9 +104,8 @@ def _shared_links(person_links: DataFrame) -> DataFrame:
     sizes = links.groupBy("person_id").count().where(F.col("count") > 1)
     crowded = (F.col("count") > _MAX_PAIRED).alias("crowded")
     shared = lookup(links, sizes.select("person_id", crowded), "person_id", "inner")
-    digest = F.concat_ws(
-        "/", F.count("*"), F.min("person_id"), F.max("person_id"), F.bit_xor(F.xxhash64("person_id"))
-    )
+    checksum = F.bit_xor(F.xxhash64("person_id"))
+    digest = F.concat_ws("/", F.count("*"), F.min("person_id"), F.max("person_id"), checksum)
     crowds = shared.where("crowded").groupBy("pat_id").agg(digest.alias("crowd"))
     return lookup(shared, crowds, SkewedKey(person_links, "pat_id"))
 

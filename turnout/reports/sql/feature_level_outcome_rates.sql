@@ -7,6 +7,7 @@ SELECT
     avg(appt_no_show::INT) AS no_show_rate
 FROM (SELECT COLUMNS(*)::VARCHAR FROM feature_rows)
 UNPIVOT INCLUDE NULLS (
-    feature_level FOR feature IN (COLUMNS(* EXCLUDE (appt_kept, appt_can, appt_resch, appt_no_show)))
+    feature_level
+    FOR feature IN (COLUMNS(* EXCLUDE (appt_kept, appt_can, appt_resch, appt_no_show)))
 )
 GROUP BY ALL

@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY pat_id ORDER BY appt_at, appt_id) AS among_all,
-        row_number() OVER (PARTITION BY pat_id, appt_no_show ORDER BY appt_at, appt_id) AS among_like,
+        row_number() OVER (PARTITION BY pat_id, appt_no_show ORDER BY appt_at, appt_id)
+            AS among_like,
         count(*) OVER (PARTITION BY pat_id) AS n_visits
     FROM visits
     WHERE pat_id IS NOT NULL

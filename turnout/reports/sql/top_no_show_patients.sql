@@ -14,5 +14,7 @@ SELECT
     (row_number() OVER worst_first)::INT AS place,
     pat_id, n_appointments, n_no_show, last_no_show_day
 FROM absentees
-WINDOW worst_first AS (PARTITION BY appt_location_id ORDER BY n_no_show DESC, n_appointments, pat_id)
+WINDOW worst_first AS (
+    PARTITION BY appt_location_id ORDER BY n_no_show DESC, n_appointments, pat_id
+)
 QUALIFY place <= 20
