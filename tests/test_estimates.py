@@ -17,8 +17,8 @@ from turnout.models.risk import (
 )
 from turnout.models.segments import attendance_segments
 from turnout.plans.appointments import OUTCOMES
+from turnout.plans.tallies import LABEL_RATES
 from turnout.reports.clinics import approx_distinct_patients
-from turnout.reports.tallies import LABEL_RATES
 
 TRAINING = "published_visits WHERE appt_day < DATE '2016-01-31'"
 HELD_OUT = "published_visits WHERE appt_day >= DATE '2016-01-31'"

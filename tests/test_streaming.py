@@ -1,14 +1,17 @@
 """Streams give the one-pass result however their input is ordered, batched and interrupted."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.builders import add_rows, appointment, at, session_settings, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.stops import stop_before_marking
+from tests.stops import Stopped, stop_before_marking
 from turnout.definitions import sql_definition
 from turnout.jobs import JOBS
+from turnout.sources.sinks import replace_table
 from turnout.sources.warehouse import BATCH_BYTES_SETTING
 from turnout.streaming.arrivals import stream_clinic_daily_outcomes
 from turnout.streaming.per_patient import stream_patient_attendance, stream_visit_episodes
@@ -37,6 +40,20 @@ def test_shuffled_batches_with_a_replay(spark, tmp_path, job):
         assert_matches_sql(job(spark, source, target=str(target)), sql_definition(job), source)
 
 
+def test_stream_that_fails_after_writing_a_batch_does_not_count_it_twice(spark, tmp_path):
+    source = write_tables(tmp_path / "source", appointments=[appointment(1, "2015-03-01 09:00")])
+    target = f"{tmp_path}/table"
+
+    def write_and_stop(rows, path):
+        replace_table(rows, path)
+        raise Stopped(path)
+
+    with mock.patch("turnout.streaming.runner.replace_table", write_and_stop):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            stream_visit_episodes(spark, source, target=target)
+    assert stream_visit_episodes(spark, source, target=target).first().n_appointments == 1
+
+
 def test_late_appointments_go_to_the_side_table(spark, tmp_path):
     appointments = [
         appointment(1, "2015-01-31 09:00", loaded_at=at("2015-02-28 09:00")),
@@ -55,7 +72,7 @@ def test_late_visit_cuts_a_run_of_no_shows_despite_a_stop_between_the_tables(spa
     assert stream_patient_attendance(spark, source, target=target).first().no_show_streak == 4
 
     add_rows(source, "appointments", [appointment(3, "2015-03-03 09:00", "kept"), missed[3]])
-    with stop_before_marking("_batch-1", skip=1), pytest.raises(StreamingQueryException):
+    with stop_before_marking("_batch-1", skip=1), pytest.raises(Stopped):
         stream_patient_attendance(spark, source, target=target)
     standing = stream_patient_attendance(spark, source, target=target)
     assert_same_rows(standing.collect(), [(1, 5, 0.8, 5, "no_show", 2)])

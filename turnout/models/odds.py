@@ -8,7 +8,7 @@ from turnout.functions.encode import flag
 from turnout.operators.joins import lookup
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import calendar_columns, once, patient_appointments
-from turnout.reports.tallies import tally
+from turnout.plans.tallies import tally
 from turnout.sources import Source, Warehouse
 from turnout.sources.literals import small_table
 from turnout.study import DEFAULT_STUDY, Study

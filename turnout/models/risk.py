@@ -10,7 +10,7 @@ from turnout.operators.sequences import top_per_group
 from turnout.plans.appointments import LABELS, OUTCOMES, still_booked
 from turnout.plans.features import study_features, upcoming_features
 from turnout.plans.layout import FEATURES
-from turnout.reports.tallies import tally
+from turnout.plans.tallies import tally
 from turnout.sources import Source, Warehouse
 from turnout.sources.folders import Folder
 from turnout.sources.scratch import materialize, new_folder

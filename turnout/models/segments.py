@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.plans.appointments import LABELS, once, patient_appointments
-from turnout.reports.tallies import LABEL_RATES, label_rates
+from turnout.plans.tallies import LABEL_RATES, label_rates
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize
 from turnout.study import DEFAULT_STUDY, Study

@@ -4,6 +4,8 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 No step adds edges, and a chain halves in length with each pair of steps.
 """
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
     pointers = materialize(pointers.distinct(), "components")
-    while True:
-        pointers, raised = _large_star(pointers)
-        pointers, merged = _small_star(pointers)
-        if not (raised or merged):
-            return pointers
+    steps = cycle((_large_star, _small_star))
+    quiet_steps = 0
+    while quiet_steps < 2:
+        pointers, moved = next(steps)(pointers)
+        quiet_steps = 0 if moved else quiet_steps + 1
+    return pointers
 
 
 def _large_star(pointers: DataFrame) -> tuple[DataFrame, bool]:

@@ -29,7 +29,7 @@ from turnout.plans.conditions import (
     with_event_conditions,
     with_merged_conditions,
 )
-from turnout.plans.insurance import insurance_code, pick_cover, policy_index
+from turnout.plans.insurance import insurance_code, policy_index, with_policy_starts
 from turnout.plans.layout import COLUMNS, KEYS
 from turnout.plans.patients import (
     DEMOGRAPHICS,
@@ -115,7 +115,7 @@ def _with_patient(days: DataFrame, patients: DataFrame) -> DataFrame:
     constant = ["income", *DEMOGRAPHICS, *rules.LASTING_CONDITIONS]
     on_the_day = {"pat_age": age_band(), "preg": flag((F.col("preg") == 1) | recently_pregnant())}
     return (
-        pick_cover(days.join(patients, "pat_id"))
+        with_policy_starts(days.join(patients, "pat_id"))
         .withColumn("traits", F.struct(*constant, *named(on_the_day)))
         .drop(*constant, "preg")
     )

@@ -76,7 +76,7 @@ def person_level_history(
         visits.withColumns({"own": F.lit(1), "own_no_show": F.col("appt_no_show")}),
         patient,
         "appt_day",
-        links=_circle_links(shared),
+        links=materialize(_circle_links(shared), "circles"),
         series=_circle_series(shared, materialize(daily, "daily-visits")),
         totals={"linked": F.sum, "linked_no_show": F.sum},
         own={"own": F.sum, "own_no_show": F.sum},
@@ -120,11 +120,16 @@ def _overlapping_crowds(shared: DataFrame) -> DataFrame:
 def _circle_links(shared: DataFrame) -> DataFrame:
     """Cut each circle into parts that do not overlap: a crowd, and single other patients."""
     few = shared.where(~F.col("crowded")).select("person_id", "pat_id", "crowd")
-    singles = (
-        few.join(few.toDF("person_id", "other_pat_id", "other_crowd"), "person_id")
-        .where(F.col("pat_id") != F.col("other_pat_id"))
-        .join(_overlapping_crowds(shared), ["crowd", "other_crowd"], "anti")
-        .select("pat_id", F.col("other_pat_id").cast("string").alias("owner"))
+    pairs = few.join(few.toDF("person_id", "other_pat_id", "other_crowd"), "person_id").where(
+        F.col("pat_id") != F.col("other_pat_id")
+    )
+    # Most pairs have no crowd. They bypass the join, where they would all share one key.
+    uncrowded = pairs.where(F.isnull("crowd") | F.isnull("other_crowd"))
+    in_unrelated_crowds = pairs.where(F.col("crowd") != F.col("other_crowd")).join(
+        _overlapping_crowds(shared), ["crowd", "other_crowd"], "anti"
+    )
+    singles = uncrowded.unionByName(in_unrelated_crowds).select(
+        "pat_id", F.col("other_pat_id").cast("string").alias("owner")
     )
     return singles.union(shared.where("crowded").select("pat_id", "crowd")).distinct()
 

@@ -11,12 +11,12 @@ from turnout.operators.joins import lookup
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import once, patient_appointments
 from turnout.sources import Source, Warehouse
-from turnout.sources.scratch import new_folder
-from turnout.sources.sinks import MergeTable, replace_table
+from turnout.sources.scratch import new_folder, persisted
+from turnout.sources.sinks import MergeTable, batch_folder, replace_table
 from turnout.study import DEFAULT_STUDY, Study, add_months
 
 _PATIENT_BUCKETS = 8
-_TICK = timedelta(microseconds=1)
+_BATCH_DIGITS = "%Y%m%d%H%M%S%f"
 
 _SUMMARY = (
     "pat_id bigint, n_appointments bigint, n_kept bigint, n_no_show bigint, "
@@ -48,7 +48,8 @@ def attendance_summary_upsert(
     loads = _not_merged(rows, summary).groupBy(F.year("loaded_at")).agg(F.max("loaded_at"))
     for _, latest in sorted(loads.collect()):
         load = _not_merged(rows, summary).where(F.col("loaded_at") <= local_time(latest))
-        summary.merge(_batch_of(latest), _summarize(load), _add_summaries)
+        with persisted(_summarize(load)) as changes:
+            summary.merge(_batch_of(latest), changes, _add_summaries)
     return summary.read()
 
 
@@ -92,16 +93,18 @@ def late_history_backfill(
     history = MergeTable(spark, target, _HISTORY, F.year("appt_day"))
     rows = patient_appointments(Warehouse(spark, source)["appointments"], study)
     patient = SkewedKey(rows, "pat_id")
+    visit = ["appt_id", "pat_id", "appt_day"]
 
     if not history.applied_batches():
-        known = once(rows.where(F.col("loaded_at") < local_time(cutoff)), "pat_id", "appt_day")
-        history.merge(_batch_of(cutoff - _TICK), _count_earlier(known, patient), _overwrite_rows)
+        known = rows.where(F.col("loaded_at") < local_time(cutoff)).select(*visit)
+        batch = _batch_of(cutoff - timedelta.resolution)
+        history.merge(batch, _count_earlier(known, patient), _overwrite_rows)
 
     late = _not_merged(rows, history)
     (latest,) = late.agg(F.max("loaded_at")).first()
-    changes = _repairs(history.read(), once(late, "pat_id", "appt_day"), patient)
+    changes = _repairs(history.read(), late.select(*visit), patient)
     if latest is not None:
-        changes = replace_table(changes, f"{target}/changes/batch={_batch_of(latest)}")
+        changes = replace_table(changes, batch_folder(f"{target}/changes", _batch_of(latest)))
         history.merge(_batch_of(latest), changes, _overwrite_rows)
     return changes.select(
         "appt_id", "change_kind", "old_previous_appointments", "previous_appointments"
@@ -132,8 +135,8 @@ def _overwrite_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _batch_of(loaded_at: datetime) -> int:
-    """A batch is numbered by the latest arrival time that it covers."""
-    return (loaded_at - datetime.min) // _TICK
+    """A batch is numbered by the digits of the latest arrival time that it covers."""
+    return int(loaded_at.strftime(_BATCH_DIGITS))
 
 
 def _not_merged(rows: DataFrame, table: MergeTable) -> DataFrame:
@@ -141,4 +144,5 @@ def _not_merged(rows: DataFrame, table: MergeTable) -> DataFrame:
     applied = table.applied_batches()
     if not applied:
         return rows
-    return rows.where(F.col("loaded_at") > local_time(datetime.min + applied[-1] * _TICK))
+    merged_until = datetime.strptime(f"{applied[-1]:020}", _BATCH_DIGITS)
+    return rows.where(F.col("loaded_at") > local_time(merged_until))

@@ -41,8 +41,8 @@ def policy_index(tables: Warehouse, first: datetime, last: datetime) -> DataFram
     )
 
 
-def pick_cover(indexed: DataFrame) -> DataFrame:
-    """Replace a joined ``policy_index`` by what ``cover`` needs to know about ``appt_day``."""
+def with_policy_starts(indexed: DataFrame) -> DataFrame:
+    """Replace a joined ``policy_index`` by each kind's latest start in force on ``appt_day``."""
 
     def newest_start(code: int) -> Column:
         of_kind = F.filter("periods", lambda policy: policy.insurance == code)
@@ -55,21 +55,21 @@ def pick_cover(indexed: DataFrame) -> DataFrame:
     )
 
 
-def with_cover(
+def covered_visits(
     appointments: DataFrame, index: DataFrame, *columns: str, how: str = "left"
 ) -> DataFrame:
-    """Each appointment once, with the given columns and its ``pick_cover`` from the index."""
+    """Each appointment once, with the given columns and ``with_policy_starts`` applied."""
     return with_history(
         appointments.select("appt_id", "pat_id", "appt_day", *columns),
         SkewedKey(appointments, "pat_id"),
         "appt_day",
         measures={},
-        per_day=lambda days: pick_cover(days.join(index, "pat_id", how)),
+        per_day=lambda days: with_policy_starts(days.join(index, "pat_id", how)),
     )
 
 
 def cover() -> Column:
-    """After ``pick_cover``: an array with the newest policy of each kind in force at 00:00.
+    """After ``with_policy_starts``: an array of the kinds in force at 00:00, with their starts.
 
     The latest start comes first, and of equal starts the lowest code.
     """
@@ -98,7 +98,7 @@ def insurance_as_of(spark: SparkSession, source: Source, study: Study = DEFAULT_
     """The kind of insurance in force on the day of each appointment, and since when."""
     tables = Warehouse(spark, source)
     rows = study_appointments(tables["appointments"], study)
-    covered = with_cover(rows, policy_index(tables, study.start, study.end))
+    covered = covered_visits(rows, policy_index(tables, study.start, study.end))
     since = F.get(cover(), 0).policy_start_dt.alias("policy_start_dt")
     return covered.select("appt_id", insurance_code(), since)
 

@@ -1,4 +1,4 @@
-"""The counts that most reports share."""
+"""The counts of appointments that reports, streams and models share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

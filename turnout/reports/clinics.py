@@ -13,7 +13,7 @@ from turnout.plans.appointments import (
     time_of_day,
     weekday,
 )
-from turnout.reports.tallies import tally, with_no_show_rate
+from turnout.plans.tallies import tally, with_no_show_rate
 from turnout.sources import Source, Warehouse
 from turnout.study import DEFAULT_STUDY, Study
 

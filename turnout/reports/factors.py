@@ -14,7 +14,7 @@ from turnout.plans.appointments import (
 )
 from turnout.plans.conditions import ALL_CONDITIONS, any_evidence, chart_evidence
 from turnout.plans.features import appointment_features
-from turnout.plans.insurance import insurance_code, policy_index, with_cover
+from turnout.plans.insurance import covered_visits, insurance_code, policy_index
 from turnout.plans.layout import FEATURES
 from turnout.plans.patients import (
     age_band,
@@ -24,7 +24,7 @@ from turnout.plans.patients import (
     live_patients,
 )
 from turnout.plans.places import ROUTE, distance_band, with_miles
-from turnout.reports.tallies import add_tallies, label_rates, tally, with_no_show_rate
+from turnout.plans.tallies import add_tallies, label_rates, tally, with_no_show_rate
 from turnout.sources import Source, Warehouse
 from turnout.study import DEFAULT_STUDY, Study
 
@@ -83,7 +83,7 @@ def no_show_by_insurance_and_age(
     patients = live_patients(tables["patients"], "pat_date_of_birth").join(
         policy_index(tables, study.start, study.end), "pat_id", "left"
     )
-    covered = with_cover(rows, patients, "appt_no_show", how="inner")
+    covered = covered_visits(rows, patients, "appt_no_show", how="inner")
     groups = covered.groupBy(insurance_code(), age_band().alias("pat_age"))
     return with_no_show_rate(groups.agg(*tally()))
 

@@ -12,7 +12,7 @@ from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import live_appointments, once, patient_appointments, still_booked
 from turnout.plans.conditions import any_evidence, chart_evidence
 from turnout.plans.patients import live_patients, sees_own_provider
-from turnout.reports.tallies import tally
+from turnout.plans.tallies import tally
 from turnout.sources import Source, Warehouse
 from turnout.study import DEFAULT_STUDY, Study, add_months
 

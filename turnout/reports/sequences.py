@@ -10,7 +10,7 @@ from turnout.operators.history import Measure, Span, daily_history, with_history
 from turnout.operators.sequences import with_preceding
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import in_window, live_appointments, once, patient_appointments
-from turnout.reports.tallies import tally
+from turnout.plans.tallies import tally
 from turnout.sources import Source, Warehouse
 from turnout.study import DEFAULT_STUDY, Study
 

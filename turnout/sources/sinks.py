@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from turnout.sources.folders import Folder
 from turnout.sources.literals import small_table
-from turnout.sources.scratch import persisted
 
 # Takes stored rows and changes to them, and returns the rows to store instead.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -49,6 +48,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def batch_folder(table: str, batch: int) -> str:
+    """Where one batch lies in a table that is appended to batch by batch."""
+    return f"{table}/batch={batch}"
+
+
 class MergeTable:
     """A partitioned Parquet table that takes numbered batches of changes, each exactly once.
 
@@ -82,8 +86,8 @@ class MergeTable:
     def merge(self, batch: int, changes: DataFrame, combine: Merge) -> None:
         """Replace the touched partitions by ``combine(their rows, changes)``.
 
-        A batch that was merged before is skipped. ``combine`` must leave at least one row in
-        each of these partitions, or Spark would not overwrite it.
+        A batch that was merged before is skipped. The changes are read twice. ``combine`` must
+        leave a row in each of these partitions, or Spark would not overwrite it.
         """
         self._publish_staged()
         if self._applied.has(str(batch)):
@@ -92,12 +96,20 @@ class MergeTable:
             first = combine(self.read(), changes).withColumn("part", self._partition)
             self._publish(batch, first, overwrite="static")
             return
-        with persisted(changes):
-            touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
-            stored = self._stored().where(F.col("part").isin(touched)).drop("part")
-            self._stage(batch, combine(stored, changes))
+        touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
+        stored = self._stored().where(F.col("part").isin(touched)).drop("part")
+        self._stage(batch, combine(stored, changes))
         self._publish_staged()
 
+    def merge_new(self, changes: str, combine: Merge) -> None:
+        """``merge`` all new batches of the table at ``changes`` as one, under the last number."""
+        merged = max(self.applied_batches(), default=-1)
+        numbers = (name.partition("=")[2] for name in Folder(self._spark, changes).names())
+        new = [int(number) for number in numbers if number.isdigit() and int(number) > merged]
+        if new:
+            rows = self._spark.read.parquet(*(batch_folder(changes, batch) for batch in new))
+            self.merge(max(new), rows, combine)
+
     def _stored(self) -> DataFrame:
         if self._applied.is_empty():
             return small_table(self._spark, [], self._schema).limit(0)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from turnout.functions.aggregates import sum_if
 from turnout.plans.appointments import LABELS, arrived_late
-from turnout.plans.insurance import insurance_code, pick_cover, policy_index
+from turnout.plans.insurance import insurance_code, policy_index, with_policy_starts
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize, new_folder
-from turnout.sources.sinks import Merge, MergeTable, replace_table
-from turnout.streaming.runner import arriving_appointments, catch_up, catch_up_by_batch
+from turnout.sources.sinks import Merge, MergeTable
+from turnout.streaming.runner import append_batches, arriving_appointments, catch_up
 from turnout.study import DEFAULT_STUDY, Study
 
 _DAILY_OUTCOMES = (
@@ -43,24 +43,23 @@ def stream_clinic_daily_outcomes(
     """
     target = target or new_folder(spark, "clinic-daily-outcomes")
     day = ["appt_location_id", "appt_day"]
-    table = MergeTable(spark, target, _DAILY_OUTCOMES, F.year("appt_day"))
     on_time = ~F.col("late")
 
-    def update(arrivals: DataFrame, batch: int) -> None:
-        replace_table(arrivals.where("late").drop("late"), f"{target}/late/batch={batch}")
-        counts = arrivals.groupBy(*day).agg(
+    def count(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy(*day).agg(
             F.count_if(on_time).alias("n_appointments"),
             sum_if(on_time, "appt_kept").alias("n_kept"),
             sum_if(on_time, "appt_no_show").alias("n_no_show"),
             F.count_if("late").alias("n_late"),
         )
-        table.merge(batch, counts, _add_counts(day))
 
     columns = [*day, "pat_id", "loaded_at", "appt_kept", "appt_no_show"]
     stream = arriving_appointments(
         Warehouse(spark, source), study, *columns, arrived_late().alias("late")
     )
-    catch_up_by_batch(stream, update, target)
+    append_batches(stream, target, changes=count, late=lambda rows: rows.where("late").drop("late"))
+    table = MergeTable(spark, target, _DAILY_OUTCOMES, F.year("appt_day"))
+    table.merge_new(f"{target}/changes", _add_counts(day))
     return table.read()
 
 
@@ -74,20 +73,20 @@ def stream_insurance_mix(
     """
     tables = Warehouse(spark, source)
     target = target or new_folder(spark, "insurance-mix")
-    table = MergeTable(spark, target, _INSURANCE_MIX, F.year("appt_month"))
     policies = materialize(policy_index(tables, study.start, study.end), "policies")
 
-    def update(arrivals: DataFrame, batch: int) -> None:
+    def count(arrivals: DataFrame) -> DataFrame:
         days = arrivals.groupBy("pat_id", "appt_day").count()
-        counts = (
-            pick_cover(days.join(policies, "pat_id", "left"))
+        return (
+            with_policy_starts(days.join(policies, "pat_id", "left"))
             .groupBy(F.trunc("appt_day", "month").alias("appt_month"), insurance_code())
             .agg(F.sum("count").alias("n_appointments"))
         )
-        table.merge(batch, counts, _add_counts(["appt_month", "insurance"]))
 
     stream = arriving_appointments(tables, study, "pat_id", "appt_day")
-    catch_up_by_batch(stream, update, target)
+    append_batches(stream, target, changes=count)
+    table = MergeTable(spark, target, _INSURANCE_MIX, F.year("appt_month"))
+    table.merge_new(f"{target}/changes", _add_counts(["appt_month", "insurance"]))
     return table.read()
 
 

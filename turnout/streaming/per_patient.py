@@ -1,7 +1,7 @@
 """Streams that keep something per patient: attendance, episodes of care and conditions.
 
 Per-key streaming state would send all of a placeholder patient's rows through one task. These
-jobs aggregate each batch instead, and merge the aggregates into a table.
+jobs keep their state in tables instead, and update it with aggregations that Spark can split.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,10 +11,11 @@ from turnout.functions.encode import flag
 from turnout.operators.joins import lookup
 from turnout.plans.conditions import event_evidence
 from turnout.plans.incremental import patient_bucket
+from turnout.plans.tallies import add_tallies, tally, with_no_show_rate
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import new_folder
 from turnout.sources.sinks import MergeTable
-from turnout.streaming.runner import arriving_appointments, catch_up_by_batch
+from turnout.streaming.runner import append_batches, arriving_appointments
 from turnout.study import DEFAULT_STUDY, Study
 
 EPISODE_GAP_DAYS = 14
@@ -37,29 +38,20 @@ def stream_patient_attendance(
     the appointments that can still matter: the run itself and the one before it.
     """
     target = target or new_folder(spark, "patient-attendance")
-    table = MergeTable(spark, target, _ATTENDANCE, patient_bucket())
+    stream = arriving_appointments(Warehouse(spark, source), study, "pat_id", "appt_at", "outcome")
+    append_batches(stream, target, changes=lambda rows: rows.where(F.isnotnull("pat_id")))
     latest = MergeTable(spark, f"{target}/latest", _LATEST_VISITS, patient_bucket())
+    latest.merge_new(f"{target}/changes", _keep_latest_visits)
 
-    def add_attendance(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        totals = (
-            stored.select(*counts.columns)
-            .union(counts)
-            .groupBy("pat_id")
-            .agg(*(F.sum(name).alias(name) for name in ("n_appointments", "n_no_show")))
-            .withColumn("no_show_rate", F.col("n_no_show") / F.col("n_appointments"))
+    def add_attendance(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+        counts = stored.select("pat_id", "n_appointments", "n_no_show").union(
+            arrivals.select("pat_id", F.lit(1), flag(_missed()))
         )
+        totals = with_no_show_rate(counts.groupBy("pat_id").agg(*add_tallies()))
         return totals.join(_current_standing(latest.read()), "pat_id")
 
-    def update(arrivals: DataFrame, batch: int) -> None:
-        visits = arrivals.where(F.isnotnull("pat_id"))
-        latest.merge(batch, visits, _keep_latest_visits)
-        counts = visits.groupBy("pat_id").agg(
-            F.count("*").alias("n_appointments"), F.count_if(_missed()).alias("n_no_show")
-        )
-        table.merge(batch, counts, add_attendance)
-
-    stream = arriving_appointments(Warehouse(spark, source), study, "pat_id", "appt_at", "outcome")
-    catch_up_by_batch(stream, update, target)
+    table = MergeTable(spark, target, _ATTENDANCE, patient_bucket())
+    table.merge_new(f"{target}/changes", add_attendance)
     return table.read().drop("n_no_show")
 
 
@@ -93,37 +85,33 @@ def stream_visit_episodes(
     A late arrival can unite two stored episodes, which are then replaced by the one.
     """
     target = target or new_folder(spark, "visit-episodes")
-    table = MergeTable(spark, target, _EPISODES, patient_bucket())
 
-    def update(arrivals: DataFrame, batch: int) -> None:
-        days = (
-            arrivals.where(F.isnotnull("pat_id"))
-            .groupBy("pat_id", F.col("appt_day").alias("first_day"))
-            .agg(F.count("*").alias("n_appointments"), F.sum("appt_no_show").alias("n_no_show"))
-        )
-        table.merge(batch, days.withColumn("last_day", F.col("first_day")), _unite_episodes)
+    def count_days(arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(F.isnotnull("pat_id")).groupBy("pat_id", "appt_day").agg(*tally())
 
     columns = ["pat_id", "appt_day", "appt_no_show"]
     stream = arriving_appointments(Warehouse(spark, source), study, *columns)
-    catch_up_by_batch(stream, update, target)
+    append_batches(stream, target, changes=count_days)
+    table = MergeTable(spark, target, _EPISODES, patient_bucket())
+    table.merge_new(f"{target}/changes", _unite_episodes)
     return table.read()
 
 
-def _unite_episodes(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """Both sides have at most a row per patient and day, so the calendar bounds the windows."""
+def _unite_episodes(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each new day starts as an episode of its own, so the calendar bounds a patient's window."""
+    days = counts.groupBy("pat_id", F.col("appt_day").alias("first_day")).agg(*add_tallies())
     in_order = Window.partitionBy("pat_id").orderBy("first_day", "last_day")
     reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.datediff("first_day", reached) <= EPISODE_GAP_DAYS
     return (
-        stored.unionByName(days)
+        stored.unionByName(days.withColumn("last_day", F.col("first_day")))
         .withColumn("opens", 1 - flag(continues))
         .withColumn("episode", F.sum("opens").over(in_order))
         .groupBy("pat_id", "episode")
         .agg(
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
-            F.sum("n_appointments").alias("n_appointments"),
-            F.sum("n_no_show").alias("n_no_show"),
+            *add_tallies(),
         )
         .drop("episode")
     )
@@ -139,13 +127,10 @@ def stream_condition_registry(
     """
     tables = Warehouse(spark, source)
     target = target or new_folder(spark, "condition-registry")
-    table = MergeTable(spark, target, _REGISTRY, patient_bucket())
-
-    def update(events: DataFrame, batch: int) -> None:
-        table.merge(batch, event_evidence(events, tables), _widen_dates)
-
     stream = tables.stream("clinical_events").where(F.isnotnull("startdate")).drop("loaded_at")
-    catch_up_by_batch(stream, update, target)
+    append_batches(stream, target, changes=lambda events: event_evidence(events, tables))
+    table = MergeTable(spark, target, _REGISTRY, patient_bucket())
+    table.merge_new(f"{target}/changes", _widen_dates)
     return table.read()
 
 

@@ -1,15 +1,18 @@
 """What the streaming jobs have in common: their input and the way they are run."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from turnout.operators.skew import Step
 from turnout.plans.appointments import study_appointments
 from turnout.sources import Warehouse
 from turnout.sources.scratch import persisted
+from turnout.sources.sinks import batch_folder, replace_table
 from turnout.study import Study
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -40,21 +43,18 @@ def _thin_out_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(first_copies, rows.schema)
 
 
-def catch_up_by_batch(
-    stream: DataFrame, update: Callable[[DataFrame, int], None], target: str
-) -> None:
-    """``catch_up``, calling ``update`` with the rows and the number of each batch.
+def append_batches(stream: DataFrame, target: str, **tables: Step) -> None:
+    """``catch_up``, adding each step's result for every batch to the table of the step's name.
 
-    A batch is always computed in full, once. Spark saves the stream's state only as the rows
-    pass, so that has to happen even when ``update`` skips a batch that it has seen before.
+    A batch has its own folder in these tables, so one that is run again replaces itself.
     """
 
-    def run(rows: DataFrame, batch: int) -> None:
-        with persisted(rows):
-            rows.write.format("noop").mode("append").save()
-            update(rows, batch)
+    def append(rows: DataFrame, batch: int) -> None:
+        with persisted(rows) if len(tables) > 1 else nullcontext():
+            for name, step in tables.items():
+                replace_table(step(rows), batch_folder(f"{target}/{name}", batch))
 
-    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(run), target)
+    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(append), target)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
