@@ -12,6 +12,8 @@ from tests.builders import session_settings, write_tables
 from turnout.operators.skew import HEAVY_ROWS_SETTING
 from turnout.session import session_builder
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Jobs on a few rows are over before the JVM's slower, optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # A zone with daylight saving time, to show that no result depends on the session's zone.

@@ -11,8 +11,9 @@ from tests.builders import appointment, at, by_key, patient, write_tables
 from turnout import Study
 from turnout.plans.appointments import LABELS, calendar_features
 from turnout.plans.attendance import LAST_LABELS, RATES
-from turnout.plans.features import appointment_features, patient_profile, upcoming_features
+from turnout.plans.features import appointment_features, upcoming_features
 from turnout.plans.layout import COLUMNS, FEATURE_LEVELS
+from turnout.plans.profile import patient_profile
 from turnout.plans.providers import SPECIALTIES
 from turnout.sources import Warehouse
 

@@ -50,6 +50,12 @@ def test_heavy_values_include_null(spark):
     assert SkewedKey(rows, "k", heavy_rows=10).heavy_values == [1, None]
 
 
+def test_values_can_be_heavy_by_another_table(spark):
+    rows = frame(spark, "k int", [(1,)] * 3 + [(2,), (3,)])
+    other = SkewedKey(frame(spark, "j int", [(1,), (1,), (2,), (2,), (3,)]), "j", heavy_rows=1)
+    assert SkewedKey(rows, "k", heavy_rows=2, also=other).heavy_values == [1, 2]
+
+
 def test_heavy_values_are_found_at_the_default_threshold(spark):
     rows = spark.range(300_000).select(F.expr("if(id % 3 = 0, -1, id)").alias("k"))
     assert SkewedKey(rows, "k").heavy_values == [-1]

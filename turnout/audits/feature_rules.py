@@ -18,7 +18,7 @@ from turnout.plans.conditions import (
     event_evidence,
     pooled_evidence,
 )
-from turnout.plans.insurance import cover, covered_visits, policy_index
+from turnout.plans.insurance import cover, covered_visits
 from turnout.plans.patients import live_patients
 from turnout.sources import Source, Warehouse
 from turnout.sources.literals import small_table
@@ -34,8 +34,7 @@ def insurance_conflicts(
     """
     tables = Warehouse(spark, source)
     rows = patient_appointments(tables["appointments"], study)
-    index = policy_index(tables, study.start, study.end)
-    covered = covered_visits(rows, index).withColumn("cover", cover())
+    covered = covered_visits(rows, tables, study).withColumn("cover", cover())
     first, second = F.get("cover", 0), F.get("cover", 1)
     return covered.where(F.array_size("cover") > 1).select(
         "appt_id",

@@ -13,6 +13,7 @@ from turnout.plans import (
     lookback,
     patients,
     places,
+    profile,
     providers,
     refresh,
 )
@@ -21,7 +22,6 @@ from turnout.streaming import arrivals, per_patient
 
 _JOBS = (
     features.appointment_features,
-    features.patient_profile,
     refresh.feature_table_refresh,
     refresh.feature_table_with_keys,
     appointments.base_appointments,
@@ -29,6 +29,7 @@ _JOBS = (
     appointments.reason_flags,
     attendance.attendance_history,
     attendance.prior_rate_bands,
+    profile.patient_profile,
     patients.patient_demographics,
     patients.patient_income_band,
     patients.age_and_own_provider,

@@ -12,7 +12,7 @@ from turnout.plans.layout import FEATURE_LEVELS
 # The ridge penalty, relative to the summed log-likelihood. It steadies rare levels in a small
 # practice and fades away as the rows grow.
 _PENALTY = 200.0
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-3
 
 
 def fit(

@@ -59,7 +59,7 @@ def with_group_totals(rows: DataFrame, key: SkewedKey, totals: Mapping[str, Colu
         return part.withColumns({name: total.over(whole_key) for name, total in totals.items()})
 
     def by_broadcast(part: DataFrame) -> DataFrame:
-        # One row per heavy value, so at most MAX_HEAVY_VALUES of them.
+        # One row per heavy value, and MAX_HEAVY_VALUES bounds their number.
         groups = F.broadcast(part.groupBy(key.name).agg(*named(totals)))
         return join_groups(part, groups, [key.name])
 

@@ -18,7 +18,7 @@ DEFAULT_HEAVY_ROWS = 20_000
 MAX_HEAVY_VALUES = 1_000
 
 # Frequencies are estimated so that a value at the threshold is seen about this often.
-_HITS_AT_THRESHOLD = 200
+_HITS_AT_THRESHOLD = 100
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -36,22 +36,31 @@ class SkewedKey:
             be used with any DataFrame derived from them.
         name: The key column. Null is a value like any other.
         heavy_rows: A value with more rows is heavy. By default ``spark.turnout.heavyKeyRows``.
+        also: The same key as measured in another table. Its heavy values count here too.
     """
 
-    def __init__(self, rows: DataFrame, name: str, heavy_rows: int | None = None) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        name: str,
+        heavy_rows: int | None = None,
+        also: "SkewedKey | None" = None,
+    ) -> None:
         self.name = name
         self._rows = rows
+        self._also = also
         self._heavy_rows = heavy_rows or int(
             rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))
         )
 
     @cached_property
     def heavy_values(self) -> list:
-        """The heavy values, most frequent first."""
+        """The heavy values: at most ``MAX_HEAVY_VALUES`` per table, most frequent first."""
         fraction = min(1.0, _HITS_AT_THRESHOLD / self._heavy_rows)
         hits = self._rows.select(self.name).sample(fraction, seed=0).groupBy(self.name).count()
         heavy = hits.where(F.col("count") > self._heavy_rows * fraction)
-        return [row[0] for row in heavy.orderBy(F.desc("count")).take(MAX_HEAVY_VALUES)]
+        values = [row[0] for row in heavy.orderBy(F.desc("count")).take(MAX_HEAVY_VALUES)]
+        return list(dict.fromkeys(values + (self._also.heavy_values if self._also else [])))
 
     @cached_property
     def is_heavy(self) -> Column:

@@ -13,9 +13,7 @@ from turnout import rules
 from turnout.functions.columns import named
 from turnout.functions.dates import local_time
 from turnout.functions.encode import flag
-from turnout.functions.numbers import finite, or_zero
-from turnout.functions.text import fold
-from turnout.operators.joins import join_groups, lookup
+from turnout.operators.joins import join_groups
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import (
     calendar_columns,
@@ -24,12 +22,8 @@ from turnout.plans.appointments import (
     reason_columns,
 )
 from turnout.plans.attendance import rate_band_columns, weighted_visits, with_attendance
-from turnout.plans.conditions import (
-    recently_pregnant,
-    with_event_conditions,
-    with_merged_conditions,
-)
-from turnout.plans.insurance import insurance_code, policy_index, with_policy_starts
+from turnout.plans.conditions import recently_pregnant, with_merged_conditions
+from turnout.plans.insurance import insurance_code, policy_holder, policy_index, with_policy_starts
 from turnout.plans.layout import COLUMNS, KEYS
 from turnout.plans.patients import (
     DEMOGRAPHICS,
@@ -38,7 +32,6 @@ from turnout.plans.patients import (
     home_zip,
     live_patients,
     sees_own_provider,
-    study_patients,
     with_income_band,
 )
 from turnout.plans.places import ROUTE, route_bands
@@ -90,7 +83,7 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
         rows, study, "appt_provider_id", "appt_location_id", "appt_reason", "lead_days"
     )
     history = with_attendance(
-        visits, SkewedKey(rows, "pat_id"), per_day=lambda days: _with_patient(days, patients)
+        visits, policy_holder(rows, tables), per_day=lambda days: _with_patient(days, patients)
     )
     staffed = with_provider(history, tables["providers"], SkewedKey(rows, "appt_provider_id"))
     placed = join_groups(staffed, route_bands(rows, patients, tables, study), ROUTE)
@@ -134,40 +127,3 @@ def _patient_facts(tables: Warehouse, study: Study, until: datetime) -> DataFram
     banded = with_income_band(registered, tables["zip_areas"]).drop("imputed")
     policies = policy_index(tables, study.start, until)
     return with_merged_conditions(banded, tables, study).join(policies, "pat_id", "left")
-
-
-def patient_profile(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """One row per patient of the study: demographics, income band, home and old conditions.
-
-    Of conflicting rows for the patient's ZIP the most complete is used, and of those the one
-    with the highest income. ``n_zip_versions`` shows where there was such a choice, or no row.
-    """
-    tables = Warehouse(spark, source)
-    areas = _best_zip_rows(tables["zip_areas"])
-    registration = ["pat_responsible_provider_id", "pat_date_of_birth"]
-    patients = study_patients(
-        tables, study, *registration, *named(demographic_columns()), "pat_income", home_zip()
-    )
-    housed = lookup(with_income_band(patients, areas), areas.drop("income"), "zip").select(
-        "pat_id",
-        *registration,
-        *DEMOGRAPHICS,
-        "income",
-        "imputed",
-        F.col("lat").alias("pat_lat"),
-        F.col("lng").alias("pat_lng"),
-        or_zero("n_zip_versions").alias("n_zip_versions"),
-    )
-    return with_event_conditions(housed, tables, study)
-
-
-def _best_zip_rows(zip_areas: DataFrame) -> DataFrame:
-    values = ("income", "lat", "lng")
-    n_filled = sum(flag(finite(name).isNotNull()) for name in values)
-    return (
-        zip_areas.select(fold("zip").alias("zip"), *values)
-        .distinct()
-        .groupBy("zip")
-        .agg(F.count("*").alias("n_zip_versions"), F.max(F.struct(n_filled, *values)).alias("best"))
-        .select("zip", "n_zip_versions", *(f"best.{name}" for name in values))
-    )

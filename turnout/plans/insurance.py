@@ -17,6 +17,8 @@ from turnout.plans.appointments import study_appointments
 from turnout.sources import Source, Warehouse
 from turnout.study import DEFAULT_STUDY, Study
 
+_MANY_POLICIES = 400
+
 
 def insured_periods(tables: Warehouse) -> DataFrame:
     """The undeleted policies of payers that count as insurance, with their ``insurance`` code."""
@@ -55,17 +57,34 @@ def with_policy_starts(indexed: DataFrame) -> DataFrame:
     )
 
 
+def policy_holder(appointments: DataFrame, tables: Warehouse) -> SkewedKey:
+    """The patient as a key that is heavy with many appointments, or with many policies.
+
+    A long ``policy_index`` is then searched once per day, not once per appointment.
+    """
+    by_policies = SkewedKey(tables["policies"], "patient_id", heavy_rows=_MANY_POLICIES)
+    return SkewedKey(appointments, "pat_id", also=by_policies)
+
+
 def covered_visits(
-    appointments: DataFrame, index: DataFrame, *columns: str, how: str = "left"
+    appointments: DataFrame,
+    tables: Warehouse,
+    study: Study,
+    *columns: str,
+    patients: DataFrame | None = None,
 ) -> DataFrame:
-    """Each appointment once, with the given columns and ``with_policy_starts`` applied."""
-    return with_history(
-        appointments.select("appt_id", "pat_id", "appt_day", *columns),
-        SkewedKey(appointments, "pat_id"),
-        "appt_day",
-        measures={},
-        per_day=lambda days: with_policy_starts(days.join(index, "pat_id", how)),
-    )
+    """Each appointment once, with the given columns and ``with_policy_starts`` applied.
+
+    Given ``patients``, only their appointments are kept, and their columns are added.
+    """
+    index = policy_index(tables, study.start, study.end)
+
+    def look_up(days: DataFrame) -> DataFrame:
+        known = days if patients is None else days.join(patients, "pat_id")
+        return with_policy_starts(known.join(index, "pat_id", "left"))
+
+    visits = appointments.select("appt_id", "pat_id", "appt_day", *columns)
+    return with_history(visits, policy_holder(appointments, tables), "appt_day", {}, look_up)
 
 
 def cover() -> Column:
@@ -98,7 +117,7 @@ def insurance_as_of(spark: SparkSession, source: Source, study: Study = DEFAULT_
     """The kind of insurance in force on the day of each appointment, and since when."""
     tables = Warehouse(spark, source)
     rows = study_appointments(tables["appointments"], study)
-    covered = covered_visits(rows, policy_index(tables, study.start, study.end))
+    covered = covered_visits(rows, tables, study)
     since = F.get(cover(), 0).policy_start_dt.alias("policy_start_dt")
     return covered.select("appt_id", insurance_code(), since)
 

@@ -14,7 +14,7 @@ from turnout.plans.appointments import (
 )
 from turnout.plans.conditions import ALL_CONDITIONS, any_evidence, chart_evidence
 from turnout.plans.features import appointment_features
-from turnout.plans.insurance import covered_visits, insurance_code, policy_index
+from turnout.plans.insurance import covered_visits, insurance_code
 from turnout.plans.layout import FEATURES
 from turnout.plans.patients import (
     age_band,
@@ -80,10 +80,8 @@ def no_show_by_insurance_and_age(
     """The no-show rate by the insurance in force on the day and the patient's age band."""
     tables = Warehouse(spark, source)
     rows = patient_appointments(tables["appointments"], study)
-    patients = live_patients(tables["patients"], "pat_date_of_birth").join(
-        policy_index(tables, study.start, study.end), "pat_id", "left"
-    )
-    covered = covered_visits(rows, patients, "appt_no_show", how="inner")
+    patients = live_patients(tables["patients"], "pat_date_of_birth")
+    covered = covered_visits(rows, tables, study, "appt_no_show", patients=patients)
     groups = covered.groupBy(insurance_code(), age_band().alias("pat_age"))
     return with_no_show_rate(groups.agg(*tally()))
 
