@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from turnout.operators.skew import HEAVY_ROWS_SETTING
 from turnout.sources.schemas import SCHEMAS
 
 at = datetime.fromisoformat
 
+# Settings under which a few rows take the plans meant for a great many.
+CLUSTER_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HEAVY_ROWS_SETTING: "25"}
+
 # The kept, rescheduled and cancel indicators of each outcome.
 INDICATORS = {
     "kept": ("Y", "N", "N"),

@@ -29,13 +29,15 @@ def connect(source: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source: Path | str) -> None:
-    """The result has the query's columns, types and rows, in any row order."""
+def assert_matches_sql(result: DataFrame, sql: str, source: Path | str) -> int:
+    """The result has the query's columns, types and rows, in any order. Returns the row count."""
     with connect(source) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.builders import session_settings, write_tables
-from turnout.operators.skew import HEAVY_ROWS_SETTING
+from tests.builders import CLUSTER_PLANS, session_settings, write_tables
 from turnout.session import session_builder
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -39,9 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def cluster_plans(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the plans meant for a great many: no broadcasts, and heavy keys."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HEAVY_ROWS_SETTING: "25"}
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_PLANS):
         yield
 
 

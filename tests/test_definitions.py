@@ -1,26 +1,60 @@
 """Every job with a fixed result returns what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.builders import CLUSTER_PLANS
 from tests.compare import assert_matches_sql
 from turnout.definitions import sql_definition
 from turnout.jobs import JOBS
 
-DEFINED_JOBS = [pytest.param(job, id=name) for name, job in JOBS.items() if sql_definition(job)]
+DEFINED_JOBS = [name for name, job in JOBS.items() if sql_definition(job)]
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_sample_data(spark, sample_source, job):
-    assert_matches_sql(job(spark, sample_source), sql_definition(job), sample_source)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_source, awkward_source):
+    """The comparison of each selected test, as a future of the job's result.
+
+    Jobs on so few rows spend most of their time waiting, so several run at once, each in a
+    session of its own.
+    """
+    setups = {
+        "test_sample_data": (sample_source, {}),
+        "test_awkward_data_with_cluster_plans": (awkward_source, CLUSTER_PLANS),
+    }
+
+    def compare(session, job, source, settings):
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        result = job(session, source)
+        n_rows = assert_matches_sql(result, sql_definition(job), source)
+        assert n_rows > 0, "the data gives this job nothing to do"
+        return result
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        test.name: pool.submit(
+            compare, spark.newSession(), JOBS[test.callspec.id], *setups[test.originalname]
+        )
+        for test in request.session.items
+        if test.originalname in setups
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(params=DEFINED_JOBS)
+def comparison(request, comparisons):
+    return comparisons[request.node.name]
+
+
+def test_sample_data(comparison):
+    comparison.result()
 
 
-@pytest.mark.usefixtures("cluster_plans")
-@pytest.mark.parametrize("job", DEFINED_JOBS)
-def test_awkward_data_with_cluster_plans(spark, awkward_source, job, capsys):
-    result = job(spark, awkward_source)
-    result.explain()
+def test_awkward_data_with_cluster_plans(comparison, capsys):
+    comparison.result().explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     assert "BroadcastExchange" not in plan, "something is broadcast whatever its size"
-    assert_matches_sql(result, sql_definition(job), awkward_source)
