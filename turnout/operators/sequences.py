@@ -42,7 +42,8 @@ def with_preceding(
         carried = sliced.groupBy(*one_slice).agg(
             combine(combine(value)).over(_preceding([key.name], ["_slice"])).alias("_carried")
         )
-        within = sliced.withColumn(name, combine(value).over(_preceding(one_slice, order)))
+        spread = sliced.repartition(shuffle_partitions(sliced), *one_slice)
+        within = spread.withColumn(name, combine(value).over(_preceding(one_slice, order)))
         return (
             join_groups(within, carried, one_slice)
             .withColumn(name, combine_pair(combine, "_carried", name))
@@ -59,11 +60,13 @@ def _preceding(keys: Sequence[str], order: Order) -> WindowSpec:
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Number consecutive ranges of the order as ``_slice``.
 
-    The partition that a row comes from breaks ties, so even identical rows are spread out.
-    The result is stored because Spark picks new range bounds every time it runs the plan.
+    The partition that a row comes from breaks ties, so even identical rows are spread out. The
+    number of slices is fixed because adaptive execution goes by compressed size, and would put
+    such rows together again. The result is stored because Spark picks new range bounds every
+    time it runs the plan.
     """
     tagged = rows.withColumn("_slice", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(*order, "_slice")
+    ranged = tagged.repartitionByRange(shuffle_partitions(rows), *order, "_slice")
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
 
