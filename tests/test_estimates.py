@@ -119,7 +119,8 @@ def test_call_list_ranks_open_bookings_with_the_saved_model(spark, tmp_path):
     ]
     patients = [patient(n) for n in habits]
     source = write_tables(tmp_path / "source", appointments=past + bookings, patients=patients)
-    model = tmp_path / "model"
+    model = tmp_path / "models"
+    (model / "99999999-half-saved" / "metadata").mkdir(parents=True)
 
     calls = by_key(reminder_call_list(spark, source, target=str(model), places=2), "place")
     assert {place: call.appt_id for place, call in calls.items()} == {1: 5, 2: 6}

@@ -66,6 +66,14 @@ def test_merging_inserts_updates_and_skips_repeated_batches(spark, tmp_path):
     assert counts(spark, tmp_path).applied_batches() == [0, 1, 2]
 
 
+def test_the_first_batch_may_be_empty(spark, tmp_path):
+    table = counts(spark, tmp_path)
+    add(spark, table, 0)
+    assert table.read().collect() == []
+    add(spark, table, 1, k1=1)
+    assert dict(table.read().collect()) == {1: 1}
+
+
 def test_merging_leaves_other_partitions_alone(spark, tmp_path):
     table = counts(spark, tmp_path)
     add(spark, table, 0, k1=1, k2=1)
@@ -74,7 +82,7 @@ def test_merging_leaves_other_partitions_alone(spark, tmp_path):
     assert set((tmp_path / "rows" / "part=0").iterdir()) == untouched
 
 
-@pytest.mark.parametrize("marker", ["0", "_batch-1", "1"])
+@pytest.mark.parametrize("marker", ["0", "_SUCCESS-1", "1"])
 def test_a_stop_at_any_step_counts_each_batch_once(spark, tmp_path, marker):
     def run():
         for batch in (0, 1):

@@ -72,7 +72,7 @@ def test_late_visit_cuts_a_run_of_no_shows_despite_a_stop_between_the_tables(spa
     assert stream_patient_attendance(spark, source, target=target).first().no_show_streak == 4
 
     add_rows(source, "appointments", [appointment(3, "2015-03-03 09:00", "kept"), missed[3]])
-    with stop_before_marking("_batch-1", skip=1), pytest.raises(Stopped):
+    with stop_before_marking("_SUCCESS-1", skip=1), pytest.raises(Stopped):
         stream_patient_attendance(spark, source, target=target)
     standing = stream_patient_attendance(spark, source, target=target)
     assert_same_rows(standing.collect(), [(1, 5, 0.8, 5, "no_show", 2)])

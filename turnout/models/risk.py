@@ -1,5 +1,7 @@
 """The chance that an appointment is missed: tested on the study's last year, and put to use."""
 
+from datetime import datetime, timezone
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from turnout.plans.tallies import tally
 from turnout.sources import Source, Warehouse
 from turnout.sources.folders import Folder
 from turnout.sources.scratch import materialize, new_folder
+from turnout.sources.sinks import is_complete
 from turnout.study import DEFAULT_STUDY, Study, add_months
 
 HELD_OUT_MONTHS = 12
@@ -89,18 +92,16 @@ def reminder_call_list(
     """For every clinic and coming day, the open bookings most likely to be missed.
 
     Args:
-        target: Where the model is saved. If there is none yet, it is first trained on the whole
-            study. By default a new folder under ``spark.checkpoint.dir``.
+        target: The folder of saved models, of which the newest is used. If there is none yet,
+            one is trained first. By default a new folder under ``spark.checkpoint.dir``.
         places: How many calls a clinic can make for one day.
     """
     tables = Warehouse(spark, source)
-    target = target or new_folder(spark, "booking-model")
-    if not Folder(spark, target).exists():
-        train_booking_model(tables, study).save(target)
-
+    target = target or new_folder(spark, "booking-models")
+    saved = _newest_model(spark, target) or save_booking_model(tables, study, target)
     booking = ["pat_id", "appt_location_id", "appt_date"]
     scored = logistic.predict(
-        LogisticRegressionModel.load(target),
+        LogisticRegressionModel.load(saved),
         upcoming_features(tables, study).where(still_booked()),
         BOOKING_FEATURES,
         booking,
@@ -111,11 +112,23 @@ def reminder_call_list(
     return riskiest.select(*clinic_day, "place", "appt_id", "pat_id", "p_no_show")
 
 
-def train_booking_model(tables: Warehouse, study: Study) -> LogisticRegressionModel:
-    """A no-show model over ``BOOKING_FEATURES``, learned from the whole study."""
+def save_booking_model(tables: Warehouse, study: Study, target: str) -> str:
+    """Learn a no-show model for bookings from the whole study, and add it to the target folder.
+
+    Earlier models stay. Returns the path of the new one, which is named after the time.
+    """
     features = study_features(tables, study).select("appt_no_show", *BOOKING_FEATURES)
     training = materialize(features, "features")
-    return logistic.fit(training, BOOKING_FEATURES, F.col("appt_no_show"), len(_NO_SHOW_CLASSES))
+    model = logistic.fit(training, BOOKING_FEATURES, F.col("appt_no_show"), len(_NO_SHOW_CLASSES))
+    path = f"{target}/{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
+    model.save(path)
+    return path
+
+
+def _newest_model(spark: SparkSession, target: str) -> str | None:
+    """A model's coefficients are written last, so they show whether it was saved completely."""
+    paths = [f"{target}/{name}" for name in Folder(spark, target).names()]
+    return max((path for path in paths if is_complete(spark, f"{path}/data")), default=None)
 
 
 def _held_out_risk(tables: Warehouse, study: Study) -> DataFrame:

@@ -79,14 +79,15 @@ def upcoming_features(tables: Warehouse, study: Study) -> DataFrame:
 
 def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime) -> DataFrame:
     patients = materialize(_patient_facts(tables, study, until), "patients")
+    patient = policy_holder(rows, tables)
+    routes = route_bands(rows, patient, patients.select("pat_id", "zip"), tables, study)
+
     visits = weighted_visits(
         rows, study, "appt_provider_id", "appt_location_id", "appt_reason", "lead_days"
     )
-    history = with_attendance(
-        visits, policy_holder(rows, tables), per_day=lambda days: _with_patient(days, patients)
-    )
+    history = with_attendance(visits, patient, per_day=lambda days: _with_patient(days, patients))
     staffed = with_provider(history, tables["providers"], SkewedKey(rows, "appt_provider_id"))
-    placed = join_groups(staffed, route_bands(rows, patients, tables, study), ROUTE)
+    placed = join_groups(staffed, routes, ROUTE)
     derived = {
         **calendar_columns(study),
         **reason_columns(),

@@ -13,8 +13,9 @@ from turnout.functions.geo import distance_miles
 from turnout.functions.text import fold, is_any
 from turnout.operators.joins import join_groups, lookup
 from turnout.operators.nearest import nearest_site
+from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import once, patient_appointments, study_appointments
-from turnout.plans.patients import home_zip, live_patient_visits, live_patients
+from turnout.plans.patients import home_zip, live_patients
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize
 from turnout.study import DEFAULT_STUDY, Study
@@ -67,16 +68,15 @@ def distance_band() -> Column:
 
 
 def route_bands(
-    appointments: DataFrame, patients: DataFrame, tables: Warehouse, study: Study
+    appointments: DataFrame, patient: SkewedKey, homes: DataFrame, tables: Warehouse, study: Study
 ) -> DataFrame:
-    """The distance bands of every route from the patients' ``zip`` to their appointments.
+    """The distance bands of every route that patients in ``homes`` take from their ``zip``.
 
     There is a row per route and band, with the least ``miles`` behind it. Conflicting positions
     are thus settled once per route, and can at most give an appointment a row per band. The
     result is stored so that the planner sees how small it is.
     """
-    homes = patients.select("pat_id", "zip")
-    routes = lookup(appointments, homes, "pat_id", "inner").select(*ROUTE).distinct()
+    routes = lookup(appointments, homes, patient, "inner").select(*ROUTE).distinct()
     bands = with_miles(routes, tables, study).groupBy(*ROUTE, distance_band())
     return materialize(bands.agg(F.min("miles").alias("miles")), "routes")
 
@@ -96,8 +96,9 @@ def travel_distance_band(
     """The distance from the patient's home ZIP to the clinic of each appointment, and its band."""
     tables = Warehouse(spark, source)
     rows = patient_appointments(tables["appointments"], study)
-    bands = route_bands(rows, live_patients(tables["patients"], home_zip()), tables, study)
-    visits = live_patient_visits(tables, study, ["appt_location_id"], [home_zip()])
+    patient, homes = SkewedKey(rows, "pat_id"), live_patients(tables["patients"], home_zip())
+    bands = route_bands(rows, patient, homes, tables, study)
+    visits = lookup(once(rows, "pat_id", "appt_location_id"), homes, patient, "inner")
     return join_groups(visits, bands, ROUTE).select("appt_id", "appt_dist", "miles")
 
 

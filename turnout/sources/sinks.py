@@ -12,6 +12,7 @@ from turnout.sources.literals import small_table
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _COMPLETE = "_SUCCESS"
+_STAGED = f"{_COMPLETE}-"
 _SPARK_OUTPUT = ("part-", _COMPLETE, "_temporary")
 
 
@@ -41,9 +42,14 @@ def replace_catalog_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path`` whose write ran to its end."""
+    return Folder(spark, path).has(_COMPLETE)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``replace_table`` wrote, refusing the remains of a write that did not finish."""
-    if not Folder(spark, path).has(_COMPLETE):
+    if not is_complete(spark, path):
         raise FileNotFoundError(f"there is no complete table at {path}")
     return spark.read.parquet(path)
 
@@ -94,7 +100,7 @@ class MergeTable:
             return
         if self._applied.is_empty():
             first = combine(self.read(), changes).withColumn("part", self._partition)
-            self._publish(batch, first, overwrite="static")
+            self._publish(batch, first)
             return
         touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
         stored = self._stored().where(F.col("part").isin(touched)).drop("part")
@@ -116,17 +122,17 @@ class MergeTable:
         return self._spark.read.schema(self._schema).parquet(self._rows)
 
     def _stage(self, batch: int, rows: DataFrame) -> None:
-        rows.withColumn("part", self._partition).write.mode("overwrite").parquet(self._staged.path)
-        self._staged.mark(f"_batch-{batch}")
+        replace_table(rows.withColumn("part", self._partition), self._staged.path)
+        self._staged.mark(f"{_STAGED}{batch}")
 
     def _publish_staged(self) -> None:
         for name in self._staged.names():
-            batch = name.removeprefix("_batch-")
+            batch = name.removeprefix(_STAGED)
             if batch.isdigit() and not self._applied.has(batch):
                 rows = self._spark.read.schema(self._schema).parquet(self._staged.path)
-                self._publish(int(batch), rows, overwrite="dynamic")
+                self._publish(int(batch), rows)
 
-    def _publish(self, batch: int, rows: DataFrame, overwrite: str) -> None:
+    def _publish(self, batch: int, rows: DataFrame) -> None:
         writer = rows.hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite).parquet(self._rows)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows)
         self._applied.mark(str(batch))
