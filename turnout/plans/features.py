@@ -4,8 +4,10 @@ Everything known about a patient is first gathered in one row. Appointments are
 patient once, for their history and for the join to that row together.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,14 +80,22 @@ def upcoming_features(tables: Warehouse, study: Study) -> DataFrame:
 
 
 def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime) -> DataFrame:
-    patients = materialize(_patient_facts(tables, study, until), "patients")
-    patient = policy_holder(rows, tables)
-    routes = route_bands(rows, patient, patients.select("pat_id", "zip"), tables, study)
+    @inheritable_thread_target(tables.spark)
+    def store_patients() -> DataFrame:
+        return materialize(_patient_facts(tables, study, until), "patients")
+
+    # The patients' many small stages run while the appointments are scanned for routes and skew.
+    with ThreadPoolExecutor(max_workers=1) as background:
+        patients = background.submit(store_patients)
+        patient = policy_holder(rows, tables)
+        routes = route_bands(rows, patient, tables, study)
+        columns = ["appt_provider_id", "appt_location_id", "appt_reason", "lead_days"]
+        history = with_attendance(
+            weighted_visits(rows, study, *columns),
+            patient,
+            per_day=lambda days: _with_patient(days, patients.result()),
+        )
 
-    visits = weighted_visits(
-        rows, study, "appt_provider_id", "appt_location_id", "appt_reason", "lead_days"
-    )
-    history = with_attendance(visits, patient, per_day=lambda days: _with_patient(days, patients))
     staffed = with_provider(history, tables["providers"], SkewedKey(rows, "appt_provider_id"))
     placed = join_groups(staffed, routes, ROUTE)
     derived = {

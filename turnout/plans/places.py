@@ -68,14 +68,15 @@ def distance_band() -> Column:
 
 
 def route_bands(
-    appointments: DataFrame, patient: SkewedKey, homes: DataFrame, tables: Warehouse, study: Study
+    appointments: DataFrame, patient: SkewedKey, tables: Warehouse, study: Study
 ) -> DataFrame:
-    """The distance bands of every route that patients in ``homes`` take from their ``zip``.
+    """The distance bands of every route that live patients take to the appointments.
 
     There is a row per route and band, with the least ``miles`` behind it. Conflicting positions
     are thus settled once per route, and can at most give an appointment a row per band. The
     result is stored so that the planner sees how small it is.
     """
+    homes = live_patients(tables["patients"], home_zip())
     routes = lookup(appointments, homes, patient, "inner").select(*ROUTE).distinct()
     bands = with_miles(routes, tables, study).groupBy(*ROUTE, distance_band())
     return materialize(bands.agg(F.min("miles").alias("miles")), "routes")
@@ -97,7 +98,7 @@ def travel_distance_band(
     tables = Warehouse(spark, source)
     rows = patient_appointments(tables["appointments"], study)
     patient, homes = SkewedKey(rows, "pat_id"), live_patients(tables["patients"], home_zip())
-    bands = route_bands(rows, patient, homes, tables, study)
+    bands = route_bands(rows, patient, tables, study)
     visits = lookup(once(rows, "pat_id", "appt_location_id"), homes, patient, "inner")
     return join_groups(visits, bands, ROUTE).select("appt_id", "appt_dist", "miles")
 
