@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from turnout.operators.joins import lookup
-from turnout.sources.scratch import materialize
+from turnout.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Pair every ``node`` with the ``root`` of its component, the smallest node in it.
 
-    Roots themselves get no row.
+    Roots themselves get no row. At most two generations of pointers are stored at a time.
     """
     pointers = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     steps = cycle((_large_star, _small_star))
     quiet_steps = 0
     while quiet_steps < 2:
-        pointers, moved = next(steps)(pointers)
+        previous = pointers
+        pointers, moved = next(steps)(previous)
+        release(previous)
         quiet_steps = 0 if moved else quiet_steps + 1
     return pointers
 

@@ -10,6 +10,7 @@ class Folder:
         self.path = path
         self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._temporary = False
 
     def names(self) -> list[str]:
         """The names of the entries in the folder; none if it does not exist."""
@@ -39,3 +40,12 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+        self._temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder now. Only the object that created it may do so."""
+        if not self._temporary:
+            raise PermissionError(f"{self.path} was not created as a temporary folder")
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
+        self._temporary = False

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.sources.folders import Folder
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
@@ -16,7 +19,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once into a table that lasts as long as the application.
+    """Compute the rows once into a table that lasts until ``release`` or the application's end.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage and
     tells the planner the true size of the rows.
@@ -25,7 +28,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = Folder(spark, new_folder(spark, label))
     folder.create_temporary()
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _MATERIALIZED[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned. Nothing derived from them can be read again."""
+    for table in tables:
+        _MATERIALIZED.pop(table).remove_temporary()
 
 
 @contextmanager
