@@ -10,7 +10,7 @@ class Folder:
         self.path = path
         self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._temporary = False
+        self._created = False
 
     def names(self) -> list[str]:
         """The names of the entries in the folder; none if it does not exist."""
@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder has no entries or does not exist."""
         return not self.exists() or len(self._files.listStatus(self._root)) == 0
 
+    def n_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._root.suffix(f"/{name}"))
@@ -34,18 +38,19 @@ class Folder:
         """Create an empty file, and the folder if need be."""
         self._files.create(self._root.suffix(f"/{name}")).close()
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create(self, temporary: bool = False) -> None:
+        """Create the folder, which must be new. A temporary one ends with the application."""
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
-        self._temporary = True
-
-    def remove_temporary(self) -> None:
-        """Remove the folder now. Only the object that created it may do so."""
-        if not self._temporary:
-            raise PermissionError(f"{self.path} was not created as a temporary folder")
+        self._created = True
+        if temporary:
+            self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder. Only the object that created it may do so."""
+        if not self._created:
+            raise PermissionError(f"{self.path} was not created by this run")
         self._files.delete(self._root, True)
         self._files.cancelDeleteOnExit(self._root)
-        self._temporary = False
+        self._created = False

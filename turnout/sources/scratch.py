@@ -26,7 +26,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, label))
-    folder.create_temporary()
+    folder.create(temporary=True)
     rows.write.mode("append").parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _MATERIALIZED[table] = folder
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned. Nothing derived from them can be read again."""
     for table in tables:
-        _MATERIALIZED.pop(table).remove_temporary()
+        _MATERIALIZED.pop(table).remove()
 
 
 @contextmanager
