@@ -21,13 +21,13 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile("[a-z]+")
 
 # Elements without content; with content that is not prose; and with no place in the layout.
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _MUTE = {"button", "canvas", "math", "object", "select", "svg", "template", "video"}
 _IGNORED = {"html", "head", "body"}
 
 # Blocks of running text; lists and tables, which are running text within an article; and the rest.
-_FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "figcaption"}
-_GRIDS = {"ul", "ol", "dl", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "figure"}
+_FLOW = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption".split())
+_GRIDS = set("ul ol dl table caption thead tbody tfoot tr td th figure".split())
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _BLOCKS = {
     *_FLOW, *_GRIDS, *_FURNITURE_TAGS,
@@ -56,7 +56,7 @@ class Node:
     """A layout element. ``path`` is the same for its counterparts on the site's other pages.
 
     Attributes:
-        parent: The parent's number in the page, which is lower than the node's own; the root's is 0.
+        parent: The parent's number in the page, which is lower than the node's own. The root is 0.
         furniture: Whether the markup declares it to be a menu, an advert or the like.
         in_article: Whether the markup declares it to be part of the main content.
         style: The tags of its children, with immediate repeats left out.

@@ -29,7 +29,7 @@ def exact_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     """For every document, the words that a weighted mix of the corpus's size takes from it."""
     docs = read(spark, corpus, "documents")
-    return mix_sources(docs, SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS).usage()
+    return mix_sources(docs, SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS).usage().drop("shards")
 
 
 def languages(spark: SparkSession, corpus: str) -> DataFrame:
@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     held_out = in_fold(0, n_folds=5)
     lexicon = learn_lexicon(toxicity_examples(spark, corpus).where(~held_out))
     scored = score_toxicity(read(spark, corpus, "documents"), lexicon)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
@@ -65,7 +65,6 @@ def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "spans",
     )
 
 

@@ -139,7 +139,8 @@ def _unigrams(vocabulary: DataFrame, n_texts: int, head_words: int) -> _Unigrams
     # Cutting the vocabulary at a count first keeps each task from offering a whole head of its own.
     tail_share = max(0.0, 1 - 1.05 * head_words / max(n_types, 1) - 2e-4)
     least = vocabulary.agg(F.percentile_approx("uses", tail_share, 10_000)).first()[0] or 0
-    head = vocabulary.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").limit(head_words)
+    frequent = vocabulary.where(F.col("uses") >= least)
+    head = frequent.orderBy(F.desc("uses"), "word").limit(head_words)
     words, counts = (column.combine_chunks() for column in head.toArrow().columns)
     n_tokens = (n_words or 0) + n_texts
     return _Unigrams(words, counts.to_numpy(), n_texts, n_tokens, n_types + bool(n_texts))

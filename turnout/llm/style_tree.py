@@ -136,7 +136,7 @@ def main_text(source: str, tree: SiteTree, threshold: float = 0.3) -> str:
     kept = [True]
     for node in range(1, len(nodes)):
         kept.append(kept[nodes[node].parent] and stays(node, worth[node], chars[node]))
-    speaks = [kept[node] and stays(node, *own) for node, own in enumerate(zip(own_worth, own_chars))]
+    speaks = [kept[n] and stays(n, own_worth[n], own_chars[n]) for n in range(len(nodes))]
     return "\n".join(text for node, text, _ in blocks if speaks[node])
 
 

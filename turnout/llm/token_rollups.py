@@ -29,7 +29,7 @@ class TokenRollup:
         self._store = MergeStore(spark, path, ledger=ledger, totals=totals)
 
     def totals(self) -> DataFrame:
-        """``n_documents`` and ``n_tokens`` of each ``source``, ``lang`` and ``tokenizer`` in use."""
+        """``n_documents`` and ``n_tokens`` by ``source``, ``lang`` and ``tokenizer``."""
         return self._store.read("totals")
 
     def documents(self) -> DataFrame:

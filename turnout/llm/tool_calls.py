@@ -68,7 +68,8 @@ def format_conversations(
 
     written = map_texts(lambda texts: [_record(text, schemas) for text in texts], _RECORD)
     records = placed.groupBy("span", piece).agg(lines).withColumn("record", written)
-    return records.select("span.*", "piece", "record.*").withColumn("valid", F.size("problems") == 0)
+    valid = (F.size("record.problems") == 0).alias("valid")
+    return records.select("span.*", "piece", "record.*", valid)
 
 
 def topological_order(needs: list[set[int]]) -> list[int]:
@@ -92,7 +93,7 @@ def _identified(messages: DataFrame) -> DataFrame:
     """The messages, each with a ``place`` that only its exact repeats share."""
     present = {name.lower() for name in messages.columns}
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
-    missing = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in present}
+    missing = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - present}
     content = ["role", "text", *optional]
     digest = F.sha2(F.to_json(F.struct("turn", *content)), 256).alias("digest")
     place = F.struct("conv_id", "turn", digest).alias("place")
