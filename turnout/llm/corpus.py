@@ -13,9 +13,3 @@ def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. True for a null id."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
     return F.ifnull(remainder == fold, F.lit(True))
-
-
-def toxicity_examples(spark: SparkSession, corpus: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of the labelled documents. Toxic wins a conflict."""
-    labels = read(spark, corpus, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return read(spark, corpus, "documents").select("doc_id", "text").join(labels, "doc_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm.corpus import in_fold, read, toxicity_examples
+from turnout.llm.corpus import in_fold, read
 from turnout.llm.decontamination import find_contamination
 from turnout.llm.exact_dedup import find_duplicates
 from turnout.llm.language_id import identify_languages, learn_specimens
@@ -43,8 +43,8 @@ def languages(spark: SparkSession, corpus: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """The toxicity of every document, by a lexicon learned from four fifths of the labels."""
     held_out = in_fold(0, n_folds=5)
-    lexicon = learn_lexicon(toxicity_examples(spark, corpus).where(~held_out))
-    scored = score_toxicity(read(spark, corpus, "documents"), lexicon)
+    docs, labels = read(spark, corpus, "documents"), read(spark, corpus, "labels")
+    scored = score_toxicity(docs, learn_lexicon(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

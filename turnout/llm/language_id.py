@@ -55,7 +55,7 @@ def learn_specimens(
             300 times as much memory in every task.
     """
     lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
-    sample = sample_per_label(lettered, "lang", sample_rows)
+    sample = sample_per_label(lettered, "text", F.col("lang"), sample_rows)
     allowance = total_bytes // max(1, sample.select("label").distinct().count())
 
     def passages_of(text: bytes) -> list[bytes]:

@@ -19,23 +19,21 @@ def uniform(*inputs: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*inputs), 12) + 0.5) / float(2**52)
 
 
-def sample_per_label(rows: DataFrame, label: str, limit: int) -> DataFrame:
-    """A scratch table of at most ``limit`` different texts per label, the same in every run.
+def sample_per_label(rows: DataFrame, item: str, label: Column, limit: int) -> DataFrame:
+    """A scratch table of at most ``limit`` different items per label, the same in every run.
 
-    Its columns are ``label``, ``text`` and ``population``, the label's estimated number of
-    different texts. Rows without a label or a text are left out.
+    Its columns are the item's, ``label`` and ``population``, the label's estimated number of
+    different items. Rows without a label or an item are left out.
     """
-    labelled = rows.select(F.col(label).alias("label"), "text").dropna()
-    populations = materialize(
-        labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("population")), "labels"
-    )
+    labelled = rows.select(label.alias("label"), item).dropna()
+    population = F.approx_count_distinct(item).alias("population")
+    populations = materialize(labelled.groupBy("label").agg(population), "labels")
     drawn = labelled.join(populations, "label").where(
-        uniform("text") * F.col("population") < _OVERSAMPLING * limit + 16
+        uniform(item) * F.col("population") < _OVERSAMPLING * limit + 16
     )
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(uniform("text"), "text"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(uniform(item), item))
     trimmed = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= limit).drop("rank")
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    sample = materialize(trimmed.repartition(tasks), "sample")
+    sample = materialize(trimmed, "sample")
     release(populations)
     return sample
 

@@ -50,22 +50,23 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataFrame
 
 
 def learn_lexicon(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     base: Lexicon = ENGLISH_INSULTS,
     sample_rows: int = 4_000,
     max_terms: int = 2_000,
 ) -> Lexicon:
-    """Extend a lexicon from ``text`` and ``toxic`` (0 or 1), and fit its threshold.
+    """Extend a lexicon from labelled documents, and fit its threshold.
 
-    Rows with a null in either column are ignored, and repeated texts count once. Without examples
-    of both kinds, the result is ``base``.
+    Rows with a null id, text or label are ignored. Toxic wins a conflict of labels, and repeated
+    ids and texts count once. Without examples of both kinds, the result is ``base``.
 
     Args:
-        sample_rows: The most texts of each kind to learn from.
+        labels: ``doc_id`` and ``toxic``, 0 or 1.
+        sample_rows: The most labels of each kind to learn from.
         max_terms: The most terms to consider, and the most exceptions to add.
     """
-    flagged = labelled.select("text", (F.col("toxic").cast("int") != 0).alias("toxic"))
-    sample = sample_per_label(flagged, "toxic", sample_rows)
+    sample = _labelled_sample(docs, labels, sample_rows)
     n_words = F.sum(word_count() + 1).alias("n_words")
     stands_for = (F.max("population") / F.count("*")).alias("stands_for")
     kinds = {row.label: row for row in sample.groupBy("label").agg(n_words, stands_for).collect()}
@@ -82,6 +83,18 @@ def learn_lexicon(
     return replace(lexicon, threshold=threshold)
 
 
+def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """Ids are sampled first. At most twice the limit are broadcast, and the corpus stays put."""
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    ids = sample_per_label(verdicts, "doc_id", F.col("toxic") != 0, limit)
+    found = docs.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id")
+    texts = found.groupBy(*ids.columns).agg(F.min("text").alias("text")).drop("doc_id")
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    sample = materialize(texts.distinct().repartition(tasks), "sample")
+    release(ids)
+    return sample
+
+
 def _words(text: bytes) -> list[str]:
     return folded_words(text.decode(errors="replace"))
 
