@@ -8,7 +8,7 @@ null ids sort last. Of repeated rows one survives the second stage. No documents
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.llm import jobs
-from turnout.llm.corpus import read, toxicity_examples
+from turnout.llm.corpus import read
 from turnout.llm.decontamination import drop_contaminated
 from turnout.llm.exact_dedup import drop_duplicates
 from turnout.llm.mixing import mix_sources
@@ -19,7 +19,8 @@ from turnout.sources.scratch import materialize, release
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a lexicon learned from the corpus's labels rejects. Empty texts stay."""
-    return drop_toxic(docs, learn_lexicon(toxicity_examples(spark, sf_dir)))
+    lexicon = learn_lexicon(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+    return drop_toxic(docs, lexicon)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
