@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from turnout.llm.rows import row_key, surviving_rows
-from turnout.llm.texts import WHITESPACE, each_row, utf8
+from turnout.llm.texts import WHITESPACE, each_row, limit_batches, utf8
 from turnout.operators.skew import shuffle_partitions
 from turnout.sources.scratch import materialize, release
 
@@ -99,6 +99,7 @@ def find_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
         For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (of the
         text without white space) and ``row_key``.
     """
+    limit_batches(docs.sparkSession)
     doc_id = F.col("doc_id")
     rank = (-F.length(F.ifnull("text", F.lit(""))), doc_id.isNull(), F.ifnull(doc_id, F.lit(0)))
     records = docs.select(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm import hmm
-from turnout.llm.texts import pieces, utf8
+from turnout.llm.texts import BATCH_BYTES, limit_batches, pieces, utf8
 from turnout.sources.scratch import materialize, release
 
 # Added to the count of every token, and to that of the unknown word.
@@ -26,9 +26,6 @@ SMOOTHING = 0.1
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 
-# Arrow handles words without Python objects, so it can take larger pieces of text.
-_PIECE_BYTES = 8 * 1024**2
-
 _ENCODED = (
     "doc_id long, held_out boolean, symbols binary, n_tokens long, n_rare long,"
     " head_log_counts double, rare_log_counts double, tail array<binary>"
@@ -83,6 +80,7 @@ def score_documents(
     """
     if n_states < 1 or not 0 <= model_words <= np.iinfo(hmm.SYMBOL).max - _FIRST_WORD:
         raise ValueError("a model needs a state, and can tell about 65,000 words apart")
+    limit_batches(docs.sparkSession)
     held_out = F.ifnull(held_out, F.lit(True)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), held_out, utf8().alias("text"))
     training = ~F.col("held_out")
@@ -126,7 +124,7 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch["text"], _PIECE_BYTES):
+            for piece in pieces(batch["text"], BATCH_BYTES):
                 words, _ = _tokenize(batch["text"][piece])
                 yield pa.record_batch(words.value_counts().flatten(), ["word", "uses"])
 
@@ -183,7 +181,7 @@ def _encode(texts: DataFrame, unigrams: _Unigrams, model_words: int) -> DataFram
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (encode_piece(batch[piece]) for piece in pieces(batch["text"], _PIECE_BYTES))
+            yield from (encode_piece(batch[piece]) for piece in pieces(batch["text"], BATCH_BYTES))
 
     return texts.mapInArrow(encode, _ENCODED)
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,19 @@ WHITESPACE = b" \t\n\v\f\r"
 # Python needs some tens of bytes per byte of text, so it takes this much at a time.
 PIECE_BYTES = 1024**2
 
+BATCH_BYTES = 8 * 1024**2
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python at most ``BATCH_BYTES`` at once, unless the session has chosen its own limit.
+
+    Spark's default suits short rows. With documents, both sides of every task hold several batches
+    of tens of megabytes, and outside the heap, where the executor's memory setting does not reach.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def utf8() -> Column:
     """``text`` as bytes, with null as empty."""
@@ -48,6 +61,7 @@ def each_row(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[dict]:
 
 def map_texts(function: Callable[[list[bytes]], list], result: str) -> Column:
     """Apply a function from texts to as many values of the DDL type ``result`` to ``text``."""
+    limit_batches(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
