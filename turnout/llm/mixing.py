@@ -23,8 +23,8 @@ from turnout.sources.scratch import materialize
 # A weight per source (None is the null source), or a pattern repeated over the sorted sources.
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# The end of a source's last pass is first narrowed down to one of this many cells.
-_CELLS = 2**16
+# The end of a source's last pass is found in steps, each narrowing it down to one of so many cells.
+_CELLS = 128
 
 # A prime above any quota, so that multiplying by it permutes the block numbers.
 _STRIDE = 2**31 - 1
@@ -38,16 +38,18 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     blocks: DataFrame
+    n_shards: int
     seed: int
 
     def rows(self) -> DataFrame:
-        """A row per document and pass over it, ordered within shards.
+        """A row per document and pass over it. Each shard is one partition, in its final order.
 
         ``shard``, ``position`` and ``epoch`` all count from 0, and replace columns of those names.
         """
         packed = self.docs.select(*_coordinates(self.seed), F.struct("*").alias("row"))
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("draw", "epoch", "source_no"))
-        placed = self._place(packed).withColumn("position", F.row_number().over(shuffled) - 1)
+        sharded = self._place(packed).repartitionById(self.n_shards, "shard")
+        placed = sharded.withColumn("position", F.row_number().over(shuffled) - 1)
         row = F.col("row")
         for name in ("shard", "position", "epoch"):
             row = row.withField(name, F.col(name))
@@ -113,9 +115,10 @@ def mix_sources(
     n_blocks = sources.agg(F.sum("quota")).first()[0] or 0
     if n_blocks >= _STRIDE:
         raise ValueError(f"{n_blocks} blocks are too many; raise block_words")
-    ranges = split_quotas(sources, max(1, math.ceil(n_blocks / shard_blocks)), seed)
+    n_shards = max(1, math.ceil(n_blocks / shard_blocks))
+    ranges = split_quotas(sources, n_shards, seed)
     blocks = materialize(_draw_blocks(ranges.join(sources, "source_no"), seed), "blocks")
-    return Mix(docs, sizes, sources, blocks, seed)
+    return Mix(docs, sizes, sources, blocks, n_shards, seed)
 
 
 def _coordinates(seed: int) -> list[Column]:
@@ -174,18 +177,24 @@ def _with_quotas(targets: DataFrame, sizes: DataFrame, block_words: int) -> Data
 def _last_draws(sizes: DataFrame, rest: DataFrame) -> DataFrame:
     """Per source, the draw up to which its documents have most nearly the ``wanted`` words."""
     size, wanted = F.col("size"), F.col("wanted")
-    in_cells = sizes.withColumn("cell", F.floor(F.col("draw") * _CELLS))
-
-    cells = in_cells.groupBy("origin", "cell").agg(F.sum(size).alias("size")).join(rest, "origin")
-    before = F.sum(size).over(Window.partitionBy("origin").orderBy("cell")) - size
-    last_cell = cells.withColumn("wanted", wanted - before).where((wanted > 0) & (wanted <= size))
-    last_cell = materialize(last_cell.drop("size"), "mix")
-
-    inside = in_cells.join(last_cell, ["origin", "cell"])
-    draws = inside.groupBy("origin", "cell", "wanted", "draw").agg(F.sum(size).alias("size"))
-    middle = F.sum(size).over(Window.partitionBy("origin").orderBy("draw")) - size / 2
-    reach = F.when(middle <= wanted, F.col("draw")).otherwise(F.col("cell") / _CELLS)
-    return draws.withColumn("reach", reach).groupBy("origin").agg(F.max("reach").alias("last_draw"))
+    ends, n_cells, n_rows = rest.withColumn("cell", F.lit(0).cast("long")), 1, sizes.count()
+
+    def parts_of_last_cell(part: Column) -> DataFrame:
+        """The ``size`` of each part, and the words still ``wanted`` when it is reached."""
+        in_cells = sizes.withColumn("cell", F.floor(F.col("draw") * n_cells))
+        inside = in_cells.join(ends, ["origin", "cell"])
+        parts = inside.groupBy(*ends.columns, part.alias("part")).agg(F.sum(size).alias("size"))
+        before = F.sum(size).over(Window.partitionBy("origin").orderBy("part")) - size
+        return parts.withColumn("wanted", wanted - before)
+
+    while n_rows > _CELLS * n_cells:
+        parts = parts_of_last_cell(F.floor(F.col("draw") * (_CELLS * n_cells)))
+        last = parts.where((wanted > 0) & (wanted <= size))
+        ends = materialize(last.select("origin", wanted, F.col("part").alias("cell")), "mix")
+        n_cells *= _CELLS
+
+    reach = F.when(size / 2 <= wanted, F.col("part")).otherwise(F.col("cell") / n_cells)
+    return parts_of_last_cell(F.col("draw")).groupBy("origin").agg(F.max(reach).alias("last_draw"))
 
 
 def _draw_blocks(ranges: DataFrame, seed: int) -> DataFrame:
