@@ -102,11 +102,12 @@ def score_documents(
     tail = F.col("tail_log_counts") + n_unknown * float(np.log10(SMOOTHING))
     base = F.col("head_log_counts") + tail - F.col("n_tokens") * float(np.log10(unigrams.mass))
     rare = F.col("rare_log_counts") + tail - F.col("n_rare") * float(np.log10(masses[_RARE]))
+    n_known = F.col("n_tokens") - n_unknown - int(unigrams.n_texts == 0)
     return joined.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_tokens") - n_unknown).alias("n_known"),
+        n_known.alias("n_known"),
         F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         (F.col("symbol_score") + rare).alias("score"),
