@@ -25,7 +25,7 @@ from turnout.sources.scratch import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
-_RECORD = "json string, n_messages long, n_calls long, problems array<string>"
+_RECORD = "array<struct<json: string, n_messages: long, n_calls: long, problems: array<string>>>"
 
 
 def format_conversations(
@@ -67,9 +67,8 @@ def format_conversations(
     lines = F.array_join(F.collect_set("entry"), "\n").alias("text")
 
     written = map_texts(lambda texts: [_record(text, schemas) for text in texts], _RECORD)
-    records = placed.groupBy("span", piece).agg(lines).withColumn("record", written)
-    valid = (F.size("record.problems") == 0).alias("valid")
-    return records.select("span.*", "piece", "record.*", valid)
+    records = placed.groupBy("span", piece).agg(lines).select("span.*", "piece", F.inline(written))
+    return records.withColumn("valid", F.size("problems") == 0)
 
 
 def topological_order(needs: list[set[int]]) -> list[int]:
@@ -131,7 +130,8 @@ def _links(rows: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _record(lines: bytes, schemas: Mapping[str, Schema]) -> tuple[str, int, int, list[str]]:
+def _record(lines: bytes, schemas: Mapping[str, Schema]) -> list[tuple]:
+    """The record of these entries, or none if all its messages have moved to their calls."""
     facts = defaultdict(lambda: defaultdict(list))
     for entry in map(json.loads, lines.splitlines()):
         facts[entry.get("turn"), entry["digest"]][entry["kind"]].append(entry)
@@ -143,7 +143,8 @@ def _record(lines: bytes, schemas: Mapping[str, Schema]) -> tuple[str, int, int,
             written += messages
             problems += [f"turn {canonical_json(turn)}: {fault}" for fault in faults]
     n_calls = sum(len(message.get("tool_calls", ())) for message in written)
-    return canonical_json({"messages": written}), len(written), n_calls, problems
+    record = canonical_json({"messages": written}), len(written), n_calls, problems
+    return [record] if written else []
 
 
 def _messages(facts: Mapping[str, list], schemas: Mapping[str, Schema]) -> tuple[list, list[str]]:
