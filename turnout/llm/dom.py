@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -80,6 +80,8 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """An open element, with the node that its text belongs to and the depth of its block."""
+
     tag: str
     node: int = 0
     block: int = 0
@@ -121,7 +123,7 @@ class _Page:
         self.nodes = [Node()]
         self.blocks: list[Block] = []
         self._stack = [_Open("")]
-        self._n_open: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._n_linked = 0
 
@@ -157,24 +159,22 @@ class _Page:
             node, block = self._node_for(tag, names, outer.node), len(self._stack)
         else:
             mute = mute or bool(_furniture_words(names))
+        self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, block, outer.linked or tag == "a", mute))
-        self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
-        if not self._n_open[tag]:
+        if not self._depths[tag]:
             return
         if tag in _BLOCKS:
             self.end_block()
         # A misplaced inline end tag does not reach beyond the block that it stands in.
-        lowest = 0 if tag in _BLOCKS or tag in _MUTE else self._stack[-1].block
-        for depth in range(len(self._stack) - 1, lowest, -1):
-            if self._stack[depth].tag == tag:
-                self._pop_to(depth)
-                return
+        depth = self._depths[tag][-1]
+        if tag in _BLOCKS or tag in _MUTE or depth > self._stack[-1].block:
+            self._pop_to(depth)
 
     def _pop_to(self, depth: int) -> None:
         while len(self._stack) > depth:
-            self._n_open[self._stack.pop().tag] -= 1
+            self._depths[self._stack.pop().tag].pop()
 
     def _node_for(self, tag: str, names: list[list[str]], parent: int) -> int:
         """A new node's number, or the parent's for plain running text."""
