@@ -5,6 +5,8 @@ the last return the documents' own columns, extra ones included. Null texts coun
 null ids sort last. Of repeated rows one survives the second stage. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.llm import jobs
@@ -14,6 +16,7 @@ from turnout.llm.exact_dedup import drop_duplicates
 from turnout.llm.mixing import mix_sources
 from turnout.llm.simhash import drop_near_duplicates
 from turnout.llm.toxicity import drop_toxic, learn_lexicon
+from turnout.session import session_builder
 from turnout.sources.scratch import materialize, release
 
 
@@ -60,3 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*previous)
         previous = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    mixed = run(session_builder("corpus pipeline").getOrCreate(), args.corpus)
+    mixed.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(args.output)
