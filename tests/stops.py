@@ -12,16 +12,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before_marking(marker: str | None = None, skip: int = 0) -> Iterator[None]:
-    """Raise ``Stopped`` in place of writing a marker of this name, or of any name.
-
-    The first ``skip`` such markers are still written.
-    """
+def stop_before_marking(skip: int = 0) -> Iterator[None]:
+    """Raise ``Stopped`` in place of writing a marker. The first ``skip`` are still written."""
     mark = Folder.mark
     allowed = iter(range(skip))
 
     def mark_or_stop(folder: Folder, name: str) -> None:
-        if marker in (None, name) and next(allowed, None) is None:
+        if next(allowed, None) is None:
             raise Stopped(name)
         mark(folder, name)
 

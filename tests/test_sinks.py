@@ -1,22 +1,8 @@
-"""Replacing and merging tables, with stops at the worst moments."""
-
-import shutil
+"""Replacing tables, and refusing to replace anything else."""
 
 import pytest
-from pyspark.sql import functions as F
-
-from tests.builders import frame
-from tests.stops import Stopped, stop_before_marking
-from turnout.sources.sinks import MergeTable, read_table, replace_catalog_table, replace_table
-
-
-def counts(spark, path):
-    return MergeTable(spark, str(path), "k bigint, n bigint", F.col("k") % 2)
-
 
-def add(spark, table, batch, **rows):
-    changes = frame(spark, "k bigint, n bigint", [(int(k[1:]), n) for k, n in rows.items()])
-    table.merge(batch, changes, lambda a, b: a.union(b).groupBy("k").agg(F.sum("n").alias("n")))
+from turnout.sources.sinks import read_table, replace_catalog_table, replace_table
 
 
 def test_replacing_leaves_only_the_new_rows(spark, tmp_path):
@@ -37,11 +23,14 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_table_of_something_else_is_not_replaced(spark, tmp_path):
-    replace_table(spark.range(5).toDF("something_else"), str(tmp_path))
+@pytest.mark.parametrize("columns", [["other"], ["id"], ["id", "n", "other"]])
+def test_a_table_of_something_else_is_replaced_only_if_named(spark, tmp_path, columns):
+    replace_table(spark.range(5).selectExpr(*(f"id AS {name}" for name in columns)), str(tmp_path))
+    rows = spark.range(1).selectExpr("id", "0 AS n")
     with pytest.raises(FileExistsError, match="other columns"):
-        replace_table(spark.range(1), str(tmp_path))
+        replace_table(rows, str(tmp_path))
     assert read_table(spark, str(tmp_path)).count() == 5
+    assert replace_table(rows, str(tmp_path), other_layouts=[columns]).count() == 1
 
 
 def test_a_failed_write_is_not_read_and_needs_no_clean_up(spark, tmp_path):
@@ -53,50 +42,3 @@ def test_a_failed_write_is_not_read_and_needs_no_clean_up(spark, tmp_path):
         read_table(spark, str(tmp_path))
     replace_table(spark.range(3), str(tmp_path))
     assert read_table(spark, str(tmp_path)).count() == 3
-
-
-def test_merging_inserts_updates_and_skips_repeated_batches(spark, tmp_path):
-    table = counts(spark, tmp_path)
-    assert table.read().collect() == []
-    add(spark, table, 0, k1=1, k2=1)
-    add(spark, table, 1, k1=1, k3=5)
-    add(spark, table, 1, k1=1, k3=5)
-    add(spark, table, 2)
-    assert dict(table.read().collect()) == {1: 2, 2: 1, 3: 5}
-    assert counts(spark, tmp_path).applied_batches() == [0, 1, 2]
-
-
-def test_the_first_batch_may_be_empty(spark, tmp_path):
-    table = counts(spark, tmp_path)
-    add(spark, table, 0)
-    assert table.read().collect() == []
-    add(spark, table, 1, k1=1)
-    assert dict(table.read().collect()) == {1: 1}
-
-
-def test_merging_leaves_other_partitions_alone(spark, tmp_path):
-    table = counts(spark, tmp_path)
-    add(spark, table, 0, k1=1, k2=1)
-    untouched = set((tmp_path / "rows" / "part=0").iterdir())
-    add(spark, table, 1, k1=1)
-    assert set((tmp_path / "rows" / "part=0").iterdir()) == untouched
-
-
-@pytest.mark.parametrize("marker", ["0", "_SUCCESS-1", "1"])
-def test_a_stop_at_any_step_counts_each_batch_once(spark, tmp_path, marker):
-    def run():
-        for batch in (0, 1):
-            add(spark, counts(spark, tmp_path), batch, k1=1, k2=10)
-
-    with stop_before_marking(marker), pytest.raises(Stopped):
-        run()
-    run()
-    assert dict(counts(spark, tmp_path).read().collect()) == {1: 2, 2: 20}
-
-
-def test_a_partition_lost_while_being_swapped_is_restored(spark, tmp_path):
-    add(spark, counts(spark, tmp_path), 0, k1=1, k3=7)
-    with stop_before_marking("1"), pytest.raises(Stopped):
-        add(spark, counts(spark, tmp_path), 1, k1=1)
-    shutil.rmtree(tmp_path / "rows" / "part=1")
-    assert dict(counts(spark, tmp_path).read().collect()) == {1: 2, 3: 7}

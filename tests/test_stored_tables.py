@@ -1,19 +1,31 @@
 """What the batch jobs leave in their targets, also when they are stopped and run again."""
 
+import random
 from pathlib import Path
 
 import pytest
 
-from tests.builders import add_rows, appointment, at, patient, write_tables
+from tests.awkward import awkward_tables
+from tests.builders import add_rows, appointment, at, by_key, patient, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import Stopped, stop_before_marking
 from turnout import Study
 from turnout.audits.feed import appointment_attrition
 from turnout.definitions import sql_definition, with_shared_terms
-from turnout.plans.incremental import attendance_summary_upsert, late_history_backfill
+from turnout.plans.incremental import (
+    attendance_summary_upsert,
+    history_store,
+    late_history_backfill,
+)
 from turnout.plans.layout import COLUMNS, KEYS
-from turnout.plans.refresh import feature_table_refresh, publish_features, published_months
+from turnout.plans.refresh import (
+    feature_table_refresh,
+    feature_table_with_keys,
+    publish_features,
+    published_months,
+)
 from turnout.sources import SchemaError
+from turnout.sources.schemas import SCHEMAS
 from turnout.sources.sinks import read_table
 
 
@@ -60,32 +72,86 @@ def test_quarantine_holds_exactly_the_unpublished_rows(spark, awkward_source, tm
     assert_matches_sql(quarantine, with_shared_terms(unpublished), awkward_source)
 
 
+def test_refresh_spares_an_unrelated_table_that_shares_a_column(spark, tmp_path):
+    target = str(tmp_path / "mailing-list")
+    spark.range(3).toDF("pat_id").write.parquet(target)
+    with pytest.raises(FileExistsError, match="other columns"):
+        feature_table_with_keys(spark, write_tables(tmp_path / "source"), target=target)
+    assert read_table(spark, target).count() == 3
+
+
+def deliveries(folder, order):
+    """The source after each half of the appointments has been added to it."""
+    columns = SCHEMAS["appointments"].names
+    rows = [dict(zip(columns, row)) for row in awkward_tables(seed=3)["appointments"]]
+    if order == "tied":
+        rows = [row | {"loaded_at": at("2016-08-01 02:00")} for row in rows]
+    if order == "newest first":
+        rows.sort(key=lambda row: row["loaded_at"], reverse=True)
+    else:
+        random.Random(1).shuffle(rows)
+    source = write_tables(folder)
+    for half in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
+        add_rows(source, "appointments", half)
+        yield source
+
+
+def assert_equals_a_rebuild(spark, target, source):
+    stored = history_store(spark, target).read("rows").select("appt_id", "previous_appointments")
+    rebuilt = "SELECT DISTINCT appt_id, previous_appointments FROM visit_history"
+    assert_matches_sql(stored, with_shared_terms(rebuilt), source)
+
+
 def test_summary_resumes_after_a_stop(spark, awkward_source, tmp_path):
     job = attendance_summary_upsert
-    with stop_before_marking(skip=4), pytest.raises(Stopped):
+    with stop_before_marking(skip=2), pytest.raises(Stopped):
         job(spark, awkward_source, target=str(tmp_path))
     for _ in range(2):
         summary = job(spark, awkward_source, target=str(tmp_path))
         assert_matches_sql(summary, sql_definition(job), awkward_source)
 
 
-def test_summary_tops_up_a_year_that_is_still_growing(spark, tmp_path):
-    source = write_tables(tmp_path / "source", appointments=[appointment(1, "2015-03-02 09:00")])
-    target = str(tmp_path / "summary")
-    attendance_summary_upsert(spark, source, target=target)
-    add_rows(source, "appointments", [appointment(2, "2015-09-02 09:00", "no_show")])
-    expected = [(1, 2, 1, 1, at("2015-03-02").date(), at("2015-09-02").date())]
-    assert_same_rows(attendance_summary_upsert(spark, source, target=target).collect(), expected)
+@pytest.mark.parametrize("order", ["shuffled", "tied", "newest first"])
+def test_summary_equals_one_pass_however_rows_are_delivered(spark, tmp_path, order):
+    job, target = attendance_summary_upsert, tmp_path / "summary"
+    for source in deliveries(tmp_path / "source", order):
+        assert_matches_sql(job(spark, source, target=str(target)), sql_definition(job), source)
+    files = set(target.rglob("*"))
+    job(spark, source, target=str(target))
+    assert set(target.rglob("*")) == files
+
+
+def test_summary_tops_up_a_year_and_writes_only_the_patients_concerned(spark, tmp_path):
+    everyone = [appointment(n, "2015-03-02 09:00", patient=n) for n in range(1, 2_001)]
+    source = write_tables(tmp_path / "source", appointments=everyone)
+    target = tmp_path / "summary"
+    attendance_summary_upsert(spark, source, target=str(target))
+    before = set(target.glob("data/*/rows/part-*"))
 
+    add_rows(source, "appointments", [appointment(0, "2015-09-02 09:00", "no_show")])
+    summary = by_key(attendance_summary_upsert(spark, source, target=str(target)), "pat_id")
+    assert len(summary) == 2_000
+    assert summary[1] == (1, 2, 1, 1, at("2015-03-02").date(), at("2015-09-02").date())
+    after = set(target.glob("data/*/rows/part-*"))
+    assert before < after
+    assert spark.read.parquet(*map(str, after - before)).count() == 1
 
-def test_backfill_leaves_the_table_equal_to_a_rebuild(spark, awkward_source, tmp_path):
+
+@pytest.mark.parametrize("markers_written", [0, 1])
+def test_backfill_returns_its_repairs_after_stops(spark, awkward_source, tmp_path, markers_written):
     job = late_history_backfill
-    with stop_before_marking(skip=1), pytest.raises(Stopped):
-        job(spark, awkward_source, target=str(tmp_path))
+    for skip in (markers_written, 0, 1):
+        with stop_before_marking(skip), pytest.raises(Stopped):
+            job(spark, awkward_source, target=str(tmp_path))
     repairs = job(spark, awkward_source, target=str(tmp_path))
     assert_matches_sql(repairs, sql_definition(job), awkward_source)
     assert job(spark, awkward_source, target=str(tmp_path)).isEmpty()
+    assert_equals_a_rebuild(spark, str(tmp_path), awkward_source)
 
-    stored = spark.read.parquet(f"{tmp_path}/rows").select("appt_id", "previous_appointments")
-    rebuilt = "SELECT DISTINCT appt_id, previous_appointments FROM visit_history"
-    assert_matches_sql(stored, with_shared_terms(rebuilt), awkward_source)
+
+@pytest.mark.parametrize("order", ["shuffled", "tied", "newest first"])
+def test_backfill_equals_a_rebuild_however_rows_are_delivered(spark, tmp_path, order):
+    target = str(tmp_path / "history")
+    for source in deliveries(tmp_path / "source", order):
+        late_history_backfill(spark, source, target=target)
+        assert_equals_a_rebuild(spark, target, source)

@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import Stopped, stop_before_marking
 from turnout.definitions import sql_definition
 from turnout.jobs import JOBS
-from turnout.sources.sinks import replace_table
+from turnout.sources.store import MergeStore
 from turnout.sources.warehouse import BATCH_BYTES_SETTING
 from turnout.streaming.arrivals import stream_clinic_daily_outcomes
 from turnout.streaming.per_patient import stream_patient_attendance, stream_visit_episodes
@@ -33,6 +33,7 @@ def test_shuffled_batches_with_a_replay(spark, tmp_path, job):
     with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         deliver(1)
         job(spark, source, target=str(target))
+        assert len(list(target.glob("data/*"))) <= 1, "merged batches are pruned"
         # As if the job had been killed after writing the second batch but before committing it.
         for name in ("1", ".1.crc"):
             (target / "checkpoint" / "commits" / name).unlink()
@@ -43,14 +44,16 @@ def test_shuffled_batches_with_a_replay(spark, tmp_path, job):
 def test_stream_that_fails_after_writing_a_batch_does_not_count_it_twice(spark, tmp_path):
     source = write_tables(tmp_path / "source", appointments=[appointment(1, "2015-03-01 09:00")])
     target = f"{tmp_path}/table"
+    merge = MergeStore.merge
 
-    def write_and_stop(rows, path):
-        replace_table(rows, path)
-        raise Stopped(path)
+    def merge_and_stop(store, batch, **changes):
+        merge(store, batch, **changes)
+        raise Stopped(batch)
 
-    with mock.patch("turnout.streaming.runner.replace_table", write_and_stop):
+    with mock.patch.object(MergeStore, "merge", merge_and_stop):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             stream_visit_episodes(spark, source, target=target)
+    add_rows(source, "appointments", [appointment(1, "2015-03-01 09:00")])
     assert stream_visit_episodes(spark, source, target=target).first().n_appointments == 1
 
 
@@ -65,14 +68,14 @@ def test_late_appointments_go_to_the_side_table(spark, tmp_path):
     assert [row.appt_id for row in spark.read.parquet(f"{tmp_path}/table/late").collect()] == [2]
 
 
-def test_late_visit_cuts_a_run_of_no_shows_despite_a_stop_between_the_tables(spark, tmp_path):
+def test_late_visit_cuts_a_run_of_no_shows_despite_a_stop(spark, tmp_path):
     missed = [appointment(n, f"2015-03-0{n} 09:00", "no_show") for n in (1, 2, 4, 5)]
     source = write_tables(tmp_path / "source", appointments=missed)
     target = f"{tmp_path}/table"
     assert stream_patient_attendance(spark, source, target=target).first().no_show_streak == 4
 
     add_rows(source, "appointments", [appointment(3, "2015-03-03 09:00", "kept"), missed[3]])
-    with stop_before_marking("_SUCCESS-1", skip=1), pytest.raises(Stopped):
+    with stop_before_marking(), pytest.raises(StreamingQueryException, match="Stopped"):
         stream_patient_attendance(spark, source, target=target)
     standing = stream_patient_attendance(spark, source, target=target)
     assert_same_rows(standing.collect(), [(1, 5, 0.8, 5, "no_show", 2)])
@@ -85,7 +88,6 @@ def test_late_visit_unites_two_episodes(spark, tmp_path):
     assert stream_visit_episodes(spark, source, target=target).count() == 2
 
     add_rows(source, "appointments", [appointment(3, "2015-03-15 23:00", "no_show")])
-    stream_visit_episodes(spark, source, target=target)
-    stored = spark.read.parquet(f"{target}/rows").drop("part")
+    stored = stream_visit_episodes(spark, source, target=target)
     united = (1, at("2015-03-01").date(), at("2015-03-29").date(), 3, 1)
     assert_same_rows(stored.collect(), [united])

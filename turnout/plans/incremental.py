@@ -1,8 +1,12 @@
-"""Stored tables that are brought up to date by merging in what has arrived since."""
+"""Stored tables that are brought up to date by merging in what has arrived since.
 
-from datetime import datetime, timedelta
+What is new is decided by ``appt_id``, never by ``loaded_at``. Rows can therefore be delivered in
+any order and any portions, also with an arrival time that an earlier run has already seen.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import local_time
@@ -11,23 +15,26 @@ from turnout.operators.joins import lookup
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import once, patient_appointments
 from turnout.sources import Source, Warehouse
-from turnout.sources.scratch import new_folder, persisted
-from turnout.sources.sinks import MergeTable, batch_folder, replace_table
+from turnout.sources.scratch import materialize, new_folder, release
+from turnout.sources.store import Folded, MergeStore
 from turnout.study import DEFAULT_STUDY, Study, add_months
 
-_PATIENT_BUCKETS = 8
-_BATCH_DIGITS = "%Y%m%d%H%M%S%f"
-
 _SUMMARY = (
     "pat_id bigint, n_appointments bigint, n_kept bigint, n_no_show bigint, "
     "first_day date, last_day date"
 )
-_HISTORY = "appt_id bigint, pat_id bigint, appt_day date, previous_appointments bigint"
+_HISTORY = (
+    "appt_id bigint, pat_id bigint, appt_day date, "
+    "previous_appointments bigint, old_previous_appointments bigint"
+)
+_VISIT = ["appt_id", "pat_id", "appt_day"]
+_COUNT, _OLD_COUNT = "previous_appointments", "old_previous_appointments"
 
 
-def patient_bucket() -> Column:
-    """The partition of a table that is keyed by patient."""
-    return F.pmod(F.xxhash64("pat_id"), F.lit(_PATIENT_BUCKETS))
+def summary_store(spark: SparkSession, target: str) -> MergeStore:
+    """The per-patient ``rows`` of ``attendance_summary_upsert``, and the ids it has ``counted``."""
+    rows = Folded(_SUMMARY, _add_summaries)
+    return MergeStore(spark, target, rows=rows, counted=Folded("appt_id bigint, load_year int"))
 
 
 def attendance_summary_upsert(
@@ -35,27 +42,29 @@ def attendance_summary_upsert(
 ) -> DataFrame:
     """Merge every load that is new into a per-patient attendance table, and return the table.
 
-    A load is what arrived in one calendar year. It is recorded under its latest arrival time,
-    and a run reads only what arrived after the last record. So a stopped run resumes where it
-    was, a repeated run changes nothing, and a year that is still growing is topped up.
+    A load is the appointments of one calendar year of arrival that the table has not counted yet.
+    Its summary and its ids are committed together. So a stopped run resumes where it was, a
+    repeated run changes nothing, and a year that has grown is topped up. The source is read once.
 
     Args:
         target: Where the table is kept; by default a new folder under ``spark.checkpoint.dir``.
     """
-    target = target or new_folder(spark, "attendance-summary")
-    summary = MergeTable(spark, target, _SUMMARY, patient_bucket())
+    store = summary_store(spark, target or new_folder(spark, "attendance-summary"))
     rows = patient_appointments(Warehouse(spark, source)["appointments"], study)
-    loads = _not_merged(rows, summary).groupBy(F.year("loaded_at")).agg(F.max("loaded_at"))
-    for _, latest in sorted(loads.collect()):
-        load = _not_merged(rows, summary).where(F.col("loaded_at") <= local_time(latest))
-        with persisted(_summarize(load)) as changes:
-            summary.merge(_batch_of(latest), changes, _add_summaries)
-    return summary.read()
+    load_year = F.year("loaded_at").alias("load_year")
+    visits = once(rows, load_year, "pat_id", "appt_day", "appt_kept", "appt_no_show")
+    arrivals = materialize(visits.join(store.read("counted"), "appt_id", "anti"), "arrivals")
+
+    for (year,) in arrivals.select("load_year").distinct().orderBy("load_year").collect():
+        load = arrivals.where(F.col("load_year").eqNullSafe(year))
+        name = f"load-{len(store.batches())}-of-{year}"
+        store.merge(name, rows=_summarize(load), counted=load.select("appt_id", "load_year"))
+    release(arrivals)
+    store.compact()
+    return store.read("rows")
 
 
-def _summarize(appointments: DataFrame) -> DataFrame:
-    """Copies share their arrival time, so counting once within a load is counting once."""
-    visits = once(appointments, "pat_id", "appt_day", "appt_kept", "appt_no_show")
+def _summarize(visits: DataFrame) -> DataFrame:
     return visits.groupBy("pat_id").agg(
         F.count("*").alias("n_appointments"),
         F.sum("appt_kept").alias("n_kept"),
@@ -65,10 +74,15 @@ def _summarize(appointments: DataFrame) -> DataFrame:
     )
 
 
-def _add_summaries(stored: DataFrame, load: DataFrame) -> DataFrame:
+def _add_summaries(summaries: DataFrame) -> DataFrame:
     counts = [F.sum(name).alias(name) for name in ("n_appointments", "n_kept", "n_no_show")]
     days = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
-    return stored.unionByName(load).groupBy("pat_id").agg(*counts, *days)
+    return summaries.groupBy("pat_id").agg(*counts, *days)
+
+
+def history_store(spark: SparkSession, target: str) -> MergeStore:
+    """The ``rows`` of ``late_history_backfill``: each count, and what it was before its repair."""
+    return MergeStore(spark, target, rows=Folded(_HISTORY, _latest_counts))
 
 
 def late_history_backfill(
@@ -82,67 +96,45 @@ def late_history_backfill(
 
     A new target is first built from what had arrived before the cutoff. Every run then merges in
     the appointments that the table lacks, which leaves it equal to a full rebuild. Only patients
-    with such an appointment are counted again. The repairs are kept under ``changes``.
+    with such an appointment are counted again. Committing the repairs is the last step, so the run
+    that returns them is the one that made them, however many were stopped before it.
 
     Args:
         target: Where the table is kept; by default a new folder under ``spark.checkpoint.dir``.
         cutoff: By default a year before now.
     """
-    target = target or new_folder(spark, "history")
-    cutoff = cutoff or add_months(study.now, -12)
-    history = MergeTable(spark, target, _HISTORY, F.year("appt_day"))
+    store = history_store(spark, target or new_folder(spark, "history"))
     rows = patient_appointments(Warehouse(spark, source)["appointments"], study)
-    patient = SkewedKey(rows, "pat_id")
-    visit = ["appt_id", "pat_id", "appt_day"]
-
-    if not history.applied_batches():
-        known = rows.where(F.col("loaded_at") < local_time(cutoff)).select(*visit)
-        batch = _batch_of(cutoff - timedelta.resolution)
-        history.merge(batch, _count_earlier(known, patient), _overwrite_rows)
-
-    late = _not_merged(rows, history)
-    (latest,) = late.agg(F.max("loaded_at")).first()
-    changes = _repairs(history.read(), late.select(*visit), patient)
-    if latest is not None:
-        changes = replace_table(changes, batch_folder(f"{target}/changes", _batch_of(latest)))
-        history.merge(_batch_of(latest), changes, _overwrite_rows)
-    return changes.select(
-        "appt_id", "change_kind", "old_previous_appointments", "previous_appointments"
-    )
-
-
-def _count_earlier(visits: DataFrame, patient: SkewedKey) -> DataFrame:
-    measures = {"previous_appointments": Measure(F.sum, F.lit(1))}
-    return with_history(visits, patient, "appt_day", measures).fillna(0, "previous_appointments")
+    store.compact()
+    early = F.col("loaded_at") < local_time(cutoff or add_months(study.now, -12))
+    founding = (F.lit(not store.batches()) & F.ifnull(early, F.lit(False))).alias("founding")
+    visits = once(rows, "pat_id", "appt_day", founding)
+    arrivals = materialize(visits.join(store.read("rows"), "appt_id", "anti"), "arrivals")
+    patient = SkewedKey(arrivals, "pat_id", also=SkewedKey(store.read("rows"), "pat_id"))
+
+    def merge(batch: str, new: DataFrame) -> None:
+        store.merge(batch, rows=_repairs(store.read("rows"), new.select(*_VISIT), patient))
+
+    if not store.batches():
+        merge("as-of-cutoff", arrivals.where("founding"))
+    batch, late = f"repair-{len(store.batches())}", arrivals.where(~F.col("founding"))
+    if not late.isEmpty():
+        merge(batch, late)
+    release(arrivals)
+    kind = F.when(F.isnull(_OLD_COUNT), "inserted").otherwise("updated").alias("change_kind")
+    return store.changes("rows", batch).select("appt_id", kind, _OLD_COUNT, _COUNT)
 
 
 def _repairs(stored: DataFrame, arrivals: DataFrame, patient: SkewedKey) -> DataFrame:
     """The rows that the arrivals add to the stored history, or whose count they raise."""
     affected = lookup(stored, arrivals.select("pat_id").distinct(), patient, "semi")
-    old = "old_previous_appointments"
-    visits = affected.withColumnRenamed("previous_appointments", old).unionByName(
-        arrivals, allowMissingColumns=True
-    )
-    return (
-        _count_earlier(visits, patient)
-        .where(~F.col(old).eqNullSafe(F.col("previous_appointments")))
-        .withColumn("change_kind", F.when(F.isnull(old), "inserted").otherwise("updated"))
-    )
-
-
-def _overwrite_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, "appt_id", "anti").unionByName(changes.select(*stored.columns))
-
-
-def _batch_of(loaded_at: datetime) -> int:
-    """A batch is numbered by the digits of the latest arrival time that it covers."""
-    return int(loaded_at.strftime(_BATCH_DIGITS))
+    before = affected.select(*_VISIT, F.col(_COUNT).alias(_OLD_COUNT))
+    visits = before.unionByName(arrivals, allowMissingColumns=True)
+    counted = with_history(visits, patient, "appt_day", {_COUNT: Measure(F.sum, F.lit(1))})
+    return counted.fillna(0, _COUNT).where(~F.col(_OLD_COUNT).eqNullSafe(F.col(_COUNT)))
 
 
-def _not_merged(rows: DataFrame, table: MergeTable) -> DataFrame:
-    """The rows that arrived after the table's latest batch."""
-    applied = table.applied_batches()
-    if not applied:
-        return rows
-    merged_until = datetime.strptime(f"{applied[-1]:020}", _BATCH_DIGITS)
-    return rows.where(F.col("loaded_at") > local_time(merged_until))
+def _latest_counts(versions: DataFrame) -> DataFrame:
+    """A repair only ever raises a count, so the largest is the latest."""
+    latest = F.max(F.struct(_COUNT, _OLD_COUNT)).alias("latest")
+    return versions.groupBy(*_VISIT).agg(latest).select(*_VISIT, "latest.*")

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from turnout.plans.appointments import LABELS
 from turnout.plans.features import appointment_features
-from turnout.plans.layout import KEYS
-from turnout.plans.patients import live_patient_visits
-from turnout.sources import Source, Warehouse
-from turnout.sources.scratch import new_folder
+from turnout.plans.layout import COLUMNS, KEYS
+from turnout.sources import Source
+from turnout.sources.scratch import materialize, new_folder
 from turnout.sources.sinks import replace_table
 from turnout.study import DEFAULT_STUDY, Study
 
+# A refresh may replace a feature table with or without the identifying columns, and nothing else.
+_LAYOUTS = (COLUMNS, (*KEYS, *COLUMNS))
+
 
 def publish_features(
     spark: SparkSession, source: Source, study: Study, target: str, keep_keys: bool = False
@@ -21,26 +23,27 @@ def publish_features(
     Parameters and source schemas are checked before the target is touched. A run that was
     stopped needs no clean-up: the next one replaces whatever it left.
     """
-    Warehouse(spark, source).check()
-    return replace_table(appointment_features(spark, source, study, keep_keys), target)
+    return replace_table(appointment_features(spark, source, study, keep_keys), target, _LAYOUTS)
 
 
 def feature_table_refresh(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY, target: str | None = None
 ) -> DataFrame:
-    """Publish the 57 columns without identifiers, and reconcile them with the sources.
+    """Publish the 57 columns without identifiers, and report what was published.
 
-    Per combination of labels, ``n_rows`` is read back from the target and ``n_appointments`` is
-    counted afresh from the sources. Rows exceed appointments only where an appointment's copies
-    or conflicting lookup rows gave different features.
+    The target is not touched until all features have been computed. Per combination of labels,
+    ``n_appointments`` is counted before the identifiers are removed, and ``n_rows`` is read back
+    from the target. Rows exceed appointments only where an appointment's copies or conflicting
+    lookup rows gave different features.
 
     Args:
         target: Where the table is kept; by default a new folder under ``spark.checkpoint.dir``.
     """
-    published = publish_features(spark, source, study, target or new_folder(spark, "features"))
-    has_reason = F.isnotnull("appt_reason").alias("has_reason")
-    due = live_patient_visits(Warehouse(spark, source), study, [*LABELS, has_reason])
-    expected = due.where("has_reason").groupBy(*LABELS).agg(F.count("*").alias("n_appointments"))
+    target = target or new_folder(spark, "features")
+    features = appointment_features(spark, source, study, keep_keys=True)
+    staged = materialize(features.select("appt_id", *COLUMNS), "staged-features")
+    published = replace_table(staged.drop("appt_id"), target, _LAYOUTS)
+    expected = staged.groupBy(*LABELS).agg(F.count_distinct("appt_id").alias("n_appointments"))
     written = published.groupBy(*LABELS).agg(F.count("*").alias("n_rows"))
     return expected.join(written, list(LABELS), "full").fillna(0)
 

@@ -22,9 +22,10 @@ class Folder:
         """Whether the folder exists."""
         return self._files.exists(self._root)
 
-    def is_empty(self) -> bool:
-        """Whether the folder has no entries or does not exist."""
-        return not self.exists() or len(self._files.listStatus(self._root)) == 0
+    def modified_at(self) -> int | None:
+        """When an entry was last added or removed, in milliseconds; None if it does not exist."""
+        status = self._files.getFileStatus(self._root) if self.exists() else None
+        return status and status.getModificationTime()
 
     def n_bytes(self) -> int:
         """The size of everything in the folder."""

@@ -1,37 +1,33 @@
-"""Writing results: tables that are replaced whole, and tables that changes are merged into."""
+"""Writing results to tables that are replaced whole."""
 
-from collections.abc import Callable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from turnout.sources.folders import Folder
-from turnout.sources.literals import small_table
-
-# Takes stored rows and changes to them, and returns the rows to store instead.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _COMPLETE = "_SUCCESS"
-_STAGED = f"{_COMPLETE}-"
 _SPARK_OUTPUT = ("part-", _COMPLETE, "_temporary")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, other_layouts: Iterable[Collection[str]] = ()
+) -> DataFrame:
     """Make the Parquet table at ``path`` hold exactly these rows, and read it back.
 
     What an earlier or a stopped write left there is replaced too, so a failed job can simply be
     run again. A mistyped path must not cost other data, so a folder is refused unless it is
-    empty or holds a version of this table: the same columns, or some more or fewer.
+    empty or holds a version of this table: the same columns, or one of ``other_layouts``.
     """
     spark = rows.sparkSession
     names = Folder(spark, path).names()
     foreign = [name for name in names if not name.lstrip(".").startswith(_SPARK_OUTPUT)]
     if foreign:
         raise FileExistsError(f"{path} is not a table to replace: it holds {foreign[0]}")
-    if any(name.startswith("part-") for name in names):
-        old, new = set(spark.read.parquet(path).columns), set(rows.columns)
-        if not (old <= new or new <= old):
-            raise FileExistsError(f"{path} holds a table with other columns")
+    layouts = [set(columns) for columns in (rows.columns, *other_layouts)]
+    has_rows = any(name.startswith("part-") for name in names)
+    if has_rows and set(spark.read.parquet(path).columns) not in layouts:
+        raise FileExistsError(f"{path} holds a table with other columns")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -52,87 +48,3 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"there is no complete table at {path}")
     return spark.read.parquet(path)
-
-
-def batch_folder(table: str, batch: int) -> str:
-    """Where one batch lies in a table that is appended to batch by batch."""
-    return f"{table}/batch={batch}"
-
-
-class MergeTable:
-    """A partitioned Parquet table that takes numbered batches of changes, each exactly once.
-
-    Under ``path``, ``rows`` is the table itself and ``applied`` has a marker per merged batch.
-    A merge rewrites only the partitions that its changes fall in. Their new contents go to
-    ``staged`` first, so a merge that stops half-way is finished from there and never computed
-    from a partly updated table. There must be one writer at a time.
-
-    Args:
-        schema: The table's columns, as DDL.
-        partition: An integer with few values, computable from table rows and changes alike.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
-        self._spark = spark
-        self._schema = f"{schema}, part int"
-        self._partition = partition.cast("int")
-        self._rows = f"{path}/rows"
-        self._staged = Folder(spark, f"{path}/staged")
-        self._applied = Folder(spark, f"{path}/applied")
-        self._publish_staged()
-
-    def applied_batches(self) -> list[int]:
-        """The numbers of the batches merged so far, in ascending order."""
-        return sorted(int(name) for name in self._applied.names() if name.isdigit())
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Read it again after the next merge."""
-        return self._stored().drop("part")
-
-    def merge(self, batch: int, changes: DataFrame, combine: Merge) -> None:
-        """Replace the touched partitions by ``combine(their rows, changes)``.
-
-        A batch that was merged before is skipped. The changes are read twice. ``combine`` must
-        leave a row in each of these partitions, or Spark would not overwrite it.
-        """
-        self._publish_staged()
-        if self._applied.has(str(batch)):
-            return
-        if self._applied.is_empty():
-            first = combine(self.read(), changes).withColumn("part", self._partition)
-            self._publish(batch, first)
-            return
-        touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
-        stored = self._stored().where(F.col("part").isin(touched)).drop("part")
-        self._stage(batch, combine(stored, changes))
-        self._publish_staged()
-
-    def merge_new(self, changes: str, combine: Merge) -> None:
-        """``merge`` all new batches of the table at ``changes`` as one, under the last number."""
-        merged = max(self.applied_batches(), default=-1)
-        numbers = (name.partition("=")[2] for name in Folder(self._spark, changes).names())
-        new = [int(number) for number in numbers if number.isdigit() and int(number) > merged]
-        if new:
-            rows = self._spark.read.parquet(*(batch_folder(changes, batch) for batch in new))
-            self.merge(max(new), rows, combine)
-
-    def _stored(self) -> DataFrame:
-        if self._applied.is_empty():
-            return small_table(self._spark, [], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(self._rows)
-
-    def _stage(self, batch: int, rows: DataFrame) -> None:
-        replace_table(rows.withColumn("part", self._partition), self._staged.path)
-        self._staged.mark(f"{_STAGED}{batch}")
-
-    def _publish_staged(self) -> None:
-        for name in self._staged.names():
-            batch = name.removeprefix(_STAGED)
-            if batch.isdigit() and not self._applied.has(batch):
-                rows = self._spark.read.schema(self._schema).parquet(self._staged.path)
-                self._publish(int(batch), rows)
-
-    def _publish(self, batch: int, rows: DataFrame) -> None:
-        writer = rows.hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows)
-        self._applied.mark(str(batch))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from turnout.sources.folders import Folder
 from turnout.sources.literals import small_table
@@ -93,7 +94,7 @@ class MergeStore:
 
     def _live(self) -> tuple[list[_Commit], list[_Commit]]:
         """The latest snapshot, if there is one, and the batches after it."""
-        after = max((n + 1 for n, commit in enumerate(self._commits) if not commit.batch), default=0)
+        after = max((n + 1 for n, one in enumerate(self._commits) if not one.batch), default=0)
         return self._commits[:after][-1:], self._commits[after:]
 
     def _size(self, commits: list[_Commit]) -> int:
@@ -110,8 +111,7 @@ class MergeStore:
         name = uuid.uuid4().hex
         folder = self._written[name] = Folder(self._spark, f"{self._data}/{name}")
         folder.create()
-        for table in self._tables:
-            rows = self._rows(table, []).unionByName(contents[table])
-            rows.write.parquet(f"{folder.path}/{table}")
+        for table, (schema, _) in self._tables.items():
+            contents[table].to(StructType.fromDDL(schema)).write.parquet(f"{folder.path}/{table}")
         self._markers.mark(f"{len(self._commits):010}_{name}_{quote(batch, safe='')}")
         self._commits.append(_Commit(name, batch))

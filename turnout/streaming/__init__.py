@@ -5,6 +5,6 @@ Each job works through what has arrived, stops and returns its table. Call it ag
 under ``spark.checkpoint.dir``. Results do not depend on arrival order or batching. There are no
 watermarks, because rows come up to 500 days late and still have to count.
 
-Every batch is reduced to ``changes``, and a run ends by merging its changes into the table. So a
-backlog of a thousand batches rewrites the table's partitions once, not a thousand times.
+Every batch is reduced to its changes, which are merged into a ``MergeStore``. A run therefore
+writes about as much as has arrived, however large the table has become.
 """

@@ -10,8 +10,8 @@ from turnout.plans.appointments import LABELS, arrived_late
 from turnout.plans.insurance import insurance_code, policy_index, with_policy_starts
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize, new_folder
-from turnout.sources.sinks import Merge, MergeTable
-from turnout.streaming.runner import append_batches, arriving_appointments, catch_up
+from turnout.sources.store import Folded
+from turnout.streaming.runner import arriving_appointments, catch_up, merge_stream
 from turnout.study import DEFAULT_STUDY, Study
 
 _DAILY_OUTCOMES = (
@@ -53,14 +53,14 @@ def stream_clinic_daily_outcomes(
             F.count_if("late").alias("n_late"),
         )
 
+    def too_late(arrivals: DataFrame) -> DataFrame:
+        return arrivals.where("late").drop("late")
+
     columns = [*day, "pat_id", "loaded_at", "appt_kept", "appt_no_show"]
     stream = arriving_appointments(
         Warehouse(spark, source), study, *columns, arrived_late().alias("late")
     )
-    append_batches(stream, target, changes=count, late=lambda rows: rows.where("late").drop("late"))
-    table = MergeTable(spark, target, _DAILY_OUTCOMES, F.year("appt_day"))
-    table.merge_new(f"{target}/changes", _add_counts(day))
-    return table.read()
+    return merge_stream(stream, target, _additive(_DAILY_OUTCOMES, day), count, late=too_late)
 
 
 def stream_insurance_mix(
@@ -84,17 +84,15 @@ def stream_insurance_mix(
         )
 
     stream = arriving_appointments(tables, study, "pat_id", "appt_day")
-    append_batches(stream, target, changes=count)
-    table = MergeTable(spark, target, _INSURANCE_MIX, F.year("appt_month"))
-    table.merge_new(f"{target}/changes", _add_counts(["appt_month", "insurance"]))
-    return table.read()
+    table = _additive(_INSURANCE_MIX, ["appt_month", "insurance"])
+    return merge_stream(stream, target, table, count)
 
 
-def _add_counts(keys: Sequence[str]) -> Merge:
-    """A merge that adds up every column but the keys."""
+def _additive(schema: str, keys: Sequence[str]) -> Folded:
+    """A table in which every column but the keys adds up."""
 
-    def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-        return stored.unionByName(counts).groupBy(*keys).agg(*sums)
+    def add(counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
+        return counts.groupBy(*keys).agg(*sums)
 
-    return add
+    return Folded(schema, add)

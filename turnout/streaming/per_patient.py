@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 from turnout.functions.encode import flag
 from turnout.operators.joins import lookup
 from turnout.plans.conditions import event_evidence
-from turnout.plans.incremental import patient_bucket
 from turnout.plans.tallies import add_tallies, tally, with_no_show_rate
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import new_folder
-from turnout.sources.sinks import MergeTable
-from turnout.streaming.runner import append_batches, arriving_appointments
+from turnout.sources.store import Folded
+from turnout.streaming.runner import arriving_appointments, merge_stream
 from turnout.study import DEFAULT_STUDY, Study
 
 EPISODE_GAP_DAYS = 14
 
-_LATEST_VISITS = "appt_id bigint, pat_id bigint, appt_at timestamp_ntz, outcome string"
-_ATTENDANCE = (
-    "pat_id bigint, n_appointments bigint, n_no_show bigint, no_show_rate double, "
-    "last_appt_id bigint, last_outcome string, no_show_streak bigint"
+_LATEST_VISITS = (
+    "pat_id bigint, visit struct<appt_at: timestamp_ntz, appt_id: bigint, outcome: string>, "
+    "n_appointments bigint, n_no_show bigint"
 )
 _EPISODES = "pat_id bigint, first_day date, last_day date, n_appointments bigint, n_no_show bigint"
 _REGISTRY = "pat_id bigint, condition_name string, first_at timestamp_ntz, last_at timestamp_ntz"
@@ -34,47 +32,40 @@ def stream_patient_attendance(
 ) -> DataFrame:
     """Keep one row per patient with their latest outcome and current run of no-shows.
 
-    A late arrival can fall in the middle of that run and cut it short. So a second table holds
-    the appointments that can still matter: the run itself and the one before it.
+    A late arrival can fall in the middle of that run and cut it short. So the appointments of the
+    run are stored singly, and all before it as one sum.
     """
     target = target or new_folder(spark, "patient-attendance")
-    stream = arriving_appointments(Warehouse(spark, source), study, "pat_id", "appt_at", "outcome")
-    append_batches(stream, target, changes=lambda rows: rows.where(F.isnotnull("pat_id")))
-    latest = MergeTable(spark, f"{target}/latest", _LATEST_VISITS, patient_bucket())
-    latest.merge_new(f"{target}/changes", _keep_latest_visits)
+    visit = F.struct("appt_at", "appt_id", "outcome").alias("visit")
+    stream = arriving_appointments(Warehouse(spark, source), study, "pat_id", visit)
 
-    def add_attendance(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        counts = stored.select("pat_id", "n_appointments", "n_no_show").union(
-            arrivals.select("pat_id", F.lit(1), flag(_missed()))
-        )
-        totals = with_no_show_rate(counts.groupBy("pat_id").agg(*add_tallies()))
-        return totals.join(_current_standing(latest.read()), "pat_id")
+    def count_singly(arrivals: DataFrame) -> DataFrame:
+        counts = {"n_appointments": F.lit(1), "n_no_show": flag(_missed())}
+        return arrivals.where(F.isnotnull("pat_id")).drop("appt_id").withColumns(counts)
 
-    table = MergeTable(spark, target, _ATTENDANCE, patient_bucket())
-    table.merge_new(f"{target}/changes", add_attendance)
-    return table.read().drop("n_no_show")
+    visits = merge_stream(stream, target, Folded(_LATEST_VISITS, _sum_up_settled), count_singly)
+    standing = visits.groupBy("pat_id").agg(
+        *add_tallies(), F.max("visit").alias("last"), F.count_if(_missed()).alias("no_show_streak")
+    )
+    return with_no_show_rate(standing).select(
+        "pat_id",
+        "n_appointments",
+        "no_show_rate",
+        F.col("last.appt_id").alias("last_appt_id"),
+        F.col("last.outcome").alias("last_outcome"),
+        "no_show_streak",
+    )
 
 
 def _missed() -> Column:
-    return F.col("outcome") == "no_show"
+    return F.col("visit.outcome") == "no_show"
 
 
-def _keep_latest_visits(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each patient's last appointment that was not a no-show, and all that come after it."""
-    visits = stored.unionByName(arrivals)
-    position = F.struct("appt_at", "appt_id")
-    breaks = visits.where(~_missed()).groupBy("pat_id").agg(F.max(position).alias("last_break"))
-    needed = F.isnull("last_break") | (position >= F.col("last_break"))
-    return lookup(visits, breaks, "pat_id").where(needed).select(*stored.columns)
-
-
-def _current_standing(latest_visits: DataFrame) -> DataFrame:
-    last = F.max(F.struct("appt_at", "appt_id", "outcome"))
-    return latest_visits.groupBy("pat_id").agg(
-        last.appt_id.alias("last_appt_id"),
-        last.outcome.alias("last_outcome"),
-        F.count_if(_missed()).alias("no_show_streak"),
-    )
+def _sum_up_settled(visits: DataFrame) -> DataFrame:
+    """Add all before a patient's last appointment that was not a no-show into that one's row."""
+    breaks = visits.where(~_missed()).groupBy("pat_id").agg(F.max("visit").alias("last_break"))
+    counted_under = F.greatest("visit", "last_break").alias("visit")
+    return lookup(visits, breaks, "pat_id").groupBy("pat_id", counted_under).agg(*add_tallies())
 
 
 def stream_visit_episodes(
@@ -87,33 +78,27 @@ def stream_visit_episodes(
     target = target or new_folder(spark, "visit-episodes")
 
     def count_days(arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.isnotnull("pat_id")).groupBy("pat_id", "appt_day").agg(*tally())
+        days = [F.col("appt_day").alias(name) for name in ("first_day", "last_day")]
+        return arrivals.where(F.isnotnull("pat_id")).groupBy("pat_id", *days).agg(*tally())
 
     columns = ["pat_id", "appt_day", "appt_no_show"]
     stream = arriving_appointments(Warehouse(spark, source), study, *columns)
-    append_batches(stream, target, changes=count_days)
-    table = MergeTable(spark, target, _EPISODES, patient_bucket())
-    table.merge_new(f"{target}/changes", _unite_episodes)
-    return table.read()
+    return merge_stream(stream, target, Folded(_EPISODES, _unite_episodes), count_days)
 
 
-def _unite_episodes(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each new day starts as an episode of its own, so the calendar bounds a patient's window."""
-    days = counts.groupBy("pat_id", F.col("appt_day").alias("first_day")).agg(*add_tallies())
-    in_order = Window.partitionBy("pat_id").orderBy("first_day", "last_day")
+def _unite_episodes(episodes: DataFrame) -> DataFrame:
+    """Episodes that start on the same day are added first, so the calendar bounds the window."""
+    extent = [F.max("last_day").alias("last_day"), *add_tallies()]
+    in_order = Window.partitionBy("pat_id").orderBy("first_day")
     reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.datediff("first_day", reached) <= EPISODE_GAP_DAYS
     return (
-        stored.unionByName(days.withColumn("last_day", F.col("first_day")))
+        episodes.groupBy("pat_id", "first_day")
+        .agg(*extent)
         .withColumn("opens", 1 - flag(continues))
         .withColumn("episode", F.sum("opens").over(in_order))
         .groupBy("pat_id", "episode")
-        .agg(
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            *add_tallies(),
-        )
-        .drop("episode")
+        .agg(F.min("first_day").alias("first_day"), *extent)
     )
 
 
@@ -128,15 +113,10 @@ def stream_condition_registry(
     tables = Warehouse(spark, source)
     target = target or new_folder(spark, "condition-registry")
     stream = tables.stream("clinical_events").where(F.isnotnull("startdate")).drop("loaded_at")
-    append_batches(stream, target, changes=lambda events: event_evidence(events, tables))
-    table = MergeTable(spark, target, _REGISTRY, patient_bucket())
-    table.merge_new(f"{target}/changes", _widen_dates)
-    return table.read()
+    registry = Folded(_REGISTRY, _widen_dates)
+    return merge_stream(stream, target, registry, lambda events: event_evidence(events, tables))
 
 
-def _widen_dates(stored: DataFrame, evidence: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(evidence)
-        .groupBy("pat_id", "condition_name")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    )
+def _widen_dates(evidence: DataFrame) -> DataFrame:
+    dates = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    return evidence.groupBy("pat_id", "condition_name").agg(*dates)

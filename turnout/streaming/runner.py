@@ -12,7 +12,8 @@ from turnout.operators.skew import Step
 from turnout.plans.appointments import study_appointments
 from turnout.sources import Warehouse
 from turnout.sources.scratch import persisted
-from turnout.sources.sinks import batch_folder, replace_table
+from turnout.sources.sinks import replace_table
+from turnout.sources.store import Folded, MergeStore
 from turnout.study import Study
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -43,18 +44,27 @@ def _thin_out_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(first_copies, rows.schema)
 
 
-def append_batches(stream: DataFrame, target: str, **tables: Step) -> None:
-    """``catch_up``, adding each step's result for every batch to the table of the step's name.
+def merge_stream(
+    stream: DataFrame, target: str, table: Folded, changes: Step, **set_aside: Step
+) -> DataFrame:
+    """``catch_up``, merging the ``changes`` of every batch into the table, and return the table.
 
-    A batch has its own folder in these tables, so one that is run again replaces itself.
+    What each ``set_aside`` step selects goes to a plain Parquet table of its name under the target.
+    A batch has its own folder there, so one that is run again replaces itself.
     """
-
-    def append(rows: DataFrame, batch: int) -> None:
-        with persisted(rows) if len(tables) > 1 else nullcontext():
-            for name, step in tables.items():
-                replace_table(step(rows), batch_folder(f"{target}/{name}", batch))
-
-    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(append), target)
+    store = MergeStore(stream.sparkSession, target, rows=table)
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        with persisted(rows) if set_aside else nullcontext():
+            for name, step in set_aside.items():
+                replace_table(step(rows), f"{target}/{name}/batch={batch}")
+            if not store.merge(str(batch), rows=changes(rows)):
+                # Spark saves the stream's own state only for a batch that was read to its end.
+                rows.write.format("noop").mode("overwrite").save()
+
+    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(merge), target)
+    store.compact()
+    return store.read("rows")
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
