@@ -45,6 +45,8 @@ def cluster_plans(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     """A small clinic network, with enough appointments to test a model on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

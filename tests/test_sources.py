@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import patient, write_tables
 from turnout.audits.warehouse import source_schema_check, unmatched_references
+from turnout.operators.components import connected_components
+from turnout.plans.features import appointment_features
 from turnout.sources import SchemaError, Warehouse, catalog_source
+from turnout.sources.folders import Folder
 from turnout.sources.schemas import SCHEMAS
-from turnout.sources.scratch import materialize, new_folder
+from turnout.sources.scratch import materialize, new_folder, release
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -25,6 +28,15 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     ]
 
 
+def test_a_column_that_goes_missing_stops_any_job(spark, tmp_path):
+    source = write_tables(tmp_path / "source")
+    Warehouse(spark, source).check()
+    intact = Warehouse(spark, write_tables(tmp_path / "intact"))["patients"]
+    intact.drop("pat_race").write.mode("overwrite").parquet(f"{source}/patients.parquet")
+    with pytest.raises(SchemaError, match="patients.pat_race should be string but is missing"):
+        appointment_features(spark, source)
+
+
 def test_empty_tables_are_reported_with_zeros(spark, tmp_path):
     source = write_tables(tmp_path)
     columns = source_schema_check(spark, source).collect()
@@ -55,6 +67,22 @@ def test_working_tables_lie_in_the_checkpoint_folder(spark):
     assert all(Path(shared).name in Path(file).parts for file in stored.inputFiles())
 
 
+def test_an_iteration_leaves_only_its_last_table(spark):
+    scratch = Path(new_folder(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("components-*"))
+    chain = spark.range(20).select("id", (F.col("id") + 1).alias("next"))
+    roots = connected_components(chain, "id", "next")
+    assert len(set(scratch.glob("components-*")) - before) == 1
+    release(roots)
+    assert set(scratch.glob("components-*")) == before
+
+
+def test_only_a_folder_of_this_run_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     unconfigured = SimpleNamespace(conf={}, sparkContext=context)

@@ -3,9 +3,11 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.sources.folders import Folder
 from turnout.sources.schemas import SCHEMAS
 
 # A folder with a Parquet file or folder ``<table>.parquet`` per table, or DataFrames by table
@@ -22,14 +24,14 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The source tables with their declared columns: ``warehouse["patients"]``."""
+    """The source tables, checked and with their declared columns: ``warehouse["patients"]``."""
 
     spark: SparkSession
     source: Source
 
     def __getitem__(self, table: str) -> DataFrame:
+        self.check(table)
         if isinstance(self.source, Mapping):
-            self.check(table)
             return self.source[table].select(*SCHEMAS[table].names)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
@@ -56,10 +58,11 @@ class Warehouse:
 
     def _problems(self, table: str) -> list[str]:
         if isinstance(self.source, Mapping):
-            stored = self.source[table]
+            stored = self.source[table].dtypes
         else:
-            stored = self.spark.read.parquet(self._path(table))
-        found = {name.lower(): kind for name, kind in stored.dtypes}
+            path = self._path(table)
+            stored = _stored_types(self.spark, path, Folder(self.spark, path).modified_at())
+        found = {name.lower(): kind for name, kind in stored}
         declared = {column.name: column.dataType.simpleString() for column in SCHEMAS[table]}
         return [
             f"{table}.{name} should be {kind} but is {found.get(name, 'missing')}"
@@ -71,6 +74,12 @@ class Warehouse:
         return f"{self.source}/{table}.parquet"
 
 
+@lru_cache(maxsize=256)
+def _stored_types(spark: SparkSession, path: str, modified_at: int | None) -> list[tuple[str, str]]:
+    """Reading a schema takes a Spark job, so it is done once for each version of a table."""
+    return spark.read.parquet(path).dtypes
+
+
 def catalog_source(spark: SparkSession, database: str) -> Source:
     """Those of the source tables that exist under their usual names in a catalog database."""
     names = {table: f"{database}.{table}" for table in SCHEMAS}
