@@ -9,6 +9,7 @@ from turnout.functions.aggregates import Combine, combine_pair
 from turnout.operators.history import Measure, Span, daily_history, with_history
 from turnout.operators.joins import lookup
 from turnout.operators.skew import SkewedKey
+from turnout.sources.scratch import materialize
 
 # A series with more readers than this is not copied to each of them.
 _MAX_COPIES = 32
@@ -35,16 +36,17 @@ def with_linked_history(
         totals: How to combine each of these columns. A total is null without any history.
         own: Columns of the rows themselves to turn into such totals, in the same pass.
     """
-    owner = SkewedKey(links, "owner", heavy_rows=_MAX_COPIES)
-    copied = _per_day(links.where(~owner.is_heavy).join(series, "owner"), reader.name, day, totals)
+    much_read = links.groupBy("owner").count().where(F.col("count") > _MAX_COPIES)
+    shared, owner = materialize(much_read.drop("count"), "shared"), SkewedKey(links, "owner")
+    copies = lookup(links, shared, owner, "anti").join(series, "owner")
+    copied = _per_day(copies, reader.name, day, totals)
     timeline = _add_rows(rows.withColumn("_own_row", F.lit(True)), copied)
     measures = {name: Measure(combine, name) for name, combine in {**totals, **(own or {})}.items()}
 
-    looked_up = {name: f"_looked_up_{name}" for name in totals} if owner.heavy_values else {}
+    looked_up = {} if shared.isEmpty() else {name: f"_looked_up_{name}" for name in totals}
     if looked_up:
-        answers = _look_up(
-            rows, reader, day, links.where(owner.is_heavy), series.where(owner.is_heavy), totals
-        )
+        to_shared = lookup(links, shared, owner, "semi")
+        answers = _look_up(rows, reader, day, to_shared, series.join(shared, "owner"), totals)
         timeline = _add_rows(timeline, answers.withColumnsRenamed(looked_up))
         for name, partial in looked_up.items():
             measures[partial] = Measure(totals[name], partial, Span.SAME_DAY)

@@ -1,6 +1,6 @@
 """Registrations that belong to the same person, by the warehouse's identity links."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout import rules
@@ -9,14 +9,18 @@ from turnout.functions.text import is_any
 from turnout.operators.components import connected_components
 from turnout.operators.joins import lookup
 from turnout.operators.linked import with_linked_history
+from turnout.operators.sequences import top_per_group
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import patient_appointments
+from turnout.plans.tallies import add_tallies, tally
 from turnout.sources import Source, Warehouse
-from turnout.sources.scratch import materialize
+from turnout.sources.scratch import materialize, release
 from turnout.study import DEFAULT_STUDY, Study
 
-# The registrations of a person who has more than this are never paired with each other.
-_MAX_PAIRED = 16
+# Patients are summed up in advance for persons with more than a few, and for at most so many such
+# persons of one patient. All others are read singly. Both limits affect only the speed.
+_SMALL_PERSON = 16
+_LONGEST_NAME = 32
 
 
 def active_links(person_links: DataFrame) -> DataFrame:
@@ -63,85 +67,70 @@ def person_level_history(
     tables = Warehouse(spark, source)
     rows = patient_appointments(tables["appointments"], study)
     patient = SkewedKey(rows, "pat_id")
-    shared = materialize(_shared_links(tables["person_links"]), "shared-links")
-    sharing = shared.select("pat_id", "crowd", F.lit(True).alias("shares")).distinct()
-    visits = lookup(rows.select("appt_id", "pat_id", "appt_day", "appt_no_show"), sharing, patient)
+    readers, members = circle_parts(active_links(tables["person_links"]))
+    visits = rows.select("appt_id", "pat_id", "appt_day", "appt_no_show")
     daily = (
-        visits.where("shares")
+        lookup(visits, members.select("pat_id").distinct(), patient, "semi")
         .distinct()
-        .groupBy("pat_id", "crowd", "appt_day")
-        .agg(F.count("*").alias("linked"), F.sum("appt_no_show").alias("linked_no_show"))
+        .groupBy("pat_id", "appt_day")
+        .agg(*tally())
     )
+    in_parts = materialize(daily, "daily-visits").join(members, "pat_id")
     history = with_linked_history(
         visits.withColumns({"own": F.lit(1), "own_no_show": F.col("appt_no_show")}),
         patient,
         "appt_day",
-        links=materialize(_circle_links(shared), "circles"),
-        series=_circle_series(shared, materialize(daily, "daily-visits")),
-        totals={"linked": F.sum, "linked_no_show": F.sum},
+        links=readers,
+        series=in_parts.groupBy("owner", "appt_day").agg(*add_tallies()),
+        totals={"n_appointments": F.sum, "n_no_show": F.sum},
         own={"own": F.sum, "own_no_show": F.sum},
     )
 
-    def in_circle(linked: str, own: str) -> Column:
-        """A crowd's series already holds the history of its own members."""
-        return or_zero(linked) + or_zero(F.when(F.isnull("crowd"), F.col(own)))
-
+    # The parts include the patient. Someone who shares no person has only their own history.
+    n_prior = F.coalesce("n_appointments", or_zero("own"))
     return history.select(
         "appt_id",
-        in_circle("linked", "own").alias("n_prior"),
-        in_circle("linked_no_show", "own_no_show").alias("n_no_show"),
-        (in_circle("linked", "own") - or_zero("own")).alias("n_from_others"),
+        n_prior.alias("n_prior"),
+        F.coalesce("n_no_show", or_zero("own_no_show")).alias("n_no_show"),
+        (n_prior - or_zero("own")).alias("n_from_others"),
     )
 
 
-def _shared_links(person_links: DataFrame) -> DataFrame:
-    """Links to persons with several patients, marked ``crowded`` if too many to pair.
+def circle_parts(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the circle of every patient who shares a person into parts that do not overlap.
+
+    A patient's large persons are taken by falling size, and each gives a part: its patients who
+    belong to none of those before it. The part is named by that very sequence of persons, so all
+    patients whose sequences start alike share it, and a hub's patients are never paired. Whoever
+    is left of the circle is a part on their own.
 
-    Patients linked to the same set of crowded persons form a ``crowd``, which is handled as one.
-    It is named by a digest of that set, so that the set never has to be collected.
+    Returns:
+        Two stored tables of ``pat_id`` and a part's name as ``owner``: the parts of each patient's
+        circle, and the members of each part.
     """
-    links = active_links(person_links)
     sizes = links.groupBy("person_id").count().where(F.col("count") > 1)
-    crowded = (F.col("count") > _MAX_PAIRED).alias("crowded")
-    shared = lookup(links, sizes.select("person_id", crowded), "person_id", "inner")
-    checksum = F.bit_xor(F.xxhash64("person_id"))
-    digest = F.concat_ws("/", F.count("*"), F.min("person_id"), F.max("person_id"), checksum)
-    crowds = shared.where("crowded").groupBy("pat_id").agg(digest.alias("crowd"))
-    return lookup(shared, crowds, SkewedKey(person_links, "pat_id"))
-
-
-def _overlapping_crowds(shared: DataFrame) -> DataFrame:
-    """Each ``crowd`` with itself and every ``other_crowd`` that has a crowded person in common."""
-    persons = shared.where("crowded").select("person_id", "crowd").distinct()
-    others = persons.withColumnRenamed("crowd", "other_crowd")
-    return persons.join(others, "person_id").select("crowd", "other_crowd").distinct()
-
-
-def _circle_links(shared: DataFrame) -> DataFrame:
-    """Cut each circle into parts that do not overlap: a crowd, and single other patients."""
-    few = shared.where(~F.col("crowded")).select("person_id", "pat_id", "crowd")
-    pairs = few.join(few.toDF("person_id", "other_pat_id", "other_crowd"), "person_id").where(
-        F.col("pat_id") != F.col("other_pat_id")
-    )
-    # Most pairs have no crowd. They bypass the join, where they would all share one key.
-    uncrowded = pairs.where(F.isnull("crowd") | F.isnull("other_crowd"))
-    in_unrelated_crowds = pairs.where(F.col("crowd") != F.col("other_crowd")).join(
-        _overlapping_crowds(shared), ["crowd", "other_crowd"], "anti"
-    )
-    singles = uncrowded.unionByName(in_unrelated_crowds).select(
-        "pat_id", F.col("other_pat_id").cast("string").alias("owner")
-    )
-    return singles.union(shared.where("crowded").select("pat_id", "crowd")).distinct()
-
-
-def _circle_series(shared: DataFrame, daily: DataFrame) -> DataFrame:
-    """The daily counts behind each part of ``_circle_links``."""
-    counts = ["linked", "linked_no_show"]
-
-    def per_crowd(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("crowd", "appt_day").agg(*(F.sum(name).alias(name) for name in counts))
-
-    members = per_crowd(daily.where(F.isnotnull("crowd"))).withColumnRenamed("crowd", "other_crowd")
-    crowds = per_crowd(_overlapping_crowds(shared).join(members, "other_crowd"))
-    singles = daily.select(F.col("pat_id").cast("string").alias("owner"), "appt_day", *counts)
-    return singles.unionByName(crowds.withColumnRenamed("crowd", "owner"))
+    shared = materialize(lookup(links, sizes, "person_id", "inner"), "shared-links")
+    large = shared.where(F.col("count") > _SMALL_PERSON)
+    leading = top_per_group(large, ["pat_id"], [F.desc("count"), "person_id"], _LONGEST_NAME)
+    so_far = F.collect_list("person_id").over(Window.partitionBy("pat_id").orderBy("place"))
+    leading = materialize(leading.withColumn("name", so_far), "large-persons")
+
+    def newcomers(askers: DataFrame, key: str) -> DataFrame:
+        """Per key, each ``member`` of its persons who belongs to none of those ``before``."""
+        belonging = shared.select("person_id", F.col("pat_id").alias("member"))
+        found = askers.select(key, "person_id", "before").distinct().join(belonging, "person_id")
+        met = found.withColumn("person_id", F.explode("before")).join(belonging, belonging.columns)
+        return found.select(key, "member").subtract(met.select(key, "member"))
+
+    owner = F.concat_ws("/", F.lit("persons"), F.col("name").cast("array<string>"))
+    parts = leading.withColumns({"owner": owner, "before": F.slice("name", 1, F.col("place") - 1)})
+    taken = leading.groupBy("pat_id").agg(F.max_by("name", "place").alias("before"))
+    rest = lookup(shared.join(leading, ["pat_id", "person_id"], "anti"), taken, "pat_id")
+    singles = newcomers(rest, "pat_id").select("pat_id", F.col("member").cast("string"))
+
+    readers = parts.select("pat_id", "owner").union(singles)
+    alone = shared.select("pat_id", F.col("pat_id").cast("string").alias("owner")).distinct()
+    members = alone.union(newcomers(parts, "owner").select("member", "owner"))
+    stored = materialize(readers, "circles"), materialize(members, "circle-parts")
+    release(shared, leading)
+    return stored
