@@ -8,10 +8,12 @@ from turnout.functions.numbers import finite
 EARTH_RADIUS_MILES = 3958.8
 
 
-def distance_miles(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
+def distance_miles(
+    lat1: Column | str, lng1: Column | str, lat2: Column | str, lng2: Column | str
+) -> Column:
     """Great-circle distance by the haversine formula; null for a null or non-finite input."""
-    north = F.sin(F.radians(F.col(lat2) - F.col(lat1)) / 2)
-    east = F.sin(F.radians(F.col(lng2) - F.col(lng1)) / 2)
+    north = F.sin(F.radians(F.try_subtract(lat2, lat1)) / 2)
+    east = F.sin(F.radians(F.try_subtract(lng2, lng1)) / 2)
     haversine = north**2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east**2
     # Floating-point error can carry the value just outside the range that the arcsine accepts.
     clamped = F.least(F.abs(haversine), F.lit(1.0))

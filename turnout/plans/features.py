@@ -15,7 +15,7 @@ from turnout import rules
 from turnout.functions.columns import named
 from turnout.functions.dates import local_time
 from turnout.functions.encode import flag
-from turnout.operators.joins import join_groups
+from turnout.operators.joins import lookup
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import (
     calendar_columns,
@@ -36,7 +36,7 @@ from turnout.plans.patients import (
     sees_own_provider,
     with_income_band,
 )
-from turnout.plans.places import ROUTE, route_bands
+from turnout.plans.places import clinic_points, with_distance_band, with_home_points
 from turnout.plans.providers import with_provider
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize
@@ -84,11 +84,11 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
     def store_patients() -> DataFrame:
         return materialize(_patient_facts(tables, study, until), "patients")
 
-    # The patients' many small stages run while the appointments are scanned for routes and skew.
+    # The patients' many small stages run while the appointments are scanned for heavy keys.
     with ThreadPoolExecutor(max_workers=1) as background:
         patients = background.submit(store_patients)
         patient = policy_holder(rows, tables)
-        routes = route_bands(rows, patient, tables, study)
+        clinics = clinic_points(tables, study)
         columns = ["appt_provider_id", "appt_location_id", "appt_reason", "lead_days"]
         history = with_attendance(
             weighted_visits(rows, study, *columns),
@@ -97,7 +97,7 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
         )
 
     staffed = with_provider(history, tables["providers"], SkewedKey(rows, "appt_provider_id"))
-    placed = join_groups(staffed, routes, ROUTE)
+    placed = with_distance_band(lookup(staffed, clinics, SkewedKey(rows, "appt_location_id")))
     derived = {
         **calendar_columns(study),
         **reason_columns(),
@@ -137,4 +137,5 @@ def _patient_facts(tables: Warehouse, study: Study, until: datetime) -> DataFram
     )
     banded = with_income_band(registered, tables["zip_areas"]).drop("imputed")
     policies = policy_index(tables, study.start, until)
-    return with_merged_conditions(banded, tables, study).join(policies, "pat_id", "left")
+    placed = with_home_points(banded, tables)
+    return with_merged_conditions(placed, tables, study).join(policies, "pat_id", "left")

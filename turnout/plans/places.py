@@ -4,6 +4,8 @@ Both position lists are kept by hand and have no key. Repeated rows are ignored.
 ones are all used, so they can give an appointment more than one row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from turnout import rules
 from turnout.functions.encode import band
 from turnout.functions.geo import distance_miles
 from turnout.functions.text import fold, is_any
-from turnout.operators.joins import join_groups, lookup
+from turnout.operators.joins import lookup
 from turnout.operators.nearest import nearest_site
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import once, patient_appointments, study_appointments
@@ -62,24 +64,49 @@ def with_miles(routes: DataFrame, tables: Warehouse, study: Study) -> DataFrame:
     return ends.select(*routes.columns, miles.alias("miles"))
 
 
-def distance_band() -> Column:
-    """The published band of ``miles``."""
-    return band(F.col("miles"), rules.DISTANCE_BANDS, rules.UNKNOWN_DISTANCE).alias("appt_dist")
+def distance_band(miles: Column) -> Column:
+    """The published band of a distance."""
+    return band(miles, rules.DISTANCE_BANDS, rules.UNKNOWN_DISTANCE)
 
 
-def route_bands(
-    appointments: DataFrame, patient: SkewedKey, tables: Warehouse, study: Study
-) -> DataFrame:
-    """The distance bands of every route that live patients take to the appointments.
+def with_home_points(patients: DataFrame, tables: Warehouse) -> DataFrame:
+    """Replace each patient's ``zip`` by ``home_points``, the positions that are listed for it."""
+    points = home_positions(tables["zip_areas"]).groupBy("zip").agg(_points("home_points"))
+    home = SkewedKey(tables["patients"].select(home_zip()), "zip")
+    return lookup(patients, points, home).drop("zip")
+
+
+def clinic_points(tables: Warehouse, study: Study) -> DataFrame:
+    """The ``clinic_points`` of each location, stored so that the planner sees how few they are."""
+    positions = clinic_positions(tables["location_coords"], study)
+    listed = clinic_names(tables["locations"]).join(positions, "clinic_name")
+    return materialize(listed.groupBy("appt_location_id").agg(_points("clinic_points")), "clinics")
+
+
+def with_distance_band(visits: DataFrame) -> DataFrame:
+    """Turn ``clinic_points`` and ``home_points`` into ``appt_dist`` and the ``miles`` behind it.
 
-    There is a row per route and band, with the least ``miles`` behind it. Conflicting positions
-    are thus settled once per route, and can at most give an appointment a row per band. The
-    result is stored so that the planner sees how small it is.
+    Conflicting positions give a visit a row for each band that they lead to, with its least miles.
     """
-    homes = live_patients(tables["patients"], home_zip())
-    routes = lookup(appointments, homes, patient, "inner").select(*ROUTE).distinct()
-    bands = with_miles(routes, tables, study).groupBy(*ROUTE, distance_band())
-    return materialize(bands.agg(F.min("miles").alias("miles")), "routes")
+
+    def each(points: str, value: Callable[[Column], Column]) -> Column:
+        return F.transform(F.coalesce(points, F.array(F.lit(None))), value)
+
+    def from_clinic(clinic: Column) -> Column:
+        start = clinic.lat, clinic.lng
+        return each("home_points", lambda home: distance_miles(*start, home.lat, home.lng))
+
+    in_band = F.filter("miles", lambda miles: distance_band(miles) == F.col("appt_dist"))
+    return (
+        visits.withColumn("miles", F.flatten(each("clinic_points", from_clinic)))
+        .withColumn("appt_dist", F.explode(F.array_distinct(F.transform("miles", distance_band))))
+        .withColumn("miles", F.array_min(in_band))
+        .drop("clinic_points", "home_points")
+    )
+
+
+def _points(name: str) -> Column:
+    return F.collect_set(F.struct("lat", "lng")).alias(name)
 
 
 def clinic_coordinates(
@@ -97,10 +124,11 @@ def travel_distance_band(
     """The distance from the patient's home ZIP to the clinic of each appointment, and its band."""
     tables = Warehouse(spark, source)
     rows = patient_appointments(tables["appointments"], study)
-    patient, homes = SkewedKey(rows, "pat_id"), live_patients(tables["patients"], home_zip())
-    bands = route_bands(rows, patient, tables, study)
-    visits = lookup(once(rows, "pat_id", "appt_location_id"), homes, patient, "inner")
-    return join_groups(visits, bands, ROUTE).select("appt_id", "appt_dist", "miles")
+    homes = with_home_points(live_patients(tables["patients"], home_zip()), tables)
+    visits = once(rows, "pat_id", "appt_location_id")
+    visits = lookup(visits, homes, SkewedKey(rows, "pat_id"), "inner")
+    visits = lookup(visits, clinic_points(tables, study), SkewedKey(rows, "appt_location_id"))
+    return with_distance_band(visits).select("appt_id", "appt_dist", "miles")
 
 
 def nearest_clinic(spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY) -> DataFrame:

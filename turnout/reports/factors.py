@@ -41,12 +41,18 @@ def level_outcome_rates(features: DataFrame) -> DataFrame:
 
     Levels are given as text. A missing value is the level null.
     """
-    levels = [F.col(name).cast("string").alias(name) for name in FEATURES]
+
+    def level(name: str, kind: str) -> dict[str, Column]:
+        empty = {"word": F.lit(None).cast("string"), "code": F.lit(None).cast("int")}
+        return empty | {"word" if kind == "string" else "code": F.col(name)}
+
+    levels = {name: level(name, kind) for name, kind in features.select(*FEATURES).dtypes}
+    as_text = F.coalesce("word", F.col("code").cast("string")).alias("feature_level")
     return (
-        features.select(*LABELS, *levels)
-        .unpivot(list(LABELS), list(FEATURES), "feature", "feature_level")
-        .groupBy("feature", "feature_level")
-        .agg(F.count("*").alias("n_rows"), *label_rates())
+        features.select(*LABELS, row_per_entry("feature", levels))
+        .groupBy("feature", "word", "code")
+        .agg(as_text, F.count("*").alias("n_rows"), *label_rates())
+        .drop("word", "code")
     )
 
 
@@ -101,7 +107,7 @@ def no_show_by_distance(
     mean_miles = F.try_divide(travelled, sum_if(F.isnotnull("miles"), "n_appointments"))
     return (
         measured.agg(F.min("miles").alias("miles"))
-        .groupBy("appt_location_id", distance_band())
+        .groupBy("appt_location_id", distance_band(F.col("miles")).alias("appt_dist"))
         .agg(
             *add_tallies(),
             (F.sum("n_no_show") / F.sum("n_appointments")).alias("no_show_rate"),
