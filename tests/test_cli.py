@@ -34,6 +34,7 @@ def test_run_shows_the_result_by_default(tmp_path, capsys):
         (["feature_table_refresh"], "needs --start"),
         (["feature_table_refresh", "--start", "2021-02-01", "--now", "2021-02-15"], "is empty"),
         (["chart_conditions", "--target", "somewhere"], "use --output"),
+        (["chart_conditions", "--exclude", "1"], "cannot --exclude"),
     ],
 )
 def test_bad_arguments_are_refused(arguments, complaint, capsys):

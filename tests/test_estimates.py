@@ -2,15 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import appointment, at, by_key, frame, patient, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from turnout.definitions import with_shared_terms
+from turnout.models import logistic, odds, segments
+from turnout.models.convergence import ConvergenceWarning
 from turnout.models.odds import no_show_odds_ratios, odds_ratios
 from turnout.models.provider_effects import PENALTY, adjusted_provider_rates
 from turnout.models.risk import (
     calibration,
     clinic_no_show_forecast,
+    no_show_calibration,
     no_show_classifier,
     outcome_classifier,
     reminder_call_list,
@@ -23,6 +27,8 @@ from turnout.reports.clinics import approx_distinct_patients
 TRAINING = "published_visits WHERE appt_day < DATE '2016-01-31'"
 HELD_OUT = "published_visits WHERE appt_day >= DATE '2016-01-31'"
 
+pytestmark = pytest.mark.filterwarnings("error::turnout.models.convergence.ConvergenceWarning")
+
 
 def query(source, sql):
     with connect(source) as connection:
@@ -65,6 +71,27 @@ def test_calibration_steps(spark):
     assert_same_rows(steps.collect(), expected)
 
 
+def test_calibration_covers_the_held_out_year(spark, sample_source):
+    steps = no_show_calibration(spark, sample_source).toPandas()
+    totals = query(sample_source, f"SELECT count(*), sum(appt_no_show) FROM {HELD_OUT}")
+    assert [(steps.n_appointments.sum(), steps.n_no_show.sum())] == totals
+    assert (100 * steps.predicted_rate - steps.from_percent).between(0, 5).all()
+    errors = (steps.predicted_rate - steps.no_show_rate).abs()
+    assert np.average(errors, weights=steps.n_appointments) < 0.04
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, sample_source, monkeypatch):
+    for module in (logistic, odds, segments):
+        monkeypatch.setattr(module, "_MAX_STEPS", 1)
+    rows = frame(spark, "gender int, missed int", [(0, 0), (1, 1), (1, 0)] * 200)
+    with pytest.warns(ConvergenceWarning, match="regression"):
+        logistic.fit(rows, ["gender"], F.col("missed"), n_classes=2)
+    with pytest.warns(ConvergenceWarning, match="odds"):
+        odds_ratios(np.array([[0.0], [1.0]]), np.array([90.0, 90.0]), np.array([9.0, 60.0]))
+    with pytest.warns(ConvergenceWarning, match="segments"):
+        attendance_segments(spark, sample_source)
+
+
 def test_outcome_chances_beat_the_usual_shares(spark, sample_source):
     result = outcome_classifier(spark, sample_source)
     known = "AND outcome <> 'unknown'"
@@ -117,18 +144,28 @@ def test_call_list_ranks_open_bookings_with_the_saved_model(spark, tmp_path):
         appointment(n, "2017-07-03 09:00", outcome, patient=n, appt_location_id=1)
         for n, outcome in {4: "cancelled", 5: "no_show", 6: "no_show", 7: "no_show"}.items()
     ]
+    # Patient 5 has a second booking that day, 3 is a placeholder, and 2's booking has no clinic.
+    bookings += [
+        appointment(8, "2017-07-03 09:30", "no_show", patient=5, appt_location_id=1),
+        appointment(3, "2017-07-03 09:00", "no_show", patient=3, appt_location_id=1),
+        appointment(2, "2017-07-03 09:00", "no_show", patient=2),
+    ]
     patients = [patient(n) for n in habits]
     source = write_tables(tmp_path / "source", appointments=past + bookings, patients=patients)
     model = tmp_path / "models"
     (model / "99999999-half-saved" / "metadata").mkdir(parents=True)
 
-    calls = by_key(reminder_call_list(spark, source, target=str(model), places=2), "place")
+    options = {"target": str(model), "places": 2, "exclude": [3]}
+    calls = by_key(reminder_call_list(spark, source, **options), "place")
     assert {place: call.appt_id for place, call in calls.items()} == {1: 5, 2: 6}
+    assert (calls[1].n_bookings, calls[2].n_bookings) == (2, 1)
     assert calls[1].appt_date == at("2017-07-03").date()
     assert calls[1].p_no_show > 2 * calls[2].p_no_show
 
     saved = set(model.rglob("*"))
-    assert by_key(reminder_call_list(spark, source, target=str(model), places=2), "place") == calls
+    assert by_key(reminder_call_list(spark, source, **options), "place") == calls
+    everyone = by_key(reminder_call_list(spark, source, target=str(model)), "pat_id")
+    assert set(everyone) == {3, 5, 6, 7}
     assert set(model.rglob("*")) == saved
 
 
@@ -190,13 +227,13 @@ def test_segments_are_a_good_stable_clustering(spark, sample_source):
     assert_matches_sql(result.drop("segment"), with_shared_terms(rates), sample_source)
 
     patients = result.toPandas()
-    points, segments = patients[list(LABEL_RATES)].to_numpy(), patients.segment.to_numpy()
-    assert set(segments) == {0, 1, 2, 3}
-    centres = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
+    points, labels = patients[list(LABEL_RATES)].to_numpy(), patients.segment.to_numpy()
+    assert set(labels) == {0, 1, 2, 3}
+    centres = np.array([points[labels == segment].mean(axis=0) for segment in range(4)])
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-    assert (nearest == segments).mean() >= 0.99
+    assert (nearest == labels).mean() >= 0.99
     spread = ((points - points.mean(axis=0)) ** 2).sum()
-    assert ((points - centres[segments]) ** 2).sum() <= 0.45 * spread
+    assert ((points - centres[labels]) ** 2).sum() <= 0.45 * spread
 
 
 @pytest.mark.parametrize("n_kinds", [0, 1, 4])

@@ -53,6 +53,10 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
         if "target" not in accepted:
             raise ValueError(f"{args.job} keeps nothing in a --target; use --output")
         options["target"] = args.target
+    if args.exclude:
+        if "exclude" not in accepted:
+            raise ValueError(f"{args.job} cannot --exclude patients")
+        options["exclude"] = args.exclude
     return options
 
 
@@ -71,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--site", default=Study.site, help="whose clinic positions to use")
     run.add_argument("--week-starts", choices=_WEEK_STARTS, default="sunday")
     run.add_argument("--target", help="folder for the table or model that the job maintains")
+    run.add_argument("--exclude", type=int, nargs="+", metavar="PAT_ID", help="never to be called")
     output = run.add_mutually_exclusive_group()
     output.add_argument("--output", help="Parquet folder to replace with the result")
     output.add_argument("--output-table", help="catalog table to replace with the result")

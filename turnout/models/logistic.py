@@ -7,12 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.models.convergence import warn_unsettled
 from turnout.plans.layout import FEATURE_LEVELS
 
 # The ridge penalty, relative to the summed log-likelihood. It steadies rare levels in a small
 # practice and fades away as the rows grow.
 _PENALTY = 200.0
-_TOLERANCE = 1e-3
+_TOLERANCE = 1e-6
+_MAX_STEPS = 500
 
 
 def fit(
@@ -21,13 +23,17 @@ def fit(
     """Learn a label, 0 to ``n_classes - 1``, from stored rows of the feature table.
 
     Every class gets one added observation, so that one which the rows lack is still modelled,
-    as rare.
+    as rare. A fit that runs out of steps issues a ``ConvergenceWarning``.
     """
     examples = rows.select(label.cast("double").alias("label"), _one_hot(features))
     baseline = array_to_vector(F.array_repeat(F.lit(0.0), len(indicators(features))))
     smoothing = rows.sparkSession.range(n_classes, numPartitions=1).select("id", baseline)
-    learner = LogisticRegression(regParam=_PENALTY / (rows.count() + n_classes), tol=_TOLERANCE)
-    return learner.fit(examples.union(smoothing))
+    penalty = _PENALTY / (rows.count() + n_classes)
+    learner = LogisticRegression(regParam=penalty, tol=_TOLERANCE, maxIter=_MAX_STEPS)
+    model = learner.fit(examples.union(smoothing))
+    if model.summary.totalIterations >= _MAX_STEPS:
+        warn_unsettled("the logistic regression", _MAX_STEPS)
+    return model
 
 
 def predict(

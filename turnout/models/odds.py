@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.encode import flag
+from turnout.models.convergence import warn_unsettled
 from turnout.operators.joins import lookup
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import calendar_columns, once, patient_appointments
@@ -68,12 +69,15 @@ def odds_ratios(predictors: np.ndarray, trials: np.ndarray, events: np.ndarray)
     design = np.column_stack([np.ones(len(trials)), predictors])
     coefficients = np.where(penalty > 0, 0.0, np.log(n_events / n_others))
     for _ in range(_MAX_STEPS):
-        chance = 1 / (1 + np.exp(-design @ coefficients))
-        gradient = design.T @ (events - trials * chance) - penalty * coefficients
-        curvature = (design.T * (trials * chance * (1 - chance))) @ design + np.diag(penalty)
+        # Taking one chance as 1 less the other would lose the digits that the last steps need.
+        chance, other = (1 / (1 + np.exp(sign * design @ coefficients)) for sign in (-1, 1))
+        gradient = design.T @ (events * other - (trials - events) * chance) - penalty * coefficients
+        curvature = (design.T * (trials * chance * other)) @ design + np.diag(penalty)
         step = np.linalg.solve(curvature, gradient)
         # Far from the optimum a full step can overshoot, so no log-odds moves by more than 1.
         coefficients += step / max(1.0, np.abs(design @ step).max())
         if np.abs(step).max() < _TOLERANCE:
             break
+    else:
+        warn_unsettled("the odds ratios", _MAX_STEPS)
     return np.exp(coefficients)

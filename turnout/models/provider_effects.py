@@ -14,7 +14,7 @@ from turnout.operators.joins import lookup, with_group_totals
 from turnout.operators.skew import SkewedKey
 from turnout.plans.appointments import once, patient_appointments
 from turnout.sources import Source, Warehouse
-from turnout.sources.scratch import materialize
+from turnout.sources.scratch import materialize, release
 from turnout.study import DEFAULT_STUDY, Study
 
 PENALTY = 10.0
@@ -94,7 +94,8 @@ def _solve(equations: _Equations) -> DataFrame:
     """The state of the providers once every ``effect`` is within the tolerance."""
     residual, guess = F.col("residual"), F.col("guess")
     at_rest = dict.fromkeys(("effect", "direction", "response"), F.lit(0.0))
-    state = materialize(equations.unsolved(), "provider-effects").withColumns(at_rest)
+    stored = materialize(equations.unsolved(), "provider-effects")
+    state = stored.withColumns(at_rest)
     last_size = last_step = float("inf")
 
     for _ in range(_MAX_STEPS):
@@ -107,6 +108,8 @@ def _solve(equations: _Equations) -> DataFrame:
             F.max(F.abs(residual) / F.col("row_sum")).alias("error_bound"),
         )
         state = materialize(observed, "provider-effects")
+        release(stored)
+        stored = state
         # The bound holds because the matrix has no positive entry off its diagonal.
         if (sums.get["error_bound"] or 0.0) <= _TOLERANCE:
             return state

@@ -1,5 +1,6 @@
 """The chance that an appointment is missed: tested on the study's last year, and put to use."""
 
+from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -88,28 +89,38 @@ def reminder_call_list(
     study: Study = DEFAULT_STUDY,
     target: str | None = None,
     places: int = 10,
+    exclude: Collection[int] = (),
 ) -> DataFrame:
-    """For every clinic and coming day, the open bookings most likely to be missed.
+    """For every clinic and coming day, the patients most likely to miss an open booking.
+
+    A patient is called once per clinic and day. They are ranked by the riskiest of their
+    ``n_bookings`` there, which is the one listed. Bookings without a clinic are on nobody's list.
 
     Args:
         target: The folder of saved models, of which the newest is used. If there is none yet,
             one is trained first. By default a new folder under ``spark.checkpoint.dir``.
         places: How many calls a clinic can make for one day.
+        exclude: The ``pat_id``s never to call, such as a placeholder for walk-ins.
     """
     tables = Warehouse(spark, source)
     target = target or new_folder(spark, "booking-models")
     saved = _newest_model(spark, target) or save_booking_model(tables, study, target)
-    booking = ["pat_id", "appt_location_id", "appt_date"]
+    callable_patient = ~F.col("pat_id").isin(list(exclude)) & F.isnotnull("appt_location_id")
+    clinic_day = ["appt_location_id", "appt_date"]
     scored = logistic.predict(
         LogisticRegressionModel.load(saved),
-        upcoming_features(tables, study).where(still_booked()),
+        upcoming_features(tables, study).where(still_booked() & callable_patient),
         BOOKING_FEATURES,
-        booking,
+        [*clinic_day, "pat_id"],
         _NO_SHOW_CLASSES,
     )
-    clinic_day = ["appt_location_id", "appt_date"]
-    riskiest = top_per_group(scored, clinic_day, [F.desc("p_no_show"), "appt_id"], places)
-    return riskiest.select(*clinic_day, "place", "appt_id", "pat_id", "p_no_show")
+    calls = scored.groupBy(*clinic_day, "pat_id").agg(
+        F.min_by("appt_id", F.struct(-F.col("p_no_show"), "appt_id")).alias("appt_id"),
+        F.max("p_no_show").alias("p_no_show"),
+        F.count("*").alias("n_bookings"),
+    )
+    riskiest = top_per_group(calls, clinic_day, [F.desc("p_no_show"), "appt_id"], places)
+    return riskiest.select(*clinic_day, "place", "appt_id", "pat_id", "p_no_show", "n_bookings")
 
 
 def save_booking_model(tables: Warehouse, study: Study, target: str) -> str:

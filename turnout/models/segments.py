@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.models.convergence import warn_unsettled
 from turnout.plans.appointments import LABELS, once, patient_appointments
 from turnout.plans.tallies import LABEL_RATES, label_rates
 from turnout.sources import Source, Warehouse
@@ -14,6 +15,8 @@ from turnout.study import DEFAULT_STUDY, Study
 N_SEGMENTS = 4
 MIN_APPOINTMENTS = 5
 
+_MAX_STEPS = 200
+
 
 def attendance_segments(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
@@ -37,8 +40,8 @@ def attendance_segments(
         return patients.withColumn("segment", F.lit(0))
 
     as_vector = array_to_vector(F.array(*LABEL_RATES))
-    learner = KMeans(
-        k=N_SEGMENTS, weightCol="count", predictionCol="segment", initSteps=4, maxIter=200, seed=0
-    )
-    model = learner.fit(points.withColumn("features", as_vector))
+    learner = KMeans(k=N_SEGMENTS, weightCol="count", initSteps=4, maxIter=_MAX_STEPS, seed=0)
+    model = learner.setPredictionCol("segment").fit(points.withColumn("features", as_vector))
+    if model.summary.numIter >= _MAX_STEPS:
+        warn_unsettled("the segments", _MAX_STEPS)
     return model.transform(patients.withColumn("features", as_vector)).drop("features")
