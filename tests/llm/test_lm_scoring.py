@@ -18,8 +18,9 @@ from turnout.llm.lm_scoring import score_documents
 SEQUENCES = [np.array(symbols, hmm.SYMBOL) for symbols in ([2], [0, 3, 3, 1, 2], [1, 0], [3, 1])]
 
 
-@pytest.fixture
-def model():
+@pytest.fixture(params=[2**18, 3], ids=["one segment", "many segments"])
+def model(request, monkeypatch):
+    monkeypatch.setattr(hmm, "_SEGMENT_SYMBOLS", request.param)
     draw = np.random.default_rng(1).dirichlet
     return hmm.Model(draw([1] * 3), draw([1] * 3, size=3), draw([1] * 4, size=3).T)
 
@@ -47,10 +48,12 @@ def test_expected_counts_are_the_average_over_all_paths(model):
     assert hmm.expected_counts(model, SEQUENCES) == pytest.approx(expected)
 
 
-def test_training_counts_every_symbol_of_a_long_sequence(model):
-    symbols = np.arange(3 * hmm.TRAINING_SPAN + 4, dtype=hmm.SYMBOL) % 4
-    uses = hmm.expected_counts(model, [symbols])[4:].sum(axis=1)
-    assert uses == pytest.approx(np.bincount(symbols))
+def test_long_sequences_neither_underflow_nor_lose_a_move(model):
+    symbols = np.arange(5_000, dtype=hmm.SYMBOL) % 4
+    counts = hmm.expected_counts(model, [symbols])
+    assert (counts[0].sum(), counts[1:4].sum()) == pytest.approx((1, 4_999))
+    assert counts[4:].sum(axis=1) == pytest.approx(np.bincount(symbols))
+    assert -10_000 < hmm.log_likelihoods(model, [symbols])[0] < -1_000
 
 
 def test_training_raises_the_likelihood_however_rows_are_partitioned(spark):

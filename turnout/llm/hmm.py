@@ -5,6 +5,7 @@ sequences side by side, and returns only their expected counts, which Spark sums
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +17,8 @@ from turnout.llm.texts import runs_of
 
 SYMBOL = np.dtype("<u2")
 
-# Training holds a row of state probabilities per symbol, so it takes a longer sequence as several
-# of this length, and this many symbols at a time. Scoring never cuts a sequence.
-TRAINING_SPAN = 1_024
-_TRAINING_SYMBOLS = 2**18
-_SCORING_SYMBOLS = 2**21
+# State probabilities are held for about this many symbols at a time, however long a sequence is.
+_SEGMENT_SYMBOLS = 2**18
 
 # The chance of staying in a state that training starts from.
 _FIRST_PERSISTENCE = 0.9
@@ -37,69 +35,51 @@ class Model(NamedTuple):
     emission: np.ndarray
 
 
-class _Lockstep:
-    """Sequences laid out by step: all first symbols, then all second ones, longest first."""
+class _Segment(NamedTuple):
+    """Some steps of sequences that are read side by side, longest first.
 
-    def __init__(self, sequences: list[np.ndarray]) -> None:
-        lengths = np.array([len(sequence) for sequence in sequences])
-        running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
-        starts = running.cumsum() - running
-        self.steps = list(zip(starts.tolist(), running.tolist()))
-        self.symbols = np.empty(lengths.sum(), SYMBOL)
-        for lane, sequence in enumerate(sequences):
-            self.symbols[starts[: len(sequence)] + lane] = sequence
+    ``symbols`` holds the steps one after another, and ``bounds`` says where each begins and ends.
+    """
+
+    symbols: np.ndarray
+    bounds: np.ndarray
+
+    def forward(self, model: Model, expected: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The scaled forward recursion, from the states that are ``expected`` at the first step.
 
-    def forward(self, model: Model) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per step, the state probabilities given the symbols so far, and the symbol's own."""
-        ones = np.ones(len(model.initial))
-        expected = model.initial[None, :]
-        for start, running in self.steps:
-            belief = model.emission.take(self.symbols[start : start + running], axis=0)
-            belief *= expected[:running]
-            scale = belief @ ones
-            belief /= scale[:, None]
-            expected = belief @ model.transition
-            yield belief, scale
+        Returns:
+            Per symbol, the probabilities of the states given the symbols up to it, and its own
+            probability given those before it. Then the states expected after the last step.
+        """
+        belief = model.emission.take(self.symbols, axis=0)
+        scale, ones = np.empty((len(belief), 1)), np.ones((belief.shape[1], 1))
+        for start, end in pairwise(self.bounds.tolist()):
+            step = belief[start:end]
+            step *= expected[: end - start]
+            step /= np.dot(step, ones, out=scale[start:end])
+            expected = step.dot(model.transition)
+        return belief, scale, expected
 
 
 def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """The exact log10 probability of each sequence, by the scaled forward recursion."""
-    totals = np.zeros(len(sequences))
-    for lanes in _similar_lengths(sequences, _SCORING_SYMBOLS):
-        own = np.zeros(len(lanes))
-        for _, scale in _Lockstep([sequences[lane] for lane in lanes]).forward(model):
-            own[: len(scale)] += np.log10(scale)
-        totals[lanes] = own
+    """The exact log10 probability of each sequence."""
+    order = np.argsort([-len(sequence) for sequence in sequences])
+    totals, expected = np.zeros(len(sequences)), model.initial[None, :]
+    for segment in _segments([sequences[number] for number in order]):
+        _, scale, expected = segment.forward(model, expected)
+        lane = np.arange(len(scale)) - np.repeat(segment.bounds[:-1], np.diff(segment.bounds))
+        totals[order] += np.bincount(lane, np.log10(scale[:, 0]), len(order))
     return totals
 
 
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """The expected uses of every probability of the model, stacked in the order of its fields."""
-    n_symbols, n_states = model.emission.shape
-    initial, transition, emission = (np.zeros_like(part) for part in model)
-    spans = [
-        sequence[start : start + TRAINING_SPAN]
-        for sequence in sequences
-        for start in range(0, len(sequence), TRAINING_SPAN)
-    ]
-    for lanes in _similar_lengths(spans, _TRAINING_SYMBOLS):
-        batch = _Lockstep([spans[lane] for lane in lanes])
-        occupancy = np.empty((n_states, len(batch.symbols)))
-        ahead = np.empty((0, n_states))
-        for (start, running), (belief, scale) in [*zip(batch.steps, batch.forward(model))][::-1]:
-            going_on = len(ahead)
-            transition += belief[:going_on].T @ ahead
-            hindsight = ahead @ model.transition.T
-            belief[:going_on] *= hindsight
-            occupancy[:, start : start + running] = belief.T
-            ahead = model.emission.take(batch.symbols[start : start + running], axis=0)
-            ahead /= scale[:, None]
-            ahead[:going_on] *= hindsight
-        initial += occupancy[:, : len(lanes)].sum(axis=1)
-        symbols = batch.symbols.astype(np.intp)
-        for state in range(n_states):
-            emission[:, state] += np.bincount(symbols, occupancy[state], n_symbols)
-    return np.vstack([initial, transition * model.transition, emission])
+    """The exact expected uses of the model's probabilities, stacked in the order of its fields."""
+    counts = Model(*map(np.zeros_like, model))
+    ordered = sorted(filter(len, sequences), key=len, reverse=True)
+    # Groups that fit into one segment are spared a second forward recursion.
+    for group in runs_of(np.array(list(map(len, ordered))), _SEGMENT_SYMBOLS * 7 // 8):
+        _add_counts(counts, model, _segments(ordered[group]))
+    return np.vstack(counts)
 
 
 def train(sequences: DataFrame, background: np.ndarray, n_states: int, iterations: int) -> Model:
@@ -144,11 +124,42 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(value, SYMBOL) for value in column.to_pylist()]
 
 
-def _similar_lengths(sequences: list[np.ndarray], limit: int) -> list[np.ndarray]:
-    """The numbers of the sequences, longest first, in groups of about ``limit`` symbols."""
-    lengths = np.array([len(sequence) for sequence in sequences], np.int64)
-    order = np.argsort(-lengths, kind="stable")
-    return [order[run] for run in runs_of(lengths[order], limit) if len(order)]
+def _segments(sequences: list[np.ndarray]) -> list[_Segment]:
+    """Lay out sequences of falling length: all first symbols, then all second ones, and so on."""
+    lengths = np.array(list(map(len, sequences)), np.int64)
+    running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
+    bounds = np.append(0, running.cumsum())
+    symbols = np.empty(bounds[-1], SYMBOL)
+    for lane, sequence in enumerate(sequences):
+        symbols[bounds[: len(sequence)] + lane] = sequence
+    parts = (bounds[steps.start : steps.stop + 1] for steps in runs_of(running, _SEGMENT_SYMBOLS))
+    return [_Segment(symbols[part[0] : part[-1]], part - part[0]) for part in parts]
+
+
+def _add_counts(counts: Model, model: Model, segments: list[_Segment]) -> None:
+    """Go forward, keeping only what each segment starts from; then redo each and go backward."""
+    entries = [model.initial[None, :]]
+    for segment in segments[:-1]:
+        entries.append(segment.forward(model, entries[-1])[-1])
+
+    initial, transition, emission = counts
+    backwards = model.transition.T.copy()
+    ahead = np.empty((0, len(initial)))
+    for segment, entry in zip(reversed(segments), reversed(entries)):
+        belief, scale, _ = segment.forward(model, entry)
+        evidence = model.emission.take(segment.symbols, axis=0) / scale
+        hindsight, moves = np.ones_like(belief), np.zeros_like(transition)
+        for end, start in pairwise(reversed(segment.bounds.tolist())):
+            going_on = slice(start, start + len(ahead))
+            moves += belief[going_on].T.dot(ahead)
+            np.dot(ahead, backwards, out=hindsight[going_on])
+            ahead = evidence[start:end] * hindsight[start:end]
+        transition += moves * model.transition
+        belief *= hindsight
+        symbols = segment.symbols.astype(np.intp)
+        for state, occupancy in enumerate(belief.T):
+            emission[:, state] += np.bincount(symbols, occupancy, len(emission))
+    initial += model.initial * ahead.sum(axis=0)
 
 
 def _summed(
