@@ -47,7 +47,8 @@ def find_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. An item
     with fewer words is one window. A null text has no words, so it neither hits nor is hit. Items
     that share an id count as one, and a null ``item_id`` is the empty string. Repeated documents
-    get the same answer. Other columns are ignored, and an empty benchmark leaves all rows clean.
+    get the same answer, and texts of any length are searched whole. Other columns are ignored. An
+    empty benchmark leaves all rows clean, and no documents give no rows.
 
     Args:
         benchmark: ``item_id`` and ``text``; of any size.

@@ -90,7 +90,8 @@ def find_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
 
     Of each group the row with the most code points stays, then the one with the smallest id. A
     null text is empty and a null id sorts last. Repeated rows are copies like any others, so
-    exactly one row of a group is kept. Other columns are ignored, and no rows give no rows.
+    exactly one row of a group is kept. Texts of any length are compared whole. Other columns are
+    ignored, and no rows give no rows.
 
     Args:
         bucket_bytes: How much text a table holds, beside one text of any length.

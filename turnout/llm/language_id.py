@@ -87,7 +87,8 @@ def identify_languages(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataF
     The score is the share of bits saved against the next best language, or 1 if there is none. A
     tie goes to the language listed first. A text that is null or has no letter is ``und`` with the
     score 0, and so is every text if there are no specimens. Each row is judged on its whole
-    ``text`` alone, without a shuffle. Columns with the three names are replaced.
+    ``text`` alone, however long, so repeated rows agree and other columns may be null. Columns with
+    the three names are replaced, and no rows give no rows.
     """
     languages = list(specimens)
     phrase_bits = np.log2([len(specimen) + 2 for specimen in specimens.values()])

@@ -67,7 +67,8 @@ def score_documents(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. A null
     text is empty, so it has just the end. A row for which ``held_out`` is null is held out.
     Repeated rows count each time and agree in their scores. With nothing to train on, every token
-    is unknown and the base score is 0. Other columns are ignored, and no rows give no rows.
+    is unknown and the base score is 0. Texts of any length are learned from and scored whole.
+    Other columns are ignored, and no rows give no rows.
 
     Args:
         model_words: How many words have emission probabilities of their own.

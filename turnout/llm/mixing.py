@@ -90,10 +90,11 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of whole documents in which each ``source`` has its weight's part of the words.
 
-    A source's words miss its target by at most half a document. The plan depends on the rows and
-    the seed alone. A null text has no words, a null source is a source of its own, and a source
-    without a weight or without words gives nothing. Rows with the same id (or none), text and
-    source all count, but are taken or left together. No rows give an empty mix.
+    No document is cut, however long, so a source misses its target by up to half a document. The
+    plan depends on the rows and the seed alone. A null text has no words, a null source is a source
+    of its own, and a source without a weight or without words gives nothing. Rows with the same id
+    (or none), text and source all count, but are taken or left together, like one document. Other
+    columns play no part, and no rows give an empty mix.
 
     Args:
         weights: By source, or a pattern that repeats over the sources by code point, null last.

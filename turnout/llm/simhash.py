@@ -48,8 +48,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Group the documents that a chain of close fingerprints connects.
 
-    Null and empty texts have the fingerprint 0 and link like any other. A null id sorts last.
-    Repeated rows get the same answer. Other columns are ignored, and no rows give no rows.
+    Every shingle votes, however long the text, and a tied bit is 0. Null and empty texts have the
+    fingerprint 0 and link like any other. A null id sorts last. Repeated rows get the same answer.
+    Other columns are ignored, and no rows give no rows.
 
     Returns:
         For every row: ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id),

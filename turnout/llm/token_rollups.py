@@ -45,8 +45,8 @@ class TokenRollup:
 
         A null ``change`` is an insert, a null text has no tokens, and null is a source or language
         of its own. Of rows with one id, one counts: the strongest kind of change, then the one with
-        most tokens. Rows without an id all count, and can never be changed. Other columns are
-        ignored, and an empty batch only records its name.
+        most tokens. Rows without an id all count, and can never be changed. Texts of any length
+        are counted whole. Other columns are ignored, and an empty batch only records its name.
 
         Args:
             changes: ``change``, ``doc_id``, ``source``, ``lang`` and ``text``.

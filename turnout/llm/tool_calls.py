@@ -39,7 +39,8 @@ def format_conversations(
 
     Repeated rows count once, and different rows with one turn are ordered by a hash. Null is a
     ``conv_id`` like any other, null turns form a record of their own, null arguments are ``{}``,
-    and other nulls are written as such. Other columns are ignored, and no rows give no rows.
+    and other nulls are written as such. Texts are written whole, whether empty or very long. Other
+    columns are ignored, and no rows give no rows.
 
     Args:
         messages: ``conv_id``, ``turn``, ``role`` and ``text``; optionally ``tool_calls``, of the

@@ -37,8 +37,9 @@ _ENOUGH_MATCHES = 3
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and the different ``terms`` found.
 
-    Each row is scored on its whole ``text`` alone, so repeated rows agree and other columns may be
-    null. Null and empty texts score 0. Columns with the three names are replaced.
+    Each row is scored on its whole ``text`` alone, however long, so repeated rows agree and other
+    columns may be null. Null and empty texts score 0. Columns with the three names are replaced,
+    and no rows give no rows.
     """
     scored = with_fields(docs, _assessment(lexicon), "score", "terms")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
