@@ -13,6 +13,8 @@ from importlib import resources
 def sql_definition(job: Callable) -> str | None:
     """The complete query that defines a job's result; None if the job has no fixed result."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     definition = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return with_shared_terms(definition.read_text("utf-8")) if definition.is_file() else None
 
