@@ -27,6 +27,7 @@ def test_merging_inserts_updates_and_skips_repeated_batches(spark, tmp_path):
     assert add(spark, store, "empty", {})
     assert dict(store.read("rows").collect()) == {1: 2, 2: 1, 3: 5}
     assert dict(store.changes("rows", "z").collect()) == {1: 1, 2: 1}
+    assert store.read("rows", keys=frame(spark, "k bigint", [(1,)])).collect() == [(1, 2)]
     assert counts(spark, tmp_path).batches() == ["z", "a_b/c: d", "empty"]
 
 

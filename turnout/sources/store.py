@@ -41,6 +41,7 @@ class MergeStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, **tables: Folded) -> None:
+        self.path = path
         self._spark = spark
         self._tables = tables
         self._data = f"{path}/data"
@@ -62,15 +63,21 @@ class MergeStore:
         self._commit(batch, changes)
         return True
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table. Read it again after ``merge`` or ``compact``."""
+    def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table. Read it again after ``merge`` or ``compact``.
+
+        Args:
+            keys: Values of columns that the table is folded by. Only their rows are folded.
+        """
         snapshot, unfolded = self._live()
         rows = self._rows(table, snapshot + unfolded)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "semi")
         return self._tables[table].fold(rows).select(*rows.columns) if unfolded else rows
 
-    def changes(self, table: str, batch: str) -> DataFrame:
-        """What a batch changed, until it is compacted; no rows for an unknown batch."""
-        return self._rows(table, [commit for commit in self._live()[1] if commit.batch == batch])
+    def changes(self, table: str, *batches: str) -> DataFrame:
+        """What these batches changed, until they are compacted; no rows for an unknown batch."""
+        return self._rows(table, [commit for commit in self._live()[1] if commit.batch in batches])
 
     def compact(self) -> None:
         """Fold the batches into a new snapshot, if they have grown to the size of the last one.

@@ -12,9 +12,9 @@ from turnout.operators.joins import lookup
 from turnout.plans.conditions import event_evidence
 from turnout.plans.tallies import add_tallies, tally, with_no_show_rate
 from turnout.sources import Source, Warehouse
-from turnout.sources.scratch import new_folder
-from turnout.sources.store import Folded
-from turnout.streaming.runner import arriving_appointments, merge_stream
+from turnout.sources.scratch import materialize, new_folder, release
+from turnout.sources.store import Folded, MergeStore
+from turnout.streaming.runner import arriving_appointments, merge_batches, merge_stream
 from turnout.study import DEFAULT_STUDY, Study
 
 EPISODE_GAP_DAYS = 14
@@ -23,6 +23,10 @@ _LATEST_VISITS = (
     "pat_id bigint, visit struct<appt_at: timestamp_ntz, appt_id: bigint, outcome: string>, "
     "n_appointments bigint, n_no_show bigint"
 )
+_ATTENDANCE = (
+    "pat_id bigint, n_appointments bigint, no_show_rate double, "
+    "last_appt_id bigint, last_outcome string, no_show_streak bigint"
+)
 _EPISODES = "pat_id bigint, first_day date, last_day date, n_appointments bigint, n_no_show bigint"
 _REGISTRY = "pat_id bigint, condition_name string, first_at timestamp_ntz, last_at timestamp_ntz"
 
@@ -32,8 +36,9 @@ def stream_patient_attendance(
 ) -> DataFrame:
     """Keep one row per patient with their latest outcome and current run of no-shows.
 
-    A late arrival can fall in the middle of that run and cut it short. So the appointments of the
-    run are stored singly, and all before it as one sum.
+    A late arrival can fall in the middle of that run and cut it short. So a second table holds the
+    appointments of the run singly, and all before it as one sum. From there, the rows of just the
+    patients with an arrival are brought up to date.
     """
     target = target or new_folder(spark, "patient-attendance")
     visit = F.struct("appt_at", "appt_id", "outcome").alias("visit")
@@ -43,7 +48,27 @@ def stream_patient_attendance(
         counts = {"n_appointments": F.lit(1), "n_no_show": flag(_missed())}
         return arrivals.where(F.isnotnull("pat_id")).drop("appt_id").withColumns(counts)
 
-    visits = merge_stream(stream, target, Folded(_LATEST_VISITS, _sum_up_settled), count_singly)
+    visits = MergeStore(spark, target, rows=Folded(_LATEST_VISITS, _sum_up_settled))
+    merge_batches(stream, visits, count_singly)
+
+    patients = MergeStore(spark, f"{target}/patients", rows=Folded(_ATTENDANCE, _latest_standing))
+    reflected = max(map(int, patients.batches()), default=-1)
+    if new := [batch for batch in visits.batches() if int(batch) > reflected]:
+        touched = materialize(visits.changes("rows", *new).select("pat_id").distinct(), "touched")
+        patients.merge(new[-1], rows=_standing(visits.read("rows", touched)))
+        release(touched)
+    visits.compact()
+    patients.compact()
+    return patients.read("rows")
+
+
+def _latest_standing(versions: DataFrame) -> DataFrame:
+    """Appointments are only ever added, so the version with the most is the latest."""
+    latest = F.max_by(F.struct("*"), "n_appointments").alias("latest")
+    return versions.groupBy("pat_id").agg(latest).select("latest.*")
+
+
+def _standing(visits: DataFrame) -> DataFrame:
     standing = visits.groupBy("pat_id").agg(
         *add_tallies(), F.max("visit").alias("last"), F.count_if(_missed()).alias("no_show_streak")
     )

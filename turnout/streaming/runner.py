@@ -47,24 +47,29 @@ def _thin_out_copies(rows: DataFrame) -> DataFrame:
 def merge_stream(
     stream: DataFrame, target: str, table: Folded, changes: Step, **set_aside: Step
 ) -> DataFrame:
-    """``catch_up``, merging the ``changes`` of every batch into the table, and return the table.
+    """``merge_batches`` into the table at ``target``, and return its current rows."""
+    store = MergeStore(stream.sparkSession, target, rows=table)
+    merge_batches(stream, store, changes, **set_aside)
+    store.compact()
+    return store.read("rows")
+
 
-    What each ``set_aside`` step selects goes to a plain Parquet table of its name under the target.
+def merge_batches(stream: DataFrame, store: MergeStore, changes: Step, **set_aside: Step) -> None:
+    """``catch_up``, merging the ``changes`` of every batch into the store's table ``rows``.
+
+    What each ``set_aside`` step selects goes to a plain Parquet table of its name beside the store.
     A batch has its own folder there, so one that is run again replaces itself.
     """
-    store = MergeStore(stream.sparkSession, target, rows=table)
 
     def merge(rows: DataFrame, batch: int) -> None:
         with persisted(rows) if set_aside else nullcontext():
             for name, step in set_aside.items():
-                replace_table(step(rows), f"{target}/{name}/batch={batch}")
+                replace_table(step(rows), f"{store.path}/{name}/batch={batch}")
             if not store.merge(str(batch), rows=changes(rows)):
                 # Spark saves the stream's own state only for a batch that was read to its end.
                 rows.write.format("noop").mode("overwrite").save()
 
-    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(merge), target)
-    store.compact()
-    return store.read("rows")
+    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(merge), store.path)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
