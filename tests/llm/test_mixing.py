@@ -79,8 +79,10 @@ def test_mix_meets_capped_targets_and_its_shards_hold_what_it_reports(spark):
     mixed = mix_sources(sourced(spark, rows[::-1]), **settings).rows()
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
     placed = mixed.collect()
-    reported = [(row.doc_id, shard) for row in usage for shard in row.shards]
-    assert_same_rows([(row.doc_id, row.shard) for row in placed], reported)
+    for row in usage:
+        copies = sorted((copy.shard, copy.position) for copy in placed if copy.doc_id == row.doc_id)
+        assert row.taken == row.size * len(copies)
+        assert (row.shard, row.position) == [*copies, (None, None)][0]
     assert len({(row.doc_id, row.epoch) for row in placed}) == len(placed)
     assert all(row.text == rows[row.doc_id][1] and row["a.b"] == "extra" for row in placed)
     for shard, size in Counter(row.shard for row in placed).items():

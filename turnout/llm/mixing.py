@@ -47,36 +47,35 @@ class Mix:
         ``shard``, ``position`` and ``epoch`` all count from 0, and replace columns of those names.
         """
         packed = self.docs.select(*_coordinates(self.seed), F.struct("*").alias("row"))
-        shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("draw", "epoch", "source_no"))
-        sharded = self._place(packed).repartitionById(self.n_shards, "shard")
-        placed = sharded.withColumn("position", F.row_number().over(shuffled) - 1)
         row = F.col("row")
         for name in ("shard", "position", "epoch"):
             row = row.withField(name, F.col(name))
-        return placed.select(row.alias("row")).select("row.*")
+        return self._arrange(packed).select(row.alias("row")).select("row.*")
 
     def usage(self) -> DataFrame:
-        """For every input row, its ``size``, the words ``taken`` and the ``shards`` they go to."""
+        """What ``rows`` does with every input row, found without moving its text.
+
+        ``taken`` is its ``size`` in words times its copies. ``shard`` and ``position`` are those of
+        the first copy, and null if there is none.
+        """
         key = ["origin", "draw"]
-        shards = F.sort_array(F.collect_list("shard")).alias("shards")
-        placed = self._place(self.sizes.select(*key).distinct()).groupBy(*key).agg(shards)
-        rows = self.sizes.join(self.sources, "origin").join(placed, key, "left")
-        shards = F.ifnull("shards", F.array())
-        return rows.select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            (F.col("size") * F.size(shards)).alias("taken"),
-            "origin.source",
-            shards.alias("shards"),
+        copies = self._arrange(self.sizes).groupBy(*key).agg(
+            F.size(F.collect_set("epoch")).alias("n_copies"),
+            F.min(F.struct("shard", "position")).alias("first"),
         )
+        rows = self.sizes.join(self.sources, "origin").join(copies, key, "left")
+        taken = (F.col("size") * F.ifnull("n_copies", F.lit(0))).alias("taken")
+        return rows.select("doc_id", "size", "source_size", "target", taken, "origin.*", "first.*")
 
-    def _place(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Send each row to the shards that drew its block, and shuffle every shard."""
         in_blocks = rows.join(self.sources, "origin").withColumn("block", _block_of("draw"))
-        return in_blocks.join(self.blocks, ["source_no", "block"]).where(
+        drawn = in_blocks.join(self.blocks, ["source_no", "block"]).where(
             (F.col("epoch") < F.col("full_epochs")) | (F.col("draw") <= F.col("last_draw"))
         )
+        shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("draw", "epoch", "source_no"))
+        sharded = drawn.repartitionById(self.n_shards, "shard")
+        return sharded.withColumn("position", F.row_number().over(shuffled) - 1)
 
 
 def mix_sources(
