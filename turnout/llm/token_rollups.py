@@ -57,12 +57,14 @@ class TokenRollup:
         counted = materialize(_count(changes, tokenizers), "counted")
         rivals = F.struct("strength", "counts", "source", "lang")
         winners = counted.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(rivals).alias("best"))
-        decided = winners.select("doc_id", "best.*").unionByName(counted.where(F.isnull("doc_id")))
+        anonymous = counted.where(F.isnull("doc_id"))
+        decided = materialize(winners.select("doc_id", "best.*").unionByName(anonymous), "changes")
 
         added = decided.where(F.col("strength") != CHANGES.index("delete")).select(
             "doc_id", "source", "lang", F.inline("counts"), F.lit(1).alias("n_documents")
         )
-        stored = self.documents().join(decided.select("doc_id", "strength"), "doc_id")
+        touched = decided.select("doc_id", "strength").dropna()
+        stored = self._store.read("ledger", touched.select("doc_id")).join(touched, "doc_id")
         outdated = stored.where(
             (F.col("strength") != CHANGES.index("recount")) | F.col("tokenizer").isin(*tokenizers)
         )
@@ -71,7 +73,7 @@ class TokenRollup:
 
         entries = materialize(_net(added.unionByName(taken_back), "doc_id", *_GROUP), "entries")
         self._store.merge(batch, ledger=entries, totals=_net(entries, *_GROUP))
-        release(counted, entries)
+        release(counted, decided, entries)
         self._store.compact()
         return True
 
