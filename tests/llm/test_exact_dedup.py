@@ -46,8 +46,8 @@ def test_table_tells_contents_apart_when_all_hashes_collide():
 
 
 def test_odd_rows(spark):
-    verdicts = find_duplicates(documents(spark, ODD_ROWS)).drop("row_key")
-    assert_same_rows(verdicts.collect(), brute_force(ODD_ROWS))
+    decisions = find_duplicates(documents(spark, ODD_ROWS)).drop("row_key")
+    assert_same_rows(decisions.collect(), brute_force(ODD_ROWS))
 
 
 @pytest.mark.usefixtures("cluster_plans")
@@ -56,9 +56,9 @@ def test_overflowing_buckets_are_spilled_again(spark):
     texts = [prose(chance, 8) for _ in range(300)]
     rows = [(n, chance.choice(texts) if n % 3 else "hot" + " " * (n % 7)) for n in range(1_500)]
     with mock.patch.object(exact_dedup, "_resolve", wraps=exact_dedup._resolve) as levels:
-        verdicts = find_duplicates(documents(spark, rows), bucket_bytes=6_000).drop("row_key")
+        decisions = find_duplicates(documents(spark, rows), bucket_bytes=6_000).drop("row_key")
     assert levels.call_count > 1
-    assert_same_rows(verdicts.collect(), brute_force(rows))
+    assert_same_rows(decisions.collect(), brute_force(rows))
 
 
 def test_dropping_keeps_one_whole_row_per_group(spark):

@@ -47,8 +47,8 @@ def test_held_out_texts_and_odd_rows(spark):
 
     late_turn = prose(chance, 30_000, SYLLABLES["north"])
     late_turn += prose(chance, 90_000, SYLLABLES["south"])
-    odd = [(-1, None, "und"), (-2, "", "und"), (-3, "12 + 3! \u0301", "und"), (-4, late_turn, "south")]
-    odd.append((None, rows[2][1].upper(), "east"))
+    odd = [(-1, None, "und"), (-2, "", "und"), (-3, "12 + 3! \u0301", "und")]
+    odd += [(-4, late_turn, "south"), (None, rows[2][1].upper(), "east")]
     docs = documents(spark, rows[120:] + odd, "lang string")
     found = by_key(identify_languages(docs, specimens), "doc_id")
     assert len(found) == 125

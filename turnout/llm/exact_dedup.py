@@ -33,7 +33,7 @@ _RECORD_BYTES = 256
 _LAST_LEVEL = 8
 
 _SPILLED = "content binary, text_sha256 string, n_bytes long, rank array<long>, copies long"
-_VERDICTS = "member long, best array<long>, group_size long, kept boolean"
+_DECISIONS = "member long, best array<long>, group_size long, kept boolean"
 
 
 @dataclass
@@ -122,12 +122,12 @@ def find_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
 
 def drop_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The rows that ``find_duplicates`` keeps, with all their columns as they were."""
-    verdicts = find_duplicates(docs, bucket_bytes)
-    return surviving_rows(docs, verdicts.where(F.col("group_size") > 1))
+    decisions = find_duplicates(docs, bucket_bytes)
+    return surviving_rows(docs, decisions.where(F.col("group_size") > 1))
 
 
 def _resolve(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
-    """A scratch table with the verdict on each record's ``member``."""
+    """A scratch table with the decision on each record's ``member``."""
     merged = _merge_copies(records, bucket_bytes)
     spill = materialize(merged.withColumn("member", F.monotonically_increasing_id()), "spill")
     n_bytes = spill.agg(F.sum("n_bytes")).first()[0] or 0
@@ -139,17 +139,17 @@ def _resolve(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
     overflowing = materialize(loads.where(too_large).select("bucket"), "overflow")
     scratch = [spill, overflowing]
     if overflowing.isEmpty():
-        verdicts = _settle(hashed)
+        decisions = _settle(hashed)
     else:
         overflow = hashed.join(overflowing, "bucket", "semi").select(*records.columns)
         deeper = _resolve(overflow, bucket_bytes, level + 1)
         scratch.append(deeper)
-        verdicts = _settle(hashed.join(overflowing, "bucket", "anti"))
-        verdicts = verdicts.unionByName(deeper.drop("text_sha256"))
+        decisions = _settle(hashed.join(overflowing, "bucket", "anti"))
+        decisions = decisions.unionByName(deeper.drop("text_sha256"))
 
     members = F.posexplode("members").alias("place", "member")
-    judged = spill.join(verdicts, "member")
-    handed_down = judged.select(members, "best", "group_size", "kept", "text_sha256")
+    decided = spill.join(decisions, "member")
+    handed_down = decided.select(members, "best", "group_size", "kept", "text_sha256")
     first_only = handed_down.withColumn("kept", F.col("kept") & (F.col("place") == 0))
     result = materialize(first_only.drop("place"), "duplicates")
     release(*scratch)
@@ -186,8 +186,8 @@ def _merge_copies(records: DataFrame, bucket_bytes: int) -> DataFrame:
 
 
 def _settle(records: DataFrame) -> DataFrame:
-    """Load each bucket into a table, and give every record the verdict on its group."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_VERDICTS))
+    """Load each bucket into a table, and give every record the decision on its group."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_DECISIONS))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ContentTable()
@@ -201,4 +201,4 @@ def _settle(records: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     narrow = records.select("bucket", "member", "content", "rank", "copies")
-    return narrow.groupBy("bucket").applyInArrow(settle, _VERDICTS)
+    return narrow.groupBy("bucket").applyInArrow(settle, _DECISIONS)

@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataF
 
     The score is the share of bits saved against the next best language, or 1 if there is none. A
     tie goes to the language listed first. A text that is null or has no letter is ``und`` with the
-    score 0, and so is every text if there are no specimens. Each row is judged on its whole
+    score 0, and so is every text if there are no specimens. Each row is assessed on its whole
     ``text`` alone, however long, so repeated rows agree and other columns may be null. Columns with
     the three names are replaced, and no rows give no rows.
     """
@@ -95,7 +95,7 @@ def identify_languages(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataF
     context = docs.sparkSession.sparkContext
     automata = context.broadcast([build_automaton(text) for text in specimens.values()])
 
-    def verdict(bits: np.ndarray, n_bytes: int) -> tuple[str, float, float | None]:
+    def decision(bits: np.ndarray, n_bytes: int) -> tuple[str, float, float | None]:
         if not (n_bytes and languages):
             return UNDETERMINED, 0.0, None
         best, runner_up = [*sorted(bits), np.inf][:2]
@@ -104,7 +104,7 @@ def identify_languages(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataF
     def identify(texts: list[bytes]) -> list[tuple]:
         letters = [letters_of(text) for text in texts]
         bits = count_phrases(letters, automata.value) * phrase_bits
-        return [verdict(own, len(text)) for own, text in zip(bits, letters)]
+        return [decision(own, len(text)) for own, text in zip(bits, letters)]
 
     found = map_texts(identify, "lang_pred string, score double, bits_per_byte double")
     return with_fields(docs, found, "lang_pred", "score", "bits_per_byte")

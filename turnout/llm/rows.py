@@ -43,12 +43,12 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return _packed(docs).join(dropped.select("row_key"), "row_key", "anti").select("row.*")
 
 
-def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that are ``kept`` according to one verdict, by ``row_key``, for each row.
+def surviving_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that are ``kept`` according to one decision, by ``row_key``, for each row.
 
     Of several rows with the same id and text, at most one survives.
     """
-    tally = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    tally = decisions.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     contested = materialize(tally.where(~F.col("kept") | (F.col("n") > 1)), "contested")
     undisputed = without_rows(docs, contested)
     repeated = contested.where("kept")

@@ -45,7 +45,7 @@ def extract_main_text(
     """Replace ``html`` by the main ``text``, a line per block, and its code points ``n_chars``.
 
     Null or empty ``html`` gives an empty text. A page whose ``url`` is null, has no host or is its
-    host's only one is judged by its own markup. Repeated pages count once towards their site and
+    host's only one is assessed by its own markup. Repeated pages count once towards their site and
     get the same text. Pages of any length and depth are read whole. Other columns pass through,
     except those with the two new names, and no rows give no rows.
 

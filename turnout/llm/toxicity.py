@@ -86,8 +86,8 @@ def learn_lexicon(
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Ids are sampled first. At most twice the limit are broadcast, and the corpus stays put."""
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    ids = sample_per_label(verdicts, "doc_id", F.col("toxic") != 0, limit)
+    decisions = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    ids = sample_per_label(decisions, "doc_id", F.col("toxic") != 0, limit)
     found = docs.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id")
     texts = found.groupBy(*ids.columns).agg(F.min("text").alias("text")).drop("doc_id")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
@@ -220,12 +220,12 @@ def _harmless_words(usage: DataFrame, terms: dict[str, float], limit: int) -> li
 
 
 def _best_threshold(sample: DataFrame, lexicon: Lexicon, kinds: dict[bool, Row]) -> float | None:
-    """The density, midway between two that occur, at which the fewest texts are misjudged."""
-    judged = sample.select("label", _assessment(lexicon)["density"].alias("density")).toArrow()
-    densities, level = np.unique(np.append(judged["density"].to_numpy(), 0), return_inverse=True)
+    """The density, midway between two that occur, at which the fewest texts are misclassified."""
+    decided = sample.select("label", _assessment(lexicon)["density"].alias("density")).toArrow()
+    densities, level = np.unique(np.append(decided["density"].to_numpy(), 0), return_inverse=True)
     if len(densities) < 2:
         return None
-    toxic = judged["label"].to_numpy()
+    toxic = decided["label"].to_numpy()
     cost_of_passing = np.where(toxic, kinds[True].stands_for, -kinds[False].stands_for)
     errors = np.bincount(level[:-1], cost_of_passing, len(densities)).cumsum()
     last_passed = errors[:-1].round(6).argmin()
