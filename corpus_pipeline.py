@@ -1,7 +1,7 @@
 """From raw documents to a shuffled training mix.
 
 Every stage takes a session, the documents that its predecessor kept and the corpus folder. All but
-the last return the documents' own columns, extra ones included. Texts of any length are judged
+the last return the documents' own columns, extra ones included. Texts of any length are read
 whole, null texts count as empty, and null ids sort last. Of repeated rows one survives the second
 stage. No documents give no rows.
 """
