@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout import rules
@@ -89,6 +89,7 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
         patients = background.submit(store_patients)
         patient = policy_holder(rows, tables)
         clinics = clinic_points(tables, study)
+        derived = _derived_columns(study)
         columns = ["appt_provider_id", "appt_location_id", "appt_reason", "lead_days"]
         history = with_attendance(
             weighted_visits(rows, study, *columns),
@@ -98,7 +99,13 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
 
     staffed = with_provider(history, tables["providers"], SkewedKey(rows, "appt_provider_id"))
     placed = with_distance_band(lookup(staffed, clinics, SkewedKey(rows, "appt_location_id")))
-    derived = {
+    unpacked = placed.select("*", "traits.*", "specialties.*").withColumns(derived)
+    return unpacked.select(*KEYS, "appt_location_id", *COLUMNS)
+
+
+def _derived_columns(study: Study) -> dict[str, Column]:
+    """The features that follow from a row once its history and lookups have been added."""
+    return {
         **calendar_columns(study),
         **reason_columns(),
         **rate_band_columns(),
@@ -106,8 +113,6 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
         "appt_w_resp_prov": flag(sees_own_provider()),
         "insurance": insurance_code(),
     }
-    unpacked = placed.select("*", "traits.*", "specialties.*").withColumns(derived)
-    return unpacked.select(*KEYS, "appt_location_id", *COLUMNS)
 
 
 def _with_patient(days: DataFrame, patients: DataFrame) -> DataFrame:
