@@ -95,7 +95,7 @@ def _identified(messages: DataFrame) -> DataFrame:
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     missing = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - present}
     content = ["role", "text", *optional]
-    digest = F.sha2(F.to_json(F.struct("turn", *content)), 256).alias("digest")
+    digest = F.unhex(F.md5(F.to_json(F.struct("turn", *content)))).alias("digest")
     place = F.struct("conv_id", "turn", digest).alias("place")
     return messages.withColumns(missing).select(place, *content)
 
