@@ -66,7 +66,8 @@ def find_near_duplicates(
     members = materialize(placed.withColumn("root", F.ifnull("root", "fingerprint")), "members")
     release(prints)
     first = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"]
-    return lookup(members, members.groupBy("root").agg(first.alias("first")), "root").select(
+    firsts = materialize(members.groupBy("root").agg(first.alias("first")), "firsts")
+    return lookup(members, firsts, "root").select(
         "row_key.doc_id",
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
