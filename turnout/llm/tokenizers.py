@@ -12,8 +12,8 @@ from turnout.llm.texts import map_texts
 # How byte-level BPE vocabularies of the GPT-2 family cut a text into words before merging.
 GPT2_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A long text is encoded in stretches, each ending before the space between two words if it can.
-_STRETCH = re.compile(r".{1,65536}\Z|.{0,65535}\S(?= )|.{1,65536}", re.DOTALL)
+# A long text is encoded in stretches, each ending where a word meets white space if it can.
+_STRETCH = re.compile(r".{1,65536}\Z|.{0,65535}\S(?=[ \t\n\v\f\r])|.{1,65536}", re.DOTALL)
 
 
 def bpe_token_count(spark: SparkSession, ranks_file: str | Path, split: str = GPT2_SPLIT) -> Column:
