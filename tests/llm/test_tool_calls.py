@@ -1,12 +1,14 @@
 """Linking, ordering, validating and serialising. All chat turns are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.builders import by_key, frame
+from tests.compare import assert_same_rows
 from tests.llm.corpora import with_clashes
 from turnout.llm.tool_arguments import canonical_json, check_schema, parse_arguments, violations
 from turnout.llm.tool_calls import TOOL_CALLS, format_conversations, topological_order
@@ -157,6 +159,36 @@ def test_long_conversations_are_cut_into_records_and_links_reach_across(spark):
     assert len(messages) == len(rows)
 
 
+def test_links_within_a_task_equal_those_across_tasks(spark):
+    chance, ids = random.Random(3), ["a", "b", "c", "d", None]
+
+    def message(conv_id):
+        turn = chance.randrange(5) if conv_id % 10 else None
+        if chance.random() < 0.5:
+            return answers(conv_id, turn, chance.choice(ids), chance.choice(["x", "y", None]))
+        listed = [clock(*chance.choices(ids, k=chance.randint(1, 3))) for _ in range(3)]
+        return calls(conv_id, turn, *chance.sample([*listed, None], chance.randrange(4)))
+
+    rows = [message(conv_id) for conv_id in range(300) for _ in range(chance.randint(1, 9))]
+    late = [says(conv_id, 1_000, "user", "One more thing.") for conv_id in range(300)]
+    short = format_conversations(chat(spark, rows), SCHEMAS, record_turns=20)
+    long = format_conversations(chat(spark, rows + late), SCHEMAS, record_turns=20)
+    assert_same_rows([row for row in long.collect() if not row.part], short.collect())
+
+
+def test_short_conversations_are_shuffled_once(spark, capsys):
+    rows = [calls(1, 0, clock("a")), answers(1, 1, "a")]
+    format_conversations(chat(spark, rows), SCHEMAS).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_a_row_repeated_beyond_a_record_counts_once(spark):
+    rows = [calls(1, 0, clock("a")), *[answers(1, 1, "a")] * 500, says(2, 0, "user", "Hi")]
+    records = format_conversations(chat(spark, rows), SCHEMAS, record_turns=20)
+    found = records.select("conv_id", "piece", "n_messages", "valid").collect()
+    assert_same_rows(found, [(1, 0, 2, True), (2, 0, 1, True)])
+
+
 def test_plain_turns_need_no_tool_columns(spark):
     turns = chat(spark, [says(1, 0, "user", "Hi")]).drop("tool_calls", "tool_call_id")
     (record,) = format_conversations(turns, {}).collect()

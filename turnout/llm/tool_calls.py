@@ -1,10 +1,13 @@
 """Chat formatting: linking tool calls to their results, and writing canonical JSON.
 
-Calls and results are each reduced to the first with their identifier and then hash-joined, so no
-identifier can skew the join. A conversation is written in records of a bounded number of turns,
-and links reach across them, so no task has to hold a whole conversation.
+A conversation is written in records of a bounded number of turns, so no task has to hold a long
+one. Most fit into one record: their messages are shuffled once, and calls and results are
+hash-joined in the task that writes it. Those of longer conversations are hash-joined across tasks,
+each side reduced to the first with its identifier so that none can skew the join. Both joins give
+the same links.
 """
 
+import base64
 import heapq
 import json
 from collections import defaultdict
@@ -21,12 +24,17 @@ from turnout.llm.tool_arguments import (
     parse_arguments,
     violations,
 )
-from turnout.sources.scratch import materialize
+from turnout.sources.scratch import materialize, release
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
 _RECORD = "array<struct<json: string, n_messages: long, n_calls: long, problems: array<string>>>"
 
+_CONTENT = ("role", "text", "tool_calls", "tool_call_id")
+
+# The entries about one message, by kind.
+Facts = defaultdict[str, list[dict]]
+
 
 def format_conversations(
     messages: DataFrame, schemas: Mapping[str, Schema], record_turns: int = 4_096
@@ -54,22 +62,17 @@ def format_conversations(
     """
     for schema in schemas.values():
         check_schema(schema)
-    rows = materialize(_identified(messages), "messages")
-    entries = _entry(rows, "message", "role", "text", "tool_calls", "tool_call_id")
-    for links in _links(rows):
-        entries = entries.union(links)
-
-    span = F.struct("place.conv_id", F.floor(F.col("place.turn") / record_turns).alias("part"))
-    n_pieces = F.ceil(F.count_distinct("place") / record_turns).alias("n_pieces")
-    spans = rows.groupBy(span.alias("span")).agg(n_pieces)
-    crowded = materialize(spans.where(F.col("n_pieces") > 1), "crowded")
-    piece = F.pmod(F.xxhash64("place.digest"), F.ifnull("n_pieces", F.lit(1))).alias("piece")
-    placed = entries.withColumn("span", span).join(crowded, "span", "left")
-    lines = F.array_join(F.collect_set("entry"), "\n").alias("text")
-
-    written = map_texts(lambda texts: [_record(text, schemas) for text in texts], _RECORD)
-    records = placed.groupBy("span", piece).agg(lines).select("span.*", "piece", F.inline(written))
-    return records.withColumn("valid", F.size("problems") == 0)
+    rows = _conformed(messages)
+    parts = rows.groupBy("chat", _part("turn", record_turns)).count()
+    chats = parts.groupBy("chat").agg(F.sum(F.ceil(F.col("count") / record_turns)).alias("records"))
+    long_chats = materialize(chats.where(F.col("records") > 1), "long-chats")
+    if long_chats.isEmpty():
+        release(long_chats)
+        return _single_records(rows, schemas, record_turns)
+    short, long = (rows.join(long_chats, "chat", how) for how in ("anti", "semi"))
+    return _single_records(short, schemas, record_turns).union(
+        _divided_records(long, schemas, record_turns)
+    )
 
 
 def topological_order(needs: list[set[int]]) -> list[int]:
@@ -89,21 +92,69 @@ def topological_order(needs: list[set[int]]) -> list[int]:
     return order
 
 
-def _identified(messages: DataFrame) -> DataFrame:
-    """The messages, each with a ``place`` that only its exact repeats share."""
+def _conformed(messages: DataFrame) -> DataFrame:
+    """The messages with all columns, and ``conv_id`` wrapped in a ``chat`` that is never null."""
     present = {name.lower() for name in messages.columns}
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     missing = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - present}
-    content = ["role", "text", *optional]
-    digest = F.unhex(F.md5(F.to_json(F.struct("turn", *content)))).alias("digest")
-    place = F.struct("conv_id", "turn", digest).alias("place")
-    return messages.withColumns(missing).select(place, *content)
+    chat = F.struct("conv_id").alias("chat")
+    return messages.withColumns(missing).select(chat, "turn", *_CONTENT)
+
+
+def _part(turn: str, record_turns: int) -> Column:
+    return F.floor(F.col(turn) / record_turns).alias("part")
+
 
+def _place() -> Column:
+    """What orders a message in its conversation, and only its exact repeats share."""
+    digest = F.unhex(F.md5(F.to_json(F.struct("turn", *_CONTENT)))).alias("digest")
+    return F.struct("chat.conv_id", "turn", digest).alias("place")
 
-def _entry(rows: DataFrame, kind: str, *fields: Column | str) -> DataFrame:
+
+def _line(kind: str, *fields: str) -> Column:
     """A fact about the message at ``place``, as a line of JSON."""
-    entry = F.struct(F.lit(kind).alias("kind"), "place.turn", "place.digest", *fields)
-    return rows.select("place", F.to_json(entry).alias("entry"))
+    return F.to_json(F.struct(F.lit(kind).alias("kind"), "place.turn", "place.digest", *fields))
+
+
+def _entry(rows: DataFrame, kind: str, *fields: str) -> DataFrame:
+    return rows.select("place", _line(kind, *fields).alias("entry"))
+
+
+def _single_records(rows: DataFrame, schemas: Mapping[str, Schema], record_turns: int) -> DataFrame:
+    """The records of conversations that need only one."""
+    # Digests and JSON would swell the shuffle, so they are added after it.
+    gathered = rows.repartition("chat").withColumn("place", _place())
+    lines = F.array_join(F.collect_set(_line("message", *_CONTENT)), "\n").alias("text")
+    chats = gathered.groupBy("chat", _part("turn", record_turns)).agg(lines)
+    drafts = chats.select("chat.conv_id", "part", F.lit(0).cast("long").alias("piece"), "text")
+    return _written(drafts, schemas, linked=False)
+
+
+def _divided_records(
+    rows: DataFrame, schemas: Mapping[str, Schema], record_turns: int
+) -> DataFrame:
+    """The records of conversations of any size, with links that reach from one to another."""
+    rows = materialize(rows.select(_place(), *_CONTENT), "messages")
+    entries = _entry(rows, "message", *_CONTENT)
+    for links in _links(rows):
+        entries = entries.union(links)
+
+    span = F.struct("place.conv_id", _part("place.turn", record_turns))
+    n_pieces = F.ceil(F.count_distinct("place") / record_turns).alias("n_pieces")
+    spans = rows.groupBy(span.alias("span")).agg(n_pieces)
+    crowded = materialize(spans.where(F.col("n_pieces") > 1), "crowded")
+    piece = F.pmod(F.xxhash64("place.digest"), F.ifnull("n_pieces", F.lit(1))).alias("piece")
+    placed = entries.withColumn("span", span).join(crowded, "span", "left")
+    lines = F.array_join(F.collect_set("entry"), "\n").alias("text")
+    drafts = placed.groupBy("span", piece).agg(lines).select("span.*", "piece", "text")
+    return _written(drafts, schemas, linked=True)
+
+
+def _written(drafts: DataFrame, schemas: Mapping[str, Schema], linked: bool) -> DataFrame:
+    """Turn the entries in ``text`` into a record. ``linked`` says whether links are among them."""
+    written = map_texts(lambda texts: [_record(text, schemas, linked) for text in texts], _RECORD)
+    records = drafts.select("conv_id", "part", "piece", F.inline(written))
+    return records.withColumn("valid", F.size("problems") == 0)
 
 
 def _links(rows: DataFrame) -> list[DataFrame]:
@@ -131,14 +182,42 @@ def _links(rows: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _record(lines: bytes, schemas: Mapping[str, Schema]) -> list[tuple]:
+def _link_in_memory(ordered: list[tuple[int | None, Facts]]) -> None:
+    """Add the entries of ``_links`` to a whole conversation, whose turns are all null or none."""
+
+    def calls_of(own: Facts) -> list[dict]:
+        return [call or {} for call in own["message"][0].get("tool_calls", ())]
+
+    owners = {}
+    for turn, own in ordered:
+        for index, call in enumerate(calls_of(own)):
+            if "id" in call and call["id"] not in owners:
+                owners[call["id"]] = turn or 0, own, index
+                own["owner"].append({"index": index})
+
+    unanswered = dict(owners)
+    for turn, own in ordered:
+        (row,) = own["message"]
+        needs = owners.keys() & {n for call in calls_of(own) for n in call.get("depends_on", ())}
+        own["met"] = [{"need": need} for need in needs if owners[need][0] < (turn or 0)]
+        if row.get("role") == "tool" and row.get("tool_call_id") in unanswered:
+            called_in, caller, index = unanswered.pop(row["tool_call_id"])
+            if called_in <= (turn or 0):
+                caller["result"].append({"index": index, "text": row.get("text")})
+                own["moved"].append({})
+
+
+def _record(lines: bytes, schemas: Mapping[str, Schema], linked: bool) -> list[tuple]:
     """The record of these entries, or none if all its messages have moved to their calls."""
     facts = defaultdict(lambda: defaultdict(list))
     for entry in map(json.loads, lines.splitlines()):
-        facts[entry.get("turn"), entry["digest"]][entry["kind"]].append(entry)
+        facts[entry.get("turn"), base64.b64decode(entry["digest"])][entry["kind"]].append(entry)
+    ordered = [(turn, own) for (turn, _), own in sorted(facts.items())]
+    if not linked:
+        _link_in_memory(ordered)
 
     written, problems = [], []
-    for (turn, _), own in sorted(facts.items()):
+    for turn, own in ordered:
         if not own["moved"]:
             messages, faults = _messages(own, schemas)
             written += messages
@@ -148,7 +227,7 @@ def _record(lines: bytes, schemas: Mapping[str, Schema]) -> list[tuple]:
     return [record] if written else []
 
 
-def _messages(facts: Mapping[str, list], schemas: Mapping[str, Schema]) -> tuple[list, list[str]]:
+def _messages(facts: Facts, schemas: Mapping[str, Schema]) -> tuple[list, list[str]]:
     """One message followed by the results of its calls, and what is wrong with them."""
     (row,) = facts["message"]
     message, faults = {"role": row.get("role"), "content": row.get("text")}, []
