@@ -22,7 +22,7 @@ def plain_phrases(text, specimen):
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % STRETCH_BYTES and text[start : end + 1] in specimen:
+        while end < len(text) and text[start : end + 1] in specimen:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -30,11 +30,20 @@ def plain_phrases(text, specimen):
 
 @given(st.text("ab é", max_size=60), st.lists(st.text("abc é", max_size=40), max_size=4))
 def test_phrases_equal_greedy_substring_search(specimen, texts):
-    encoded = [text.encode() * 9 for text in texts]
+    encoded = [text.encode() * 40 for text in texts]
     counts = count_phrases(encoded, [build_automaton(specimen.encode())])
     assert counts[:, 0].tolist() == [plain_phrases(text, specimen.encode()) for text in encoded]
 
 
+def test_phrases_run_on_from_one_stretch_into_the_next():
+    chance = random.Random(2)
+    specimen = prose(chance, 2_000).encode() + b"z" * 7
+    # A phrase longer than a stretch, a parse that never falls into step, and ordinary words.
+    texts = [specimen[: 3 * STRETCH_BYTES], b"z" * 7_000, b"", prose(chance, 5_000).encode()]
+    counts = count_phrases(texts, [build_automaton(specimen)])
+    assert counts[:, 0].tolist() == [1, 1_000, 0, plain_phrases(texts[3], specimen)]
+
+
 def test_held_out_texts_and_odd_rows(spark):
     chance = random.Random(1)
     labels = [*SYLLABLES] * 80

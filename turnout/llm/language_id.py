@@ -7,7 +7,7 @@ into the specimen, per byte of text, estimates the cross-entropy. The lowest win
 """
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -19,9 +19,10 @@ from turnout.sources.scratch import release
 
 UNDETERMINED = "und"
 
-# Texts are parsed in stretches of this many bytes side by side. The end of a stretch ends a
-# phrase, for all languages alike.
-STRETCH_BYTES = 256
+# Texts are parsed in stretches of this many bytes side by side, each from the state that a run-up
+# over the bytes before it suggests. Both sizes affect the speed, never the result.
+STRETCH_BYTES = 512
+_RUN_UP_BYTES = 64
 
 # A specimen is put together from passages of at most so many words, so that many texts contribute.
 _PASSAGE_WORDS = 24
@@ -133,17 +134,41 @@ def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
     padded = b"".join(text.ljust(n * STRETCH_BYTES, b"\0") for text, n in zip(texts, n_stretches))
     steps = np.frombuffer(padded, np.uint8).reshape(-1, STRETCH_BYTES).T.copy()
     owner = np.repeat(np.arange(len(texts)), n_stretches)
+    continues = np.diff(owner, prepend=-1) == 0
 
     counts = np.zeros((len(texts), len(automata)))
     for number, (column_of, table) in enumerate(automata):
-        entry, phrases = np.zeros((2, len(owner)), np.int32)
-        for columns in column_of.take(steps):
-            entry = table.take((entry >> 1) + columns)
-            phrases += entry & 1
+        phrases = _phrases_per_stretch(table, column_of.take(steps), continues)
         counts[:, number] = np.bincount(owner, phrases, len(texts))
     return counts
 
 
+def _phrases_per_stretch(table: np.ndarray, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """The phrases that start in each stretch, as in one parse of its whole text.
+
+    Two greedy parses agree for good once they end a phrase at the same byte, so the run-up nearly
+    always finds the state that a stretch starts in. Where it did not, the stretch is parsed again.
+    """
+    _, guesses = _parse(table.take, steps[-_RUN_UP_BYTES:], 0)
+    starts = np.roll(guesses, 1) * continues
+    phrases, ends = _parse(table.take, steps, starts)
+    starts, ends = starts.tolist(), ends.tolist()
+    for at in np.flatnonzero(continues).tolist():
+        if starts[at] != ends[at - 1]:
+            phrases[at], ends[at] = _parse(table.item, steps[:, at].tolist(), ends[at - 1])
+    return phrases
+
+
+def _parse(cell_at: Callable, steps: Iterable, state: np.ndarray | int) -> tuple:
+    """The number of phrases begun and the last state, of one stretch or of many side by side."""
+    phrases = 0
+    for column in steps:
+        cell = cell_at(state + column)
+        phrases += cell & 1
+        state = cell >> 1
+    return phrases, state
+
+
 def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """The moves of the smallest automaton whose paths from state 0 are the substrings."""
     moves: list[dict[int, int]] = [{}]
