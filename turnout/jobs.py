@@ -1,7 +1,7 @@
 """Every job by name. A job takes a session and a source, and returns a DataFrame."""
 
-from turnout.audits import feature_rules, feed, warehouse
-from turnout.models import odds, provider_effects, risk, segments
+from turnout.audits import feature_rules, feed, privacy, warehouse
+from turnout.models import importance, odds, provider_effects, risk, segments
 from turnout.plans import (
     appointments,
     attendance,
@@ -17,7 +17,7 @@ from turnout.plans import (
     providers,
     refresh,
 )
-from turnout.reports import clinics, factors, outreach, sequences, vocabulary
+from turnout.reports import clinics, factors, outreach, redundancy, sequences, vocabulary
 from turnout.streaming import arrivals, per_patient
 
 _JOBS = (
@@ -75,6 +75,8 @@ _JOBS = (
     clinics.approx_distinct_patients,
     clinics.approx_wait_quantiles,
     factors.feature_level_outcome_rates,
+    redundancy.feature_redundancy,
+    privacy.reidentification_risk,
     factors.calendar_feature_drift,
     factors.no_show_by_insurance_and_age,
     factors.no_show_by_distance,
@@ -94,6 +96,7 @@ _JOBS = (
     risk.outcome_classifier,
     risk.clinic_no_show_forecast,
     risk.reminder_call_list,
+    importance.feature_group_importance,
     odds.no_show_odds_ratios,
     provider_effects.adjusted_provider_rates,
     segments.attendance_segments,

@@ -64,6 +64,18 @@ def predict(
     return scored.groupBy("appt_id", *keep).agg(*means)
 
 
+def log_loss(model: LogisticRegressionModel, features: Sequence[str], label: Column) -> Column:
+    """Minus the natural log of the chance that a model of two classes gives to a row's label."""
+    weights = dict(zip(indicators(features), model.coefficients.toArray().tolist(), strict=True))
+
+    def term(name: str) -> str:
+        cases = " ".join(f"WHEN {test} THEN {weights[test]!r}D" for test in indicators([name]))
+        return f"CASE {cases} ELSE 0D END"
+
+    log_odds = F.expr(" + ".join(map(term, features))) + model.intercept
+    return F.log1p(F.exp((1 - 2 * label) * log_odds))
+
+
 def indicators(features: Sequence[str]) -> list[str]:
     """The SQL condition behind each coefficient. A feature's first level is the baseline.
 

@@ -77,7 +77,7 @@ def outcome_classifier(
         (F.col(label) == 1, name) for label, name in zip(LABELS, OUTCOMES, strict=True)
     )
     features = study_features(Warehouse(spark, source), study).withColumn("outcome", outcome)
-    training, held_out = _split(features.where(F.isnotnull("outcome")), study)
+    training, held_out = split_by_time(features.where(F.isnotnull("outcome")), study)
     label = F.array_position(F.lit(list(OUTCOMES)), F.col("outcome")) - 1
     model = logistic.fit(training, FEATURES, label, len(OUTCOMES))
     return logistic.predict(model, held_out, FEATURES, ["outcome"], OUTCOMES)
@@ -143,13 +143,13 @@ def _newest_model(spark: SparkSession, target: str) -> str | None:
 
 
 def _held_out_risk(tables: Warehouse, study: Study) -> DataFrame:
-    training, held_out = _split(study_features(tables, study), study)
+    training, held_out = split_by_time(study_features(tables, study), study)
     model = logistic.fit(training, FEATURES, F.col("appt_no_show"), len(_NO_SHOW_CLASSES))
     keep = ["appt_location_id", "appt_date", "appt_no_show"]
     return logistic.predict(model, held_out, FEATURES, keep, _NO_SHOW_CLASSES)
 
 
-def _split(features: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+def split_by_time(features: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
     """Compute the features once, and part them by time into training and held-out rows."""
     stored = materialize(features.drop("pat_id", "appt_provider_id", "appt_reason"), "features")
     held_out = F.col("appt_date") >= add_months(study.end, -HELD_OUT_MONTHS).date()

@@ -39,3 +39,21 @@ FEATURE_LEVELS = {
 
 FEATURES = tuple(FEATURE_LEVELS)
 COLUMNS = (*LABELS, *FEATURES)
+
+
+def _from_to(first: str, last: str) -> tuple[str, ...]:
+    return FEATURES[FEATURES.index(first) : FEATURES.index(last) + 1]
+
+
+# The features by what they describe.
+FEATURE_GROUPS = {
+    "distance": ("appt_dist",),
+    "calendar": _from_to("time_of_day", "weekend"),
+    "lead_time": ("days_made_in_advance",),
+    "history": _from_to("days_last_appointment", "first_appt_w_prov"),
+    "demographics": _from_to("pat_age", "gender"),
+    "conditions": tuple(PUBLISHED_CONDITIONS),
+    "reason": tuple(rules.REASON_PATTERNS),
+    "provider": ("appt_w_resp_prov", "appt_prov_usual_loc", *SPECIALTIES),
+    "insurance": ("insurance",),
+}

@@ -323,8 +323,9 @@ published_visits AS (
     SELECT * FROM visits SEMI JOIN live_patients USING (pat_id) WHERE appt_reason IS NOT NULL
 ),
 
-feature_rows AS (
+keyed_feature_rows AS (
     SELECT
+        pat_id, appt_day,
         appt_kept, appt_can, appt_resch, appt_no_show, appt_dist,
         visit_calendar.* EXCLUDE (appt_id),
         days_last_appointment, appt_within_year, COLUMNS('^last_appt_'),
@@ -347,4 +348,6 @@ feature_rows AS (
     JOIN patient_codes USING (pat_id)
     JOIN patient_incomes USING (pat_id)
     JOIN patient_conditions USING (pat_id)
-)
+),
+
+feature_rows AS (SELECT * EXCLUDE (pat_id, appt_day) FROM keyed_feature_rows)
