@@ -90,6 +90,20 @@ def test_mix_meets_capped_targets_and_its_shards_hold_what_it_reports(spark):
         assert len({row.source for row in placed if row.shard == shard}) > 2
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_long_documents_do_not_throw_a_source_off_its_target(spark):
+    lengths = {f"mixed {n}": [6_000, *[10] * 400] for n in range(6)}
+    lengths |= {"nearer with": [6_000, 3_900, 100], "nearer without": [9_900, 100]}
+    texts = [("word " * n_words, source) for source, own in lengths.items() for n_words in own]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
+    usage = mix_sources(sourced(spark, rows), (1,), share=0.3, block_words=500).usage()
+
+    taken = dict(usage.groupBy("source").sum("taken").collect())
+    assert taken.pop("nearer with") in (3_900, 4_000)
+    assert taken.pop("nearer without") == 100
+    assert list(taken.values()) == [pytest.approx(3_000, rel=0.01)] * 6
+
+
 def test_odd_rows_and_named_weights(spark):
     rows = [
         (1, "a b", "kept"), (1, "a b", "kept"), (2, None, "kept"),

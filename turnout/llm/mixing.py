@@ -26,6 +26,12 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # The end of a source's last pass is found in steps, each narrowing it down to one of so many cells.
 _CELLS = 128
 
+# The last pass skips a long document that would take its source this far beyond its target.
+_SLACK = 0.005
+
+# A document is long if it has over one in so many of its source's words, so fewer than this are.
+_MAX_LONG = 1_024
+
 # A prime above any quota, so that multiplying by it permutes the block numbers.
 _STRIDE = 2**31 - 1
 
@@ -69,9 +75,13 @@ class Mix:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Send each row to the shards that drew its block, and shuffle every shard."""
-        in_blocks = rows.join(self.sources, "origin").withColumn("block", _block_of("draw"))
+        draw = F.col("draw")
+        in_last_pass = (draw <= F.col("last_draw")) & ~F.array_contains("skipped", draw)
+        in_blocks = rows.join(self.sources, "origin").withColumns(
+            {"block": _block_of("draw"), "in_last_pass": in_last_pass}
+        )
         drawn = in_blocks.join(self.blocks, ["source_no", "block"]).where(
-            (F.col("epoch") < F.col("full_epochs")) | (F.col("draw") <= F.col("last_draw"))
+            (F.col("epoch") < F.col("full_epochs")) | F.col("in_last_pass")
         )
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("draw", "epoch", "source_no"))
         sharded = drawn.repartitionById(self.n_shards, "shard")
@@ -89,11 +99,13 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of whole documents in which each ``source`` has its weight's part of the words.
 
-    No document is cut, however long, so a source misses its target by up to half a document. The
-    plan depends on the rows and the seed alone. A null text has no words, a null source is a source
-    of its own, and a source without a weight or without words gives nothing. Rows with the same id
-    (or none), text and source all count, but are taken or left together, like one document. Other
-    columns play no part, and no rows give an empty mix.
+    No document is cut. Where a long one would overshoot its source's target, the last pass takes
+    others instead, so a source misses its target by little, and never by over half a document.
+
+    The plan depends on the rows and the seed alone. A null text has no words, a null source is a
+    source of its own, and a source without a weight or without words gives nothing. Rows with the
+    same id (or none), text and source all count, but are taken or left together, like one document.
+    Other columns play no part, and no rows give an empty mix.
 
     Args:
         weights: By source, or a pattern that repeats over the sources by code point, null last.
@@ -160,7 +172,10 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
 
 
 def _with_quotas(targets: DataFrame, sizes: DataFrame, block_words: int) -> DataFrame:
-    """Turn each target into whole passes, the ``last_draw`` of one more, and a block ``quota``."""
+    """Turn each target into whole passes, a part of one more, and a block ``quota``.
+
+    That part is the documents up to ``last_draw``, but for those whose draws are ``skipped``.
+    """
     source_size, full_epochs = F.col("source_size"), F.col("full_epochs")
     passes = targets.withColumns(
         {
@@ -168,10 +183,54 @@ def _with_quotas(targets: DataFrame, sizes: DataFrame, block_words: int) -> Data
             "n_blocks": F.ceil(source_size / block_words),
         }
     )
-    rest = passes.select("origin", (F.col("target") - full_epochs * source_size).alias("wanted"))
-    ends = _last_draws(sizes, rest.where(F.col("wanted") > 0))
+    rest = passes.withColumn("wanted", F.col("target") - full_epochs * source_size)
+    rest = materialize(_skips(sizes, rest.where(F.col("wanted") > 0)), "mix")
+    skipped = rest.select("origin", F.explode("skipped").alias("draw"))
+    eligible = sizes.join(skipped, ["origin", "draw"], "anti")
+    ends = _last_draws(eligible, rest.drop("skipped").where(F.col("wanted") > 0))
+    last_passes = ends.join(rest.drop("wanted"), "origin")
     quota = full_epochs * F.col("n_blocks") + F.ifnull(_block_of("last_draw") + 1, F.lit(0))
-    return passes.join(ends, "origin", "left").withColumn("quota", quota)
+    return passes.join(last_passes, "origin", "left").withColumn("quota", quota)
+
+
+def _skips(sizes: DataFrame, rest: DataFrame) -> DataFrame:
+    """Per source, the draws that its last pass has ``skipped``, and the words ``wanted`` of others.
+
+    The pass is rehearsed on a list of bounded length: the long documents one by one, and the
+    others in as many lumps.
+    """
+    size, wanted, slack = F.col("size"), F.col("wanted"), _SLACK * F.col("target")
+    source = ["origin", "source_size", "target", "wanted"]
+    is_long = size * _MAX_LONG > F.col("source_size")
+    place = F.when(is_long, F.col("draw")).otherwise(F.floor(F.col("draw") * _MAX_LONG) / _MAX_LONG)
+    in_order = F.sort_array(F.collect_list(F.struct("draw", "is_long", "size")))
+    lumps = (
+        sizes.join(rest, "origin")
+        .groupBy(*source, place.alias("draw"), is_long.alias("is_long"))
+        .agg(F.sum(size).alias("size"))
+        .groupBy(*source)
+        .agg(in_order.alias("lumps"))
+    )
+
+    def progress(missing: Column, misfits: Column) -> Column:
+        return F.struct(missing.alias("missing"), misfits.alias("misfits"))
+
+    def take(before: Column, lump: Column) -> Column:
+        missing, misfits = before["missing"], before["misfits"]
+        overshoots = lump["is_long"] & (missing > slack) & (lump["size"] > missing + slack)
+        misfit = F.struct(lump["size"].alias("size"), lump["draw"].alias("draw"))
+        skipping = progress(missing, F.array_append(misfits, misfit))
+        return F.when(overshoots, skipping).otherwise(progress(missing - lump["size"], misfits))
+
+    start = progress(wanted, F.array().cast("array<struct<size: long, draw: double>>"))
+    rehearsed = lumps.withColumn("end", F.aggregate("lumps", start, take)).select(*source, "end.*")
+    # If the other documents run out, the shortest misfit may still bring the source nearer.
+    shortest = F.array_min("misfits")
+    nearer = F.when(shortest["size"] < 2 * F.col("missing"), F.array_remove("misfits", shortest))
+    available = F.aggregate("misfits.size", F.col("source_size"), lambda left, n: left - n)
+    return rehearsed.withColumn("misfits", F.ifnull(nearer, "misfits")).select(
+        "origin", F.least(wanted, available).alias("wanted"), F.col("misfits.draw").alias("skipped")
+    )
 
 
 def _last_draws(sizes: DataFrame, rest: DataFrame) -> DataFrame:
