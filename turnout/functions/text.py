@@ -28,10 +28,12 @@ def like_any(text: Column | str, patterns: Iterable[str]) -> Column:
     though further spaces may follow it.
     """
     lowered = F.lower(text)
+    trimmed = F.rtrim(lowered)
 
     def matches(pattern: str) -> Column:
         if "%" in pattern or "_" in pattern:
             return lowered.like(pattern)
-        return lowered.startswith(pattern) & (F.rtrim(lowered) == pattern.rstrip(" "))
+        whole = trimmed == pattern.rstrip(" ")
+        return lowered.startswith(pattern) & whole if pattern.endswith(" ") else whole
 
     return reduce(or_, (matches(pattern.lower()) for pattern in patterns))
