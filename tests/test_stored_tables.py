@@ -53,6 +53,25 @@ def test_refresh_replaces_the_table_and_keeps_equal_rows(spark, tmp_path):
     assert published_months(published.union(published)).first().n_doubled == 1
 
 
+def test_refresh_counts_an_appointment_once_however_many_rows_it_gets(spark, tmp_path):
+    # The copies, the two incomes and the two positions each double the second appointment.
+    resent = [appointment(2, "2015-03-03 09:00", "no_show", appt_location_id=1)] * 2
+    source = write_tables(
+        tmp_path,
+        appointments=[appointment(1, "2015-03-02 09:00"), *resent],
+        patients=[patient(1, pat_zip="02101", pat_income="0")],
+        locations=[(1, "North")],
+        location_coords=[("North", "main", 42.0, -71.0)],
+        zip_areas=[("02101", None, 42.01, -71.0), ("02101", 90000.0, 43.0, -71.0)],
+    )
+    report = feature_table_refresh(spark, source)
+    assert_same_rows(report.collect(), [(1, 0, 0, 0, 1, 2), (0, 0, 0, 1, 1, 8)])
+
+
+def test_refresh_without_appointments_reports_nothing(spark, tmp_path):
+    assert feature_table_refresh(spark, write_tables(tmp_path)).isEmpty()
+
+
 def test_refresh_checks_the_sources_before_touching_the_target(spark, tmp_path):
     source = write_tables(tmp_path / "source")
     spark.range(1).write.mode("overwrite").parquet(f"{source}/payers.parquet")

@@ -99,7 +99,7 @@ def _with_last_labels(history: DataFrame) -> DataFrame:
     """Add the labels of the directly preceding row, if that lies on an earlier day.
 
     Only the first row of a day has such a neighbour. Its further copies do not, so where that
-    makes a difference the appointment gets a second row with zeros.
+    makes a difference the appointment gets a second row with zeros. ``copy_no`` counts from 0.
     """
     has_labels = F.greatest(*(f"previous.{label}" for label in LABELS)) == 1
     inherits = flag((F.col("appt_id") == F.col("first_of_day.appt_id")) & has_labels)
@@ -108,11 +108,8 @@ def _with_last_labels(history: DataFrame) -> DataFrame:
         name: F.col("inherits") * or_zero(f"previous.{label}")
         for name, label in zip(LAST_LABELS, LABELS, strict=True)
     }
-    return (
-        history.withColumn("inherits", F.explode(F.sequence(for_last_copy, inherits)))
-        .withColumns(last_labels)
-        .drop("inherits")
-    )
+    copies = F.posexplode(F.sequence(for_last_copy, inherits)).alias("copy_no", "inherits")
+    return history.select("*", copies).withColumns(last_labels).drop("inherits")
 
 
 def rate_band_columns() -> dict[str, Column]:

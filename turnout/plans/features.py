@@ -59,7 +59,10 @@ def appointment_features(
 
 
 def study_features(tables: Warehouse, study: Study) -> DataFrame:
-    """The feature table with its identifying columns and ``appt_location_id``."""
+    """The feature table with its identifying columns, ``appt_location_id`` and ``first_row``.
+
+    ``first_row`` is true for exactly one row of each appointment.
+    """
     rows = patient_appointments(tables["appointments"], study)
     # An appointment without a reason is not published, but it does count as history.
     return _features(rows, tables, study, until=study.end).where(F.isnotnull("appt_reason"))
@@ -100,7 +103,8 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
     staffed = with_provider(history, tables["providers"], SkewedKey(rows, "appt_provider_id"))
     placed = with_distance_band(lookup(staffed, clinics, SkewedKey(rows, "appt_location_id")))
     unpacked = placed.select("*", "traits.*", "specialties.*").withColumns(derived)
-    return unpacked.select(*KEYS, "appt_location_id", *COLUMNS)
+    first_row = F.greatest("copy_no", "income_no", "distance_no") == 0
+    return unpacked.select(*KEYS, "appt_location_id", first_row.alias("first_row"), *COLUMNS)
 
 
 def _derived_columns(study: Study) -> dict[str, Column]:

@@ -80,27 +80,28 @@ def with_income_band(patients: DataFrame, zip_areas: DataFrame) -> DataFrame:
     """Replace ``pat_income`` by its band, ``income``, and a flag for ``imputed`` amounts.
 
     A patient who stated no usable amount takes the typical income of their ``zip``, and gets a
-    row for each band if the ZIP is listed with incomes of several bands.
+    row for each band if the ZIP is listed with incomes of several bands. ``income_no`` counts
+    those rows from 0, and is null where no listed income was taken.
     """
 
     def income_band(amount: Column) -> Column:
         return band(finite(amount), rules.INCOME_BANDS)
 
-    typical = zip_areas.select(
-        fold("zip").alias("income_zip"), income_band(F.round("income")).alias("typical_income")
-    )
+    listed = F.collect_set(F.struct(income_band(F.round("income")).alias("band")))
+    typical = zip_areas.groupBy(fold("zip").alias("income_zip")).agg(listed.alias("listed"))
     stated = F.col("pat_income")
     asking = patients.withColumn("pat_income", nonzero_amount(stated)).withColumn(
         "income_zip", F.when(stated.isNull(), F.col("zip"))
     )
     banded = {
-        "income": F.coalesce(income_band(stated), "typical_income"),
+        "income": F.coalesce(income_band(stated), "typical"),
         "imputed": flag(stated.isNull()),
     }
     return (
-        lookup(asking, typical.distinct(), "income_zip")
+        lookup(asking, typical, "income_zip")
+        .select("*", F.posexplode_outer(F.sort_array("listed.band")).alias("income_no", "typical"))
         .withColumns(banded)
-        .drop("pat_income", "income_zip", "typical_income")
+        .drop("pat_income", "income_zip", "listed", "typical")
     )
 
 

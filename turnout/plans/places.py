@@ -87,6 +87,7 @@ def with_distance_band(visits: DataFrame) -> DataFrame:
     """Turn ``clinic_points`` and ``home_points`` into ``appt_dist`` and the ``miles`` behind it.
 
     Conflicting positions give a visit a row for each band that they lead to, with its least miles.
+    ``distance_no`` counts those rows from 0.
     """
 
     def each(points: str, value: Callable[[Column], Column]) -> Column:
@@ -96,10 +97,11 @@ def with_distance_band(visits: DataFrame) -> DataFrame:
         start = clinic.lat, clinic.lng
         return each("home_points", lambda home: distance_miles(*start, home.lat, home.lng))
 
+    bands = F.posexplode(F.array_distinct(F.transform("miles", distance_band)))
     in_band = F.filter("miles", lambda miles: distance_band(miles) == F.col("appt_dist"))
     return (
         visits.withColumn("miles", F.flatten(each("clinic_points", from_clinic)))
-        .withColumn("appt_dist", F.explode(F.array_distinct(F.transform("miles", distance_band))))
+        .select("*", bands.alias("distance_no", "appt_dist"))
         .withColumn("miles", F.array_min(in_band))
         .drop("clinic_points", "home_points")
     )

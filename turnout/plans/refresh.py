@@ -1,19 +1,25 @@
 """Publishing the feature table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.plans.appointments import LABELS
-from turnout.plans.features import appointment_features
+from turnout.plans.features import appointment_features, study_features
 from turnout.plans.layout import COLUMNS, KEYS
-from turnout.sources import Source
-from turnout.sources.scratch import materialize, new_folder
+from turnout.sources import Source, Warehouse
+from turnout.sources.literals import small_table
+from turnout.sources.scratch import new_folder
 from turnout.sources.sinks import replace_table
 from turnout.study import DEFAULT_STUDY, Study
 
 # A refresh may replace a feature table with or without the identifying columns, and nothing else.
 _LAYOUTS = (COLUMNS, (*KEYS, *COLUMNS))
 
+# Every combination of labels, at the place that its labels spell as a binary number.
+_COMBINATIONS = list(product((0, 1), repeat=len(LABELS)))
+
 
 def publish_features(
     spark: SparkSession, source: Source, study: Study, target: str, keep_keys: bool = False
@@ -31,19 +37,25 @@ def feature_table_refresh(
 ) -> DataFrame:
     """Publish the 57 columns without identifiers, and report what was published.
 
-    The target is not touched until all features have been computed. Per combination of labels,
-    ``n_appointments`` is counted before the identifiers are removed, and ``n_rows`` is read back
-    from the target. Rows exceed appointments only where an appointment's copies or conflicting
-    lookup rows gave different features.
+    The target is replaced as by ``publish_features``. Per combination of labels,
+    ``n_appointments`` is counted while the rows are written, and ``n_rows`` is read back from the
+    target. Rows exceed appointments only where an appointment's copies or conflicting lookup rows
+    gave different features.
 
     Args:
         target: Where the table is kept; by default a new folder under ``spark.checkpoint.dir``.
     """
     target = target or new_folder(spark, "features")
-    features = appointment_features(spark, source, study, keep_keys=True)
-    staged = materialize(features.select("appt_id", *COLUMNS), "staged-features")
-    published = replace_table(staged.drop("appt_id"), target, _LAYOUTS)
-    expected = staged.groupBy(*LABELS).agg(F.count_distinct("appt_id").alias("n_appointments"))
+    place = sum(F.shiftleft(label, bit) for bit, label in enumerate(reversed(LABELS)))
+    counts = (F.count_if(F.col("first_row") & (place == n)) for n in range(len(_COMBINATIONS)))
+    tally = Observation()
+    features = study_features(Warehouse(spark, source), study).select("first_row", *COLUMNS)
+    observed = features.observe(tally, F.array(*counts).alias("counts"))
+    published = replace_table(observed.drop("first_row"), target, _LAYOUTS)
+
+    seen = [(*labels, n) for labels, n in zip(_COMBINATIONS, tally.get["counts"], strict=True) if n]
+    schema = ", ".join([*(f"{label} int" for label in LABELS), "n_appointments long"])
+    expected = small_table(spark, seen, schema)
     written = published.groupBy(*LABELS).agg(F.count("*").alias("n_rows"))
     return expected.join(written, list(LABELS), "full").fillna(0)
 
