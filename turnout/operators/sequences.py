@@ -53,6 +53,16 @@ def with_preceding(
     return key.route(rows, ordinary=whole, heavy=in_slices)
 
 
+def with_total_before(rows: DataFrame, order: Order, name: str, value: Column) -> DataFrame:
+    """Add the sum of a value over all earlier rows of the table as ``name``; 0 for the first row.
+
+    The whole table counts as one key, so a large one is summed in slices.
+    """
+    table = rows.withColumn("_table", F.lit(0))
+    summed = with_preceding(table, SkewedKey(table, "_table"), order, name, F.sum, value)
+    return summed.withColumn(name, or_zero(name)).drop("_table")
+
+
 def _preceding(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
