@@ -43,9 +43,9 @@ def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
     assert not seen
 
 
-@pytest.mark.parametrize("n_shards", [1, 7, 300])
-def test_tree_deals_out_exact_and_disjoint_quotas(spark, n_shards):
-    quotas = {0: 2_000, 1: 0, 2: 700, 3: 1}
+@pytest.mark.parametrize(("n_shards", "n_sources"), [(1, 4), (7, 4), (300, 4), (7, 900)])
+def test_tree_deals_out_exact_and_disjoint_quotas(spark, n_shards, n_sources):
+    quotas = {0: 2_000, 1: 0, 2: 700, 3: 1} | {source: source % 5 for source in range(4, n_sources)}
     ranges = split_quotas(frame(spark, "source_no int, quota long", list(quotas.items())), n_shards)
     ranks, loads = defaultdict(list), Counter()
     for shard, source, first, count in ranges.collect():
@@ -104,6 +104,17 @@ def test_long_documents_do_not_throw_a_source_off_its_target(spark):
     assert list(taken.values()) == [pytest.approx(3_000, rel=0.01)] * 6
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_many_sources_are_planned_in_slices(spark):
+    sizes = {f"site {n:03}": 1 + n * n % 97 for n in range(600)}
+    rows = [(n, "word " * size, source) for n, (source, size) in enumerate(sizes.items())]
+    usage = mix_sources(sourced(spark, rows), (5, 2, 1), shard_blocks=200).usage().collect()
+
+    targets = reshared_targets(sizes, dict(zip(sizes, (5, 2, 1) * 200, strict=True)))
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert all(abs(row.taken - row.target) <= row.size / 2 for row in usage)
+
+
 def test_odd_rows_and_named_weights(spark):
     rows = [
         (1, "a b", "kept"), (1, "a b", "kept"), (2, None, "kept"),

@@ -4,7 +4,7 @@ A hash puts each source's documents in a random order and into blocks of about e
 source's target becomes an exact quota of blocks: some whole passes over it, then the first blocks
 of one more. ``splitting_tree`` deals the quotas out to shards, each shard draws its own blocks
 from a permutation of them, and its documents are shuffled locally. Documents are grouped only by
-block and by shard, so one large source is no burden.
+block and by shard, so one large source is no burden. Nor are many small ones.
 """
 
 import math
@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.functions.numbers import or_zero
 from turnout.llm.rows import uniform
 from turnout.llm.splitting_tree import split_quotas
 from turnout.llm.texts import word_count
+from turnout.operators.sequences import with_total_before
 from turnout.sources.literals import small_table
-from turnout.sources.scratch import materialize
+from turnout.sources.scratch import materialize, release
 
 # A weight per source (None is the null source), or a pattern repeated over the sorted sources.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -120,9 +122,11 @@ def mix_sources(
     size = word_count().alias("size")
     sizes = materialize(docs.select("doc_id", *_coordinates(seed), size), "sizes")
 
-    totals = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    targets = materialize(_with_targets(_with_weights(totals, weights), share, max_epochs), "mix")
+    totals = materialize(sizes.groupBy("origin").agg(F.sum("size").alias("source_size")), "mix")
+    weighted = materialize(_with_weights(totals, weights), "mix")
+    targets = _with_targets(weighted, share, max_epochs)
     sources = materialize(_with_quotas(targets, sizes, block_words), "mix")
+    release(totals, weighted)
 
     n_blocks = sources.agg(F.sum("quota")).first()[0] or 0
     if n_blocks >= _STRIDE:
@@ -144,11 +148,11 @@ def _block_of(draw: str) -> Column:
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
-    by_name = Window.orderBy(F.asc_nulls_last("origin.source"))
-    numbered = sources.withColumn("source_no", F.row_number().over(by_name) - 1)
+    by_name = [F.asc_nulls_last("origin.source")]
+    numbered = with_total_before(sources, by_name, "source_no", F.lit(1))
     if not isinstance(weights, Mapping):
         pattern = F.lit([float(weight) for weight in weights])
-        return numbered.withColumn("weight", F.get(pattern, F.col("source_no") % len(weights)))
+        return numbered.withColumn("weight", pattern[F.col("source_no") % len(weights)])
     rows = [(source, float(weight)) for source, weight in weights.items()]
     named = small_table(sources.sparkSession, rows, "source string, weight double")
     named = named.select(F.struct("source").alias("origin"), "weight")
@@ -162,13 +166,13 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     one are full gives a number of words per unit of weight, and the largest of these is right.
     """
     ceiling, weight = max_epochs * F.col("source_size"), F.col("weight")
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "source_no")
-    full = F.sum(ceiling).over(filling) - ceiling
-    open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    rate = F.try_divide(share * F.sum("source_size").over(everything) - full, open_weight)
-    target = F.least(ceiling, weight * F.ifnull(F.max("rate").over(everything), F.lit(0.0)))
-    return sources.withColumn("rate", rate).withColumn("target", target).drop("rate")
+    n_words, all_weight = sources.agg(or_zero(F.sum("source_size")), or_zero(F.sum(weight))).first()
+    filling = [ceiling / weight, "source_no"]
+    queue = with_total_before(sources.where(weight > 0), filling, "full_words", ceiling)
+    queue = with_total_before(queue, filling, "full_weight", weight)
+    rates = F.try_divide(share * n_words - F.col("full_words"), all_weight - F.col("full_weight"))
+    rate = queue.agg(F.max(rates)).first()[0] or 0.0
+    return sources.withColumn("target", F.least(ceiling, weight * rate))
 
 
 def _with_quotas(targets: DataFrame, sizes: DataFrame, block_words: int) -> DataFrame:

@@ -4,12 +4,19 @@ The root holds every source's quota. Each node draws, without replacement, what
 the shards has room for, and leaves the rest to the right half. The shards end up as if all items
 had been shuffled and cut into equal parts, but only counts are ever handled, and only by built-in
 functions.
+
+A node is one row. To keep it small, many sources are put into bundles with a tree each, and every
+bundle gets an even part of each shard.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.rows import uniform
+from turnout.operators.sequences import with_total_before
+from turnout.operators.skew import shuffle_partitions
+
+_BUNDLE_SOURCES = 256
 
 # By Hoeffding's bound, a draw of n is further than 6 sqrt(n) from its mean less than once in 1e30.
 _REACH = 6
@@ -27,13 +34,15 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """
     first, count = F.lit(0).cast("long"), F.col("quota").cast("long")
     share = F.struct("source_no", first.alias("first"), count.alias("count"))
-    nodes = quotas.agg(F.sort_array(F.collect_list(share)).alias("shares")).select(
-        F.lit(0).alias("shard"), F.lit(n_shards).alias("width"), _filled(F.col("shares"))
+    bundles = quotas.groupBy(F.floor(F.col("source_no") / _BUNDLE_SOURCES).alias("bundle")).agg(
+        _filled(F.sort_array(F.collect_list(share))), F.sum(count).alias("n_items")
     )
-    for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = _children(nodes, seed)
+    roots = with_total_before(bundles, ["bundle"], "first_item", F.col("n_items"))
+    nodes = roots.withColumns({"shard": F.lit(0), "width": F.lit(n_shards)})
+    for level in range((n_shards - 1).bit_length()):
         if level % _LEVELS_PER_TASK == 0:
-            nodes = nodes.repartition(2**_LEVELS_PER_TASK, "shard")
+            nodes = nodes.repartition(shuffle_partitions(nodes), "first_item", "shard")
+        nodes = _children(nodes, n_shards, seed)
     return nodes.select("shard", F.inline("shares"))
 
 
@@ -64,12 +73,17 @@ def hypergeometric(population: Column, marked: Column, draws: Column, key: Colum
     return F.aggregate(F.sequence(lowest, highest), start, step)["best"]["outcome"]
 
 
-def _children(nodes: DataFrame, seed: int) -> DataFrame:
+def _children(nodes: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """Split each node, which covers ``width`` shards from ``shard`` on. Leaves pass through."""
     shard, width, shares = F.col("shard"), F.col("width"), F.col("shares")
     half = F.shiftright(width, 1)
     total = F.aggregate(shares["count"], F.lit(0).cast("long"), lambda so_far, n: so_far + n)
 
+    def room_for(n_items: Column) -> Column:
+        """What the left half gets of so many items, dealt to all shards in turn."""
+        last_round = F.least(F.greatest(n_items % n_shards - shard, F.lit(0)), half)
+        return F.call_function("div", n_items, F.lit(n_shards)) * half + last_round
+
     def urn(items: Column, wanted: Column, drawn: Column) -> Column:
         return F.struct(items.alias("items"), wanted.alias("wanted"), drawn.alias("drawn"))
 
@@ -92,13 +106,14 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
     def child(first_shard: Column, n_shards: Column, own: Column) -> Column:
         return F.struct(first_shard.alias("shard"), n_shards.alias("width"), _filled(own))
 
-    full = urn(total, F.call_function("div", total * half, width), F.array().cast("array<long>"))
+    room = room_for(F.col("first_item") + F.col("n_items")) - room_for(F.col("first_item"))
+    full = urn(total, room, F.array().cast("array<long>"))
     decided = nodes.withColumn("drawn", F.aggregate(shares, full, draw)["drawn"])
     halves = F.array(
         child(shard, half, F.zip_with(shares, "drawn", left)),
         child(shard + half, width - half, F.zip_with(shares, "drawn", right)),
     )
-    return decided.select(F.inline(halves)).where(width > 0)
+    return decided.select("first_item", "n_items", F.inline(halves)).where(width > 0)
 
 
 def _filled(shares: Column) -> Column:
