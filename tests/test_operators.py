@@ -19,7 +19,13 @@ from turnout.operators.joins import lookup, with_group_totals
 from turnout.operators.linked import with_linked_history
 from turnout.operators.nearest import nearest_site
 from turnout.operators.periods import in_force, merge_periods, period_index
-from turnout.operators.sequences import repeat_rows, top_per_group, with_count_rank, with_preceding
+from turnout.operators.sequences import (
+    repeat_rows,
+    top_per_group,
+    with_count_rank,
+    with_preceding,
+    with_total_before,
+)
 from turnout.operators.skew import SkewedKey
 
 few_examples = settings(
@@ -183,6 +189,13 @@ def test_equal_counts_share_a_rank(spark):
     assert_same_rows(with_count_rank(groups, "n").collect(), expected)
 
 
+@pytest.mark.usefixtures("cluster_plans")
+@pytest.mark.parametrize("n_rows", [0, 5, 200])
+def test_total_before_runs_over_the_whole_table(spark, n_rows):
+    totals = with_total_before(spark.range(n_rows), [F.desc("id")], "larger", F.col("id"))
+    assert dict(totals.collect()) == {n: sum(range(n + 1, n_rows)) for n in range(n_rows)}
+
+
 def test_repeat_rows(spark):
     times = [0, 1, 10_000, 25_001]
     repeated = repeat_rows(frame(spark, "n bigint", [(n,) for n in times]), F.col("n"))
