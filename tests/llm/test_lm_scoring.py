@@ -82,15 +82,15 @@ def unigram_scores(rows):
 
 
 @pytest.mark.usefixtures("cluster_plans")
-@pytest.mark.parametrize(("model_words", "head_words"), [(10, 40), (1_000, 100_000)])
-def test_a_single_state_scores_odd_rows_like_unigrams(spark, model_words, head_words):
+@pytest.mark.parametrize("head_words", [40, 100_000])
+def test_a_single_state_scores_odd_rows_like_unigrams(spark, head_words):
     chance = random.Random(3)
     rows = [(n, prose(chance, 30), n % 4 == 0) for n in range(40)]
     rows += [(None, None, False), (41, "", True), (43, "é É", None)]
     rows += [(42, " KA\vÉ é\u00a0x\x1cy ", False)]
     rows += [(44, prose(chance, 30_000), False), rows[1], rows[1]]
     docs = documents(spark, rows, "held boolean")
-    scored = score_documents(docs, F.col("held"), 1, 1, model_words, head_words).collect()
+    scored = score_documents(docs, F.col("held"), 1, 1, head_words).collect()
     assert_same_rows([row[:-1] for row in scored], unigram_scores(rows))
     assert all(row.score == pytest.approx(row.base_score, rel=5e-3) for row in scored)
 
@@ -105,6 +105,32 @@ def test_states_learn_which_words_go_together(spark):
     assert gain.pop(-2) < 0 < min(gain.values())
 
 
+def test_the_rarest_words_of_a_large_vocabulary_depend_on_the_state(spark):
+    def text(common, n):
+        return " ".join(f"{common} w{word}" for word in range(100 * n, 100 * n + 100))
+
+    # Two made-up languages, each of one common word and 40,000 words that are used once.
+    rows = [(n, text("ka" if n % 2 else "mi", 1_000 + n)) for n in range(800)]
+    rows += [(-1, text("ka", 1_799)), (-2, text("ka", 1_798))]
+    scored = score_documents(documents(spark, rows), F.col("doc_id") < 0, 2, 1, head_words=100)
+    swapped, own = scored.where("held_out").orderBy("doc_id").collect()
+    assert own.base_score == pytest.approx(swapped.base_score)
+    assert own.score > swapped.score + 10
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_joined_words_score_like_broadcast_ones(spark):
+    chance = random.Random(5)
+    rows = [(n, prose(chance, 60, ("ka ru ne", "mi to é")[n % 2])) for n in range(60)]
+    rows += [(60, None), (61, "once"), (62, "twice twice again again"), rows[7]]
+    unseen = documents(spark, [(-1, "never seen ka again"), (-2, "")])
+    docs = documents(spark, rows).union(unseen)
+    joined, broadcast = (
+        score_documents(docs, F.col("doc_id") < 5, 3, 2, head_words=n).collect() for n in (0, 9_999)
+    )
+    assert np.array(sorted(joined)) == pytest.approx(np.array(sorted(broadcast)), rel=1e-10)
+
+
 def test_nothing_to_train_on(spark):
     assert score_documents(documents(spark, []), F.lit(False), iterations=1).isEmpty()
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(True), iterations=1).collect()

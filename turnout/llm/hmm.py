@@ -1,6 +1,6 @@
 """A hidden Markov model over numbered symbols, trained on Spark by Baum-Welch.
 
-Sequences are stored as little-endian 16-bit symbols in a binary column. A task steps through many
+Sequences are stored as little-endian 32-bit symbols in a binary column. A task steps through many
 sequences side by side, and returns only their expected counts, which Spark sums.
 """
 
@@ -10,12 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from turnout.llm.texts import runs_of
 
-SYMBOL = np.dtype("<u2")
+SYMBOL = np.dtype("<u4")
 
 # State probabilities are held for about this many symbols at a time, however long a sequence is.
 _SEGMENT_SYMBOLS = 2**18
@@ -74,53 +73,115 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
 
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     """The exact expected uses of the model's probabilities, stacked in the order of its fields."""
-    counts = Model(*map(np.zeros_like, model))
+    n_states = len(model.initial)
+    stacked = np.zeros((1 + n_states + len(model.emission), n_states))
+    counts = Model(stacked[0], *np.split(stacked[1:], [n_states]))
     ordered = sorted(filter(len, sequences), key=len, reverse=True)
+    if not ordered:
+        return stacked
     # Groups that fit into one segment are spared a second forward recursion.
     for group in runs_of(np.array(list(map(len, ordered))), _SEGMENT_SYMBOLS * 7 // 8):
         _add_counts(counts, model, _segments(ordered[group]))
-    return np.vstack(counts)
+    return stacked
 
 
-def train(sequences: DataFrame, background: np.ndarray, n_states: int, iterations: int) -> Model:
+def first_counts(sequences: list[np.ndarray], keys: np.ndarray, n_states: int) -> np.ndarray:
+    """Counts that put each sequence in one state, by the lowest key of its commonest symbols.
+
+    Texts of one language or kind tend to share their commonest symbol. Starting from that split
+    spares the many passes that random states need to drift apart.
+    """
+    counts = np.zeros((1 + n_states + len(keys), n_states))
+    emission = counts[1 + n_states :]
+    for symbols, uses in (np.unique(sequence, return_counts=True) for sequence in sequences):
+        emission[symbols, keys[symbols[uses == uses.max()]].min() % n_states] += uses
+    return counts
+
+
+def train(
+    sequences: DataFrame,
+    background: np.ndarray,
+    n_states: int,
+    iterations: int,
+    keys: np.ndarray | None = None,
+    smoothing: float = 0.0,
+) -> Model:
     """Fit a model to all rows of ``symbols``, with one pass to start from and one per iteration.
 
     Args:
         background: Each symbol's overall probability, above 0, towards which states are smoothed.
+        keys: As in ``first_counts``; by default the symbols' own numbers.
+        smoothing: Uses added to every symbol, as in ``maximise``.
     """
-    shape = (1 + n_states + len(background), n_states)
-
-    def by_commonest_symbol(own: list[np.ndarray]) -> np.ndarray:
-        # Texts of one language or kind tend to share their commonest symbol. Starting from that
-        # split spares the many passes that random states need to drift apart.
-        counts = np.zeros(shape)
-        emission = counts[1 + n_states :]
-        for symbols, uses in (np.unique(sequence, return_counts=True) for sequence in own):
-            emission[symbols, symbols[uses.argmax()] % n_states] += uses
-        return counts
-
-    model = _maximise(_summed(sequences, by_commonest_symbol, shape), background)
-    staying = _FIRST_PERSISTENCE * np.eye(n_states) + (1 - _FIRST_PERSISTENCE) / n_states
-    model = model._replace(transition=staying)
+    n_symbols = len(background)
+    keys = np.arange(n_symbols) if keys is None else keys
+
+    def total_of(count: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            total += count(sequences_of(batch["symbols"]))
+
+        return summed(sequences.select("symbols"), add, (1 + n_states + n_symbols, n_states))
+
+    counts = total_of(lambda own: first_counts(own, keys, n_states))
+    imagined, added = prior(background, n_symbols), np.full(n_symbols, smoothing)
+    model, _ = maximise(counts, imagined, added, first=True)
     for _ in range(iterations):
         shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
-        counts = _summed(sequences, lambda own: expected_counts(Model(*shared.value), own), shape)
+        counts = total_of(lambda own: expected_counts(Model(*shared.value), own))
         shared.destroy()
-        model = _maximise(counts, background)
+        model, _ = maximise(counts, imagined, added)
     return model
 
 
-def log_likelihood(model: Model, symbols: str) -> Column:
-    """The log10 probability of the sequence in a binary column."""
+def summed(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, int]
+) -> np.ndarray:
+    """Sum a matrix of counts over all rows: first within tasks, then row by row on Spark."""
+    states = [f"state_{state}" for state in range(shape[1])]
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            add(total, batch)
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([used, *total[used].T], ["row", *states])
+
+    schema = ", ".join(["row long", *(f"{state} double" for state in states)])
+    partial = rows.mapInArrow(per_task, schema)
+    used, *columns = partial.groupBy("row").sum(*states).toArrow().columns
+    counts = np.zeros(shape)
+    counts[used.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
+    return counts
+
 
-    @F.arrow_udf("double")
-    def forward(column: pa.Array) -> pa.Array:
-        return pa.array(log_likelihoods(model, _sequences(column)))
+def prior(background: np.ndarray | float, n_symbols: int) -> np.ndarray | float:
+    """The imagined uses, in each state, of symbols with these overall probabilities."""
+    return _EMISSION_PRIOR * n_symbols * background
 
-    return forward(symbols)
 
+def maximise(
+    counts: np.ndarray, imagined: np.ndarray, added: np.ndarray, first: bool = False
+) -> tuple[Model, np.ndarray]:
+    """The model that fits the smoothed counts best, and each state's total of smoothed uses.
 
-def _sequences(column: pa.Array) -> list[np.ndarray]:
+    Args:
+        imagined: The uses of each symbol that every state gets.
+        added: Further uses of each symbol, which the states share in proportion to their size.
+        first: Whether the counts are ``first_counts``, which hold no moves to go by.
+    """
+    n_states = counts.shape[1]
+    moves = counts[: 1 + n_states] + 1 / n_states
+    moves /= moves.sum(axis=1, keepdims=True)
+    if first:
+        moves[1:] = _FIRST_PERSISTENCE * np.eye(n_states) + (1 - _FIRST_PERSISTENCE) / n_states
+    uses = counts[1 + n_states :]
+    emission = uses + imagined[:, None] + np.outer(added, uses.sum(axis=0) / max(uses.sum(), 1))
+    totals = emission.sum(axis=0)
+    return Model(moves[0], moves[1:], emission / totals), totals
+
+
+def sequences_of(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The sequences in a binary column."""
     return [np.frombuffer(value, SYMBOL) for value in column.to_pylist()]
 
 
@@ -147,7 +208,8 @@ def _add_counts(counts: Model, model: Model, segments: list[_Segment]) -> None:
     ahead = np.empty((0, len(initial)))
     for segment, entry in zip(reversed(segments), reversed(entries)):
         belief, scale, _ = segment.forward(model, entry)
-        evidence = model.emission.take(segment.symbols, axis=0) / scale
+        evidence = model.emission.take(segment.symbols, axis=0)
+        evidence /= scale
         hindsight, moves = np.ones_like(belief), np.zeros_like(transition)
         for end, start in pairwise(reversed(segment.bounds.tolist())):
             going_on = slice(start, start + len(ahead))
@@ -160,30 +222,3 @@ def _add_counts(counts: Model, model: Model, segments: list[_Segment]) -> None:
         for state, occupancy in enumerate(belief.T):
             emission[:, state] += np.bincount(symbols, occupancy, len(emission))
     initial += model.initial * ahead.sum(axis=0)
-
-
-def _summed(
-    sequences: DataFrame, count: Callable[[list[np.ndarray]], np.ndarray], shape: tuple[int, int]
-) -> np.ndarray:
-    """Sum a matrix of counts over all sequences: first within tasks, then row by row on Spark."""
-    states = [f"state_{state}" for state in range(shape[1])]
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((count(_sequences(batch["symbols"])) for batch in batches), np.zeros(shape))
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([used, *total[used].T], ["row", *states])
-
-    schema = ", ".join(["row long", *(f"{state} double" for state in states)])
-    partial = sequences.select("symbols").mapInArrow(per_task, schema)
-    rows, *columns = partial.groupBy("row").sum(*states).toArrow().columns
-    counts = np.zeros(shape)
-    counts[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
-    return counts
-
-
-def _maximise(counts: np.ndarray, background: np.ndarray) -> Model:
-    n_states = counts.shape[1]
-    moves = counts[: 1 + n_states] + 1 / n_states
-    moves /= moves.sum(axis=1, keepdims=True)
-    emission = counts[1 + n_states :] + _EMISSION_PRIOR * len(background) * background[:, None]
-    return Model(moves[0], moves[1:], emission / emission.sum(axis=0))

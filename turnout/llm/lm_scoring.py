@@ -1,65 +1,46 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-The commonest words and the end of a text are symbols of their own. All other words share one
-symbol, within which each has its smoothed unigram probability. The model is therefore a proper
-distribution over the whole vocabulary, plus one unknown word, while its matrices stay bounded.
+Every training word and the end of a text have their own probability in each state. The model is a
+proper distribution over the whole vocabulary, plus one unknown word.
 
 The vocabulary has no bound. Only its head is broadcast; the tail, in which no word is frequent
 enough to skew a shuffle, is joined.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from turnout.llm import hmm
+from turnout.llm import hmm, word_model
 from turnout.llm.texts import BATCH_BYTES, limit_batches, pieces, utf8
+from turnout.llm.word_model import END, FIRST_WORD, SMOOTHING, Unigrams
 from turnout.sources.scratch import materialize, release
 
-# Added to the count of every token, and to that of the unknown word.
-SMOOTHING = 0.1
+# A row holds either one of a block's texts or one bucket of its tail words.
+_TEXT = {"doc_id": pa.int64(), "held_out": pa.bool_(), "symbols": pa.binary()}
+_BUCKET = {"bucket": pa.int64(), "words": pa.binary(), "counts": pa.binary()}
+_ENCODED = pa.schema({"block": pa.int64(), **_TEXT, **_BUCKET})
 
-_END, _RARE, _FIRST_WORD = 0, 1, 2
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_ENCODED = (
-    "doc_id long, held_out boolean, symbols binary, n_tokens long, n_rare long,"
-    " head_log_counts double, rare_log_counts double, tail array<binary>"
+_SCORED = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
+    " base_score double, score double"
 )
 
 
-@dataclass(frozen=True)
-class _Unigrams:
-    """The commonest training words, in that order, and totals over all tokens."""
-
-    words: pa.Array
-    counts: np.ndarray
-    n_texts: int
-    n_tokens: int
-    n_types: int
-
-    @property
-    def mass(self) -> float:
-        return self.n_tokens + SMOOTHING * (self.n_types + 1)
-
-    def symbol_masses(self, n_words: int) -> np.ndarray:
-        """The smoothed counts of the end, of all rare words together, and of the other words."""
-        own = self.counts[:n_words]
-        n_rare = self.n_tokens - self.n_texts - own.sum()
-        rare_types = self.n_types - bool(self.n_texts) - len(own)
-        return np.array([self.n_texts, n_rare + SMOOTHING * rare_types, *own]) + SMOOTHING
-
-
 def score_documents(
     docs: DataFrame,
     held_out: Column,
     n_states: int = 8,
     iterations: int = 4,
-    model_words: int = 2**15,
     head_words: int = 2**18,
 ) -> DataFrame:
     """Train on all documents that are not held out, and score every document.
@@ -71,7 +52,6 @@ def score_documents(
     Other columns are ignored, and no rows give no rows.
 
     Args:
-        model_words: How many words have emission probabilities of their own.
         head_words: How many words are broadcast. It affects the speed, never the result.
 
     Returns:
@@ -79,40 +59,40 @@ def score_documents(
         training), ``train_tokens``, and the log10 probabilities ``base_score`` under smoothed
         unigrams and ``score`` under the model.
     """
-    if n_states < 1 or not 0 <= model_words <= np.iinfo(hmm.SYMBOL).max - _FIRST_WORD:
-        raise ValueError("a model needs a state, and can tell about 65,000 words apart")
+    if n_states < 1:
+        raise ValueError("a model needs a state")
     limit_batches(docs.sparkSession)
     held_out = F.ifnull(held_out, F.lit(True)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), held_out, utf8().alias("text"))
     training = ~F.col("held_out")
 
     vocabulary = materialize(_word_counts(texts.where(training)), "vocabulary")
-    unigrams = _unigrams(vocabulary, texts.where(training).count(), max(head_words, model_words))
-    encoded = _encode(texts, unigrams, model_words)
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "symbols")
-    tails = materialize(_tail_totals(encoded, vocabulary), "tails")
+    n_texts, n_bytes = texts.agg(F.count_if(training), F.sum(F.length("text"))).first()
+    unigrams = _unigrams(vocabulary, n_texts, max(head_words, n_states))
     release(vocabulary)
 
-    masses = unigrams.symbol_masses(model_words)
-    model = hmm.train(encoded.where(training), masses / masses.sum(), n_states, iterations)
-    scored = encoded.withColumns(
-        {"symbol_score": hmm.log_likelihood(model, "symbols"), "n_tail": F.size("tail")}
-    )
-    joined = scored.join(tails, "row", "left").fillna(0, ["tail_known", "tail_log_counts"])
-    n_unknown = F.col("n_tail") - F.col("tail_known")
-    tail = F.col("tail_log_counts") + n_unknown * float(np.log10(SMOOTHING))
-    base = F.col("head_log_counts") + tail - F.col("n_tokens") * float(np.log10(unigrams.mass))
-    rare = F.col("rare_log_counts") + tail - F.col("n_rare") * float(np.log10(masses[_RARE]))
-    n_known = F.col("n_tokens") - n_unknown - int(unigrams.n_texts == 0)
-    return joined.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        n_known.alias("n_known"),
-        F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (F.col("symbol_score") + rare).alias("score"),
-    )
+    # A bucket then holds about as many words as two blocks, however large the corpus is.
+    n_buckets = 1 + (n_bytes or 0) // (2 * BATCH_BYTES)
+    encoded = materialize(_encode(texts, unigrams, n_buckets), "symbols")
+    sequences = encoded.where(F.isnull("bucket")).select("block", *_TEXT)
+    tail = encoded.where(F.isnotnull("bucket")).select("block", *_BUCKET)
+    learned = sequences.where(training)
+    with _shuffles_freed(docs.sparkSession):
+        head, tail = word_model.train(learned, tail, unigrams, n_states, iterations)
+    return _score(sequences, tail, head)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each pass's shuffle when it ends, unless the session has chosen otherwise."""
+    if spark.conf.get(_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CLEANUP_SETTING)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -134,7 +114,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def _unigrams(vocabulary: DataFrame, n_texts: int, head_words: int) -> _Unigrams:
+def _unigrams(vocabulary: DataFrame, n_texts: int, head_words: int) -> Unigrams:
     n_types, n_words = vocabulary.agg(F.count("*"), F.sum("uses")).first()
     # Cutting the vocabulary at a count first keeps each task from offering a whole head of its own.
     tail_share = max(0.0, 1 - 1.05 * head_words / max(n_types, 1) - 2e-4)
@@ -143,55 +123,60 @@ def _unigrams(vocabulary: DataFrame, n_texts: int, head_words: int) -> _Unigrams
     head = frequent.orderBy(F.desc("uses"), "word").limit(head_words)
     words, counts = (column.combine_chunks() for column in head.toArrow().columns)
     n_tokens = (n_words or 0) + n_texts
-    return _Unigrams(words, counts.to_numpy(), n_texts, n_tokens, n_types + bool(n_texts))
+    return Unigrams(words, counts.to_numpy(), n_texts, n_tokens, n_types)
 
 
-def _encode(texts: DataFrame, unigrams: _Unigrams, model_words: int) -> DataFrame:
-    """Each text as symbols, with log counts summed over its head words, and its other words."""
-    n_head, n_modelled = len(unigrams.words), min(model_words, len(unigrams.words))
-    log_end = np.log10(unigrams.n_texts + SMOOTHING)
-    log_counts = np.append(np.log10(unigrams.counts + SMOOTHING), 0.0)
-    shared = texts.sparkSession.sparkContext.broadcast((unigrams.words, log_counts))
+def _encode(texts: DataFrame, unigrams: Unigrams, n_buckets: int) -> DataFrame:
+    """Blocks of texts as symbols, each with the words outside the head that its symbols name."""
+    n_head = len(unigrams.words)
+    shared = texts.sparkSession.sparkContext.broadcast(unigrams.words)
 
-    def encode_piece(rows: pa.RecordBatch) -> pa.RecordBatch:
-        head, log_count_of = shared.value
+    def encode_block(rows: pa.RecordBatch) -> tuple[dict, dict]:
         words, owner = _tokenize(rows["text"])
-        rank = pc.index_in(words, value_set=head).fill_null(n_head).to_numpy()
-        rare, in_tail, log_count = rank >= n_modelled, rank == n_head, log_count_of[rank]
-
-        def per_text(which: np.ndarray | slice, weights: np.ndarray | None = None) -> np.ndarray:
-            if weights is None:
-                return np.bincount(owner[which], minlength=len(rows))
-            return np.bincount(owner[which], weights[which], len(rows)).astype(float)
-
-        n_tokens = per_text(slice(None)) + 1
-        symbols = np.full(n_tokens.sum(), _END, hmm.SYMBOL)
-        symbols[np.arange(len(owner)) + owner] = np.where(rare, _RARE, rank + _FIRST_WORD)
-        tail_offsets = np.append(0, per_text(in_tail).cumsum())
-        return pa.record_batch(
+        number = pc.index_in(words, value_set=shared.value).fill_null(n_head).to_numpy().copy()
+        in_tail = number == n_head
+        tail = words.filter(in_tail).dictionary_encode()
+        places, buckets = word_model.pack_tail(tail.dictionary.to_pylist(), n_buckets)
+        number[in_tail] += places[tail.indices.to_numpy()]
+
+        ends = (np.bincount(owner, minlength=len(rows)) + 1).cumsum()
+        symbols = np.full(ends[-1], END, hmm.SYMBOL)
+        symbols[np.arange(len(owner)) + owner] = number + FIRST_WORD
+        own = [sequence.tobytes() for sequence in np.split(symbols, ends[:-1])]
+        return {"doc_id": rows["doc_id"], "held_out": rows["held_out"], "symbols": own}, buckets
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch[piece] for batch in batches for piece in pieces(batch["text"], BATCH_BYTES))
+        for block, rows in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
+            for columns in encode_block(rows):
+                n_rows = len(next(iter(columns.values())))
+                blank = dict.fromkeys(_ENCODED.names, [None] * n_rows)
+                filled = {**blank, "block": [block] * n_rows, **columns}
+                yield pa.record_batch(filled, schema=_ENCODED)
+        # Training may run in other workers, beside which this one would keep its peak.
+        pa.default_memory_pool().release_unused()
+
+    return texts.mapInArrow(encode, from_arrow_schema(_ENCODED))
+
+
+def _score(sequences: DataFrame, tail: DataFrame, head: word_model.Head) -> DataFrame:
+    shared = sequences.sparkSession.sparkContext.broadcast(head)
+    train_tokens, mass = head.unigrams.n_tokens, head.unigrams.mass
+
+    def score_block(rows: pa.Table, own_tail: pa.Table) -> pa.Table:
+        own_model, uses = word_model.block_model(shared.value, own_tail)
+        known, log_share = uses > 0, np.log10((uses + SMOOTHING) / mass)
+        own = hmm.sequences_of(rows["symbols"])
+        return pa.table(
             {
                 "doc_id": rows["doc_id"],
                 "held_out": rows["held_out"],
-                "symbols": [own.tobytes() for own in np.split(symbols, n_tokens.cumsum()[:-1])],
-                "n_tokens": n_tokens,
-                "n_rare": per_text(rare),
-                "head_log_counts": per_text(slice(None), log_count) + log_end,
-                "rare_log_counts": per_text(rare, log_count),
-                "tail": pa.ListArray.from_arrays(tail_offsets, words.filter(in_tail)),
+                "n_tokens": [len(symbols) for symbols in own],
+                "n_known": [np.count_nonzero(known.take(symbols)) for symbols in own],
+                "train_tokens": [train_tokens] * len(own),
+                "base_score": [log_share.take(symbols).sum() for symbols in own],
+                "score": hmm.log_likelihoods(own_model, own),
             }
         )
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (encode_piece(batch[piece]) for piece in pieces(batch["text"], BATCH_BYTES))
-
-    return texts.mapInArrow(encode, _ENCODED)
-
-
-def _tail_totals(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per row, the number and the summed log counts of its known words outside the head."""
-    known = encoded.select("row", F.explode("tail").alias("word")).join(vocabulary, "word")
-    log_counts = F.sum(F.log10(F.col("uses") + SMOOTHING))
-    return known.groupBy("row").agg(
-        F.count("*").alias("tail_known"), log_counts.alias("tail_log_counts")
-    )
+    return word_model.map_blocks(sequences, tail, score_block, _SCORED)

@@ -1,0 +1,215 @@
+"""A hidden Markov model in which every word of an unbounded vocabulary has its own emissions.
+
+The commonest words, the head, are broadcast. The expected counts of all others, the tail, stay in a
+table. Texts come in blocks, and each block numbers its own tail words on from the head's symbols.
+The table has a row per block and hash bucket of words, so a word's counts are summed within its
+bucket and go back to just the blocks that use it. No task holds more than a block or a bucket.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from turnout.llm import hmm
+from turnout.sources.scratch import materialize, release
+
+END, UNKNOWN, FIRST_WORD = 0, 1, 2
+
+# Added to the count of every token, and to that of the unknown word.
+SMOOTHING = 0.1
+
+# ``words`` are separated by spaces, and ``counts`` has a double for each of them and each state.
+_TAIL = "block long, bucket long, words binary, counts binary"
+_COUNT = np.dtype("<f8")
+
+# Stands for the bucket in the rows that carry a block's counts of moves and of head symbols. Their
+# ``words`` are the numbers of the matrix rows that the counts belong to, at most so many in each.
+_HEAD, _HEAD_SLICE = -1, 2**12
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """The commonest training words, in that order, and totals over all tokens."""
+
+    words: pa.Array
+    counts: np.ndarray
+    n_texts: int
+    n_tokens: int
+    n_words: int
+
+    @property
+    def mass(self) -> float:
+        return self.n_tokens + SMOOTHING * (self.n_words + bool(self.n_texts) + 1)
+
+    @property
+    def n_symbols(self) -> int:
+        return FIRST_WORD + self.n_words
+
+    @property
+    def head_uses(self) -> np.ndarray:
+        return np.append([self.n_texts, 0], self.counts)
+
+    def share(self, uses: np.ndarray | int, n_symbols: int = 1) -> np.ndarray | float:
+        """The smoothed probability of symbols with so many uses between them."""
+        return (uses + SMOOTHING * n_symbols) / (self.n_tokens + SMOOTHING * self.n_symbols)
+
+
+class Head(NamedTuple):
+    """What is broadcast of a model, with each state's smoothed uses of the whole vocabulary."""
+
+    model: hmm.Model
+    totals: np.ndarray | None
+    unigrams: Unigrams
+
+
+def pack_tail(words: list[bytes], n_buckets: int) -> tuple[np.ndarray, dict[str, list]]:
+    """The number of each of a block's different tail words, and the columns of their rows."""
+    bucket = np.array(list(map(crc32, words)), np.int64) % n_buckets
+    order = bucket.argsort()
+    buckets, starts = np.unique(bucket[order], return_index=True)
+    ordered = [words[at] for at in order.tolist()]
+    packed = [b" ".join(ordered[start:end]) for start, end in pairwise([*starts, len(words)])]
+    rows = {"bucket": buckets.tolist(), "words": packed, "counts": [b""] * len(packed)}
+    return order.argsort(), rows
+
+
+def train(
+    sequences: DataFrame, tail: DataFrame, unigrams: Unigrams, n_states: int, iterations: int
+) -> tuple[Head, DataFrame]:
+    """The model of the head, and the tail with each word's expected counts over all sequences."""
+    uses = unigrams.head_uses
+    # The commonest words start in different states, and the others where their hash says.
+    ranked = np.arange(min(len(uses), FIRST_WORD + n_states))
+    keys = np.append(ranked, _keys(unigrams.words[n_states:]))
+    n_tail = unigrams.n_symbols - len(uses)
+    if not n_tail:
+        model = hmm.train(sequences, unigrams.share(uses), n_states, iterations, keys, SMOOTHING)
+        return Head(model, None, unigrams), tail
+
+    # One more row stands for the sum over the tail. It only serves to normalise the others.
+    tail_share = unigrams.share(unigrams.n_tokens - uses.sum(), n_tail)
+    imagined = hmm.prior(np.append(unigrams.share(uses), tail_share), unigrams.n_symbols)
+    added = SMOOTHING * np.append(np.ones(len(uses)), n_tail)
+    shape = (1 + n_states + len(added), n_states)
+    context, head = sequences.sparkSession.sparkContext, None
+
+    def count(rows: pa.Table, own: pa.Table) -> pa.Table:
+        return _count_block(rows, own, shape, *shared.value)
+
+    for iteration in range(1 + iterations):
+        shared = context.broadcast((head, keys))
+        counted = map_blocks(sequences.select("block", "symbols"), tail, count, _TAIL)
+        counted = materialize(counted, "block-counts")
+        shared.destroy()
+        if iteration:
+            release(tail)
+        counts = _sum_head(counted.where(F.col("bucket") == _HEAD), shape)
+        buckets = counted.where(F.col("bucket") != _HEAD).groupBy("bucket")
+        tail = materialize(buckets.applyInArrow(_sum_bucket, _TAIL), "tail-counts")
+        release(counted)
+        model, totals = hmm.maximise(counts, imagined, added, first=not iteration)
+        head = Head(model._replace(emission=model.emission[:-1]), totals, unigrams)
+    return head, tail
+
+
+def map_blocks(
+    rows: DataFrame,
+    tail: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to each block's rows and its part of the tail, in the order of symbols."""
+
+    def apply(own_rows: pa.Table, own_tail: pa.Table) -> pa.Table:
+        # A reused worker still holds what Arrow freed in earlier tasks, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
+        return function(own_rows, own_tail.sort_by("bucket"))
+
+    # Renaming tells the two sides apart when both come from one table.
+    tails = tail.toDF(*tail.columns).groupBy("block")
+    return rows.groupBy("block").cogroup(tails).applyInArrow(apply, schema)
+
+
+def block_model(head: Head, tail: pa.Table) -> tuple[hmm.Model, np.ndarray]:
+    """The head's model extended by a block's tail words, and each symbol's uses in training."""
+    model, totals, unigrams = head
+    counts = _unpack(tail["counts"]).reshape(-1, len(model.initial))
+    if counts.size:
+        uses = counts.sum(axis=1).round()
+        imagined = hmm.prior(unigrams.share(uses, n_symbols=0), unigrams.n_symbols)
+        earned = (counts + imagined[:, None]) / totals
+    else:
+        uses = np.zeros(len(_words(tail)))
+        earned = uses[:, None]
+    # Smoothing alone gives every word the probability of the unknown one. Its uses earn the rest.
+    emission = np.vstack([model.emission, model.emission[UNKNOWN] + earned])
+    return model._replace(emission=emission), np.append(unigrams.head_uses, uses)
+
+
+def _count_block(
+    rows: pa.Table, tail: pa.Table, shape: tuple[int, int], known: Head | None, keys: np.ndarray
+) -> pa.Table:
+    """A block's part of the tail with the block's own counts, and rows of its other counts."""
+    sequences = hmm.sequences_of(rows["symbols"])
+    if known is None:
+        counts = hmm.first_counts(sequences, np.append(keys, _keys(_words(tail))), shape[1])
+    else:
+        counts = hmm.expected_counts(block_model(known, tail)[0], sequences)
+    own = counts[shape[0] - 1 :]
+    counted = _with_counts(tail, own)
+    own[:1] = own.sum(axis=0)
+    used = np.flatnonzero(counts[: shape[0]].any(axis=1)).astype(hmm.SYMBOL)
+    head = [
+        {"bucket": _HEAD, "words": part.tobytes(), "counts": _pack(counts[part])}
+        for part in np.array_split(used, 1 + len(used) // _HEAD_SLICE)
+    ]
+    return pa.concat_tables([counted, pa.Table.from_pylist(head, counted.schema)])
+
+
+def _sum_head(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for row in batch.to_pylist():
+            counts = np.frombuffer(row["counts"], _COUNT).reshape(-1, shape[1])
+            total[np.frombuffer(row["words"], hmm.SYMBOL)] += counts
+
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return hmm.summed(rows.select("words", "counts").coalesce(n_tasks), add, shape)
+
+
+def _sum_bucket(rows: pa.Table) -> pa.Table:
+    """Replace each block's counts of a word by their sum over all blocks."""
+    word = _words(rows).dictionary_encode().indices.to_numpy()
+    counts = _unpack(rows["counts"]).reshape(len(word), -1)
+    totals = np.column_stack([np.bincount(word, state) for state in counts.T])
+    return _with_counts(rows, totals[word])
+
+
+def _with_counts(tail: pa.Table, counts: np.ndarray) -> pa.Table:
+    ends = np.cumsum(pc.count_substring(tail["words"], " ").to_numpy() + 1)
+    packed = [_pack(counts[start:end]) for start, end in pairwise([0, *ends])]
+    return tail.drop_columns("counts").append_column("counts", pa.array(packed, pa.binary()))
+
+
+def _words(tail: pa.Table) -> pa.Array:
+    return pc.split_pattern(tail["words"].combine_chunks(), " ").flatten()
+
+
+def _keys(words: pa.Array) -> np.ndarray:
+    """Hashes that lie above every rank."""
+    return np.array(list(map(crc32, words.to_pylist())), np.int64) + 2**32
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    return counts.astype(_COUNT, copy=False).tobytes()
+
+
+def _unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), _COUNT)
