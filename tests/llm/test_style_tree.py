@@ -93,6 +93,24 @@ def test_a_site_loses_its_template_and_keeps_repeats_within_articles(spark):
     assert all(row.n_chars == len(row.text) and row["a.b"] == "extra" for row in found)
 
 
+@pytest.mark.usefixtures("cluster_plans")
+@pytest.mark.parametrize("sizes", [(2_000, 30, 2), (3,) * 60], ids=["small sections", "60 layouts"])
+def test_sections_under_two_percent_of_a_host_lose_their_template(spark, sizes):
+    chance, rows, expected = random.Random(2), [], []
+    for section, size in enumerate(sizes):
+        for article in (prose(chance, 40) for _ in range(size)):
+            source = f'<div class="x{"y" * section}">{unmarked_page(f"<p>{article}")}</div>'
+            expected.append((len(rows), f"News\n{article}"))
+            rows.append((len(rows), "//example.org", source))
+    # Many copies of a page without an id, and one on another host, which shares no template.
+    rows += [(None, "//example.org", source)] * 30 + [(-1, "//other.example", source)]
+    expected += [(None, expected[-1][1])] * 30 + [(-1, main_text(source, {}))]
+    assert "Gazette" in expected[-1][1]
+
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text")
+    assert_same_rows(found.collect(), expected)
+
+
 def test_a_marked_article_stays_even_if_the_whole_site_repeats_it(spark):
     rows = [(n, "//example.org", f"<nav>{n}</nav><article>One story</article>") for n in range(3)]
     assert {row.text for row in extract_main_text(pages(spark, rows)).collect()} == {"One story"}

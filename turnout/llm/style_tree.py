@@ -8,7 +8,8 @@ and each page then loses its branches of low importance.
 Entropy alone would keep rotating adverts and reader comments, which vary as much as articles do.
 So links, and text that the markup declares to be furniture, add nothing to a node's importance.
 
-The merged tree is a table of counts by node, so no task ever holds a site.
+The merged tree is a table of counts by node, so no task ever holds a site. A host's common nodes go
+to all its pages as one map of bounded size; the others are joined to just the pages that have them.
 """
 
 from collections.abc import Mapping
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from turnout.llm.dom import read_page, stable_hash
 from turnout.llm.texts import map_texts, pieces
 from turnout.operators.joins import lookup
+from turnout.operators.skew import SkewedKey
 from turnout.sources.scratch import materialize, release
 
 # The part of a branch's importance that is its presentation. The rest is its content.
@@ -51,11 +53,16 @@ def extract_main_text(
 
     Args:
         threshold: The importance, from 0 to 1, below which a branch is removed.
-        min_support: As in ``site_style_trees``.
+        min_support: The share of its host's pages from which a node is in the host's map. That
+            bounds the map at 1 / ``min_support`` times the average page. It affects the speed,
+            never the result.
     """
-    node = F.struct("path", F.struct("presentation", "novelty"))
-    trees = site_style_trees(pages, min_support).groupBy("host")
-    trees = materialize(trees.agg(F.map_from_entries(F.collect_list(node)).alias("tree")), "sites")
+    outlines = _outlines(pages)
+    nodes = _merge(outlines)
+    common = F.col("n_pages") >= min_support * F.col("host_pages")
+    sites = materialize(_trees(nodes.where(common), "host", "common"), "sites")
+    sections = _page_trees(outlines, nodes.where(~common))
+    release(outlines, nodes)
 
     @F.arrow_udf("string")
     def prune(sources: pa.Array, trees: pa.Array) -> pa.Array:
@@ -67,28 +74,42 @@ def extract_main_text(
         return pa.array(texts, pa.string())
 
     source = F.ifnull("html", F.lit("")).cast("binary").alias("source")
-    packed = pages.select(_host(), source, F.struct("*").dropFields("html").alias("page"))
-    extracted = lookup(packed, trees, "host").withColumn("text", prune("source", "tree"))
+    others = F.struct("*").dropFields("html").alias("page")
+    packed = pages.select(_host(), _page_key(), source, others)
+    joined = lookup(lookup(packed, sections, "page_key"), sites, SkewedKey(packed, "host"))
+    tree = F.coalesce(F.map_concat("common", "rare"), "common", "rare")
+    extracted = joined.withColumn("text", prune("source", tree))
     page = F.col("page").withField("text", F.col("text"))
     page = page.withField("n_chars", F.length("text").cast("long"))
     return extracted.select(page.alias("page")).select("page.*")
 
 
-def site_style_trees(pages: DataFrame, min_support: float = 0.02) -> DataFrame:
+def site_style_trees(pages: DataFrame) -> DataFrame:
     """The merged nodes of each ``host``, by ``path``, with ``n_pages`` and two entropy measures.
 
     ``presentation`` is the entropy of the node's styles, from 0 for one style to 1 for another on
     every page. ``novelty`` is 1 less the entropy with which its blocks are spread over the pages,
     averaged by length: 0 if every page has them all, and 1 if no two pages share any.
 
-    Args:
-        min_support: A node is merged if it is on two pages and on this share of its host's. That
-            bounds a site's tree at 1 / ``min_support`` times its average page.
+    Every node that is on two or more of its host's pages is merged.
     """
+    outlines = _outlines(pages)
+    nodes = _merge(outlines)
+    release(outlines)
+    return nodes.drop("host_pages")
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The outline of every page that has a host."""
     outline = map_texts(lambda sources: [_outline(source) for source in sources], _OUTLINE)
-    hosted = pages.select(_host(), F.col("html").alias("text")).dropna()
-    outlines = hosted.select("host", outline.alias("outline")).select("host", "outline.*")
-    outlines = materialize(outlines.distinct(), "outlines")
+    hosted = pages.select(_host(), _page_key(), F.col("html").alias("text"))
+    outlined = hosted.dropna(subset=["host", "text"]).withColumn("outline", outline)
+    return materialize(outlined.select("host", "page_key", "outline.*"), "page-outlines")
+
+
+def _merge(page_outlines: DataFrame) -> DataFrame:
+    """The nodes of ``site_style_trees``, with the number of their host's different pages."""
+    outlines = materialize(page_outlines.drop("page_key").distinct(), "outlines")
 
     node, n, n_pages = ["host", "path"], F.col("count"), F.col("n_pages")
     styles = outlines.select("host", F.inline("styles")).groupBy(*node, "style").count()
@@ -100,10 +121,11 @@ def site_style_trees(pages: DataFrame, min_support: float = 0.02) -> DataFrame:
     contents = blocks.groupBy(*node).agg((F.sum(mass * F.log(n)) / F.sum(mass)).alias("same_text"))
 
     hosts = materialize(outlines.groupBy("host").count(), "hosts")
-    shared = lookup(layouts, hosts, "host").where(n_pages >= F.greatest(F.lit(2), min_support * n))
+    shared = lookup(layouts, hosts, "host").where(n_pages >= 2)
     merged = shared.join(contents, node, "left").select(
         *node,
         n_pages,
+        n.alias("host_pages"),
         F.round(1 - F.col("same_style") / F.log(n_pages), 9).alias("presentation"),
         F.round(1 - F.ifnull("same_text", F.lit(0.0)) / F.log(n_pages), 9).alias("novelty"),
     )
@@ -112,6 +134,22 @@ def site_style_trees(pages: DataFrame, min_support: float = 0.02) -> DataFrame:
     return trees
 
 
+def _page_trees(outlines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """By ``page_key``, the map ``rare`` of those of the nodes that are on the page."""
+    key = F.concat_ws(" ", "host", "path").alias("node")
+    keyed = materialize(nodes.select(key, "presentation", "novelty"), "rare-nodes")
+    paths = outlines.select("host", "page_key", F.explode("styles.path").alias("path"))
+    found = lookup(paths.select("page_key", "path", key), keyed, "node", "inner")
+    trees = materialize(_trees(found, "page_key", "rare"), "sections")
+    release(keyed)
+    return trees
+
+
+def _trees(nodes: DataFrame, key: str, name: str) -> DataFrame:
+    node = F.struct("path", F.struct("presentation", "novelty"))
+    return nodes.groupBy(key).agg(F.map_from_entries(F.collect_set(node)).alias(name))
+
+
 def main_text(source: str, tree: SiteTree, threshold: float = 0.3) -> str:
     """A page's text without the branches of low importance.
 
@@ -145,6 +183,12 @@ def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
 
 
+def _page_key() -> Column:
+    """The same for copies of a page on one host, since ids and addresses may repeat or be null."""
+    host, source = (F.ifnull(column, F.lit("")) for column in (_host(), F.col("html")))
+    return F.sha2(F.concat_ws(" ", host, source), 256).alias("page_key")
+
+
 def _outline(source: bytes) -> tuple[list[tuple], list[tuple]]:
     """The style of each node, and the different blocks of each, as hashes."""
     nodes, blocks = read_page(source.decode(errors="replace"))
