@@ -50,7 +50,7 @@ def test_held_out_texts_and_odd_rows(spark):
     rows = [(n, prose(chance, 30, SYLLABLES[lang]), lang) for n, lang in enumerate(labels)]
     unusable = [(None, None, "west"), (1, "123", "west"), (2, "no label", None), *rows[:3]]
     specimens = learn_specimens(
-        documents(spark, rows[:120] + unusable, "lang string"), sample_rows=30, total_bytes=9_000
+        documents(spark, rows[:120] + unusable, "lang string"), sample_rows=30, specimen_bytes=3_000
     )
     assert {lang: len(text) for lang, text in specimens.items()} == dict.fromkeys(SYLLABLES, 3_000)
 
@@ -65,6 +65,13 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(row.score == 0 if row.lang == "und" else 0 < row.score < 1 for row in found.values())
 
 
+def test_more_languages_do_not_shrink_the_specimens(spark):
+    chance = random.Random(3)
+    rows = [(n, prose(chance, 15_000), f"language {n}") for n in range(10)]
+    specimens = learn_specimens(documents(spark, rows, "lang string"))
+    assert [len(text) for text in specimens.values()] == [64 * 1024] * 10
+
+
 def test_ties_go_to_the_first_language_and_repeated_rows_agree(spark):
     docs = documents(spark, [(1, "same"), (1, "same")])
     tied = identify_languages(docs, {"b": b" same ", "a": b" same "})

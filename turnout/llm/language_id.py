@@ -44,7 +44,7 @@ def letters_of(text: bytes) -> bytes:
 
 
 def learn_specimens(
-    labelled: DataFrame, sample_rows: int = 1_000, total_bytes: int = 256 * 1024
+    labelled: DataFrame, sample_rows: int = 1_000, specimen_bytes: int = 64 * 1024
 ) -> dict[str, bytes]:
     """A specimen for each ``lang`` from ``text``, the most common language first.
 
@@ -52,16 +52,15 @@ def learn_specimens(
 
     Args:
         sample_rows: The most texts per language to take passages from.
-        total_bytes: The size of all specimens together, shared equally. Their automata take some
-            300 times as much memory in every task.
+        specimen_bytes: The most bytes of those texts that each language is learned from, however
+            many languages there are. Each automaton takes some 300 times as much in every task.
     """
     lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
     sample = sample_per_label(lettered, "text", F.col("lang"), sample_rows)
-    allowance = total_bytes // max(1, sample.select("label").distinct().count())
 
     def passages_of(text: bytes) -> list[bytes]:
         return [
-            b" ".join(words[start : start + _PASSAGE_WORDS])[:allowance]
+            b" ".join(words[start : start + _PASSAGE_WORDS])[:specimen_bytes]
             for words in (letters_of(line).split() for line in text.splitlines())
             for start in range(0, len(words), _PASSAGE_WORDS)
         ]
@@ -73,13 +72,13 @@ def learn_specimens(
     size = F.length("passage") + 1
     shuffled = Window.partitionBy("label").orderBy("n_labels", F.xxhash64("passage"), "passage")
     placed = passages.withColumn("offset", F.sum(size).over(shuffled) - size)
-    chosen = placed.where(F.col("offset") < allowance).collect()
+    chosen = placed.where(F.col("offset") < specimen_bytes).collect()
     release(sample)
 
     parts: dict[str, list[bytes]] = {}
     for row in sorted(chosen, key=lambda row: (-row.population, row.label, row.offset)):
         parts.setdefault(row.label, [b""]).append(row.passage)
-    return {lang: b" ".join([*own, b""])[:allowance] for lang, own in parts.items()}
+    return {lang: b" ".join([*own, b""])[:specimen_bytes] for lang, own in parts.items()}
 
 
 def identify_languages(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataFrame:
