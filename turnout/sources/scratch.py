@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.sources.folders import Folder
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_STEPS: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -18,21 +20,55 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/turnout/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Compute the rows once into a table that lasts until ``release`` or the application's end.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage and
-    tells the planner the true size of the rows.
+    tells the planner the true size of the rows. ``options`` are those of the Parquet writer.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, label))
-    folder.create(temporary=True)
-    rows.write.mode("append").parquet(folder.path)
+    folder = _temporary_folder(spark, label)
+    rows.write.mode("append").options(**options or {}).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _MATERIALIZED[table] = folder
+    _STEPS.get([]).append(table)
     return table
 
 
+def materialize_last(steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what some steps return, and free the tables that they stored on the way."""
+    stored: list[DataFrame] = []
+    outer = _STEPS.set(stored)
+    try:
+        rows = steps()
+    finally:
+        _STEPS.reset(outer)
+    table = materialize(rows, label)
+    release(*(step for step in stored if step in _MATERIALIZED))
+    return table
+
+
+@contextmanager
+def bucketed(
+    rows: DataFrame, key: str, n_buckets: int, options: Mapping[str, object] | None = None
+) -> Iterator[DataFrame]:
+    """For a block, a table of the rows that Spark can group or join by the key without a shuffle.
+
+    Only a catalog remembers buckets, so the table is listed in the current database meanwhile.
+    """
+    spark, name = rows.sparkSession, f"turnout_scratch_{uuid.uuid4().hex}"
+    folder = _temporary_folder(spark, f"by-{key}")
+    try:
+        writer = rows.write.bucketBy(n_buckets, key).options(**options or {})
+        writer.saveAsTable(name, "parquet", path=folder.path)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        folder.remove()
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned. Nothing derived from them can be read again."""
     for table in tables:
@@ -48,6 +84,12 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _temporary_folder(spark: SparkSession, label: str) -> Folder:
+    folder = Folder(spark, new_folder(spark, label))
+    folder.create(temporary=True)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
