@@ -30,3 +30,8 @@ def prose(chance: random.Random, n_words: int, syllables: str = "ka ru mi to ne
 def nulls_last(doc_id: int | None) -> tuple[bool, int]:
     """The order of ids."""
     return doc_id is None, doc_id or 0
+
+
+def embeddings(spark: SparkSession, rows: list[tuple], entry: str = "double") -> DataFrame:
+    """Rows of an id and a vector, beside extra columns with clashing names."""
+    return with_clashes(frame(spark, f"vec_id long, embedding array<{entry}>", rows))

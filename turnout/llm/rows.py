@@ -1,5 +1,7 @@
 """Choosing rows of a corpus: samples to learn from, and the survivors of a decision."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,26 +40,30 @@ def sample_per_label(rows: DataFrame, item: str, label: Column, limit: int) -> D
     return sample
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def without_rows(
+    docs: DataFrame, dropped: DataFrame, key: Callable[[], Column] = row_key
+) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not in ``dropped``."""
-    return _packed(docs).join(dropped.select("row_key"), "row_key", "anti").select("row.*")
+    return _packed(docs, key).join(dropped.select("row_key"), "row_key", "anti").select("row.*")
 
 
-def surviving_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def surviving_rows(
+    docs: DataFrame, decisions: DataFrame, key: Callable[[], Column] = row_key
+) -> DataFrame:
     """The documents that are ``kept`` according to one decision, by ``row_key``, for each row.
 
-    Of several rows with the same id and text, at most one survives.
+    Of several rows with the same key, at most one survives.
     """
     tally = decisions.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     contested = materialize(tally.where(~F.col("kept") | (F.col("n") > 1)), "contested")
-    undisputed = without_rows(docs, contested)
+    undisputed = without_rows(docs, contested, key)
     repeated = contested.where("kept")
     if repeated.isEmpty():
         return undisputed
-    copies = _packed(docs).join(repeated, "row_key", "semi")
+    copies = _packed(docs, key).join(repeated, "row_key", "semi")
     one_each = copies.groupBy("row_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return undisputed.union(one_each.select("row.*"))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    return docs.select(row_key(), F.struct("*").alias("row"))
+def _packed(docs: DataFrame, key: Callable[[], Column]) -> DataFrame:
+    return docs.select(key(), F.struct("*").alias("row"))

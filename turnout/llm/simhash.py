@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm import golay
+from turnout.llm.forests import unite
 from turnout.llm.rows import row_key, surviving_rows, uniform
 from turnout.llm.texts import map_texts
 from turnout.operators.components import connected_components
@@ -174,16 +175,6 @@ def _forest(keys: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> li
             break
         differences = (fingerprints[rows] ^ fingerprints[rows + gap]).view(np.uint64)
         close = rows[np.bitwise_count(differences) <= max_distance]
-        root = _unite(root, node_of[close], node_of[close + gap])
+        root = unite(root, node_of[close], node_of[close + gap])
     linked = root != np.arange(len(nodes))
     return [nodes[linked], nodes[root[linked]]]
-
-
-def _unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Merge the trees of each pair of nodes, leaving every node pointed straight at its root."""
-    while (root[one] != root[other]).any():
-        ends = root[one], root[other]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
-    return root

@@ -59,18 +59,27 @@ def each_row(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[dict]:
             yield from batch[piece].to_pylist()
 
 
-def map_texts(function: Callable[[list[bytes]], list], result: str) -> Column:
-    """Apply a function from texts to as many values of the DDL type ``result`` to ``text``."""
+def map_texts(
+    function: Callable[[list[bytes]], list],
+    result: str,
+    column: Column | None = None,
+    piece_bytes: int = PIECE_BYTES,
+) -> Column:
+    """Apply a function from texts to as many values of the DDL type ``result``.
+
+    Args:
+        column: The texts as bytes that are never null; by default ``text``.
+    """
     limit_batches(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
-        values = (function(texts[piece].to_pylist()) for piece in pieces(texts))
+        values = (function(texts[piece].to_pylist()) for piece in pieces(texts, piece_bytes))
         return pa.concat_arrays([pa.array(part, arrow_type) for part in values])
 
-    return over_texts(utf8())
+    return over_texts(utf8() if column is None else column)
 
 
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
