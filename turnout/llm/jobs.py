@@ -1,17 +1,22 @@
 """The operators applied to whole tables of a corpus folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.llm.corpus import in_fold, read
 from turnout.llm.decontamination import find_contamination
 from turnout.llm.exact_dedup import find_duplicates
+from turnout.llm.importance import rank_by_importance
 from turnout.llm.language_id import identify_languages, learn_specimens
 from turnout.llm.lm_scoring import score_documents
 from turnout.llm.mixing import mix_sources
 from turnout.llm.simhash import find_near_duplicates
+from turnout.llm.sorted_projections import Search, find_near_vectors
 from turnout.llm.style_tree import extract_main_text
 from turnout.llm.toxicity import learn_lexicon, score_toxicity
+from turnout.llm.vectors import all_below
+from turnout.llm.whitening import fit_whitening, identity_error
+from turnout.sources.scratch import materialize
 
 # The weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -19,6 +24,12 @@ MAX_EPOCHS = 3
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 BENCHMARK_WINDOW_WORDS = 10
+MIN_COSINE = 0.9
+DRAWN_PERCENT, DRAWN_MIN_WORDS, DRAW_SEED = 25, 20, 7
+WHITENED_COMPONENTS = 8
+
+# Before whitening, an entry c is put on a grid of whole numbers, as floor(steps * c) + origin.
+GRID_STEPS, GRID_ORIGIN = 1_024, 100_000
 
 
 def exact_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
@@ -76,3 +87,54 @@ def likelihood_scores(spark: SparkSession, corpus: str) -> DataFrame:
 def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
     """The main text of every web page, without what its site puts around it."""
     return extract_main_text(read(spark, corpus, "pages").select("page_id", "url", "html"))
+
+
+def near_vectors(spark: SparkSession, corpus: str) -> DataFrame:
+    """For every embedding, how many others are close to it, and the first of its group."""
+    return find_near_vectors(read(spark, corpus, "embeddings"), Search(MIN_COSINE))
+
+
+def importance_draw(spark: SparkSession, corpus: str) -> DataFrame:
+    """For every document, its likeness to the benchmark, and its rank if it is drawn."""
+    docs, target = read(spark, corpus, "documents"), read(spark, corpus, "benchmark")
+    ranked = rank_by_importance(docs, target, DRAWN_PERCENT, DRAWN_MIN_WORDS, DRAW_SEED)
+    return ranked.drop("row_key")
+
+
+def whitened_components(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every usable embedding along each leading component, with figures to audit the fit by.
+
+    The vectors are put on the grid first, and one with an entry too large for it is left out. That
+    makes ``deviation``, a vector's squared distance from the mean times the square of ``n``, an
+    exact integer, or null where it outgrows a long. ``identity_error`` is measured on the result.
+    """
+    on_grid = F.transform(
+        "embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS) + GRID_ORIGIN
+    )
+    usable = read(spark, corpus, "embeddings").where(all_below("embedding", 2.0**62 / GRID_STEPS))
+    vectors = materialize(usable.select("vec_id", on_grid.alias("embedding")), "grid-vectors")
+    fit = fit_whitening(vectors, WHITENED_COMPONENTS)
+    whitened = fit.apply(vectors.where(F.size("embedding") == len(fit.mean)))
+
+    entries = whitened.select(F.posexplode("embedding"))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    audited = whitened.withColumn("deviation", _deviation(fit.n_rows, sums))
+    return audited.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.n_rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fit.explained), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def _deviation(n_rows: int, sums: list[int | None]) -> Column:
+    gaps = F.zip_with(
+        "embedding",
+        F.lit(sums).cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(n_rows)), total),
+    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
