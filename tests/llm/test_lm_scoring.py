@@ -9,22 +9,40 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import session_settings
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, prose
-from turnout.llm import hmm
+from turnout.llm import hmm, lm_scoring
 from turnout.llm.lm_scoring import score_documents
 
 SEQUENCES = [np.array(symbols, hmm.SYMBOL) for symbols in ([2], [0, 3, 3, 1, 2], [1, 0], [3, 1])]
 
 
-@pytest.fixture(params=[2**18, 3], ids=["one segment", "many segments"])
+@pytest.fixture(
+    params=[(2**18, 2**12), (3, 2**12), (2**18, 2), (3, 1)],
+    ids=["one segment", "many segments", "many stretches", "many of both"],
+)
 def model(request, monkeypatch):
-    monkeypatch.setattr(hmm, "_SEGMENT_SYMBOLS", request.param)
+    monkeypatch.setattr(hmm, "_SEGMENT_SYMBOLS", request.param[0])
+    monkeypatch.setattr(hmm, "_STRETCH_SYMBOLS", request.param[1])
     draw = np.random.default_rng(1).dirichlet
     return hmm.Model(draw([1] * 3), draw([1] * 3, size=3), draw([1] * 4, size=3).T)
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Lets a task close a shard after every few rows."""
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
+
+
+def stacked_counts(model, sequences):
+    counts = hmm.Model(*(np.zeros(part.shape) for part in model))
+    likelihood = hmm.add_expected_counts(counts, model, sequences)
+    assert likelihood == pytest.approx(hmm.log_likelihoods(model, sequences).sum())
+    return np.vstack(counts)
+
+
 def paths(model, symbols):
     for states in product(range(3), repeat=len(symbols)):
         moves = math.prod(model.transition[move] for move in pairwise(states))
@@ -45,28 +63,30 @@ def test_expected_counts_are_the_average_over_all_paths(model):
             np.add.at(transition, (states[:-1], states[1:]), p / total)
             np.add.at(emission, (symbols, states), p / total)
     expected = np.vstack([initial, transition, emission])
-    assert hmm.expected_counts(model, SEQUENCES) == pytest.approx(expected)
+    assert stacked_counts(model, SEQUENCES) == pytest.approx(expected)
 
 
 def test_long_sequences_neither_underflow_nor_lose_a_move(model):
     symbols = np.arange(5_000, dtype=hmm.SYMBOL) % 4
-    counts = hmm.expected_counts(model, [symbols])
+    counts = stacked_counts(model, [symbols])
     assert (counts[0].sum(), counts[1:4].sum()) == pytest.approx((1, 4_999))
     assert counts[4:].sum(axis=1) == pytest.approx(np.bincount(symbols))
     assert -10_000 < hmm.log_likelihoods(model, [symbols])[0] < -1_000
 
 
 def test_training_raises_the_likelihood_however_rows_are_partitioned(spark):
-    chance = np.random.default_rng(2)
-    sequences = [(chance.integers(0, 3, 40) + 3 * (n % 2)).astype(hmm.SYMBOL) for n in range(60)]
-    rows = frame(spark, "symbols binary", [(symbols.tobytes(),) for symbols in sequences])
+    chance = random.Random(2)
+    docs = documents(spark, [(n, prose(chance, 40, ("ka ru", "mi to")[n % 2])) for n in range(60)])
 
-    def likelihood(partitions, iterations):
-        trained = hmm.train(rows.repartition(partitions), np.full(6, 1 / 6), 2, iterations)
-        assert trained.emission.sum(axis=0) == pytest.approx(1)
-        return hmm.log_likelihoods(trained, sequences).sum()
+    def likelihoods(partitions, iterations):
+        reported = {}
+        rows = docs.repartition(partitions)
+        scored = score_documents(rows, F.lit(False), 2, iterations, report=reported.__setitem__)
+        return [*reported.values(), scored.agg(F.sum("score") / F.sum("n_tokens")).first()[0]]
 
-    assert likelihood(1, 0) < likelihood(1, 3) == pytest.approx(likelihood(5, 3))
+    path = likelihoods(1, 2)
+    assert path[0] < path[1] < path[2]
+    assert likelihoods(5, 1) == pytest.approx(path[:2], rel=1e-10)
 
 
 def unigram_scores(rows):
@@ -81,16 +101,16 @@ def unigram_scores(rows):
         yield doc_id, held is not False, len(own), sum(map(bool, own)), counts.total(), base
 
 
-@pytest.mark.usefixtures("cluster_plans")
-@pytest.mark.parametrize("head_words", [40, 100_000])
-def test_a_single_state_scores_odd_rows_like_unigrams(spark, head_words):
+@pytest.mark.usefixtures("cluster_plans", "small_batches")
+@pytest.mark.parametrize("shard_words", [40, 100_000])
+def test_a_single_state_scores_odd_rows_like_unigrams(spark, shard_words):
     chance = random.Random(3)
     rows = [(n, prose(chance, 30), n % 4 == 0) for n in range(40)]
     rows += [(None, None, False), (41, "", True), (43, "é É", None)]
     rows += [(42, " KA\vÉ é\u00a0x\x1cy ", False)]
     rows += [(44, prose(chance, 30_000), False), rows[1], rows[1]]
     docs = documents(spark, rows, "held boolean")
-    scored = score_documents(docs, F.col("held"), 1, 1, head_words).collect()
+    scored = score_documents(docs, F.col("held"), 1, 1, shard_words).collect()
     assert_same_rows([row[:-1] for row in scored], unigram_scores(rows))
     assert all(row.score == pytest.approx(row.base_score, rel=5e-3) for row in scored)
 
@@ -112,23 +132,34 @@ def test_the_rarest_words_of_a_large_vocabulary_depend_on_the_state(spark):
     # Two made-up languages, each of one common word and 40,000 words that are used once.
     rows = [(n, text("ka" if n % 2 else "mi", 1_000 + n)) for n in range(800)]
     rows += [(-1, text("ka", 1_799)), (-2, text("ka", 1_798))]
-    scored = score_documents(documents(spark, rows), F.col("doc_id") < 0, 2, 1, head_words=100)
+    scored = score_documents(documents(spark, rows), F.col("doc_id") < 0, 2, 1, shard_words=100)
     swapped, own = scored.where("held_out").orderBy("doc_id").collect()
     assert own.base_score == pytest.approx(swapped.base_score)
     assert own.score > swapped.score + 10
 
 
-@pytest.mark.usefixtures("cluster_plans")
-def test_joined_words_score_like_broadcast_ones(spark):
+@pytest.mark.usefixtures("cluster_plans", "small_batches")
+def test_many_shards_score_like_one(spark):
     chance = random.Random(5)
     rows = [(n, prose(chance, 60, ("ka ru ne", "mi to é")[n % 2])) for n in range(60)]
     rows += [(60, None), (61, "once"), (62, "twice twice again again"), rows[7]]
     unseen = documents(spark, [(-1, "never seen ka again"), (-2, "")])
     docs = documents(spark, rows).union(unseen)
-    joined, broadcast = (
-        score_documents(docs, F.col("doc_id") < 5, 3, 2, head_words=n).collect() for n in (0, 9_999)
-    )
-    assert np.array(sorted(joined)) == pytest.approx(np.array(sorted(broadcast)), rel=1e-10)
+    many = score_documents(docs, F.col("doc_id") < 5, 3, 2, shard_words=0).collect()
+    one = score_documents(docs.coalesce(1), F.col("doc_id") < 5, 3, 2).collect()
+    assert np.array(sorted(many)) == pytest.approx(np.array(sorted(one)), rel=1e-10)
+
+
+def test_a_pass_shuffles_the_words_and_leaves_the_texts_in_place(spark, monkeypatch, capsys):
+    def explaining(*arguments, map_shards=lm_scoring.map_shards):
+        mapped = map_shards(*arguments)
+        mapped.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        return mapped
+
+    monkeypatch.setattr(lm_scoring, "map_shards", explaining)
+    score_documents(documents(spark, [(1, "a b"), (2, "b c")]), F.lit(False), iterations=0)
+    assert not spark.catalog.listTables(pattern="turnout_scratch*")
 
 
 def test_nothing_to_train_on(spark):

@@ -1,33 +1,28 @@
-"""A hidden Markov model over numbered symbols, trained on Spark by Baum-Welch.
+"""The recursions of a hidden Markov model, for the sequences that one task holds.
 
-Sequences are stored as little-endian 32-bit symbols in a binary column. A task steps through many
-sequences side by side, and returns only their expected counts, which Spark sums.
+Many sequences are stepped through side by side. A long one is cut into stretches that go side by
+side as well: each stretch is first reduced to one matrix, and those tell exactly what the rest of
+the sequence says about the states at its two ends.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from turnout.llm.texts import runs_of
 
 SYMBOL = np.dtype("<u4")
 
-# State probabilities are held for about this many symbols at a time, however long a sequence is.
+# State probabilities are held for about a segment of symbols at a time, in steps of at most a
+# stretch. Both sizes affect the speed, never the result.
 _SEGMENT_SYMBOLS = 2**18
-
-# The chance of staying in a state that training starts from.
-_FIRST_PERSISTENCE = 0.9
-
-# Each state's emissions get this many imagined symbols, spread as in the corpus, per symbol type.
-_EMISSION_PRIOR = 0.5
+_STRETCH_SYMBOLS = 2**12
 
 
 class Model(NamedTuple):
-    """Probabilities of the first state, from state (row) to state, and of a symbol (row)."""
+    """Probabilities or counts: of the first state, of moves from a row's state, and of symbols."""
 
     initial: np.ndarray
     transition: np.ndarray
@@ -35,190 +30,160 @@ class Model(NamedTuple):
 
 
 class _Segment(NamedTuple):
-    """Some steps of sequences that are read side by side, longest first.
+    """Stretches side by side, longest first: all first symbols, then all second ones, and so on.
 
-    ``symbols`` holds the steps one after another, and ``bounds`` says where each begins and ends.
+    ``stretch`` says whose each symbol is, and ``bounds`` where each step begins and ends.
     """
 
     symbols: np.ndarray
-    bounds: np.ndarray
+    stretch: np.ndarray
+    bounds: list[int]
+    last_symbols: np.ndarray
+
+    @property
+    def lanes(self) -> np.ndarray:
+        return self.stretch[: self.bounds[1]]
 
-    def forward(self, model: Model, expected: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The scaled forward recursion, from the states that are ``expected`` at the first step.
 
-        Returns:
-            Per symbol, the probabilities of the states given the symbols up to it, and its own
-            probability given those before it. Then the states expected after the last step.
-        """
-        belief = model.emission.take(self.symbols, axis=0)
-        scale, ones = np.empty((len(belief), 1)), np.ones((belief.shape[1], 1))
-        for start, end in pairwise(self.bounds.tolist()):
-            step = belief[start:end]
-            step *= expected[: end - start]
-            step /= np.dot(step, ones, out=scale[start:end])
-            expected = step.dot(model.transition)
-        return belief, scale, expected
+class _Stretches(NamedTuple):
+    """The stretches of some sequences, in order.
+
+    Attributes:
+        entry: The probability of each state at the first symbol, given all symbols before it.
+        ahead: The likelihood of all later symbols from each state at the first of them, over their
+            likelihood given the earlier ones.
+    """
+
+    symbols: list[np.ndarray]
+    sequence: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    entry: np.ndarray
+    ahead: np.ndarray
 
 
 def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     """The exact log10 probability of each sequence."""
-    order = np.argsort([-len(sequence) for sequence in sequences])
-    totals, expected = np.zeros(len(sequences)), model.initial[None, :]
-    for segment in _segments([sequences[number] for number in order]):
-        _, scale, expected = segment.forward(model, expected)
-        lane = np.arange(len(scale)) - np.repeat(segment.bounds[:-1], np.diff(segment.bounds))
-        totals[order] += np.bincount(lane, np.log10(scale[:, 0]), len(order))
+    stretches, totals = _stretches(model, sequences), np.zeros(len(sequences))
+    for segment in _segments(stretches.symbols):
+        _, scale = _forward(model, segment, stretches.entry)
+        owner = stretches.sequence[segment.stretch]
+        totals += np.bincount(owner, np.log10(scale[:, 0]), len(sequences))
     return totals
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """The exact expected uses of the model's probabilities, stacked in the order of its fields."""
-    n_states = len(model.initial)
-    stacked = np.zeros((1 + n_states + len(model.emission), n_states))
-    counts = Model(stacked[0], *np.split(stacked[1:], [n_states]))
-    ordered = sorted(filter(len, sequences), key=len, reverse=True)
-    if not ordered:
-        return stacked
-    # Groups that fit into one segment are spared a second forward recursion.
-    for group in runs_of(np.array(list(map(len, ordered))), _SEGMENT_SYMBOLS * 7 // 8):
-        _add_counts(counts, model, _segments(ordered[group]))
-    return stacked
+def add_expected_counts(counts: Model, model: Model, sequences: list[np.ndarray]) -> float:
+    """Add the exact expected uses of each probability. Returns the log10 likelihood of them all."""
+    stretches = _stretches(model, sequences)
+    segments = _segments(stretches.symbols)
+    return sum(_add_segment(counts, model, segment, stretches) for segment in segments)
 
 
-def first_counts(sequences: list[np.ndarray], keys: np.ndarray, n_states: int) -> np.ndarray:
-    """Counts that put each sequence in one state, by the lowest key of its commonest symbols.
+def add_first_counts(counts: Model, keys: np.ndarray, sequences: list[np.ndarray]) -> None:
+    """Add each sequence's symbols to one state, chosen by the lowest key of its commonest ones.
 
     Texts of one language or kind tend to share their commonest symbol. Starting from that split
     spares the many passes that random states need to drift apart.
     """
-    counts = np.zeros((1 + n_states + len(keys), n_states))
-    emission = counts[1 + n_states :]
     for symbols, uses in (np.unique(sequence, return_counts=True) for sequence in sequences):
-        emission[symbols, keys[symbols[uses == uses.max()]].min() % n_states] += uses
-    return counts
-
-
-def train(
-    sequences: DataFrame,
-    background: np.ndarray,
-    n_states: int,
-    iterations: int,
-    keys: np.ndarray | None = None,
-    smoothing: float = 0.0,
-) -> Model:
-    """Fit a model to all rows of ``symbols``, with one pass to start from and one per iteration.
-
-    Args:
-        background: Each symbol's overall probability, above 0, towards which states are smoothed.
-        keys: As in ``first_counts``; by default the symbols' own numbers.
-        smoothing: Uses added to every symbol, as in ``maximise``.
-    """
-    n_symbols = len(background)
-    keys = np.arange(n_symbols) if keys is None else keys
-
-    def total_of(count: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
-        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            total += count(sequences_of(batch["symbols"]))
-
-        return summed(sequences.select("symbols"), add, (1 + n_states + n_symbols, n_states))
-
-    counts = total_of(lambda own: first_counts(own, keys, n_states))
-    imagined, added = prior(background, n_symbols), np.full(n_symbols, smoothing)
-    model, _ = maximise(counts, imagined, added, first=True)
-    for _ in range(iterations):
-        shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
-        counts = total_of(lambda own: expected_counts(Model(*shared.value), own))
-        shared.destroy()
-        model, _ = maximise(counts, imagined, added)
-    return model
-
-
-def summed(
-    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, int]
-) -> np.ndarray:
-    """Sum a matrix of counts over all rows: first within tasks, then row by row on Spark."""
-    states = [f"state_{state}" for state in range(shape[1])]
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            add(total, batch)
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([used, *total[used].T], ["row", *states])
-
-    schema = ", ".join(["row long", *(f"{state} double" for state in states)])
-    partial = rows.mapInArrow(per_task, schema)
-    used, *columns = partial.groupBy("row").sum(*states).toArrow().columns
-    counts = np.zeros(shape)
-    counts[used.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
-    return counts
-
-
-def prior(background: np.ndarray | float, n_symbols: int) -> np.ndarray | float:
-    """The imagined uses, in each state, of symbols with these overall probabilities."""
-    return _EMISSION_PRIOR * n_symbols * background
-
-
-def maximise(
-    counts: np.ndarray, imagined: np.ndarray, added: np.ndarray, first: bool = False
-) -> tuple[Model, np.ndarray]:
-    """The model that fits the smoothed counts best, and each state's total of smoothed uses.
-
-    Args:
-        imagined: The uses of each symbol that every state gets.
-        added: Further uses of each symbol, which the states share in proportion to their size.
-        first: Whether the counts are ``first_counts``, which hold no moves to go by.
-    """
-    n_states = counts.shape[1]
-    moves = counts[: 1 + n_states] + 1 / n_states
-    moves /= moves.sum(axis=1, keepdims=True)
-    if first:
-        moves[1:] = _FIRST_PERSISTENCE * np.eye(n_states) + (1 - _FIRST_PERSISTENCE) / n_states
-    uses = counts[1 + n_states :]
-    emission = uses + imagined[:, None] + np.outer(added, uses.sum(axis=0) / max(uses.sum(), 1))
-    totals = emission.sum(axis=0)
-    return Model(moves[0], moves[1:], emission / totals), totals
-
-
-def sequences_of(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """The sequences in a binary column."""
-    return [np.frombuffer(value, SYMBOL) for value in column.to_pylist()]
-
-
-def _segments(sequences: list[np.ndarray]) -> list[_Segment]:
-    """Lay out sequences of falling length: all first symbols, then all second ones, and so on."""
-    lengths = np.array(list(map(len, sequences)), np.int64)
-    running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
-    bounds = np.append(0, running.cumsum())
-    symbols = np.empty(bounds[-1], SYMBOL)
-    for lane, sequence in enumerate(sequences):
-        symbols[bounds[: len(sequence)] + lane] = sequence
-    parts = (bounds[steps.start : steps.stop + 1] for steps in runs_of(running, _SEGMENT_SYMBOLS))
-    return [_Segment(symbols[part[0] : part[-1]], part - part[0]) for part in parts]
-
-
-def _add_counts(counts: Model, model: Model, segments: list[_Segment]) -> None:
-    """Go forward, keeping only what each segment starts from; then redo each and go backward."""
-    entries = [model.initial[None, :]]
-    for segment in segments[:-1]:
-        entries.append(segment.forward(model, entries[-1])[-1])
+        state = keys[symbols[uses == uses.max()]].min() % len(counts.initial)
+        counts.emission[symbols, state] += uses
+
+
+def add_to_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of values to the row of the matrix that it is for; those may repeat."""
+    cells = rows.astype(np.intp)[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])
+    np.add.at(matrix.reshape(-1, copy=False), cells.ravel(), values.ravel())
 
+
+def _forward(model: Model, segment: _Segment, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The scaled forward recursion.
+
+    Returns:
+        Per symbol, the probabilities of the states given the symbols up to it, and its own
+        probability given those before it.
+    """
+    belief, expected = model.emission.take(segment.symbols, axis=0), entry[segment.lanes]
+    scale, ones = np.empty((len(belief), 1)), np.ones((belief.shape[1], 1))
+    for start, end in pairwise(segment.bounds):
+        step = belief[start:end]
+        step *= expected[: end - start]
+        step /= np.dot(step, ones, out=scale[start:end])
+        expected = step.dot(model.transition)
+    return belief, scale
+
+
+def _add_segment(counts: Model, model: Model, segment: _Segment, stretches: _Stretches) -> float:
+    """Go forward, and then backward, which turns the beliefs into those given all symbols."""
+    belief, scale = _forward(model, segment, stretches.entry)
+    evidence = model.emission.take(segment.symbols, axis=0)
+    evidence /= scale
+    lanes, backwards = segment.lanes, model.transition.T.copy()
+    ahead, moves = stretches.ahead[lanes], np.zeros_like(backwards)
+    for end, start in pairwise(reversed(segment.bounds)):
+        step, later = belief[start:end], ahead[: end - start]
+        moves += step.T.dot(later)
+        hindsight = later.dot(backwards)
+        step *= hindsight
+        np.multiply(evidence[start:end], hindsight, out=later)
+    del evidence
+
+    # The loop counts a move after every symbol, but there is none after a sequence's last.
+    moves -= belief[segment.last_symbols[stretches.is_last[lanes]]].sum(axis=0)[:, None]
     initial, transition, emission = counts
-    backwards = model.transition.T.copy()
-    ahead = np.empty((0, len(initial)))
-    for segment, entry in zip(reversed(segments), reversed(entries)):
-        belief, scale, _ = segment.forward(model, entry)
-        evidence = model.emission.take(segment.symbols, axis=0)
-        evidence /= scale
-        hindsight, moves = np.ones_like(belief), np.zeros_like(transition)
-        for end, start in pairwise(reversed(segment.bounds.tolist())):
-            going_on = slice(start, start + len(ahead))
-            moves += belief[going_on].T.dot(ahead)
-            np.dot(ahead, backwards, out=hindsight[going_on])
-            ahead = evidence[start:end] * hindsight[start:end]
-        transition += moves * model.transition
-        belief *= hindsight
-        symbols = segment.symbols.astype(np.intp)
-        for state, occupancy in enumerate(belief.T):
-            emission[:, state] += np.bincount(symbols, occupancy, len(emission))
-    initial += model.initial * ahead.sum(axis=0)
+    initial += belief[np.flatnonzero(stretches.is_first[lanes])].sum(axis=0)
+    transition += moves * model.transition
+    add_to_rows(emission, segment.symbols, belief)
+    return float(np.log10(scale).sum())
+
+
+def _stretches(model: Model, sequences: list[np.ndarray]) -> _Stretches:
+    starts = [(n, at) for n, own in enumerate(sequences) for at in _starts_in(own)]
+    symbols = [sequences[n][at : at + _STRETCH_SYMBOLS] for n, at in starts]
+    sequence = np.array([n for n, _ in starts], np.intp)
+    is_first, is_last = np.diff(sequence, prepend=-1) != 0, np.diff(sequence, append=-1) != 0
+
+    linked = np.flatnonzero(~(is_first & is_last))
+    across = dict(zip(linked, _transfers(model, [symbols[n] for n in linked])))
+    entry = np.tile(model.initial, (len(symbols), 1))
+    ahead = np.ones_like(entry)
+    for n in np.flatnonzero(~is_last):
+        reached = entry[n] @ across[n]
+        entry[n + 1] = reached / reached.sum()
+    for n in reversed(np.flatnonzero(~is_first)):
+        rest = across[n] @ ahead[n]
+        ahead[n - 1] = rest / (entry[n] @ rest)
+    return _Stretches(symbols, sequence, is_first, is_last, entry, ahead)
+
+
+def _starts_in(sequence: np.ndarray) -> range:
+    return range(0, len(sequence), _STRETCH_SYMBOLS)
+
+
+def _transfers(model: Model, stretches: list[np.ndarray]) -> np.ndarray:
+    """Up to a factor, the chance of each stretch and the state after it, by its first state."""
+    n_states = len(model.initial)
+    transfers = np.tile(np.eye(n_states), (len(stretches), 1, 1))
+    for segment in _segments(stretches):
+        products = transfers[segment.lanes]
+        emitted = model.emission.take(segment.symbols, axis=0)[:, None, :]
+        for start, end in pairwise(segment.bounds):
+            running = products[: end - start]
+            weighed = running * (emitted[start:end] / running.sum(axis=(1, 2), keepdims=True))
+            np.dot(weighed.reshape(-1, n_states), model.transition, running.reshape(-1, n_states))
+        transfers[segment.lanes] = products
+    return transfers
+
+
+def _segments(stretches: list[np.ndarray]) -> Iterator[_Segment]:
+    lengths = np.array(list(map(len, stretches)), np.intp)
+    order = np.argsort(-lengths)
+    for lanes in filter(len, (order[run] for run in runs_of(lengths[order], _SEGMENT_SYMBOLS))):
+        running = len(lanes) - np.bincount(lengths[lanes]).cumsum()[:-1]
+        bounds = np.append(0, running.cumsum())
+        symbols = np.empty(bounds[-1], np.intp)
+        for lane, number in enumerate(lanes.tolist()):
+            symbols[bounds[: lengths[number]] + lane] = stretches[number]
+        stretch = lanes[np.arange(len(symbols)) - np.repeat(bounds[:-1], running)]
+        last_symbols = bounds[lengths[lanes] - 1] + np.arange(len(lanes))
+        yield _Segment(symbols, stretch, bounds.tolist(), last_symbols)

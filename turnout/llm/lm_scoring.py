@@ -3,32 +3,61 @@
 Every training word and the end of a text have their own probability in each state. The model is a
 proper distribution over the whole vocabulary, plus one unknown word.
 
-The vocabulary has no bound. Only its head is broadcast; the tail, in which no word is frequent
-enough to skew a shuffle, is joined.
+The vocabulary has no bound, so the words' expected counts stay in a ``word_table``. The texts are
+split into words once and never shuffled. The driver sees only the counts of states and of moves.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Iterator
+from itertools import count
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from turnout.llm import hmm, word_model
+from turnout.llm.hmm import SYMBOL, Model, add_expected_counts, add_first_counts, log_likelihoods
+from turnout.llm.passes import shuffles_freed
 from turnout.llm.texts import BATCH_BYTES, limit_batches, pieces, utf8
-from turnout.llm.word_model import END, FIRST_WORD, SMOOTHING, Unigrams
-from turnout.sources.scratch import materialize, release
+from turnout.llm.word_table import (
+    LARGE_ROWS,
+    PARCELS,
+    Shard,
+    first_table,
+    introductions,
+    map_shards,
+    next_table,
+    replies,
+)
+from turnout.sources.scratch import bucketed, materialize, release
 
-# A row holds either one of a block's texts or one bucket of its tail words.
-_TEXT = {"doc_id": pa.int64(), "held_out": pa.bool_(), "symbols": pa.binary()}
-_BUCKET = {"bucket": pa.int64(), "words": pa.binary(), "counts": pa.binary()}
-_ENCODED = pa.schema({"block": pa.int64(), **_TEXT, **_BUCKET})
+# The end of a text is spelled like no word, and is the first symbol of every shard.
+_END, _END_SYMBOL = b"", 0
+
+# Added to the count of every token, and to that of the unknown word.
+_SMOOTHING = 0.1
+
+# Each state gets this many imagined tokens per word of the vocabulary, spread as in the corpus.
+_EMISSION_PRIOR = 0.5
+
+# The chance of staying in a state that training starts from.
+_FIRST_PERSISTENCE = 0.9
+
+# A task takes this much text. More would exchange a word less often per use, but need more memory.
+_TASK_BYTES = 64 * 1024**2
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per task: the buckets of the word table, and the partitions that shards are hashed to.
+_WORD_BUCKETS, _SHARD_PARTITIONS = 16, 8
+
+# A row is either one of a shard's texts, or one of the parcels that introduce its words.
+_TEXT = {"doc_id": pa.int64(), "held_out": pa.bool_(), "symbols": pa.binary()}
+_PARCEL = dict.fromkeys(("routes", "values", "words"), pa.binary())
+_ENCODED = pa.schema({"key": pa.int64(), **_TEXT, **_PARCEL})
 
 _SCORED = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
@@ -36,12 +65,33 @@ _SCORED = (
 )
 
 
+class _Totals(NamedTuple):
+    """The training tokens, the different ones, and the uses and hashes of the commonest words."""
+
+    n_tokens: int
+    n_types: int
+    commonest: list[tuple[float, int]]
+
+
+class _States(NamedTuple):
+    """The part of a model that does not grow with the vocabulary. ``uses`` is tokens per state."""
+
+    initial: np.ndarray
+    transition: np.ndarray
+    uses: np.ndarray
+
+
+def _log_pass(iteration: int, likelihood: float) -> None:
+    logging.getLogger(__name__).info("iteration %d: log10 %.6f per token", iteration, likelihood)
+
+
 def score_documents(
     docs: DataFrame,
     held_out: Column,
     n_states: int = 8,
     iterations: int = 4,
-    head_words: int = 2**18,
+    shard_words: int = 2**20,
+    report: Callable[[int, float], None] = _log_pass,
 ) -> DataFrame:
     """Train on all documents that are not held out, and score every document.
 
@@ -52,7 +102,10 @@ def score_documents(
     Other columns are ignored, and no rows give no rows.
 
     Args:
-        head_words: How many words are broadcast. It affects the speed, never the result.
+        shard_words: A shard is closed once it has so many different words, which bounds a task's
+            memory. It affects the speed, never the result.
+        report: Gets the number of each iteration, and the log10 probability per training token of
+            the model that it started from, by which to judge convergence. By default it is logged.
 
     Returns:
         For every row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
@@ -61,38 +114,34 @@ def score_documents(
     """
     if n_states < 1:
         raise ValueError("a model needs a state")
-    limit_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_batches(spark)
     held_out = F.ifnull(held_out, F.lit(True)).alias("held_out")
-    texts = docs.select(F.col("doc_id").cast("long"), held_out, utf8().alias("text"))
-    training = ~F.col("held_out")
-
-    vocabulary = materialize(_word_counts(texts.where(training)), "vocabulary")
-    n_texts, n_bytes = texts.agg(F.count_if(training), F.sum(F.length("text"))).first()
-    unigrams = _unigrams(vocabulary, n_texts, max(head_words, n_states))
-    release(vocabulary)
-
-    # A bucket then holds about as many words as two blocks, however large the corpus is.
-    n_buckets = 1 + (n_bytes or 0) // (2 * BATCH_BYTES)
-    encoded = materialize(_encode(texts, unigrams, n_buckets), "symbols")
-    sequences = encoded.where(F.isnull("bucket")).select("block", *_TEXT)
-    tail = encoded.where(F.isnotnull("bucket")).select("block", *_BUCKET)
-    learned = sequences.where(training)
-    with _shuffles_freed(docs.sparkSession):
-        head, tail = word_model.train(learned, tail, unigrams, n_states, iterations)
-    return _score(sequences, tail, head)
-
-
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each pass's shuffle when it ends, unless the session has chosen otherwise."""
-    if spark.conf.get(_CLEANUP_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_CLEANUP_SETTING)
+    rows = docs.select(F.col("doc_id").cast("long"), held_out, utf8().alias("text"))
+    n_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_tasks = max(1 + n_bytes // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    most_partitions = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_partitions = min(_SHARD_PARTITIONS * n_tasks, most_partitions)
+
+    encoded = materialize(_encode(rows, n_tasks, shard_words), "symbols", LARGE_ROWS)
+    sequences = encoded.dropna(subset="symbols").select("key", *_TEXT)
+    with shuffles_freed(spark), bucketed(sequences, "key", n_partitions, LARGE_ROWS) as texts:
+        table = first_table(encoded.dropna(subset="words").select("key", *_PARCEL), 1 + n_states)
+        release(encoded)
+        totals, states = _totals(table, n_states), None
+        training = texts.where(~F.col("held_out")).select("key", "symbols")
+        for iteration in range(1 + iterations):
+            counting = _counting(totals, states, n_states)
+            earlier, counted = table, map_shards(training, n_partitions, table, counting, PARCELS)
+            table, summary = next_table(counted)
+            release(earlier)
+            states, likelihood = _maximise(summary, n_states, first=not iteration)
+            if iteration:
+                report(iteration, likelihood / max(totals.n_tokens, 1))
+        scored = map_shards(texts, n_partitions, table, _scoring(totals, states), _SCORED)
+        scored = materialize(scored, "scores")
+    release(table)
+    return scored
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -103,80 +152,143 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), pc.list_parent_indices(split).filter(real).to_numpy()
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch["text"], BATCH_BYTES):
-                words, _ = _tokenize(batch["text"][piece])
-                yield pa.record_batch(words.value_counts().flatten(), ["word", "uses"])
-
-    partial = texts.select("text").mapInArrow(count, "word binary, uses long")
-    return partial.groupBy("word").agg(F.sum("uses").alias("uses"))
-
-
-def _unigrams(vocabulary: DataFrame, n_texts: int, head_words: int) -> Unigrams:
-    n_types, n_words = vocabulary.agg(F.count("*"), F.sum("uses")).first()
-    # Cutting the vocabulary at a count first keeps each task from offering a whole head of its own.
-    tail_share = max(0.0, 1 - 1.05 * head_words / max(n_types, 1) - 2e-4)
-    least = vocabulary.agg(F.percentile_approx("uses", tail_share, 10_000)).first()[0] or 0
-    frequent = vocabulary.where(F.col("uses") >= least)
-    head = frequent.orderBy(F.desc("uses"), "word").limit(head_words)
-    words, counts = (column.combine_chunks() for column in head.toArrow().columns)
-    n_tokens = (n_words or 0) + n_texts
-    return Unigrams(words, counts.to_numpy(), n_texts, n_tokens, n_types)
-
-
-def _encode(texts: DataFrame, unigrams: Unigrams, n_buckets: int) -> DataFrame:
-    """Blocks of texts as symbols, each with the words outside the head that its symbols name."""
-    n_head = len(unigrams.words)
-    shared = texts.sparkSession.sparkContext.broadcast(unigrams.words)
-
-    def encode_block(rows: pa.RecordBatch) -> tuple[dict, dict]:
-        words, owner = _tokenize(rows["text"])
-        number = pc.index_in(words, value_set=shared.value).fill_null(n_head).to_numpy().copy()
-        in_tail = number == n_head
-        tail = words.filter(in_tail).dictionary_encode()
-        places, buckets = word_model.pack_tail(tail.dictionary.to_pylist(), n_buckets)
-        number[in_tail] += places[tail.indices.to_numpy()]
-
-        ends = (np.bincount(owner, minlength=len(rows)) + 1).cumsum()
-        symbols = np.full(ends[-1], END, hmm.SYMBOL)
-        symbols[np.arange(len(owner)) + owner] = number + FIRST_WORD
-        own = [sequence.tobytes() for sequence in np.split(symbols, ends[:-1])]
-        return {"doc_id": rows["doc_id"], "held_out": rows["held_out"], "symbols": own}, buckets
+class _Numbering:
+    """A shard's words in the order in which they turn up, with their uses in training."""
+
+    def __init__(self) -> None:
+        self.words, self.uses = pa.array([_END]), np.zeros(1, np.int64)
+
+    def sequences(self, texts: pa.Array, training: np.ndarray) -> list[bytes]:
+        """The symbols of each text."""
+        words, owner = _tokenize(texts)
+        words = words.dictionary_encode()
+        known = pc.index_in(self.words, value_set=words.dictionary)
+        number = np.full(len(words.dictionary), -1)
+        number[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+        new = np.flatnonzero(number < 0)
+        number[new] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, words.dictionary.take(new)])
+
+        lengths = np.bincount(owner, minlength=len(texts)) + 1
+        symbols = np.full(lengths.sum(), _END_SYMBOL, SYMBOL)
+        symbols[np.arange(len(owner)) + owner] = number[words.indices.to_numpy()]
+        uses = np.bincount(symbols[np.repeat(training, lengths)], minlength=len(self.words))
+        self.uses = uses + np.pad(self.uses, (0, len(new)))
+        return [own.tobytes() for own in np.split(symbols, lengths.cumsum()[:-1])]
+
+
+def _encode(rows: DataFrame, n_tasks: int, shard_words: int) -> DataFrame:
+    """Each task's texts as the symbols of one or more shards, and the words of those."""
+    n_buckets = _WORD_BUCKETS * n_tasks
+
+    def filled(columns: dict) -> pa.RecordBatch:
+        blank = {field.name: pa.nulls(len(columns["key"]), field.type) for field in _ENCODED}
+        return pa.record_batch(blank | columns, schema=_ENCODED)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (batch[piece] for batch in batches for piece in pieces(batch["text"], BATCH_BYTES))
-        for block, rows in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
-            for columns in encode_block(rows):
-                n_rows = len(next(iter(columns.values())))
-                blank = dict.fromkeys(_ENCODED.names, [None] * n_rows)
-                filled = {**blank, "block": [block] * n_rows, **columns}
-                yield pa.record_batch(filled, schema=_ENCODED)
-        # Training may run in other workers, beside which this one would keep its peak.
-        pa.default_memory_pool().release_unused()
-
-    return texts.mapInArrow(encode, from_arrow_schema(_ENCODED))
-
-
-def _score(sequences: DataFrame, tail: DataFrame, head: word_model.Head) -> DataFrame:
-    shared = sequences.sparkSession.sparkContext.broadcast(head)
-    train_tokens, mass = head.unigrams.n_tokens, head.unigrams.mass
-
-    def score_block(rows: pa.Table, own_tail: pa.Table) -> pa.Table:
-        own_model, uses = word_model.block_model(shared.value, own_tail)
-        known, log_share = uses > 0, np.log10((uses + SMOOTHING) / mass)
-        own = hmm.sequences_of(rows["symbols"])
-        return pa.table(
-            {
-                "doc_id": rows["doc_id"],
-                "held_out": rows["held_out"],
-                "n_tokens": [len(symbols) for symbols in own],
-                "n_known": [np.count_nonzero(known.take(symbols)) for symbols in own],
-                "train_tokens": [train_tokens] * len(own),
-                "base_score": [log_share.take(symbols).sum() for symbols in own],
-                "score": hmm.log_likelihoods(own_model, own),
-            }
-        )
-
-    return word_model.map_blocks(sequences, tail, score_block, _SCORED)
+        for shard in count(TaskContext.get().partitionId(), n_tasks):
+            numbering, block = _Numbering(), None
+            for block in blocks:
+                ids, held_out, texts = block.columns
+                symbols = numbering.sequences(texts, ~held_out.to_numpy(zero_copy_only=False))
+                keys = np.full(len(block), shard)
+                yield filled({"key": keys, "doc_id": ids, "held_out": held_out, "symbols": symbols})
+                if len(numbering.words) >= shard_words:
+                    break
+            # Later passes may run in other workers, beside which this one would keep its peak.
+            pa.default_memory_pool().release_unused()
+            if block is None:
+                return
+            for parcels in introductions(shard, numbering.words, numbering.uses, n_buckets):
+                yield filled(dict(zip(parcels.column_names, parcels.columns)))
+
+    return rows.coalesce(n_tasks).mapInArrow(encode, from_arrow_schema(_ENCODED))
+
+
+def _totals(table: DataFrame, n_commonest: int) -> _Totals:
+    n_tokens, n_types = table.agg(F.sum("n_uses"), F.sum("n_used")).first()
+    words = table.select(F.inline("commonest")).where(F.col("word") != _END)
+    commonest = words.orderBy(F.desc("uses"), "word").take(n_commonest)
+    return _Totals(n_tokens or 0, n_types or 0, [(uses, crc32(word)) for uses, word in commonest])
+
+
+def _first_keys(uses_and_hashes: np.ndarray, totals: _Totals) -> np.ndarray:
+    """The commonest words start in different states, and the others where their hash says."""
+    keys = uses_and_hashes[:, 1].astype(np.int64) + 2**32
+    for rank, word in enumerate(totals.commonest, start=2):
+        keys[(uses_and_hashes == word).all(axis=1)] = rank
+    keys[_END_SYMBOL] = 0
+    return keys
+
+
+def _model(counts: np.ndarray, totals: _Totals, states: _States) -> Model:
+    """The model for words with these expected counts, which become its emissions in place."""
+    # The end and the unknown word are there even without training.
+    n_symbols = max(totals.n_types + 1, 2)
+    share = (counts.sum(axis=1).round() + _SMOOTHING) / (totals.n_tokens + _SMOOTHING * n_symbols)
+    imagined = _EMISSION_PRIOR * n_symbols
+    added = _SMOOTHING * states.uses / max(totals.n_tokens, 1)
+    counts += imagined * share[:, None]
+    counts += added
+    counts /= states.uses + imagined + n_symbols * added
+    return Model(states.initial, states.transition, counts)
+
+
+def _counting(totals: _Totals, states: _States | None, n_states: int) -> Callable:
+    """The expectation step for one shard; without ``states``, the counts to start from."""
+
+    def count_shard(shard: Shard) -> Iterator[pa.RecordBatch]:
+        shapes = n_states, (n_states, n_states), (len(shard.values), n_states)
+        counts, likelihood = Model(*map(np.zeros, shapes)), 0.0
+        if states is None:
+            keys = _first_keys(shard.values, totals)
+            for batch in shard.texts:
+                add_first_counts(counts, keys, _sequences(batch))
+        else:
+            model = _model(shard.values, totals, states)
+            for batch in shard.texts:
+                likelihood += add_expected_counts(counts, model, _sequences(batch))
+        summary = np.vstack([counts.initial, counts.transition, counts.emission.sum(axis=0)])
+        return replies(shard, counts.emission, np.append(likelihood, summary))
+
+    return count_shard
+
+
+def _maximise(summary: np.ndarray, n_states: int, first: bool) -> tuple[_States, float]:
+    """The states that fit the summed counts best, and the likelihood that came with the counts."""
+    if not len(summary):
+        summary = np.zeros(1 + (n_states + 2) * n_states)
+    counts = summary[1:].reshape(-1, n_states)
+    moves = counts[:-1] + 1 / n_states
+    moves /= moves.sum(axis=1, keepdims=True)
+    if first:
+        moves[1:] = _FIRST_PERSISTENCE * np.eye(n_states) + (1 - _FIRST_PERSISTENCE) / n_states
+    return _States(moves[0], moves[1:], counts[-1]), float(summary[0])
+
+
+def _scoring(totals: _Totals, states: _States) -> Callable:
+    def score_shard(shard: Shard) -> Iterator[pa.RecordBatch]:
+        uses = shard.values.sum(axis=1).round()
+        mass = totals.n_tokens + _SMOOTHING * (totals.n_types + 1)
+        known, log_share = uses > 0, np.log10((uses + _SMOOTHING) / mass)
+        model = _model(shard.values, totals, states)
+        for batch in shard.texts:
+            own = _sequences(batch)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "held_out": batch["held_out"],
+                    "n_tokens": [len(symbols) for symbols in own],
+                    "n_known": [np.count_nonzero(known.take(symbols)) for symbols in own],
+                    "train_tokens": [totals.n_tokens] * len(own),
+                    "base_score": [log_share.take(symbols).sum() for symbols in own],
+                    "score": log_likelihoods(model, own),
+                }
+            )
+
+    return score_shard
+
+
+def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(value, SYMBOL) for value in batch["symbols"].to_pylist()]
