@@ -13,7 +13,7 @@ from turnout.plans.features import appointment_features
 from turnout.sources import SchemaError, Warehouse, catalog_source
 from turnout.sources.folders import Folder
 from turnout.sources.schemas import SCHEMAS
-from turnout.sources.scratch import materialize, new_folder, release
+from turnout.sources.scratch import bucketed, materialize, materialize_last, new_folder, release
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -77,6 +77,16 @@ def test_an_iteration_leaves_only_its_last_table(spark):
     assert set(scratch.glob("components-*")) == before
 
 
+def test_the_steps_behind_a_result_and_a_bucketed_table_are_freed(spark, capsys):
+    scratch = Path(new_folder(spark, "any").removeprefix("file:")).parent
+    numbers = materialize_last(lambda: materialize(spark.range(9), "a-step").limit(5), "numbers")
+    with bucketed(numbers, "id", n_buckets=3) as table:
+        counts = table.groupBy("id").count()
+        counts.explain()
+        assert len(counts.collect()) == 5 and "Exchange" not in capsys.readouterr().out
+    assert not [*scratch.glob("a-step-*"), *scratch.glob("by-id-*")]
+
+
 def test_only_a_folder_of_this_run_can_be_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).remove()
