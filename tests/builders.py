@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from turnout.operators.skew import HEAVY_ROWS_SETTING
+from turnout.plans.appointments import LABELS
+from turnout.plans.layout import FEATURE_LEVELS
 from turnout.sources.schemas import SCHEMAS
 
 at = datetime.fromisoformat
@@ -78,6 +80,14 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def feature_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A feature table in which whatever a row does not name is at its first level."""
+    first_levels = {name: own[0] for name, own in FEATURE_LEVELS.items()}
+    plain = {"pat_id": 1, "appt_id": 1} | dict.fromkeys(LABELS, 0) | first_levels
+    types = (f"{name} {'string' if isinstance(v, str) else 'int'}" for name, v in plain.items())
+    return frame(spark, ", ".join(types), [tuple((plain | row).values()) for row in rows])
+
+
 def by_key(result: DataFrame, key: str) -> dict[object, Row]:
     """The result's rows by a column, which must be unique."""
     rows = result.collect()

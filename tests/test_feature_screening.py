@@ -3,28 +3,21 @@
 import math
 
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.builders import by_key, frame
+from tests.builders import by_key, feature_rows
 from tests.compare import assert_same_rows, connect
 from turnout.audits.privacy import demographic_exposure
 from turnout.definitions import with_shared_terms
 from turnout.models import logistic
 from turnout.models.importance import feature_group_importance
-from turnout.plans.layout import FEATURE_GROUPS, FEATURE_LEVELS, FEATURES
+from turnout.plans.layout import FEATURE_GROUPS, FEATURES
 from turnout.reports.redundancy import pairwise_association
 
 pytestmark = pytest.mark.filterwarnings("error::turnout.models.convergence.ConvergenceWarning")
 
-PLAIN = {"pat_id": 1, "appt_no_show": 0} | {name: own[0] for name, own in FEATURE_LEVELS.items()}
-
-
-def feature_rows(spark, rows):
-    """A feature table in which whatever a row does not name is at its first level."""
-    types = (f"{name} {'string' if isinstance(v, str) else 'int'}" for name, v in PLAIN.items())
-    return frame(spark, ", ".join(types), [tuple((PLAIN | row).values()) for row in rows])
-
 
 def test_every_feature_is_in_one_group():
     assert sorted(name for group in FEATURE_GROUPS.values() for name in group) == sorted(FEATURES)
@@ -56,11 +49,13 @@ def test_exposure_counts_patients_and_the_conditions_that_all_rows_share(spark):
     assert_same_rows(demographic_exposure(feature_rows(spark, rows)).collect(), expected)
 
 
-def test_log_loss_follows_the_models_own_probabilities(spark):
+def test_log_loss_follows_the_models_own_probabilities(spark, tmp_path):
     cases = [(1, 0), (1, 0), (1, 1), (None, 1), (3, 0)] * 200
     rows = feature_rows(spark, [{"income": band, "appt_no_show": missed} for band, missed in cases])
     label = F.col("appt_no_show")
-    model = logistic.fit(rows, ["income"], label, n_classes=2)
+    # A fresh model holds on to the session, which cannot be sent to tasks once it has observed.
+    logistic.fit(rows, ["income"], label, n_classes=2).save(str(tmp_path / "model"))
+    model = LogisticRegressionModel.load(str(tmp_path / "model"))
     scored = model.transform(rows.distinct().select("*", logistic._one_hot(["income"])))
     expected = -F.log(vector_to_array("probability")[label])
     losses = scored.select(logistic.log_loss(model, ["income"], label), expected).collect()
