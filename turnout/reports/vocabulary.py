@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.text import fold
 from turnout.operators.sequences import with_count_rank
-from turnout.plans.appointments import once, study_appointments
+from turnout.plans.appointments import once, reason_columns, study_appointments
 from turnout.plans.patients import live_patient_visits
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize
@@ -13,6 +13,9 @@ from turnout.study import DEFAULT_STUDY, Study
 
 _BETWEEN_WORDS = r"[ \t\r\n]+"
 
+# The standard errors on each side of a 95% interval.
+_Z = 1.96
+
 
 def specialty_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     """Providers per specialty as typed, most frequent first."""
@@ -35,6 +38,38 @@ def no_show_rate_by_reason(
     return with_count_rank(counts, "n_appointments").orderBy("count_rank", "reason")
 
 
+def reason_rule_gaps(
+    spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The reasons that no rule classifies, and which of them differ enough to deserve one.
+
+    The feature table cannot tell these appointments apart by their reason. ``rate_low`` and
+    ``rate_high`` are the Wilson 95% interval of a reason's no-show rate. ``stands_out`` is 1 if that
+    lies above the rate of all unclassified appointments, -1 if below, and else 0.
+    """
+    classified = F.greatest(*reason_columns().values()).alias("classified")
+    columns = [fold("appt_reason").alias("reason"), classified, "appt_no_show"]
+    visits = live_patient_visits(Warehouse(spark, source), study, columns)
+    unclassified = visits.where((F.col("classified") == 0) & F.isnotnull("reason"))
+    totals = F.count("*").alias("n_appointments"), F.sum("appt_no_show").alias("n_missed")
+    counts = materialize(unclassified.groupBy("reason").agg(*totals), "reasons")
+
+    n, missed = F.col("n_appointments"), F.col("n_missed")
+    rate, usual = missed / n, counts.agg(F.sum(missed) / F.sum(n)).scalar()
+    middle = (missed + _Z**2 / 2) / (n + _Z**2)
+    reach = _Z * F.sqrt(missed * (1 - rate) + _Z**2 / 4) / (n + _Z**2)
+    outside = F.abs(usual - middle) > reach
+    rated = counts.select(
+        "reason",
+        n,
+        rate.alias("no_show_rate"),
+        F.greatest(middle - reach, F.lit(0.0)).alias("rate_low"),
+        F.least(middle + reach, F.lit(1.0)).alias("rate_high"),
+        F.when(outside, F.sign(rate - usual)).otherwise(0).cast("int").alias("stands_out"),
+    )
+    return with_count_rank(rated, "n_appointments").orderBy("count_rank", "reason")
+
+
 def approx_frequent_reason_words(
     spark: SparkSession, source: Source, study: Study = DEFAULT_STUDY, one_in: int = 200
 ) -> DataFrame:
