@@ -7,8 +7,11 @@ with it. Terms that several definitions use are in ``shared_terms.sql``.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from importlib import resources
 
+from turnout.study import DEFAULT_STUDY, Study, add_months
+
 
 def sql_definition(job: Callable) -> str | None:
     """The complete query that defines a job's result; None if the job has no fixed result."""
@@ -20,6 +23,17 @@ def sql_definition(job: Callable) -> str | None:
 
 
 def with_shared_terms(query: str) -> str:
-    """Make a query that uses the shared terms self-contained."""
+    """Make a query that uses the shared terms self-contained.
+
+    In it, ``{terms_a_year_later}`` stands for the same terms for a study that starts a year later.
+    """
+    later = replace(DEFAULT_STUDY, start=add_months(DEFAULT_STUDY.start, 12))
+    query = query.replace("{terms_a_year_later}", _terms(later))
+    return f"{_terms(DEFAULT_STUDY)}\nSELECT * FROM (\n{query})\n"
+
+
+def _terms(study: Study) -> str:
     terms = (resources.files("turnout") / "shared_terms.sql").read_text("utf-8")
-    return f"{terms}\nSELECT * FROM (\n{query})\n"
+    for date in ("start", "end", "event_cutoff"):
+        terms = terms.replace(f"{{{date}}}", str(getattr(study, date)))
+    return terms

@@ -1,4 +1,5 @@
 -- Terms that the SQL definitions of several jobs build on. A query follows this clause.
+-- The dates in braces are those of a study.
 WITH
 
 -- Undeleted appointment rows, copies included.
@@ -31,7 +32,7 @@ live_rows AS (
 
 study_rows AS (
     SELECT * FROM live_rows
-    WHERE appt_at > TIMESTAMP '2013-01-31' AND appt_at < TIMESTAMP '2017-01-31'
+    WHERE appt_at > TIMESTAMP '{start}' AND appt_at < TIMESTAMP '{end}'
 ),
 
 -- The same, with every appointment once.
@@ -314,7 +315,7 @@ patient_conditions AS (
     LEFT JOIN (
         SELECT pat_id, bool_or(charted) AS has_chart, list(DISTINCT condition_name) AS found
         FROM evidence
-        WHERE charted OR (noted_at < TIMESTAMP '2011-01-31' AND condition_name <> 'preg')
+        WHERE charted OR (noted_at < TIMESTAMP '{event_cutoff}' AND condition_name <> 'preg')
         GROUP BY pat_id
     ) USING (pat_id)
 ),
@@ -325,7 +326,7 @@ published_visits AS (
 
 keyed_feature_rows AS (
     SELECT
-        pat_id, appt_day,
+        pat_id, appt_id, appt_day,
         appt_kept, appt_can, appt_resch, appt_no_show, appt_dist,
         visit_calendar.* EXCLUDE (appt_id),
         days_last_appointment, appt_within_year, COLUMNS('^last_appt_'),
@@ -350,4 +351,4 @@ keyed_feature_rows AS (
     JOIN patient_conditions USING (pat_id)
 ),
 
-feature_rows AS (SELECT * EXCLUDE (pat_id, appt_day) FROM keyed_feature_rows)
+feature_rows AS (SELECT * EXCLUDE (pat_id, appt_id, appt_day) FROM keyed_feature_rows)
