@@ -1,10 +1,11 @@
 """Every job by name. A job takes a session and a source, and returns a DataFrame."""
 
-from turnout.audits import feature_rules, feed, privacy, warehouse
-from turnout.models import importance, odds, provider_effects, risk, segments
+from turnout.audits import coding, feature_rules, feed, history, positions, privacy, warehouse
+from turnout.models import importance, odds, patterns, provider_effects, risk, segments
 from turnout.plans import (
     appointments,
     attendance,
+    changes,
     conditions,
     features,
     identity,
@@ -24,6 +25,7 @@ _JOBS = (
     features.appointment_features,
     refresh.feature_table_refresh,
     refresh.feature_table_with_keys,
+    changes.feature_refresh_diff,
     appointments.base_appointments,
     appointments.calendar_features,
     appointments.reason_flags,
@@ -63,8 +65,14 @@ _JOBS = (
     feature_rules.last_rate_band_audit,
     feature_rules.condition_source_agreement,
     feature_rules.diagnosis_leakage,
+    coding.demographic_spellings,
+    coding.condition_code_near_misses,
+    history.tied_last_outcomes,
+    history.history_before_window,
+    positions.clinic_position_check,
     vocabulary.specialty_frequencies,
     vocabulary.no_show_rate_by_reason,
+    vocabulary.reason_rule_gaps,
     vocabulary.approx_frequent_reason_words,
     sequences.no_show_persistence_by_gap,
     sequences.outcome_transitions,
@@ -97,6 +105,7 @@ _JOBS = (
     risk.clinic_no_show_forecast,
     risk.reminder_call_list,
     importance.feature_group_importance,
+    patterns.no_show_risk_patterns,
     odds.no_show_odds_ratios,
     provider_effects.adjusted_provider_rates,
     segments.attendance_segments,
