@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, with_clashes
+from turnout.llm.dom import read_page
 from turnout.llm.style_tree import extract_main_text, main_text, site_style_trees
 
 
@@ -44,12 +46,27 @@ def unmarked_page(article, day=0):
         ('<article><p>a<div class="ad-slot">buy</div><p>a</article>', "a\na"),
         ("<form><main>inside a wrapper</main></form>", "inside a wrapper"),
         ("<nav>only a menu</nav><article></article>", ""),
+        ('<div class="content-sidebar-wrap"><article>a</article><aside>b</aside></div>', "a"),
+        ("<form><nav>m</nav><article>text<form>Name</form></article></form>", "text"),
+        ('<article>a<h2 id="related-work">b</h2><section id="social-history">c', "a\nb\nc"),
+        ('<p>rose to <span class="share-price">42 USD</span> today', "rose to 42 USD today"),
+        ('<pre>x <i class="hljs-comment"># a</i> <i class="comment"># b</i></pre>', "x # a # b"),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>", "so x=1"),
+        ('<article><header><h1 class="title"><a>Title</a></h1></header><p>text', "Title\ntext"),
+        ('<article>text<div class="share-buttons">Like</div><div id="comments">first!', "text"),
     ],
 )
 def test_a_page_on_its_own(source, text):
     assert main_text(source, {}) == text
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="page-sidebar-layout">', "<div>"])
+def test_new_prose_outweighs_a_wrapper_but_comments_do_not_outweigh_it(wrapper):
+    story, thread = (prose(random.Random(n_words), n_words) for n_words in (60, 600))
+    source = f'<p>Seen 5 times</p>{wrapper}<div>{story}</div><div id="comments">{thread}</div>'
+    assert main_text(source, {}) == f"Seen 5 times\n{story}"
+
+
 @given(st.lists(st.sampled_from([*"<>/\"'= &a", "<p>", "</p>", "<b>", "</b>", "<td>", "<!--"])))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts), {})
@@ -111,6 +128,49 @@ def test_sections_under_two_percent_of_a_host_lose_their_template(spark, sizes):
     assert_same_rows(found.collect(), expected)
 
 
+def plain_tree(sources):
+    """One site's style tree, by the definitions of its two entropies."""
+    styles, pages_with = defaultdict(Counter), defaultdict(Counter)
+    for nodes, blocks in map(read_page, sources):
+        for node in nodes:
+            styles[node.path][tuple(node.style)] += 1
+        for path, text in {(nodes[block.node].path, block.text) for block in blocks}:
+            pages_with[path][text] += 1
+
+    tree = {}
+    for path, own in styles.items():
+        if (n := own.total()) > 1:
+            presentation = -sum(k / n * math.log(k / n, n) for k in own.values())
+            spread = [(k * len(text), math.log(k, n)) for text, k in pages_with[path].items()]
+            repeated = sum(size * entropy for size, entropy in spread)
+            repeated /= sum(size for size, _ in spread) or 1
+            tree[path] = presentation, 1 - repeated * (1 - 1 / n**2)
+    return tree
+
+
+def test_sites_that_only_entropy_can_clean_equal_a_plain_style_tree(spark):
+    chance = random.Random(3)
+    wrappers = {"plain": "", "form": "<form>", "theme": '<div class="content-sidebar-wrap">'}
+    rows, expected = [], []
+    for host, wrapper in wrappers.items():
+        articles = [prose(chance, 250) for _ in range(30)]
+        sources = [wrapper + unmarked_page(f"<p>{article}") for article in articles]
+        tree = plain_tree(sources)
+        for article, source in zip(articles, sources):
+            assert main_text(source, {}) != main_text(source, tree) == f"News\n{article}"
+            expected.append((len(rows), f"News\n{article}"))
+            rows.append((len(rows), f"//{host}.example", source))
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text")
+    assert_same_rows(found.collect(), expected)
+
+
+def test_two_versions_of_an_unmarked_article_are_no_template(spark):
+    story = prose(random.Random(4), 30)
+    sources = [f"<div><p>{story}</div><div>Seen {n} times</div>" for n in range(2)]
+    found = extract_main_text(pages(spark, [(1, "//example.org", source) for source in sources]))
+    assert [row.text.splitlines()[0] for row in found.collect()] == [story] * 2
+
+
 def test_a_marked_article_stays_even_if_the_whole_site_repeats_it(spark):
     rows = [(n, "//example.org", f"<nav>{n}</nav><article>One story</article>") for n in range(3)]
     assert {row.text for row in extract_main_text(pages(spark, rows)).collect()} == {"One story"}

@@ -22,11 +22,12 @@ _NAME_WORD = re.compile("[a-z]+")
 
 # Elements without content; with content that is not prose; and with no place in the layout.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_MUTE = {"button", "canvas", "math", "object", "select", "svg", "template", "video"}
+_MUTE = set("annotation annotation-xml button canvas object select svg template video".split())
 _IGNORED = {"html", "head", "body"}
 
 # Blocks of running text; lists and tables, which are running text within an article; and the rest.
-_FLOW = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_FLOW = _HEADINGS | set("p li dt dd blockquote pre figcaption".split())
 _GRIDS = set("ul ol dl table caption thead tbody tfoot tr td th figure".split())
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _BLOCKS = {
@@ -50,6 +51,18 @@ _FURNITURE_WORDS = {
 }
 _REMARK_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
+# Words that leave a name plainly one of furniture, as in "ad-slot" or "related-posts". Any other
+# word may make it a subject instead, as in "share-price" or "related-work".
+_LAYOUT_WORDS = set(
+    """area article articles author bar block body bottom box btn button buttons container content
+    entry form icon icons inline inner item items left link links list main media mobile page panel
+    post posts primary reader right secondary section signup site slot sticky stories text thread
+    title tools top unit user widget wrap wrapper""".split()
+)
+
+# What is left of a text's worth if the markup plainly, probably or perhaps calls it furniture.
+PLAINLY, PROBABLY, PERHAPS = 0.005, 0.05, 0.7
+
 
 @dataclass(slots=True)
 class Node:
@@ -57,7 +70,7 @@ class Node:
 
     Attributes:
         parent: The parent's number in the page, which is lower than the node's own. The root is 0.
-        furniture: Whether the markup declares it to be a menu, an advert or the like.
+        prior: 1, or less if its own markup suggests a menu, an advert or the like.
         in_article: Whether the markup declares it to be part of the main content.
         style: The tags of its children, with immediate repeats left out.
         children: How many children it has of each kind.
@@ -65,14 +78,14 @@ class Node:
 
     path: int = 0
     parent: int = 0
-    furniture: bool = False
+    prior: float = 1.0
     in_article: bool = False
     style: list[str] = field(default_factory=list)
     children: dict[str, int] = field(default_factory=dict)
 
 
 class Block(NamedTuple):
-    """A block of a node's own text, and how many of its characters can be the article's prose."""
+    """A block of a node's own text, and its characters outside links. Titles may be links."""
 
     node: int
     text: str
@@ -95,10 +108,7 @@ def stable_hash(text: str, seed: int = 0) -> int:
 
 
 def read_page(source: str) -> tuple[list[Node], list[Block]]:
-    """A page's nodes and its blocks of decoded text, both in page order.
-
-    Links and furniture hold no prose. Nor does anything outside the article, if one is marked.
-    """
+    """A page's nodes and its blocks of decoded text, both in page order."""
     page = _Page()
     parts = _MARKUP.split(source)
     page.add_text(parts[0])
@@ -109,11 +119,7 @@ def read_page(source: str) -> tuple[list[Node], list[Block]]:
             page.open(tag.lower(), attributes)
         page.add_text(text)
     page.end_block()
-
-    nodes, blocks = page.nodes, page.blocks
-    if any(block.prose and nodes[block.node].in_article for block in blocks):
-        blocks = [one if nodes[one.node].in_article else one._replace(prose=0) for one in blocks]
-    return nodes, blocks
+    return page.nodes, page.blocks
 
 
 class _Page:
@@ -134,8 +140,9 @@ class _Page:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            node = self._stack[-1].node
-            prose = 0 if self.nodes[node].furniture else max(0, len(text) - self._n_linked)
+            node, tag = self._stack[-1].node, self._stack[self._stack[-1].block].tag
+            is_title = tag == "h1" or (tag in _HEADINGS and self.nodes[node].in_article)
+            prose = len(text) if is_title else max(0, len(text) - self._n_linked)
             self.blocks.append(Block(node, text, prose))
         self._text, self._n_linked = [], 0
 
@@ -157,8 +164,8 @@ class _Page:
         node, block, mute = outer.node, outer.block, outer.mute or hidden or tag in _MUTE
         if tag in _BLOCKS:
             node, block = self._node_for(tag, names, outer.node), len(self._stack)
-        else:
-            mute = mute or bool(_furniture_words(names))
+        elif names and not (self._depths["pre"] or self._depths["code"]):
+            mute = mute or _prior(tag, names, self.nodes[node].in_article) == PLAINLY
         self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, block, outer.linked or tag == "a", mute))
 
@@ -181,17 +188,16 @@ class _Page:
         outer = self.nodes[parent]
         if not names and (tag in _FLOW or (tag in _GRIDS and outer.in_article)):
             return parent
-        kind = f"{tag}{names[:1]}"
-        outer.children[kind] = outer.children.get(kind, 0) + 1
-
         is_main = tag == "main" or ["main"] in names
-        marks = _furniture_words(names) | ({tag} & _FURNITURE_TAGS)
-        if outer.in_article:
-            marks.discard("header")
-        furniture = not is_main and (outer.furniture or bool(marks))
-        path = stable_hash(f"{kind}{outer.children[kind]}{furniture}", outer.path)
         in_article = outer.in_article or is_main or tag == "article"
-        self.nodes.append(Node(path, parent, furniture, in_article))
+        prior = 1.0 if is_main else _prior(tag, names, in_article)
+        if tag in _HEADINGS and prior >= PERHAPS:
+            return parent
+
+        kind = f"{tag}{names[:1]}"
+        outer.children[kind] = outer.children.get(kind, 0) + 1
+        path = stable_hash(f"{kind}{outer.children[kind]} {prior}", outer.path)
+        self.nodes.append(Node(path, parent, prior, in_article))
         return len(self.nodes) - 1
 
 
@@ -203,6 +209,14 @@ def _describe(attributes: str) -> tuple[list[list[str]], bool]:
     return [_NAME_WORD.findall(name) for name in names], hidden
 
 
-def _furniture_words(names: list[list[str]]) -> set[str]:
-    plain = (words for words in names if _REMARK_WORDS.isdisjoint(words))
-    return {word for words in plain for word in words if word in _FURNITURE_WORDS}
+def _prior(tag: str, names: list[list[str]], in_article: bool) -> float:
+    """What an element's own tag and names leave of its worth. An article's header is its title."""
+    exempt = {"header"} if in_article else set()
+    if tag in _FURNITURE_TAGS - exempt:
+        return PROBABLY if tag == "form" else PLAINLY
+    plain = (set(words) for words in names if _REMARK_WORDS.isdisjoint(words))
+    marked = [words for words in plain if (words & _FURNITURE_WORDS) - exempt]
+    if any(words - _FURNITURE_WORDS <= _LAYOUT_WORDS for words in marked):
+        return PLAINLY
+    is_running_text = in_article or tag in _FLOW or tag == "section"
+    return 1.0 if not marked else PERHAPS if is_running_text else PROBABLY

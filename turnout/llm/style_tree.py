@@ -6,19 +6,20 @@ says the same on many pages is template; one that varies is content. Both are me
 and each page then loses its branches of low importance.
 
 Entropy alone would keep rotating adverts and reader comments, which vary as much as articles do.
-So links, and text that the markup declares to be furniture, add nothing to a node's importance.
+So links add nothing to a node's importance, and markup that suggests furniture lowers it. That is
+only a prior: where most of a page's new prose lies inside such an element, it is a mere wrapper.
 
 The merged tree is a table of counts by node, so no task ever holds a site. A host's common nodes go
 to all its pages as one map of bounded size; the others are joined to just the pages that have them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.dom import read_page, stable_hash
+from turnout.llm.dom import PROBABLY, Node, read_page, stable_hash
 from turnout.llm.texts import map_texts, pieces
 from turnout.operators.joins import lookup
 from turnout.operators.skew import SkewedKey
@@ -27,8 +28,11 @@ from turnout.sources.scratch import materialize, release
 # The part of a branch's importance that is its presentation. The rest is its content.
 _PRESENTATION_WEIGHT = 0.2
 
-# What is left of a marked article's importance even if every page of the site repeats it.
-_LEAST_NOVELTY = 0.01
+# What is left of the worth of text outside the article, if the markup says where that is.
+_OUTSIDE_ARTICLE = 0.02
+
+# Less new prose than this is weak evidence of an article: a counter or a date is new as well.
+_PARAGRAPH_CHARS = 100
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
@@ -137,7 +141,7 @@ def _merge(page_outlines: DataFrame) -> DataFrame:
 def _page_trees(outlines: DataFrame, nodes: DataFrame) -> DataFrame:
     """By ``page_key``, the map ``rare`` of those of the nodes that are on the page."""
     key = F.concat_ws(" ", "host", "path").alias("node")
-    keyed = materialize(nodes.select(key, "presentation", "novelty"), "rare-nodes")
+    keyed = materialize(nodes.select(key, "n_pages", "presentation", "novelty"), "rare-nodes")
     paths = outlines.select("host", "page_key", F.explode("styles.path").alias("path"))
     found = lookup(paths.select("page_key", "path", key), keyed, "node", "inner")
     trees = materialize(_trees(found, "page_key", "rare"), "sections")
@@ -146,22 +150,33 @@ def _page_trees(outlines: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _trees(nodes: DataFrame, key: str, name: str) -> DataFrame:
-    node = F.struct("path", F.struct("presentation", "novelty"))
+    # That a few pages share a text is no proof of a template. They may be versions of one article.
+    novelty = F.col("novelty") + (1 - F.col("novelty")) / F.pow("n_pages", 2)
+    node = F.struct("path", F.struct("presentation", novelty.alias("novelty")))
     return nodes.groupBy(key).agg(F.map_from_entries(F.collect_set(node)).alias(name))
 
 
 def main_text(source: str, tree: SiteTree, threshold: float = 0.3) -> str:
     """A page's text without the branches of low importance.
 
-    A branch that holds most of what is new on the page stays, however much template it also holds.
+    The node with the most new prose, the page's heart, stays whatever surrounds it. The markup
+    above it is overruled, and other nodes are as new as they are beside it.
     """
     nodes, blocks = read_page(source)
     presentation, novelty = zip(*(tree.get(node.path, (1.0, 1.0)) for node in nodes))
-    own_chars, own_worth = [0] * len(nodes), [0.0] * len(nodes)
+    own_chars, new_prose = [0] * len(nodes), [0.0] * len(nodes)
     for node, text, prose in blocks:
         own_chars[node] += len(text)
-        own_worth[node] += prose * max(novelty[node], _LEAST_NOVELTY * nodes[node].in_article)
-
+        new_prose[node] += prose * novelty[node]
+    if (heart := _heart(nodes, new_prose)) is None:
+        return ""
+
+    trunk = {node := heart}
+    while node:
+        trunk.add(node := nodes[node].parent)
+    priors = _priors(nodes, trunk, _OUTSIDE_ARTICLE if nodes[heart].in_article else 1.0)
+    beside_heart = (new / max(own, novelty[heart]) for new, own in zip(new_prose, novelty))
+    own_worth = [prior * new for prior, new in zip(priors, beside_heart)]
     chars, worth = own_chars.copy(), own_worth.copy()
     for node in reversed(range(1, len(nodes))):
         chars[nodes[node].parent] += chars[node]
@@ -169,14 +184,38 @@ def main_text(source: str, tree: SiteTree, threshold: float = 0.3) -> str:
 
     def stays(node: int, its_worth: float, its_chars: int) -> bool:
         content = its_worth / max(its_chars, 1)
-        importance = content + _PRESENTATION_WEIGHT * (presentation[node] - content)
-        return importance >= threshold or its_worth > worth[0] / 2
+        return content + _PRESENTATION_WEIGHT * (presentation[node] - content) >= threshold
 
-    kept = [True]
-    for node in range(1, len(nodes)):
-        kept.append(kept[nodes[node].parent] and stays(node, worth[node], chars[node]))
+    kept = []
+    for n, node in enumerate(nodes):
+        kept.append(n in trunk or (kept[node.parent] and stays(n, worth[n], chars[n])))
     speaks = [kept[n] and stays(n, own_worth[n], own_chars[n]) for n in range(len(nodes))]
-    return "\n".join(text for node, text, _ in blocks if speaks[node])
+    return "\n".join(text for node, text, _ in blocks if speaks[node] or node == heart)
+
+
+def _priors(nodes: list[Node], overruled: Container[int], outside: float) -> list[float]:
+    """Each node's prior times those above it, and times ``outside`` if it is in no article."""
+    priors = [1.0]
+    for number, node in enumerate(nodes[1:], start=1):
+        priors.append(1.0 if number in overruled else priors[node.parent] * node.prior)
+    return [prior if node.in_article else prior * outside for prior, node in zip(priors, nodes)]
+
+
+def _heart(nodes: list[Node], new_prose: list[float]) -> int | None:
+    """The node whose own text is likeliest to be the article; None if there is only furniture.
+
+    Furniture comes into question only if the page marks no article, and the plainer its markup
+    is, the more new prose it needs.
+    """
+    marks_article = any(node.in_article for node in nodes)
+    pulls = {}
+    for number, (prior, new) in enumerate(zip(_priors(nodes, (), 1.0), new_prose)):
+        outweighs = not marks_article and prior * new >= PROBABLY * _PARAGRAPH_CHARS
+        if nodes[number].in_article and new > 0:
+            pulls[number] = prior * new
+        elif outweighs or (prior > PROBABLY and new >= 1):
+            pulls[number] = _OUTSIDE_ARTICLE * prior * new * min(1, new / _PARAGRAPH_CHARS)
+    return max(pulls, key=pulls.get, default=None)
 
 
 def _host() -> Column:
