@@ -1,5 +1,6 @@
 """Folding, matching, scoring and learning. The insults and their disguises are made up."""
 
+import math
 import random
 from collections import Counter
 
@@ -53,6 +54,38 @@ def test_score_rises_with_weight_and_falls_with_length():
     assert lexicon.score([], 0) == 0
 
 
+def test_scores_equal_a_word_by_word_sum(spark):
+    chance = random.Random(2)
+    lexicon = Lexicon({"zorg*": 3.0, "grub": 1.0, "go away": 2.0}, ("pub grub",), threshold=0.8)
+    spellings = {"zorg": "Z0RG", "zorgs": "zоrg5", "grub": "gru8", "pub": "Pub", "go": "g0"}
+    words = [*spellings, "away", "grubs", *["calm"] * 9]
+    texts = [chance.choices(words, k=chance.randrange(30)) for _ in range(300)]
+
+    def plain_score(own):
+        weight = sum(
+            3 * word.startswith("zorg") + (word == "grub" and before != "pub")
+            + 2 * ((before, word) == ("go", "away"))
+            for before, word in zip([None, *own], own)
+        )
+        return weight / (weight + 0.8 * math.sqrt(len(own) + 10))
+
+    disguised = [", ".join(spellings.get(word, word) for word in own) for own in texts]
+    found = by_key(score_toxicity(documents(spark, list(enumerate(disguised))), lexicon), "doc_id")
+    expected = list(map(plain_score, texts))
+    assert [found[n].score for n in range(300)] == pytest.approx(expected)
+    assert [found[n].predicted for n in range(300)] == [score >= 0.5 for score in expected]
+
+
+def test_a_rare_term_is_learned_behind_thousands_of_more_frequent_ones(spark):
+    chance = random.Random(3)
+    rant = prose(chance, 6_000, "ba be bo da de do fa fe fo ga ge go")
+    assert len(set(rant.split())) > 2_000
+    rows = [(n, f"{rant} {n}", 1) for n in range(6)] + [(6, "a zorg", 1), (7, "the zorg", 1)]
+    rows += [(n, prose(chance, 30_000), 0) for n in range(8, 20)]
+    training = documents(spark, rows, "toxic int")
+    assert "zorg" in learn_lexicon(training, training, base=Lexicon({})).weights
+
+
 def test_odd_rows(spark):
     filler = "calm words " * 200_000
     rows = [(1, None), (2, ""), (3, f"{filler} idiot"), (4, filler + "idiot " * 100)]

@@ -55,7 +55,6 @@ def learn_lexicon(
     labels: DataFrame,
     base: Lexicon = ENGLISH_INSULTS,
     sample_rows: int = 4_000,
-    max_terms: int = 2_000,
 ) -> Lexicon:
     """Extend a lexicon from labelled documents, and fit its threshold.
 
@@ -64,8 +63,8 @@ def learn_lexicon(
 
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.
-        sample_rows: The most labels of each kind to learn from.
-        max_terms: The most terms to consider, and the most exceptions to add.
+        sample_rows: The most labels of each kind to learn from. Every telling word and stem of
+            their texts is considered, so this is also what bounds the work of the driver.
     """
     sample = _labelled_sample(docs, labels, sample_rows)
     n_words = F.sum(word_count() + 1).alias("n_words")
@@ -76,8 +75,8 @@ def learn_lexicon(
         return base
 
     usage = materialize(_term_usage(sample, kinds[True].n_words / kinds[False].n_words), "terms")
-    weights = _explaining_terms(sample, _candidates(usage, max_terms))
-    exceptions = _harmless_words(usage, weights, max_terms)
+    weights = _explaining_terms(sample, _candidates(usage))
+    exceptions = _harmless_words(usage, weights)
     lexicon = Lexicon({**base.weights, **weights}, (*base.exceptions, *exceptions))
     threshold = _best_threshold(sample, lexicon, kinds) or base.threshold
     release(sample, usage)
@@ -148,10 +147,9 @@ def _term_usage(sample: DataFrame, toxic_per_clean_word: float) -> DataFrame:
     return usage.where(F.greatest("toxic", "clean") >= _MIN_TEXTS)
 
 
-def _candidates(usage: DataFrame, limit: int) -> dict[str, float]:
+def _candidates(usage: DataFrame) -> dict[str, float]:
     telling = usage.where((F.col("toxic") >= _MIN_TEXTS) & (F.col("weight") >= _MIN_WEIGHT))
-    best = telling.orderBy((F.col("toxic") * F.col("weight")).desc(), "term").take(limit)
-    return {row.term: row.weight for row in best}
+    return dict(sorted(telling.select("term", "weight").collect()))
 
 
 def _explaining_terms(sample: DataFrame, candidates: dict[str, float]) -> dict[str, float]:
@@ -206,7 +204,7 @@ def _explaining_terms(sample: DataFrame, candidates: dict[str, float]) -> dict[s
     return chosen
 
 
-def _harmless_words(usage: DataFrame, terms: dict[str, float], limit: int) -> list[str]:
+def _harmless_words(usage: DataFrame, terms: dict[str, float]) -> list[str]:
     """Whole words that start with a learned stem but are mostly found in clean texts."""
     stems = [term.removesuffix("*") for term in terms if term.endswith("*")]
     starts = F.array(*(F.substring("term", 1, length) for length in _STEM_LENGTHS))
@@ -216,7 +214,7 @@ def _harmless_words(usage: DataFrame, terms: dict[str, float], limit: int) -> li
         & (F.col("clean") >= _MIN_TEXTS)
         & (F.col("weight") < _MIN_WEIGHT / 2)
     )
-    return [row.term for row in harmless.orderBy(F.desc("clean"), "term").take(limit)]
+    return sorted(row.term for row in harmless.select("term").collect())
 
 
 def _best_threshold(sample: DataFrame, lexicon: Lexicon, kinds: dict[bool, Row]) -> float | None:
