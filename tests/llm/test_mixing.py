@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, prose
+from turnout.llm import mixing
 from turnout.llm.mixing import mix_sources
 from turnout.llm.splitting_tree import hypergeometric, split_quotas
 
@@ -56,6 +57,18 @@ def test_tree_deals_out_exact_and_disjoint_quotas(spark, n_shards, n_sources):
     assert max(loads.values()) - min(loads.values()) <= 1
 
 
+def test_sources_in_different_bundles_are_drawn_as_from_one_urn(spark):
+    quotas = frame(spark, "source_no long, quota long", [(256 * n, 6) for n in range(600)])
+    ranges = split_quotas(quotas, n_shards=3).collect()
+    for shard in range(3):
+        seen = Counter(row["count"] for row in ranges if row.shard == shard)
+        seen[0] = 600 - seen.total()
+        assert sum(k * n for k, n in seen.items()) == 1_200
+        for k in range(7):
+            chance = math.comb(1_200, k) * math.comb(2_400, 6 - k) / math.comb(3_600, 6)
+            assert abs(seen[k] - 600 * chance) <= 4.5 * math.sqrt(600 * chance)
+
+
 @pytest.mark.usefixtures("cluster_plans")
 def test_mix_meets_capped_targets_and_its_shards_hold_what_it_reports(spark):
     chance = random.Random(1)
@@ -115,6 +128,21 @@ def test_many_sources_are_planned_in_slices(spark):
     assert all(abs(row.taken - row.target) <= row.size / 2 for row in usage)
 
 
+def test_a_small_target_skips_documents_that_are_tiny_beside_their_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_OFFERED", 20)
+    rows = [(n, "word " * (7 if n % 400 else 1), "web") for n in range(4_000)]
+    mix = mix_sources(sourced(spark, rows), (1,), share=31 / 27_940)
+    assert sum(len(row.text.split()) for row in mix.rows().collect()) == 31
+
+
+def test_rows_without_words_are_spread_over_shards(spark):
+    columns = {"text": F.when(F.col("doc_id") < 100, "some words"), "source": F.lit("web")}
+    docs = spark.range(200_000).toDF("doc_id").withColumns(columns)
+    mix = mix_sources(docs, (1,), block_words=500, shard_blocks=50)
+    shards = [row["count"] for row in mix.rows().groupBy("shard").count().collect()]
+    assert sum(shards) == 200_000 and max(shards) < 1.05 * 500 * 50
+
+
 def test_odd_rows_and_named_weights(spark):
     rows = [
         (1, "a b", "kept"), (1, "a b", "kept"), (2, None, "kept"),

@@ -18,7 +18,7 @@ from turnout.functions.numbers import or_zero
 from turnout.llm.rows import uniform
 from turnout.llm.splitting_tree import split_quotas
 from turnout.llm.texts import word_count
-from turnout.operators.sequences import with_total_before
+from turnout.operators.sequences import top_per_group, with_total_before
 from turnout.sources.literals import small_table
 from turnout.sources.scratch import materialize, release
 
@@ -28,11 +28,12 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # The end of a source's last pass is found in steps, each narrowing it down to one of so many cells.
 _CELLS = 128
 
-# The last pass skips a long document that would take its source this far beyond its target.
+# The last pass skips a document that would take its source this far beyond its target. A document
+# is long if it has over twice as much; with a shorter one, the nearer side is always within reach.
 _SLACK = 0.005
 
-# A document is long if it has over one in so many of its source's words, so fewer than this are.
-_MAX_LONG = 1_024
+# The last pass is offered a source's long documents this many at a time.
+_OFFERED = 512
 
 # A prime above any quota, so that multiplying by it permutes the block numbers.
 _STRIDE = 2**31 - 1
@@ -58,7 +59,10 @@ class Mix:
         row = F.col("row")
         for name in ("shard", "position", "epoch"):
             row = row.withField(name, F.col(name))
-        return self._arrange(packed).select(row.alias("row")).select("row.*")
+        # A word takes two bytes with its space, so few texts need counting to know they are short.
+        limit = F.col("long_size")
+        is_long = (F.octet_length("row.text") >= 2 * limit - 1) & (word_count("row.text") > limit)
+        return self._arrange(packed, is_long).select(row.alias("row")).select("row.*")
 
     def usage(self) -> DataFrame:
         """What ``rows`` does with every input row, found without moving its text.
@@ -67,7 +71,7 @@ class Mix:
         the first copy, and null if there is none.
         """
         key = ["origin", "draw"]
-        copies = self._arrange(self.sizes).groupBy(*key).agg(
+        copies = self._arrange(self.sizes, _is_long()).groupBy(*key).agg(
             F.size(F.collect_set("epoch")).alias("n_copies"),
             F.min(F.struct("shard", "position")).alias("first"),
         )
@@ -75,12 +79,12 @@ class Mix:
         taken = (F.col("size") * F.ifnull("n_copies", F.lit(0))).alias("taken")
         return rows.select("doc_id", "size", "source_size", "target", taken, "origin.*", "first.*")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, is_long: Column) -> DataFrame:
         """Send each row to the shards that drew its block, and shuffle every shard."""
         draw = F.col("draw")
-        in_last_pass = (draw <= F.col("last_draw")) & ~F.array_contains("skipped", draw)
+        in_last_pass = F.array_contains("picked", draw) | ((draw <= F.col("last_draw")) & ~is_long)
         in_blocks = rows.join(self.sources, "origin").withColumns(
-            {"block": _block_of("draw"), "in_last_pass": in_last_pass}
+            {"block": _block_of(draw), "in_last_pass": in_last_pass}
         )
         drawn = in_blocks.join(self.blocks, ["source_no", "block"]).where(
             (F.col("epoch") < F.col("full_epochs")) | F.col("in_last_pass")
@@ -113,7 +117,7 @@ def mix_sources(
         weights: By source, or a pattern that repeats over the sources by code point, null last.
         share: The size of the mix, as a multiple of all words.
         max_epochs: No source is read more often. The excess goes to the others by weight.
-        block_words: About how many words of one source travel together.
+        block_words: About how many words, and at most about how many rows, travel together.
         shard_blocks: The most blocks in a shard.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
@@ -122,7 +126,8 @@ def mix_sources(
     size = word_count().alias("size")
     sizes = materialize(docs.select("doc_id", *_coordinates(seed), size), "sizes")
 
-    totals = materialize(sizes.groupBy("origin").agg(F.sum("size").alias("source_size")), "mix")
+    amounts = F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
+    totals = materialize(sizes.groupBy("origin").agg(*amounts), "mix")
     weighted = materialize(_with_weights(totals, weights), "mix")
     targets = _with_targets(weighted, share, max_epochs)
     sources = materialize(_with_quotas(targets, sizes, block_words), "mix")
@@ -143,8 +148,12 @@ def _coordinates(seed: int) -> list[Column]:
     return [F.struct("source").alias("origin"), draw.alias("draw")]
 
 
-def _block_of(draw: str) -> Column:
-    return F.floor(F.col(draw) * F.col("n_blocks"))
+def _block_of(draw: Column) -> Column:
+    return F.floor(draw * F.col("n_blocks"))
+
+
+def _is_long() -> Column:
+    return F.col("size") > F.col("long_size")
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -178,63 +187,74 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
 def _with_quotas(targets: DataFrame, sizes: DataFrame, block_words: int) -> DataFrame:
     """Turn each target into whole passes, a part of one more, and a block ``quota``.
 
-    That part is the documents up to ``last_draw``, but for those whose draws are ``skipped``.
+    That part is the long documents whose draws are ``picked``, and the others up to ``last_draw``.
     """
-    source_size, full_epochs = F.col("source_size"), F.col("full_epochs")
+    source_size, full_epochs, wanted = F.col("source_size"), F.col("full_epochs"), F.col("wanted")
     passes = targets.withColumns(
         {
             "full_epochs": F.ifnull(F.floor(F.try_divide("target", source_size)), F.lit(0)),
-            "n_blocks": F.ceil(source_size / block_words),
+            "n_blocks": F.ceil(F.greatest(source_size, "n_rows") / block_words),
+            "long_size": 2 * _SLACK * F.col("target"),
         }
     )
     rest = passes.withColumn("wanted", F.col("target") - full_epochs * source_size)
-    rest = materialize(_skips(sizes, rest.where(F.col("wanted") > 0)), "mix")
-    skipped = rest.select("origin", F.explode("skipped").alias("draw"))
-    eligible = sizes.join(skipped, ["origin", "draw"], "anti")
-    ends = _last_draws(eligible, rest.drop("skipped").where(F.col("wanted") > 0))
-    last_passes = ends.join(rest.drop("wanted"), "origin")
-    quota = full_epochs * F.col("n_blocks") + F.ifnull(_block_of("last_draw") + 1, F.lit(0))
+    rest = rest.where(wanted > 0).select("origin", "source_size", "long_size", "wanted")
+    contenders = sizes.join(rest.select("origin", "long_size"), "origin")
+    long_docs = contenders.where(_is_long()).groupBy("origin", "draw")
+    picks = _picks(materialize(long_docs.agg(F.sum("size").alias("size")), "mix"), rest)
+    ends = _last_draws(contenders.where(~_is_long()), picks.drop("picked").where(wanted > 0))
+
+    last_passes = picks.drop("wanted").join(ends, "origin", "left")
+    last_block = _block_of(F.greatest("last_draw", F.array_max("picked")))
+    quota = full_epochs * F.col("n_blocks") + F.ifnull(last_block + 1, F.lit(0))
     return passes.join(last_passes, "origin", "left").withColumn("quota", quota)
 
 
-def _skips(sizes: DataFrame, rest: DataFrame) -> DataFrame:
-    """Per source, the draws that its last pass has ``skipped``, and the words ``wanted`` of others.
+def _picks(long_docs: DataFrame, rest: DataFrame) -> DataFrame:
+    """Per source, the draws of the long documents ``picked``, and the words ``wanted`` of others.
 
-    The pass is rehearsed on a list of bounded length: the long documents one by one, and the
-    others in as many lumps.
+    They come up in the order of their draws, with the short documents' words spread evenly between
+    them, and each is taken if it fits. By their size, at most about a hundred can.
     """
-    size, wanted, slack = F.col("size"), F.col("wanted"), _SLACK * F.col("target")
-    source = ["origin", "source_size", "target", "wanted"]
-    is_long = size * _MAX_LONG > F.col("source_size")
-    place = F.when(is_long, F.col("draw")).otherwise(F.floor(F.col("draw") * _MAX_LONG) / _MAX_LONG)
-    in_order = F.sort_array(F.collect_list(F.struct("draw", "is_long", "size")))
-    lumps = (
-        sizes.join(rest, "origin")
-        .groupBy(*source, place.alias("draw"), is_long.alias("is_long"))
-        .agg(F.sum(size).alias("size"))
-        .groupBy(*source)
-        .agg(in_order.alias("lumps"))
-    )
-
-    def progress(missing: Column, misfits: Column) -> Column:
-        return F.struct(missing.alias("missing"), misfits.alias("misfits"))
-
-    def take(before: Column, lump: Column) -> Column:
-        missing, misfits = before["missing"], before["misfits"]
-        overshoots = lump["is_long"] & (missing > slack) & (lump["size"] > missing + slack)
-        misfit = F.struct(lump["size"].alias("size"), lump["draw"].alias("draw"))
-        skipping = progress(missing, F.array_append(misfits, misfit))
-        return F.when(overshoots, skipping).otherwise(progress(missing - lump["size"], misfits))
-
-    start = progress(wanted, F.array().cast("array<struct<size: long, draw: double>>"))
-    rehearsed = lumps.withColumn("end", F.aggregate("lumps", start, take)).select(*source, "end.*")
-    # If the other documents run out, the shortest misfit may still bring the source nearer.
-    shortest = F.array_min("misfits")
-    nearer = F.when(shortest["size"] < 2 * F.col("missing"), F.array_remove("misfits", shortest))
-    available = F.aggregate("misfits.size", F.col("source_size"), lambda left, n: left - n)
-    return rehearsed.withColumn("misfits", F.ifnull(nearer, "misfits")).select(
-        "origin", F.least(wanted, available).alias("wanted"), F.col("misfits.draw").alias("skipped")
+    wanted, short_words = F.col("wanted"), F.col("short_words")
+    doc = F.struct("draw", "size")
+
+    def fits(one: Column, left: Column) -> Column:
+        return one["size"] <= left - short_words * one["draw"] + F.col("long_size") / 2
+
+    def taking(state: Column, one: Column, condition: Column) -> Column:
+        picked = F.array_append(state["picked"], one["draw"]).alias("picked")
+        taken = F.struct((state["wanted"] - one["size"]).alias("wanted"), picked)
+        return F.when(condition, taken).otherwise(state)
+
+    long_words = long_docs.groupBy("origin").agg(F.sum("size").alias("long_words"))
+    sources = rest.join(long_words, "origin", "left").select(
+        "origin",
+        "long_size",
+        (F.col("source_size") - or_zero("long_words")).alias("short_words"),
+        F.struct(wanted, F.array().cast("array<double>").alias("picked")).alias("state"),
     )
+    state = F.col("state")
+    is_picked = F.array_contains(state.picked, doc.draw)
+    after = F.aggregate("offers", state, lambda own, one: taking(own, one, fits(one, own.wanted)))
+    while True:
+        unpicked = long_docs.join(sources, "origin").where(~is_picked)
+        # What did not fit once never will, so these all lie behind the documents offered before.
+        fitting = unpicked.where(fits(doc, state.wanted))
+        if fitting.isEmpty():
+            break
+        first = top_per_group(fitting, ["origin"], ["draw"], _OFFERED)
+        offers = first.groupBy("origin").agg(F.sort_array(F.collect_list(doc)).alias("offers"))
+        offered = sources.join(offers, "origin", "left").withColumn("state", F.ifnull(after, state))
+        sources = materialize(offered.drop("offers"), "mix")
+
+    # If the short documents run out, the shortest misfit may still bring the source nearer.
+    misfits = unpicked.groupBy("origin").agg(F.min(F.struct("size", "draw")).alias("misfit"))
+    nearer = F.col("misfit.size") < 2 * (state.wanted - short_words)
+    final = taking(state, F.col("misfit"), nearer)
+    left = F.least(final.wanted, short_words).alias("wanted")
+    picks = sources.join(misfits, "origin", "left")
+    return materialize(picks.select("origin", left, final.picked.alias("picked")), "mix")
 
 
 def _last_draws(sizes: DataFrame, rest: DataFrame) -> DataFrame:

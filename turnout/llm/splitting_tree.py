@@ -5,19 +5,24 @@ the shards has room for, and leaves the rest to the right half. The shards end u
 had been shuffled and cut into equal parts, but only counts are ever handled, and only by built-in
 functions.
 
-A node is one row. To keep it small, many sources are put into bundles with a tree each, and every
-bundle gets an even part of each shard.
+To keep rows small, a node has one for each bundle of sources. The bundles are the leaves of a
+binary tree of their own, and a draw is divided along its forks before it is divided among sources.
+A row therefore also holds one share for each branch that its bundle's path passes by. Rows on both
+sides of a fork repeat the same draw there, so they agree without ever meeting.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.rows import uniform
-from turnout.operators.sequences import with_total_before
 from turnout.operators.skew import shuffle_partitions
 
+# The sources in a row. Their number affects which outcome a seed gives, but never its chance.
 _BUNDLE_SOURCES = 256
 
+# Branch n of the tree of bundles forks into 2n and 2n + 1, and bundles lie this deep.
+_BUNDLE_DEPTH = 40
+
 # By Hoeffding's bound, a draw of n is further than 6 sqrt(n) from its mean less than once in 1e30.
 _REACH = 6
 
@@ -32,18 +37,35 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
         ``shard``, ``source_no``, ``first`` and ``count``, where the count is not 0. A source's
         ranges from ``first`` on are disjoint and together cover 0 to its quota.
     """
-    first, count = F.lit(0).cast("long"), F.col("quota").cast("long")
-    share = F.struct("source_no", first.alias("first"), count.alias("count"))
-    bundles = quotas.groupBy(F.floor(F.col("source_no") / _BUNDLE_SOURCES).alias("bundle")).agg(
-        _filled(F.sort_array(F.collect_list(share))), F.sum(count).alias("n_items")
-    )
-    roots = with_total_before(bundles, ["bundle"], "first_item", F.col("n_items"))
-    nodes = roots.withColumns({"shard": F.lit(0), "width": F.lit(n_shards)})
+    nodes = _roots(quotas).withColumns({"shard": F.lit(0), "width": F.lit(n_shards)})
     for level in range((n_shards - 1).bit_length()):
         if level % _LEVELS_PER_TASK == 0:
-            nodes = nodes.repartition(shuffle_partitions(nodes), "first_item", "shard")
-        nodes = _children(nodes, n_shards, seed)
-    return nodes.select("shard", F.inline("shares"))
+            nodes = nodes.repartition(shuffle_partitions(nodes), "bundle", "shard")
+        nodes = _children(nodes, seed)
+    return nodes.select("shard", F.inline("shares")).where(F.col("source_no") >= 0)
+
+
+def _roots(quotas: DataFrame) -> DataFrame:
+    """Each bundle's ``shares``: the branches beside its path, numbered below 0, then sources."""
+
+    def shares(source_no: Column, order: str) -> Column:
+        first, count = F.lit(0).cast("long").alias("first"), F.col("count").cast("long")
+        share = F.struct(source_no.cast("long").alias("source_no"), first, count.alias("count"))
+        return F.sort_array(F.collect_list(F.struct(order, share.alias("share"))))["share"]
+
+    source_no, branch = F.col("source_no"), F.col("branch")
+    bundle = F.floor(source_no / _BUNDLE_SOURCES) + 2**_BUNDLE_DEPTH
+    counts = quotas.select(source_no, bundle.alias("bundle"), F.col("quota").alias("count"))
+    bundles = counts.groupBy("bundle").agg(
+        shares(source_no, "source_no").alias("own"), F.sum("count").alias("n_items")
+    )
+    path = F.array(*(F.shiftright("bundle", height) for height in range(_BUNDLE_DEPTH)))
+    paths = bundles.select("bundle", "n_items", F.explode(path).alias("branch"))
+    branches = paths.groupBy("branch").agg(F.sum("n_items").alias("count"))
+    beside = paths.select("bundle", branch.bitwiseXOR(1).alias("branch")).join(branches, "branch")
+    passed = beside.groupBy("bundle").agg(shares(-branch, "branch").alias("passed"))
+    both = F.ifnull(F.concat("passed", "own"), "own")
+    return bundles.join(passed, "bundle", "left").select("bundle", _filled(both))
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:
@@ -73,29 +95,32 @@ def hypergeometric(population: Column, marked: Column, draws: Column, key: Colum
     return F.aggregate(F.sequence(lowest, highest), start, step)["best"]["outcome"]
 
 
-def _children(nodes: DataFrame, n_shards: int, seed: int) -> DataFrame:
+def _children(nodes: DataFrame, seed: int) -> DataFrame:
     """Split each node, which covers ``width`` shards from ``shard`` on. Leaves pass through."""
     shard, width, shares = F.col("shard"), F.col("width"), F.col("shares")
     half = F.shiftright(width, 1)
     total = F.aggregate(shares["count"], F.lit(0).cast("long"), lambda so_far, n: so_far + n)
 
-    def room_for(n_items: Column) -> Column:
-        """What the left half gets of so many items, dealt to all shards in turn."""
-        last_round = F.least(F.greatest(n_items % n_shards - shard, F.lit(0)), half)
-        return F.call_function("div", n_items, F.lit(n_shards)) * half + last_round
-
     def urn(items: Column, wanted: Column, drawn: Column) -> Column:
         return F.struct(items.alias("items"), wanted.alias("wanted"), drawn.alias("drawn"))
 
     def draw(before: Column, share: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), shard, width, share["source_no"])
-        outcome = hypergeometric(before["items"], share["count"], before["wanted"], key)
-        items = before["items"] - share["count"]
+        number, count, wanted = share["source_no"], share["count"], before["wanted"]
+        items = before["items"] - count
+        # At a fork it is always the even branch that is drawn for, and the odd one gets the rest.
+        key = F.when(number < 0, -F.shiftright(-number, 1)).otherwise(number)
+        is_odd_branch = number % 2 == -1
+        marked = F.when(is_odd_branch, items).otherwise(count)
+        drawn = hypergeometric(
+            before["items"], marked, wanted, F.xxhash64(F.lit(seed), shard, width, key)
+        )
+
+        def after(n: Column) -> Column:
+            own = F.when(is_odd_branch, wanted - n).otherwise(n)
+            return urn(items, wanted - own, F.array_append(before["drawn"], own))
+
         # An array of one element names the outcome, so that it is computed once.
-        return F.transform(
-            F.array(outcome),
-            lambda n: urn(items, before["wanted"] - n, F.array_append(before["drawn"], n)),
-        )[0]
+        return F.transform(F.array(drawn), after)[0]
 
     def left(share: Column, n: Column) -> Column:
         return share.withField("count", n)
@@ -106,14 +131,15 @@ def _children(nodes: DataFrame, n_shards: int, seed: int) -> DataFrame:
     def child(first_shard: Column, n_shards: Column, own: Column) -> Column:
         return F.struct(first_shard.alias("shard"), n_shards.alias("width"), _filled(own))
 
-    room = room_for(F.col("first_item") + F.col("n_items")) - room_for(F.col("first_item"))
+    room = F.call_function("div", total, width) * half + F.least(total % width, half)
     full = urn(total, room, F.array().cast("array<long>"))
     decided = nodes.withColumn("drawn", F.aggregate(shares, full, draw)["drawn"])
     halves = F.array(
         child(shard, half, F.zip_with(shares, "drawn", left)),
         child(shard + half, width - half, F.zip_with(shares, "drawn", right)),
     )
-    return decided.select("first_item", "n_items", F.inline(halves)).where(width > 0)
+    with_sources = F.filter(halves, lambda own: F.array_max(own["shares"]["source_no"]) >= 0)
+    return decided.select("bundle", F.inline(with_sources))
 
 
 def _filled(shares: Column) -> Column:

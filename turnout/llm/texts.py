@@ -36,9 +36,9 @@ def utf8() -> Column:
     return F.ifnull("text", F.lit("")).cast("binary")
 
 
-def word_count() -> Column:
-    """The number of words in ``text``; 0 for null."""
-    return F.ifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def word_count(text: str = "text") -> Column:
+    """The number of words in a column of texts; 0 for null."""
+    return F.ifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> list[slice]:
