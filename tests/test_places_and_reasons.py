@@ -36,7 +36,8 @@ def test_clinics_are_placed_by_name_on_their_own_sites_list(spark, tmp_path):
         locations=list(enumerate(names)),
         location_coords=[
             listed("NORTH ", "Main ", 1.0, 2.0), listed("North", "main", 1.0, 2.0),
-            listed("North", "other", 9.0), listed("South", "other", 3.0), listed("South", None, 3.0),
+            listed("North", "other", 9.0),
+            listed("South", "other", 3.0), listed("South", None, 3.0),
             listed("West", "main", 4.0, 5.0), listed("West", "main", 6.0, None),
             listed(" East", "main", 7.0), listed("Cafe", "main", 7.0), listed(None, "main", 8.0),
         ],

@@ -21,7 +21,7 @@ from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize
 from turnout.study import DEFAULT_STUDY, Study
 
-# Per feature: the column that it is read from, the spellings of each code, and the code of the rest.
+# Per feature: its source column, the spellings of each code, and the code of the rest.
 _CATEGORIES = {
     "ethnicity": ("pat_ethnicity", {1: rules.HISPANIC_ETHNICITIES}, 0),
     "race": ("pat_race", rules.RACE_CODES, rules.OTHER_CATEGORY),

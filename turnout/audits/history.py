@@ -16,9 +16,9 @@ def tied_last_outcomes(
 ) -> DataFrame:
     """Appointments whose ``last_appt_*`` features were decided by nothing but the order of ids.
 
-    Those features come from the patient's latest earlier appointment. Where ``n_tied`` of them share
-    that instant, ``tied_at``, and their labels differ, the one with the largest id is taken. That
-    is ``chosen_appt_id``; ``chosen_no_show`` is its label and ``n_tied_no_shows`` counts them all.
+    Those features come from the patient's latest earlier appointment. Where ``n_tied`` share that
+    instant, ``tied_at``, and their labels differ, the one with the largest id is taken. That is
+    ``chosen_appt_id``; ``chosen_no_show`` is its label and ``n_tied_no_shows`` counts them all.
     """
     rows = patient_appointments(Warehouse(spark, source)["appointments"], study)
     labels = F.struct(*LABELS)

@@ -19,10 +19,10 @@ def clinic_position_check(
 ) -> DataFrame:
     """How near each position listed for a clinic lies to its patients, to choose the right one.
 
-    Every position under the clinic's name gets a row, whatever its site tag: ``in_use`` says whether
-    it is on the study's own list, and another site's may fill a gap in that. ``median_miles`` is
-    over the ``n_appointments`` of live patients with a placed home ZIP, from the ZIP's nearest
-    position. ``closest`` marks the clinic's lowest. A position that is not a place gets no row.
+    Every position under the clinic's name gets a row, whatever its site tag: ``in_use`` says if it
+    is on the study's own list, and another site's may fill a gap in that. ``median_miles`` is over
+    the ``n_appointments`` of live patients with a placed home ZIP, from the ZIP's nearest position.
+    ``closest`` marks the clinic's lowest. A position that is not a place gets no row.
 
     Appointments are counted per clinic and ZIP first, so each distance is worked out once.
     """

@@ -32,7 +32,8 @@ misses AS (
 )
 SELECT
     origin, code_set, code, condition_name,
-    ['spaces', 'missing_dot', 'extra_zeros', 'several_codes', 'other_code_set'][repair_no] AS repair,
+    ['spaces', 'missing_dot', 'extra_zeros', 'several_codes', 'other_code_set'][repair_no]
+        AS repair,
     count(*) AS n_patients,
     count(*) - count(flagged) AS n_unflagged
 FROM misses

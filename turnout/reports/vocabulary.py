@@ -44,8 +44,8 @@ def reason_rule_gaps(
     """The reasons that no rule classifies, and which of them differ enough to deserve one.
 
     The feature table cannot tell these appointments apart by their reason. ``rate_low`` and
-    ``rate_high`` are the Wilson 95% interval of a reason's no-show rate. ``stands_out`` is 1 if that
-    lies above the rate of all unclassified appointments, -1 if below, and else 0.
+    ``rate_high`` are the Wilson 95% interval of a reason's no-show rate. ``stands_out`` is 1 if
+    that lies above the rate of all unclassified appointments, -1 if below, and else 0.
     """
     classified = F.greatest(*reason_columns().values()).alias("classified")
     columns = [fold("appt_reason").alias("reason"), classified, "appt_no_show"]
