@@ -1,11 +1,14 @@
 """Cross-parsing against a plain substring search, and on made-up languages."""
 
+import math
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.builders import by_key
+from tests.builders import by_key, frame
+from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, prose
 from turnout.llm.language_id import (
     STRETCH_BYTES,
@@ -18,6 +21,16 @@ from turnout.llm.language_id import (
 SYLLABLES = {"north": "ka ru mi to ne", "south": "ka ri mu ta no", "east": "да ни ко ру"}
 
 
+def specimen_table(spark, **specimens):
+    """The specimens, with populations that fall in this order."""
+    rows = [(lang, -n, text) for n, (lang, text) in enumerate(specimens.items())]
+    return frame(spark, "lang string, population long, specimen binary", rows)
+
+
+def lengths(specimens):
+    return {row.lang: len(row.specimen) for row in specimens.collect()}
+
+
 def plain_phrases(text, specimen):
     phrases = start = 0
     while start < len(text):
@@ -52,7 +65,7 @@ def test_held_out_texts_and_odd_rows(spark):
     specimens = learn_specimens(
         documents(spark, rows[:120] + unusable, "lang string"), sample_rows=30, specimen_bytes=3_000
     )
-    assert {lang: len(text) for lang, text in specimens.items()} == dict.fromkeys(SYLLABLES, 3_000)
+    assert lengths(specimens) == dict.fromkeys(SYLLABLES, 3_000)
 
     late_turn = prose(chance, 30_000, SYLLABLES["north"])
     late_turn += prose(chance, 90_000, SYLLABLES["south"])
@@ -65,22 +78,45 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(row.score == 0 if row.lang == "und" else 0 < row.score < 1 for row in found.values())
 
 
+@pytest.mark.parametrize("group_bytes", [25_000, 2**21], ids=["in groups", "all at once"])
+def test_two_hundred_languages_equal_a_plain_search(spark, group_bytes):
+    chance, syllables = random.Random(4), [a + b for a in "kmnprst" for b in "aeiou"]
+    languages = {f"l{n}": " ".join(chance.sample(syllables, 5)) for n in range(200)}
+    specimens = {lang: f" {prose(chance, 60, own)} ".encode() for lang, own in languages.items()}
+    texts = [prose(chance, 12, own) for own in chance.sample(list(languages.values()), 50)]
+
+    def plain_decision(text):
+        bits = {
+            lang: plain_phrases(text, own) * math.log2(len(own) + 2) / len(text)
+            for lang, own in specimens.items()
+        }
+        best, runner_up, *_ = sorted(bits, key=bits.get)
+        return best, 1 - bits[best] / bits[runner_up], bits[best]
+
+    docs = documents(spark, list(enumerate(texts)))
+    found = identify_languages(docs, specimen_table(spark, **specimens), group_bytes)
+    expected = [(n, *plain_decision(f" {text} ".encode()), "extra") for n, text in enumerate(texts)]
+    columns = "doc_id", "lang_pred", "score", "bits_per_byte", "`a.b`"
+    assert_same_rows(found.select(*columns).collect(), expected)
+
+
 def test_more_languages_do_not_shrink_the_specimens(spark):
     chance = random.Random(3)
     rows = [(n, prose(chance, 15_000), f"language {n}") for n in range(10)]
     specimens = learn_specimens(documents(spark, rows, "lang string"))
-    assert [len(text) for text in specimens.values()] == [64 * 1024] * 10
+    assert list(lengths(specimens).values()) == [64 * 1024] * 10
 
 
-def test_ties_go_to_the_first_language_and_repeated_rows_agree(spark):
+def test_ties_go_to_the_commoner_language_and_repeated_rows_agree(spark):
     docs = documents(spark, [(1, "same"), (1, "same")])
-    tied = identify_languages(docs, {"b": b" same ", "a": b" same "})
+    tied = identify_languages(docs, specimen_table(spark, b=b" same ", a=b" same "))
     assert tied.select("lang_pred", "score").collect() == [("b", 0.0)] * 2
-    assert identify_languages(docs, {"a": b" other "}).first().score == 1.0
+    assert identify_languages(docs, specimen_table(spark, a=b" other ")).first().score == 1.0
 
 
 def test_empty_tables(spark):
     nothing = documents(spark, [], "lang string")
-    assert learn_specimens(nothing) == {}
-    assert identify_languages(nothing, {"a": b" a "}).isEmpty()
-    assert identify_languages(documents(spark, [(1, "text")]), {}).first().lang_pred == "und"
+    unlearned = learn_specimens(nothing)
+    assert unlearned.isEmpty()
+    assert identify_languages(nothing, specimen_table(spark, a=b" a ")).isEmpty()
+    assert identify_languages(documents(spark, [(1, "text")]), unlearned).first().lang_pred == "und"

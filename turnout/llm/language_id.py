@@ -4,18 +4,24 @@ The method is that of Ziv and Merhav, "A Measure of Relative Entropy between Ind
 (1993). A text is cut greedily into the longest phrases that occur in a language's specimen, found
 with the specimen's suffix automaton. The number of phrases, times the bits that it takes to point
 into the specimen, per byte of text, estimates the cross-entropy. The lowest wins.
+
+Automata are built in tasks and travel as lists of moves. A worker unfolds one at a time into a
+table. Languages are scored in groups of bounded size, so there can be any number of them.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.llm.rows import sample_per_label
-from turnout.llm.texts import CharacterMap, map_texts, with_fields
-from turnout.sources.scratch import release
+from turnout.llm.texts import CharacterMap, map_texts
+from turnout.operators.sequences import with_total_before
+from turnout.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 
@@ -32,9 +38,22 @@ _LETTERS = CharacterMap(lambda c: c.lower() if unicodedata.category(c)[0] in "LM
 # The columns of an automaton for padding and for bytes that its specimen lacks.
 _PADDING, _FOREIGN = 0, 1
 
-# The column of each byte, and for each state and column twice the next state's first cell, plus
-# one if a new phrase starts there.
-Automaton = tuple[np.ndarray, np.ndarray]
+# An automaton is unfolded once for this much text.
+_PIECE_BYTES = 4 * 1024**2
+
+# The languages that have needed the fewest bits so far; ``rank`` breaks ties.
+_LEADERS = "array<struct<bits_per_byte: double, rank: long, lang: string>>"
+
+
+class Automaton(NamedTuple):
+    """Per state its number of moves, and per move its byte and its 32-bit target.
+
+    A specimen of n bytes gives at most 2n + 1 states and 3n moves, or about 17n bytes.
+    """
+
+    degrees: bytes
+    labels: bytes
+    targets: bytes
 
 
 def letters_of(text: bytes) -> bytes:
@@ -45,15 +64,15 @@ def letters_of(text: bytes) -> bytes:
 
 def learn_specimens(
     labelled: DataFrame, sample_rows: int = 1_000, specimen_bytes: int = 64 * 1024
-) -> dict[str, bytes]:
-    """A specimen for each ``lang`` from ``text``, the most common language first.
+) -> DataFrame:
+    """For each ``lang``, a ``specimen`` of its ``text`` and an estimated ``population``.
 
     Rows without a language or without letters are ignored, and repeated passages count once.
 
     Args:
         sample_rows: The most texts per language to take passages from.
         specimen_bytes: The most bytes of those texts that each language is learned from, however
-            many languages there are. Each automaton takes some 300 times as much in every task.
+            many languages there are. The table of one automaton takes some 300 times as much.
     """
     lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
     sample = sample_per_label(lettered, "text", F.col("lang"), sample_rows)
@@ -72,62 +91,115 @@ def learn_specimens(
     size = F.length("passage") + 1
     shuffled = Window.partitionBy("label").orderBy("n_labels", F.xxhash64("passage"), "passage")
     placed = passages.withColumn("offset", F.sum(size).over(shuffled) - size)
-    chosen = placed.where(F.col("offset") < specimen_bytes).collect()
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "passage")))["passage"]
+    chosen = placed.where(F.col("offset") < specimen_bytes).groupBy("label", "population")
+    spaced = F.concat_ws(" ", F.lit(""), in_order.cast("array<string>"), F.lit("")).cast("binary")
+    specimens = chosen.agg(F.substring(spaced, 1, specimen_bytes).alias("specimen"))
+    specimens = materialize(specimens.withColumnRenamed("label", "lang"), "specimens")
     release(sample)
+    return specimens
 
-    parts: dict[str, list[bytes]] = {}
-    for row in sorted(chosen, key=lambda row: (-row.population, row.label, row.offset)):
-        parts.setdefault(row.label, [b""]).append(row.passage)
-    return {lang: b" ".join([*own, b""])[:specimen_bytes] for lang, own in parts.items()}
 
-
-def identify_languages(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, specimens: DataFrame, group_bytes: int = 2 * 1024**2
+) -> DataFrame:
     """Add ``lang_pred``, its cross-entropy ``bits_per_byte``, and a ``score`` from 0 to 1.
 
     The score is the share of bits saved against the next best language, or 1 if there is none. A
-    tie goes to the language listed first. A text that is null or has no letter is ``und`` with the
-    score 0, and so is every text if there are no specimens. Each row is assessed on its whole
-    ``text`` alone, however long, so repeated rows agree and other columns may be null. Columns with
-    the three names are replaced, and no rows give no rows.
+    tie goes to the larger population, then to the first name. A text that is null or has no letter
+    is ``und`` with the score 0, and so is every text if there are no specimens. Each row is
+    assessed on its whole ``text`` alone, however long, so repeated rows agree and other columns may
+    be null. Columns with the three names are replaced, and no rows give no rows.
+
+    Args:
+        specimens: As ``learn_specimens`` returns them.
+        group_bytes: The automata of this much specimen, and of one more, are broadcast together.
+            Each further group costs a pass that stores the rows. It never affects the result.
     """
-    languages = list(specimens)
-    phrase_bits = np.log2([len(specimen) + 2 for specimen in specimens.values()])
-    context = docs.sparkSession.sparkContext
-    automata = context.broadcast([build_automaton(text) for text in specimens.values()])
-
-    def decision(bits: np.ndarray, n_bytes: int) -> tuple[str, float, float | None]:
-        if not (n_bytes and languages):
-            return UNDETERMINED, 0.0, None
-        best, runner_up = [*sorted(bits), np.inf][:2]
-        return languages[bits.argmin()], 1 - best / runner_up, best / n_bytes
-
-    def identify(texts: list[bytes]) -> list[tuple]:
+    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEADERS).alias("leaders"))
+    shared, stored = None, []
+    for group in _groups(specimens, group_bytes):
+        if shared:
+            rows = materialize(rows, "leaders")
+            release(*stored)
+            shared.destroy()
+            stored = [rows]
+        shared = docs.sparkSession.sparkContext.broadcast(group)
+        rivals = F.concat("leaders", _leaders(shared))
+        rows = rows.withColumn("leaders", F.slice(F.sort_array(rivals), 1, 2))
+
+    best, runner_up = (F.get("leaders", place) for place in (0, 1))
+    bits = best["bits_per_byte"]
+    saved = 1 - bits / F.ifnull(runner_up["bits_per_byte"], F.lit(np.inf))
+    row = (
+        F.col("row")
+        .withField("lang_pred", F.ifnull(best["lang"], F.lit(UNDETERMINED)))
+        .withField("score", F.ifnull(saved, F.lit(0.0)))
+        .withField("bits_per_byte", bits)
+    )
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _groups(specimens: DataFrame, group_bytes: int) -> Iterator[list[tuple]]:
+    """Group by group, each language's rank, name, bits per phrase and automaton."""
+    sizes = specimens.select("lang", "population", (F.length("specimen") + 1).alias("size"))
+    ranks = with_total_before(sizes, [F.desc("population"), "lang"], "rank", F.col("size"))
+    ranks = materialize(ranks.withColumn("group", F.floor(F.col("rank") / group_bytes)), "ranks")
+    automaton = map_texts(
+        lambda own: list(map(build_automaton, own)),
+        ", ".join(f"{field} binary" for field in Automaton._fields),
+        F.col("specimen"),
+    )
+    n_tasks = specimens.sparkSession.sparkContext.defaultParallelism
+    for (number,) in sorted(ranks.select("group").distinct().collect()):
+        group = specimens.join(ranks.where(F.col("group") == number), "lang").repartition(n_tasks)
+        built = group.select("rank", "lang", F.log2(F.col("size") + 1), automaton).collect()
+        # Workers can unpickle plain tuples without this package.
+        yield [(*language, tuple(moves)) for *language, moves in built]
+
+
+def _leaders(group: Broadcast) -> Column:
+    """The two best of a group of languages for the text of ``row``; none if it has no letter."""
+
+    def identify(texts: list[bytes]) -> list[list[tuple]]:
+        ranks, names, phrase_bits, automata = zip(*group.value)
         letters = [letters_of(text) for text in texts]
-        bits = count_phrases(letters, automata.value) * phrase_bits
-        return [decision(own, len(text)) for own, text in zip(bits, letters)]
+        bits = count_phrases(letters, automata) * phrase_bits
+        return [
+            sorted(zip((own / len(text)).tolist(), ranks, names))[:2] if text else []
+            for own, text in zip(bits, letters)
+        ]
 
-    found = map_texts(identify, "lang_pred string, score double, bits_per_byte double")
-    return with_fields(docs, found, "lang_pred", "score", "bits_per_byte")
+    text = F.ifnull("row.text", F.lit("")).cast("binary")
+    return map_texts(identify, _LEADERS, text, _PIECE_BYTES)
 
 
 def build_automaton(specimen: bytes) -> Automaton:
-    """The specimen's suffix automaton as a dense table that starts over where a match ends."""
-    alphabet = sorted(set(specimen) - {0})
-    width = len(alphabet) + 2
+    """The suffix automaton of a specimen, whose zero bytes are ignored."""
+    moves = _suffix_automaton(specimen.replace(b"\0", b""))
+    targets = np.array([target for own in moves for target in own.values()], "<i4")
+    return Automaton(bytes(map(len, moves)), b"".join(map(bytes, moves)), targets.tobytes())
+
+
+def _unfolded(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
+    """The column of each byte, and a dense table that starts over where a match ends.
+
+    A cell holds twice the next state's first cell, plus one if a new phrase starts there.
+    """
+    degrees, labels, targets = map(np.frombuffer, automaton, (np.uint8, np.uint8, "<i4"))
+    n_letters = int(degrees[0])
+    width = n_letters + 2
     column_of = np.full(256, _FOREIGN, np.int32)
-    column_of[[0, *alphabet]] = [_PADDING, *range(2, width)]
-
-    moves = _suffix_automaton(column_of[list(specimen)].tolist())
-    restart = [2 * width * moves[0].get(column, 0) + 1 for column in range(width)]
-    table = np.tile(np.array(restart, np.int32), (len(moves), 1))
-    for state, own in enumerate(moves[1:], start=1):
-        for column, target in own.items():
-            table[state, column] = 2 * width * target
-    table[:, _PADDING] = 0
+    column_of[[0, *labels[:n_letters]]] = [_PADDING, *range(2, width)]
+
+    restart = np.append([0, 1], 2 * width * targets[:n_letters] + 1).astype(np.int32)
+    table = np.tile(restart, (len(degrees), 1))
+    table[np.repeat(np.arange(len(degrees)), degrees), column_of[labels]] = 2 * width * targets
+    table[0] = restart
     return column_of, table.ravel()
 
 
-def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
+def count_phrases(texts: list[bytes], automata: Sequence[Automaton]) -> np.ndarray:
     """The number of phrases of each text under each automaton. A foreign byte is a phrase."""
     n_stretches = [-(-len(text) // STRETCH_BYTES) for text in texts]
     padded = b"".join(text.ljust(n * STRETCH_BYTES, b"\0") for text, n in zip(texts, n_stretches))
@@ -136,7 +208,7 @@ def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
     continues = np.diff(owner, prepend=-1) == 0
 
     counts = np.zeros((len(texts), len(automata)))
-    for number, (column_of, table) in enumerate(automata):
+    for number, (column_of, table) in enumerate(map(_unfolded, automata)):
         phrases = _phrases_per_stretch(table, column_of.take(steps), continues)
         counts[:, number] = np.bincount(owner, phrases, len(texts))
     return counts
@@ -168,7 +240,7 @@ def _parse(cell_at: Callable, steps: Iterable, state: np.ndarray | int) -> tuple
     return phrases, state
 
 
-def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+def _suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
     """The moves of the smallest automaton whose paths from state 0 are the substrings."""
     moves: list[dict[int, int]] = [{}]
     longest, suffix, whole = [0], [-1], 0
