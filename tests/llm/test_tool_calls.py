@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from hypothesis import given
@@ -48,6 +49,16 @@ def clock(call_id, *needs):
     return call_id, "clock", None, list(needs)
 
 
+def read_in_order(records):
+    """The messages and the problems of each conversation, over all its records."""
+    whole = defaultdict(lambda: ([], []))
+    for record in sorted(records.collect(), key=lambda record: record.part):
+        messages, problems = whole[record.conv_id]
+        messages += json.loads(record.json)["messages"]
+        problems += record.problems
+    return whole
+
+
 @pytest.mark.parametrize(
     ("arguments", "expected"),
     [
@@ -109,7 +120,7 @@ def test_a_conversation_in_canonical_form(spark):
         '{"content":"Take a coat.","role":"assistant"}]}'
     )
     records = format_conversations(chat(spark, rows), SCHEMAS).collect()
-    assert records == [(1, 0, 0, expected, 5, 2, [], True)]
+    assert records == [(1, 0, expected, 5, 2, [], True)]
 
 
 @pytest.mark.usefixtures("cluster_plans")
@@ -151,29 +162,76 @@ def test_long_conversations_are_cut_into_records_and_links_reach_across(spark):
     rows = [calls(1, turn, clock(f"c{turn}", *[f"c{turn - 1}"][:turn])) for turn in range(50)]
     rows += [answers(1, 99 - turn, f"c{turn}", str(turn)) for turn in range(50)]
     rows += [says(2, 0, "user", f"variant {n}") for n in range(200)]
-    records = format_conversations(chat(spark, rows), SCHEMAS, record_turns=20)
-    records = records.orderBy("conv_id", "part", "piece").collect()
+    records = format_conversations(chat(spark, rows), SCHEMAS, record_rows=20)
+    records = records.orderBy("conv_id", "part").collect()
     assert all(record.valid and 0 < record.n_messages <= 40 for record in records)
     messages = [message for record in records for message in json.loads(record.json)["messages"]]
     assert [message["content"] for message in messages[1:100:2]] == list(map(str, range(50)))
     assert len(messages) == len(rows)
 
 
-def test_links_within_a_task_equal_those_across_tasks(spark):
+@pytest.mark.usefixtures("cluster_plans")
+def test_records_read_in_order_equal_the_uncut_conversation(spark):
     chance, ids = random.Random(3), ["a", "b", "c", "d", None]
 
     def message(conv_id):
-        turn = chance.randrange(5) if conv_id % 10 else None
+        turn = chance.choice([None, -1, 0, 1, 4_096, 10**15])
         if chance.random() < 0.5:
             return answers(conv_id, turn, chance.choice(ids), chance.choice(["x", "y", None]))
         listed = [clock(*chance.choices(ids, k=chance.randint(1, 3))) for _ in range(3)]
         return calls(conv_id, turn, *chance.sample([*listed, None], chance.randrange(4)))
 
     rows = [message(conv_id) for conv_id in range(300) for _ in range(chance.randint(1, 9))]
-    late = [says(conv_id, 1_000, "user", "One more thing.") for conv_id in range(300)]
-    short = format_conversations(chat(spark, rows), SCHEMAS, record_turns=20)
-    long = format_conversations(chat(spark, rows + late), SCHEMAS, record_turns=20)
-    assert_same_rows([row for row in long.collect() if not row.part], short.collect())
+    rows += [message(None) for _ in range(700)]
+    uncut = format_conversations(chat(spark, rows), SCHEMAS)
+    cut = format_conversations(chat(spark, rows), SCHEMAS, record_rows=2)
+    assert uncut.count() == 301
+    assert read_in_order(cut) == read_in_order(uncut)
+
+
+def plain_messages(rows):
+    """One conversation with different turns and call ids, linked by searching its rows."""
+    left, written = sorted(rows, key=lambda row: row[1]), []
+    while left:
+        _, _, role, text, listed, answered = left.pop(0)
+        written.append({"role": role, "content": text})
+        if role == "tool":
+            written[-1]["tool_call_id"] = answered
+        message, waiting = written[-1], {call[0]: set(call[3]) for call in listed or ()}
+        while waiting:
+            ready = next(one for one, needs in waiting.items() if needs.isdisjoint(waiting))
+            del waiting[ready]
+            call = {"id": ready, "name": "clock", "arguments": {}}
+            message.setdefault("tool_calls", []).append(call)
+            result = min((row for row in rows if row[5] == ready), default=None)
+            if result in left:
+                left.remove(result)
+                written.append({"role": "tool", "tool_call_id": ready, "content": result[3]})
+    return written
+
+
+def test_conversations_equal_a_plain_search(spark):
+    chance = random.Random(4)
+
+    def conversation(conv_id):
+        turns, ids = chance.sample(range(10**6), 12), [f"c{n}" for n in range(9)]
+        made = [clock(one, *chance.sample(ids[:n], min(n, 2))) for n, one in enumerate(ids)]
+        chance.shuffle(made)
+        rows = [calls(conv_id, turns[n], *made[n::3]) for n in range(3)]
+        rows += [answers(conv_id, turn, chance.choice(ids), str(turn)) for turn in turns[3:11]]
+        return [*rows, says(conv_id, turns[11], "user", "Well?")]
+
+    chats = [conversation(conv_id) for conv_id in range(100)]
+    found = read_in_order(format_conversations(chat(spark, sum(chats, [])), SCHEMAS))
+    assert [found[conv_id][0] for conv_id in range(100)] == list(map(plain_messages, chats))
+
+
+def test_deep_arguments_are_not_called_malformed_and_can_be_allowed(spark):
+    deep = ("a", "clock", "[" * 200 + "]" * 200, None)
+    rows = chat(spark, [calls(1, 0, deep), answers(1, 1, "a")])
+    refused = format_conversations(rows, SCHEMAS).first()
+    assert refused.problems == ['turn 0: call "a" has arguments that nest too deeply']
+    assert format_conversations(rows, SCHEMAS, max_depth=200).first().valid
 
 
 def test_short_conversations_are_shuffled_once(spark, capsys):
@@ -184,8 +242,8 @@ def test_short_conversations_are_shuffled_once(spark, capsys):
 
 def test_a_row_repeated_beyond_a_record_counts_once(spark):
     rows = [calls(1, 0, clock("a")), *[answers(1, 1, "a")] * 500, says(2, 0, "user", "Hi")]
-    records = format_conversations(chat(spark, rows), SCHEMAS, record_turns=20)
-    found = records.select("conv_id", "piece", "n_messages", "valid").collect()
+    records = format_conversations(chat(spark, rows), SCHEMAS, record_rows=20)
+    found = records.select("conv_id", "part", "n_messages", "valid").collect()
     assert_same_rows(found, [(1, 0, 2, True), (2, 0, 1, True)])
 
 

@@ -28,8 +28,11 @@ _KEYWORDS = {
     "additionalProperties",
 }
 
-# Arguments that nest deeper are refused, so that neither this code nor a consumer's overflows.
-_MAX_DEPTH = 100
+MAX_DEPTH = 100
+
+
+class NestedTooDeeply(ValueError):
+    """JSON that may be well-formed, but could overflow the stack of this code or a consumer's."""
 
 
 def canonical_json(value: Any) -> str:
@@ -37,22 +40,23 @@ def canonical_json(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def parse_arguments(text: str) -> Any:
+def parse_arguments(text: str, max_depth: int = MAX_DEPTH) -> Any:
     """Parse JSON, reading whole numbers such as 1.0 as integers.
 
     Raises:
-        ValueError: Also for repeated keys, infinite numbers, lone surrogates and deep nesting.
+        ValueError: Also for repeated keys, infinite numbers and lone surrogates.
+        NestedTooDeeply: For more than ``max_depth`` levels, or more than Python can parse.
     """
     try:
         value = json.loads(text, object_pairs_hook=_object, parse_float=_real, parse_constant=_real)
     except RecursionError as error:
-        raise ValueError("nested too deeply") from error
+        raise NestedTooDeeply from error
     level = [value]
-    for _ in range(_MAX_DEPTH):
+    for _ in range(max_depth):
         if not (level := [inner for outer in level for inner in _contents(outer)]):
             canonical_json(value).encode()
             return value
-    raise ValueError("nested too deeply")
+    raise NestedTooDeeply
 
 
 def check_schema(schema: Schema) -> None:

@@ -1,6 +1,6 @@
 """Chat formatting: linking tool calls to their results, and writing canonical JSON.
 
-A conversation is written in records of a bounded number of turns, so no task has to hold a long
+A conversation is written in records of a bounded number of rows, so no task has to hold a long
 one. Most fit into one record: their messages are shuffled once, and calls and results are
 hash-joined in the task that writes it. Those of longer conversations are hash-joined across tasks,
 each side reduced to the first with its identifier so that none can skew the join. Both joins give
@@ -10,21 +10,28 @@ the same links.
 import base64
 import heapq
 import json
+import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.numbers import or_zero
 from turnout.llm.texts import map_texts
 from turnout.llm.tool_arguments import (
+    MAX_DEPTH,
+    NestedTooDeeply,
     Schema,
     canonical_json,
     check_schema,
     parse_arguments,
     violations,
 )
-from turnout.sources.scratch import materialize, release
+from turnout.operators.sequences import with_preceding
+from turnout.operators.skew import SkewedKey
+from turnout.sources.scratch import materialize, materialize_last, release
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
@@ -35,9 +42,15 @@ _CONTENT = ("role", "text", "tool_calls", "tool_call_id")
 # The entries about one message, by kind.
 Facts = defaultdict[str, list[dict]]
 
+# From a tool's name and a call's arguments to their parsed value and what is wrong with them.
+Checker = Callable[[str | None, str], tuple[object, list[str]]]
+
 
 def format_conversations(
-    messages: DataFrame, schemas: Mapping[str, Schema], record_turns: int = 4_096
+    messages: DataFrame,
+    schemas: Mapping[str, Schema],
+    record_rows: int = 4_096,
+    max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """Serialise conversations with every call validated and followed by its result.
 
@@ -46,33 +59,33 @@ def format_conversations(
     or a result without a call stays in place and is named in ``problems``.
 
     Repeated rows count once, and different rows with one turn are ordered by a hash. Null is a
-    ``conv_id`` like any other, null turns form a record of their own, null arguments are ``{}``,
-    and other nulls are written as such. Texts are written whole, whether empty or very long. Other
-    columns are ignored, and no rows give no rows.
+    ``conv_id`` like any other, null turns come first, null arguments are ``{}``, and other nulls
+    are written as such. Texts are written whole, whether empty or very long. Other columns are
+    ignored, and no rows give no rows.
 
     Args:
-        messages: ``conv_id``, ``turn``, ``role`` and ``text``; optionally ``tool_calls``, of the
-            type ``TOOL_CALLS``, and on results, whose role is ``tool``, a ``tool_call_id``.
+        messages: ``conv_id``, a numeric ``turn``, ``role`` and ``text``; optionally ``tool_calls``,
+            of the type ``TOOL_CALLS``, and on results, whose role is ``tool``, a ``tool_call_id``.
         schemas: The JSON Schema of each tool's arguments.
-        record_turns: A record covers this many turn numbers, and about as many rows at most.
+        record_rows: A conversation is cut after every so many different rows. Read in order, its
+            records hold the same messages and problems whatever this is.
+        max_depth: Arguments with more levels stay text, and are named in ``problems``.
 
     Returns:
-        Per record: ``conv_id``; ``part`` and ``piece``, which are 0 unless the conversation needs
-        several records; ``json``, ``n_messages``, ``n_calls``, ``problems`` and ``valid``.
+        Per record: ``conv_id``; ``part``, which is 0 unless the conversation needs several;
+        ``json``, ``n_messages``, ``n_calls``, ``problems`` and ``valid``.
     """
     for schema in schemas.values():
         check_schema(schema)
+    check = partial(_checked, schemas=schemas, max_depth=max_depth)
     rows = _conformed(messages)
-    parts = rows.groupBy("chat", _part("turn", record_turns)).count()
-    chats = parts.groupBy("chat").agg(F.sum(F.ceil(F.col("count") / record_turns)).alias("records"))
-    long_chats = materialize(chats.where(F.col("records") > 1), "long-chats")
+    chats = rows.groupBy("chat").count()
+    long_chats = materialize(chats.where(F.col("count") > record_rows), "long-chats")
     if long_chats.isEmpty():
         release(long_chats)
-        return _single_records(rows, schemas, record_turns)
+        return _single_records(rows, check)
     short, long = (rows.join(long_chats, "chat", how) for how in ("anti", "semi"))
-    return _single_records(short, schemas, record_turns).union(
-        _divided_records(long, schemas, record_turns)
-    )
+    return _single_records(short, check).union(_divided_records(long, check, record_rows))
 
 
 def topological_order(needs: list[set[int]]) -> list[int]:
@@ -101,10 +114,6 @@ def _conformed(messages: DataFrame) -> DataFrame:
     return messages.withColumns(missing).select(chat, "turn", *_CONTENT)
 
 
-def _part(turn: str, record_turns: int) -> Column:
-    return F.floor(F.col(turn) / record_turns).alias("part")
-
-
 def _place() -> Column:
     """What orders a message in its conversation, and only its exact repeats share."""
     digest = F.unhex(F.md5(F.to_json(F.struct("turn", *_CONTENT)))).alias("digest")
@@ -120,40 +129,40 @@ def _entry(rows: DataFrame, kind: str, *fields: str) -> DataFrame:
     return rows.select("place", _line(kind, *fields).alias("entry"))
 
 
-def _single_records(rows: DataFrame, schemas: Mapping[str, Schema], record_turns: int) -> DataFrame:
+def _single_records(rows: DataFrame, check: Checker) -> DataFrame:
     """The records of conversations that need only one."""
     # Digests and JSON would swell the shuffle, so they are added after it.
     gathered = rows.repartition("chat").withColumn("place", _place())
     lines = F.array_join(F.collect_set(_line("message", *_CONTENT)), "\n").alias("text")
-    chats = gathered.groupBy("chat", _part("turn", record_turns)).agg(lines)
-    drafts = chats.select("chat.conv_id", "part", F.lit(0).cast("long").alias("piece"), "text")
-    return _written(drafts, schemas, linked=False)
+    chats = gathered.groupBy("chat").agg(lines)
+    drafts = chats.select("chat.conv_id", F.lit(0).cast("long").alias("part"), "text")
+    return _written(drafts, check, linked=False)
 
 
-def _divided_records(
-    rows: DataFrame, schemas: Mapping[str, Schema], record_turns: int
-) -> DataFrame:
+def _divided_records(rows: DataFrame, check: Checker, record_rows: int) -> DataFrame:
     """The records of conversations of any size, with links that reach from one to another."""
-    rows = materialize(rows.select(_place(), *_CONTENT), "messages")
+    rows = materialize_last(partial(_with_parts, rows, record_rows), "messages")
     entries = _entry(rows, "message", *_CONTENT)
     for links in _links(rows):
         entries = entries.union(links)
-
-    span = F.struct("place.conv_id", _part("place.turn", record_turns))
-    n_pieces = F.ceil(F.count_distinct("place") / record_turns).alias("n_pieces")
-    spans = rows.groupBy(span.alias("span")).agg(n_pieces)
-    crowded = materialize(spans.where(F.col("n_pieces") > 1), "crowded")
-    piece = F.pmod(F.xxhash64("place.digest"), F.ifnull("n_pieces", F.lit(1))).alias("piece")
-    placed = entries.withColumn("span", span).join(crowded, "span", "left")
     lines = F.array_join(F.collect_set("entry"), "\n").alias("text")
-    drafts = placed.groupBy("span", piece).agg(lines).select("span.*", "piece", "text")
-    return _written(drafts, schemas, linked=True)
+    return _written(entries.groupBy("place.conv_id", "place.part").agg(lines), check, linked=True)
 
 
-def _written(drafts: DataFrame, schemas: Mapping[str, Schema], linked: bool) -> DataFrame:
+def _with_parts(rows: DataFrame, record_rows: int) -> DataFrame:
+    """The different messages, with the ``part`` of the conversation added to their ``place``."""
+    placed = rows.select(_place(), *_CONTENT).select("place.*", *_CONTENT)
+    different = materialize(placed.distinct(), "messages")
+    chat = SkewedKey(different, "conv_id")
+    numbered = with_preceding(different, chat, ["turn", "digest"], "n_before", F.sum, F.lit(1))
+    part = F.floor(or_zero("n_before") / record_rows).alias("part")
+    return numbered.select(F.struct("conv_id", "turn", "digest", part).alias("place"), *_CONTENT)
+
+
+def _written(drafts: DataFrame, check: Checker, linked: bool) -> DataFrame:
     """Turn the entries in ``text`` into a record. ``linked`` says whether links are among them."""
-    written = map_texts(lambda texts: [_record(text, schemas, linked) for text in texts], _RECORD)
-    records = drafts.select("conv_id", "part", "piece", F.inline(written))
+    written = map_texts(lambda texts: [_record(text, check, linked) for text in texts], _RECORD)
+    records = drafts.select("conv_id", "part", F.inline(written))
     return records.withColumn("valid", F.size("problems") == 0)
 
 
@@ -163,6 +172,10 @@ def _links(rows: DataFrame) -> list[DataFrame]:
     def key(call_id: str) -> Column:
         return F.struct("place.conv_id", F.col(call_id).alias("id")).alias("key")
 
+    def earlier(one: str, other: str) -> Column:
+        """Whether one place has a lower turn than another. Within an array, null is lowest."""
+        return F.array(f"{one}.turn") < F.array(f"{other}.turn")
+
     listed = rows.select("place", F.posexplode("tool_calls").alias("index", "call"))
     first_call = F.min(F.struct("place", "index")).alias("call")
     calls = listed.where(F.isnotnull("call.id")).groupBy(key("call.id")).agg(first_call)
@@ -170,7 +183,7 @@ def _links(rows: DataFrame) -> list[DataFrame]:
     first_result = F.min(F.struct("place", "text")).alias("result")
     results = rows.where(F.col("role") == "tool").groupBy(key("tool_call_id")).agg(first_result)
 
-    too_early = F.ifnull(F.col("result.place.turn") < F.col("call.place.turn"), F.lit(False))
+    too_early = earlier("result.place", "call.place")
     linked = calls.hint("shuffle_hash").join(results, "key").where(~too_early)
     needs = listed.select("place", F.explode("call.depends_on").alias("need"))
     met = needs.select("place", "need", key("need")).join(calls, "key")
@@ -178,12 +191,12 @@ def _links(rows: DataFrame) -> list[DataFrame]:
         _entry(calls.select("call.*"), "owner", "index"),
         _entry(linked.select("call.*", "result.text"), "result", "index", "text"),
         _entry(linked.select("result.place"), "moved"),
-        _entry(met.where(F.col("call.place.turn") < F.col("place.turn")), "met", "need"),
+        _entry(met.where(earlier("call.place", "place")), "met", "need"),
     ]
 
 
-def _link_in_memory(ordered: list[tuple[int | None, Facts]]) -> None:
-    """Add the entries of ``_links`` to a whole conversation, whose turns are all null or none."""
+def _link_in_memory(ordered: list[tuple[float, Facts]]) -> None:
+    """Add the entries of ``_links`` to a whole conversation."""
 
     def calls_of(own: Facts) -> list[dict]:
         return [call or {} for call in own["message"][0].get("tool_calls", ())]
@@ -192,42 +205,44 @@ def _link_in_memory(ordered: list[tuple[int | None, Facts]]) -> None:
     for turn, own in ordered:
         for index, call in enumerate(calls_of(own)):
             if "id" in call and call["id"] not in owners:
-                owners[call["id"]] = turn or 0, own, index
+                owners[call["id"]] = turn, own, index
                 own["owner"].append({"index": index})
 
     unanswered = dict(owners)
     for turn, own in ordered:
         (row,) = own["message"]
         needs = owners.keys() & {n for call in calls_of(own) for n in call.get("depends_on", ())}
-        own["met"] = [{"need": need} for need in needs if owners[need][0] < (turn or 0)]
+        own["met"] = [{"need": need} for need in needs if owners[need][0] < turn]
         if row.get("role") == "tool" and row.get("tool_call_id") in unanswered:
             called_in, caller, index = unanswered.pop(row["tool_call_id"])
-            if called_in <= (turn or 0):
+            if called_in <= turn:
                 caller["result"].append({"index": index, "text": row.get("text")})
                 own["moved"].append({})
 
 
-def _record(lines: bytes, schemas: Mapping[str, Schema], linked: bool) -> list[tuple]:
+def _record(lines: bytes, check: Checker, linked: bool) -> list[tuple]:
     """The record of these entries, or none if all its messages have moved to their calls."""
     facts = defaultdict(lambda: defaultdict(list))
     for entry in map(json.loads, lines.splitlines()):
-        facts[entry.get("turn"), base64.b64decode(entry["digest"])][entry["kind"]].append(entry)
+        place = entry.get("turn", -math.inf), base64.b64decode(entry["digest"])
+        facts[place][entry["kind"]].append(entry)
     ordered = [(turn, own) for (turn, _), own in sorted(facts.items())]
     if not linked:
         _link_in_memory(ordered)
 
     written, problems = [], []
-    for turn, own in ordered:
+    for _, own in ordered:
         if not own["moved"]:
-            messages, faults = _messages(own, schemas)
+            messages, faults = _messages(own, check)
             written += messages
-            problems += [f"turn {canonical_json(turn)}: {fault}" for fault in faults]
+            turn = canonical_json(own["message"][0].get("turn"))
+            problems += [f"turn {turn}: {fault}" for fault in faults]
     n_calls = sum(len(message.get("tool_calls", ())) for message in written)
     record = canonical_json({"messages": written}), len(written), n_calls, problems
     return [record] if written else []
 
 
-def _messages(facts: Facts, schemas: Mapping[str, Schema]) -> tuple[list, list[str]]:
+def _messages(facts: Facts, check: Checker) -> tuple[list, list[str]]:
     """One message followed by the results of its calls, and what is wrong with them."""
     (row,) = facts["message"]
     message, faults = {"role": row.get("role"), "content": row.get("text")}, []
@@ -250,7 +265,7 @@ def _messages(facts: Facts, schemas: Mapping[str, Schema]) -> tuple[list, list[s
     message["tool_calls"], answers = [], []
     for index in (*order, *sorted(blocked)):
         call_id, name = calls[index].get("id"), calls[index].get("name")
-        arguments, own = _checked(calls[index].get("arguments", "{}"), schemas.get(name))
+        arguments, own = check(name, calls[index].get("arguments", "{}"))
         message["tool_calls"].append({"id": call_id, "name": name, "arguments": arguments})
         if index in results:
             answers.append({"role": "tool", "tool_call_id": call_id, "content": results[index]})
@@ -264,12 +279,17 @@ def _messages(facts: Facts, schemas: Mapping[str, Schema]) -> tuple[list, list[s
     return [message, *answers], faults
 
 
-def _checked(text: str, schema: Schema | None) -> tuple[object, list[str]]:
+def _checked(
+    name: str | None, text: str, schemas: Mapping[str, Schema], max_depth: int
+) -> tuple[object, list[str]]:
     """A call's arguments, left as text if they cannot be parsed, and what is wrong with them."""
     try:
-        arguments = parse_arguments(text)
+        arguments = parse_arguments(text, max_depth)
+    except NestedTooDeeply:
+        return text, ["has arguments that nest too deeply"]
     except ValueError:
         return text, ["has malformed arguments"]
-    if schema is None:
+    if name not in schemas:
         return arguments, ["names an unknown tool"]
-    return arguments, [f"has an invalid argument: {one}" for one in violations(arguments, schema)]
+    broken = violations(arguments, schemas[name])
+    return arguments, [f"has an invalid argument: {one}" for one in broken]
