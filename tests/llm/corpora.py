@@ -1,6 +1,8 @@
 """Small corpora. All their texts are made up for the tests."""
 
 import random
+from itertools import product
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,22 @@ from tests.builders import frame
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ("row", "row_key", "key", "count", "size", "score", "kept", "shard", "label", "a.b")
 
+# The columns of each table of a corpus, and one row.
+TABLES = {
+    "documents": (
+        "doc_id long, text string, lang string, source string, n_chars long",
+        (1, "Some words", "en", "web", 10),
+    ),
+    "labels": ("doc_id long, quality int, toxic int", (1, 1, 1)),
+    "benchmark": ("item_id long, text string", (1, "other words")),
+    "pages": ("page_id long, url string, html string", (1, "http://example.org", "<p>Hi")),
+    "conversations": (
+        "conv_id long, turn long, role string, text string",
+        (1, 0, "assistant", "Hi"),
+    ),
+    "embeddings": ("vec_id long, embedding array<float>, label int", (1, [0.6, 0.8], 1)),
+}
+
 
 def documents(spark: SparkSession, rows: list[tuple], *more: str) -> DataFrame:
     """Rows of an id, a text and any more columns, beside extra columns with clashing names."""
@@ -35,3 +53,12 @@ def nulls_last(doc_id: int | None) -> tuple[bool, int]:
 def embeddings(spark: SparkSession, rows: list[tuple], entry: str = "double") -> DataFrame:
     """Rows of an id and a vector, beside extra columns with clashing names."""
     return with_clashes(frame(spark, f"vec_id long, embedding array<{entry}>", rows))
+
+
+def write_odd_corpus(spark: SparkSession, folder: Path, empty: bool) -> str:
+    """All tables, with clashing columns, and no rows or two for every pattern of nulls."""
+    clashing = dict.fromkeys(("held_out", "size", "score", "kept", "change", "row"), F.lit("x"))
+    for name, (columns, row) in TABLES.items():
+        rows = [] if empty else 2 * list(product(*((value, None) for value in row)))
+        frame(spark, columns, rows).withColumns(clashing).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

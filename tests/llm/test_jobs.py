@@ -1,14 +1,21 @@
 """The corpus jobs on the sample data: against SQL, or by their accuracy on held-out rows."""
 
 import html
+import json
+import os
 import re
 import zlib
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.compare import assert_same_rows
+from tests.llm.corpora import write_odd_corpus
 from turnout.definitions import sql_definition
 from turnout.llm import jobs
 from turnout.llm.corpus import read
@@ -76,3 +83,50 @@ def test_page_texts_are_their_articles(spark, sample_source):
     pages = read(spark, sample_source, "pages").collect()
     texts = jobs.page_texts(spark, sample_source).select("page_id", "text").collect()
     assert dict(texts) == {page.page_id: article(page.html) for page in pages}
+
+
+def test_chats_round_trip(spark, sample_source):
+    turns = defaultdict(list)
+    for row in read(spark, sample_source, "conversations").orderBy("turn").collect():
+        turns[row.conv_id].append({"role": row.role, "content": row.text})
+    records = jobs.formatted_chats(spark, sample_source).collect()
+    assert {record.conv_id: json.loads(record.json)["messages"] for record in records} == turns
+
+
+def test_token_totals_equal_another_tokenizer_and_a_rerun_adds_nothing(
+    spark, sample_source, tmp_path
+):
+    bpe = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.BPE_VOCABULARY}.json")
+    texts = [row.text for row in read(spark, sample_source, "documents").collect()]
+    expected = {
+        "words": sum(len(text.encode().split()) for text in texts),
+        jobs.BPE_VOCABULARY: sum(len(bpe.encode(text, add_special_tokens=False)) for text in texts),
+    }
+    for _ in range(2):
+        totals = jobs.token_totals(spark, sample_source, target=str(tmp_path))
+        assert dict(totals.groupBy("tokenizer").sum("n_tokens").collect()) == expected
+
+
+@pytest.mark.parametrize("empty", [True, False])
+def test_every_job_takes_empty_tables_and_nulls_anywhere(spark, tmp_path, empty):
+    corpus = write_odd_corpus(spark, tmp_path, empty)
+    per_document = (
+        jobs.likelihood_scores, jobs.source_mix, jobs.exact_duplicates, jobs.languages,
+        jobs.toxicity_scores, jobs.near_duplicates, jobs.benchmark_overlap, jobs.importance_draw,
+    )
+    expected = {
+        corpus_pipeline.run: None,
+        **dict.fromkeys(per_document, 64),
+        **dict.fromkeys((jobs.near_vectors, jobs.page_texts), 16),
+        jobs.token_totals: 8,
+        jobs.formatted_chats: 2,
+        jobs.whitened_components: 0,
+    }
+
+    def n_rows(job):
+        return len(job(spark.newSession(), corpus).collect())
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        counts = dict(zip(expected, pool.map(n_rows, expected)))
+    assert bool(counts.pop(corpus_pipeline.run)) != empty
+    assert counts == {job: 0 if empty else expected[job] for job in counts}

@@ -1,5 +1,9 @@
 """The operators applied to whole tables of a corpus folder, with their production settings."""
 
+import os
+from collections.abc import Mapping
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +17,15 @@ from turnout.llm.mixing import mix_sources
 from turnout.llm.simhash import find_near_duplicates
 from turnout.llm.sorted_projections import Search, find_near_vectors
 from turnout.llm.style_tree import extract_main_text
+from turnout.llm.texts import word_count
+from turnout.llm.token_rollups import TokenRollup
+from turnout.llm.tokenizers import bpe_token_count
+from turnout.llm.tool_arguments import Schema
+from turnout.llm.tool_calls import format_conversations
 from turnout.llm.toxicity import learn_lexicon, score_toxicity
 from turnout.llm.vectors import all_below
 from turnout.llm.whitening import fit_whitening, identity_error
-from turnout.sources.scratch import materialize
+from turnout.sources.scratch import materialize, new_folder
 
 # The weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -24,6 +33,7 @@ MAX_EPOCHS = 3
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 BENCHMARK_WINDOW_WORDS = 10
+BPE_VOCABULARY = "byte_bpe_50k"
 MIN_COSINE = 0.9
 DRAWN_PERCENT, DRAWN_MIN_WORDS, DRAW_SEED = 25, 20, 7
 WHITENED_COMPONENTS = 8
@@ -37,6 +47,13 @@ def exact_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
     return find_duplicates(read(spark, corpus, "documents")).drop("row_key")
 
 
+def formatted_chats(
+    spark: SparkSession, corpus: str, schemas: Mapping[str, Schema] | None = None
+) -> DataFrame:
+    """Every conversation as canonical JSON, with any tool calls checked against their schemas."""
+    return format_conversations(read(spark, corpus, "conversations"), schemas or {})
+
+
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     """For every document, the words that a weighted mix of the corpus's size takes from it."""
     docs = read(spark, corpus, "documents")
@@ -66,6 +83,28 @@ def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def token_counters(spark: SparkSession, folder: str | None = None) -> dict[str, Column]:
+    """By version, the counts of words and of BPE tokens. ``folder`` defaults to $TOKENIZER_DIR."""
+    ranks_file = Path(folder or os.environ["TOKENIZER_DIR"], f"{BPE_VOCABULARY}.tiktoken")
+    return {"words": word_count(), BPE_VOCABULARY: bpe_token_count(spark, ranks_file)}
+
+
+def token_totals(
+    spark: SparkSession, corpus: str, target: str | None = None, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after adding the corpus once.
+
+    The corpus is one batch, named by its folder. Its documents replace any with their ids.
+
+    Args:
+        target: Where the totals are kept between runs; by default a new scratch folder.
+    """
+    changes = read(spark, corpus, "documents").withColumn("change", F.lit("insert"))
+    rollup = TokenRollup(spark, target or new_folder(spark, "token-totals"))
+    rollup.commit(corpus, changes, token_counters(spark, tokenizer_folder))
+    return rollup.totals()
+
+
 def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
     """For every document, the words and the benchmark items of the passages that it shares."""
     docs, benchmark = read(spark, corpus, "documents"), read(spark, corpus, "benchmark")
