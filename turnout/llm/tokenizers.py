@@ -1,9 +1,9 @@
 """Columns that count the tokens of ``text``."""
 
 import base64
-import re
 from pathlib import Path
 
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
@@ -12,15 +12,11 @@ from turnout.llm.texts import map_texts
 # How byte-level BPE vocabularies of the GPT-2 family cut a text into words before merging.
 GPT2_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A long text is encoded in stretches, each ending where a word meets white space if it can.
-_STRETCH = re.compile(r".{1,65536}\Z|.{0,65535}\S(?=[ \t\n\v\f\r])|.{1,65536}", re.DOTALL)
-
 
 def bpe_token_count(spark: SparkSession, ranks_file: str | Path, split: str = GPT2_SPLIT) -> Column:
-    """The number of byte-level BPE tokens in ``text``; 0 for null.
+    """The exact number of byte-level BPE tokens in ``text``, however long; 0 for null.
 
-    The names of special tokens are ordinary text. The count is exact, except that 65,536 characters
-    without a break between words end a token, which keeps time and memory linear.
+    The names of special tokens are ordinary text.
 
     Args:
         ranks_file: A vocabulary with a Base64 token and its rank on each line, on the machine that
@@ -28,13 +24,19 @@ def bpe_token_count(spark: SparkSession, ranks_file: str | Path, split: str = GP
     """
     lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(
-        f"file:{Path(ranks_file).name}", pat_str=split, mergeable_ranks=ranks, special_tokens={}
-    )
-    shared = spark.sparkContext.broadcast(encoding)
 
-    def count(text: bytes) -> int:
-        stretches = _STRETCH.findall(text.decode(errors="replace"))
-        return sum(len(shared.value.encode_ordinary(stretch)) for stretch in stretches)
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        name = f"file:{Path(ranks_file).name}"
+        return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    of_texts, of_words = (spark.sparkContext.broadcast(encoding(p)) for p in (split, "(?s).+"))
+
+    def count(text: str) -> int:
+        try:
+            return len(of_texts.value.encode_to_numpy(text, disallowed_special=()))
+        except ValueError:
+            # A run of a million spaces overflows tiktoken's matcher, but not this one.
+            words = (found[0] for found in regex.finditer(split, text))
+            return sum(len(of_words.value.encode_ordinary(word)) for word in words)
 
-    return map_texts(lambda texts: [count(text) for text in texts], "long")
+    return map_texts(lambda texts: [count(text.decode(errors="replace")) for text in texts], "long")
