@@ -4,10 +4,10 @@ import math
 
 import pytest
 
-from tests.builders import appointment, by_key, patient, write_tables
+from tests.builders import appointment, by_key, frame, patient, write_tables
 from tests.compare import assert_same_rows
 from turnout.audits.positions import clinic_position_check
-from turnout.plans.places import clinic_coordinates
+from turnout.plans.places import clinic_coordinates, with_distance_band
 from turnout.reports.vocabulary import no_show_rate_by_reason, reason_rule_gaps
 
 MILES_PER_DEGREE = math.radians(3958.8)
@@ -95,3 +95,26 @@ def test_unclassified_reasons_stand_out_only_with_enough_appointments(spark, tmp
         "intake": pytest.approx((10, 0.8, 0.4902, 0.9433, 1, 2), abs=1e-4),
         "x-ray": pytest.approx((1, 0.0, 0.0, 0.7935, 0, 3), abs=1e-4),
     }
+
+
+def test_a_visit_gets_each_band_of_its_positions_once_with_the_least_miles(spark):
+    def north(*miles):
+        return [{"lat": own and own / MILES_PER_DEGREE, "lng": 0.0} for own in miles]
+
+    cases = [
+        (north(0), north(5), [(1, 5.0)]),
+        (north(0), north(6.5), [(0, 6.5)]),
+        (north(0), north(None), [(0, None)]),
+        (north(0), None, [(0, None)]),
+        (None, None, [(0, None)]),
+        (None, north(5, 100), [(0, None)]),
+        (north(0), north(20, 10), [(2, 10.0)]),
+        (north(0, None), north(5), [(1, 5.0), (0, None)]),
+        (north(0, 2), north(5, 100), [(1, 3.0), (3, 98.0)]),
+    ]
+    points = "array<struct<lat double, lng double>>"
+    rows = [(n, clinics, homes) for n, (clinics, homes, _) in enumerate(cases)]
+    visits = frame(spark, f"n int, clinic_points {points}, home_points {points}", rows)
+    expected = [(n, no, *own) for n, case in enumerate(cases) for no, own in enumerate(case[2])]
+    found = with_distance_band(visits).select("n", "distance_no", "appt_dist", "miles")
+    assert_same_rows(found.collect(), expected)

@@ -87,23 +87,34 @@ def with_distance_band(visits: DataFrame) -> DataFrame:
     """Turn ``clinic_points`` and ``home_points`` into ``appt_dist`` and the ``miles`` behind it.
 
     Conflicting positions give a visit a row for each band that they lead to, with its least miles.
-    ``distance_no`` counts those rows from 0.
+    ``distance_no`` counts those rows from 0. Spark interprets functions over arrays, so the usual
+    visit, with one position at each end, goes by plain arithmetic instead.
     """
 
+    def between(clinic: Column, home: Column) -> Column:
+        return distance_miles(clinic.lat, clinic.lng, home.lat, home.lng)
+
     def each(points: str, value: Callable[[Column], Column]) -> Column:
         return F.transform(F.coalesce(points, F.array(F.lit(None))), value)
 
     def from_clinic(clinic: Column) -> Column:
-        start = clinic.lat, clinic.lng
-        return each("home_points", lambda home: distance_miles(*start, home.lat, home.lng))
-
-    bands = F.posexplode(F.array_distinct(F.transform("miles", distance_band)))
-    in_band = F.filter("miles", lambda miles: distance_band(miles) == F.col("appt_dist"))
+        return each("home_points", lambda home: between(clinic, home))
+
+    ends = ("clinic_points", "home_points")
+    conflicting = F.greatest(*map(F.array_size, ends)) > 1
+    distances = {
+        "miles": between(*(F.get(points, 0) for points in ends)),
+        "all_miles": F.when(conflicting, F.flatten(each("clinic_points", from_clinic))),
+    }
+    all_bands = F.array_distinct(F.transform("all_miles", distance_band))
+    bands = F.posexplode(F.coalesce(all_bands, F.array(distance_band(F.col("miles")))))
+    in_band = F.filter("all_miles", lambda miles: distance_band(miles) == F.col("appt_dist"))
+    least = F.when(F.isnull("all_miles"), F.col("miles")).otherwise(F.array_min(in_band))
     return (
-        visits.withColumn("miles", F.flatten(each("clinic_points", from_clinic)))
+        visits.withColumns(distances)
         .select("*", bands.alias("distance_no", "appt_dist"))
-        .withColumn("miles", F.array_min(in_band))
-        .drop("clinic_points", "home_points")
+        .withColumn("miles", least)
+        .drop("all_miles", *ends)
     )
 
 
