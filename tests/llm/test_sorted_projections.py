@@ -87,6 +87,15 @@ def test_pairs_at_the_threshold_are_missed_no_more_often_than_asked(spark, lean)
     assert 0.99 <= n_links / (all_close(vectors).sum() - len(vectors)) <= 1
 
 
+@pytest.mark.parametrize("length", [48, 1_536])
+def test_pairs_that_single_precision_cannot_tell_apart_are_decided_in_double(spark, length):
+    chance = np.random.default_rng(5)
+    singles = chance.standard_normal((200, length))
+    partners = turned(chance, singles, 0.9 + np.repeat([[1e-12], [-1e-12]], 100, axis=0))
+    kept = drop_near_vectors(numbered(spark, np.vstack([singles, partners])))
+    assert sorted(row.vec_id for row in kept.collect()) == [*range(200), *range(300, 400)]
+
+
 @pytest.mark.usefixtures("cluster_plans")
 def test_counts_by_core_and_tiles_equal_all_pairs(spark):
     chance = np.random.default_rng(4)
