@@ -6,6 +6,7 @@ self-joins, all pairs, recursion. That keeps it independent of the job, which th
 with it. Terms that several definitions use are in ``shared_terms.sql``.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import replace
 from importlib import resources
@@ -25,15 +26,25 @@ def sql_definition(job: Callable) -> str | None:
 def with_shared_terms(query: str) -> str:
     """Make a query that uses the shared terms self-contained.
 
-    In it, ``{terms_a_year_later}`` stands for the same terms for a study that starts a year later.
+    In it, the path of one of the library's SQL files in braces stands for that file, ``{terms}``
+    for the terms once more, and ``{terms_a_year_later}`` for those of a study a year later.
     """
     later = replace(DEFAULT_STUDY, start=add_months(DEFAULT_STUDY.start, 12))
+    query = _with_files(query).replace("{terms}", _terms(DEFAULT_STUDY))
     query = query.replace("{terms_a_year_later}", _terms(later))
     return f"{_terms(DEFAULT_STUDY)}\nSELECT * FROM (\n{query})\n"
 
 
+def _with_files(query: str) -> str:
+    return re.sub(r"\{([\w/]+\.sql)\}", lambda path: _with_files(_sql_file(path[1])), query)
+
+
+def _sql_file(path: str) -> str:
+    return (resources.files("turnout") / path).read_text("utf-8")
+
+
 def _terms(study: Study) -> str:
-    terms = (resources.files("turnout") / "shared_terms.sql").read_text("utf-8")
+    terms = _sql_file("shared_terms.sql")
     for date in ("start", "end", "event_cutoff"):
         terms = terms.replace(f"{{{date}}}", str(getattr(study, date)))
     return terms
