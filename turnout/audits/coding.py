@@ -22,7 +22,7 @@ from turnout.sources.scratch import materialize
 from turnout.study import DEFAULT_STUDY, Study
 
 # Per feature: its source column, the spellings of each code, and the code of the rest.
-_CATEGORIES = {
+CATEGORIES = {
     "ethnicity": ("pat_ethnicity", {1: rules.HISPANIC_ETHNICITIES}, 0),
     "race": ("pat_race", rules.RACE_CODES, rules.OTHER_CATEGORY),
     "language": ("pat_language", rules.LANGUAGE_CODES, rules.OTHER_CATEGORY),
@@ -32,7 +32,7 @@ _CATEGORIES = {
 # From this length on, a word with one wrong, missing or extra letter is still taken for the same.
 _TYPO_LENGTH = 6
 
-_CHART_CODE_SET = "ICD9"
+CHART_CODE_SET = "ICD9"
 
 
 def demographic_spellings(
@@ -47,16 +47,16 @@ def demographic_spellings(
     """
     typed = (
         F.struct(F.lit(feature).alias("feature"), fold(column).alias("spelling"))
-        for feature, (column, _, _) in _CATEGORIES.items()
+        for feature, (column, _, _) in CATEGORIES.items()
     )
     patients = study_patients(Warehouse(spark, source), study, F.array(*typed).alias("typed"))
     counts = patients.select(F.inline_outer("typed")).groupBy("feature", "spelling").count()
 
     codes, likely = [], []
-    for feature, (_, spellings, other) in _CATEGORIES.items():
+    for feature, (_, spellings, other) in CATEGORIES.items():
         is_own, code = F.col("feature") == feature, recode("spelling", spellings, other)
         codes.append(F.when(is_own, code))
-        likely.append(F.when(is_own & (code == other), _likely_code(spellings)))
+        likely.append(F.when(is_own & (code == other), likely_code(F.col("spelling"), spellings)))
     return counts.select(
         "feature",
         "spelling",
@@ -66,12 +66,14 @@ def demographic_spellings(
     )
 
 
-def _likely_code(spellings: Mapping[int, Sequence[str]]) -> Column:
+def likely_code(folded: Column, spellings: Mapping[int, Sequence[str]]) -> Column:
+    """The code of the first listed spelling that a lower-case text resembles, if any."""
+
     def first_word(text: Column) -> Column:
         return F.regexp_extract(text, r"\p{L}+", 0)
 
     def resembles(spelling: str) -> Column:
-        typed, listed = first_word(F.col("spelling")), first_word(F.lit(spelling.lower()))
+        typed, listed = first_word(folded), first_word(F.lit(spelling.lower()))
         if len(spelling) == 1:
             return typed.startswith(listed)
         return F.levenshtein(typed, listed) <= (F.length(listed) >= _TYPO_LENGTH).cast("int")
@@ -91,19 +93,15 @@ def condition_code_near_misses(spark: SparkSession, source: Source) -> DataFrame
     tables, code = Warehouse(spark, source), ["origin", "code_set", "code"]
     charted = tables["diagnoses"].select(
         F.col("patient_id").alias("pat_id"),
-        F.lit(_CHART_CODE_SET).alias("code_set"),
-        F.upper(F.rtrim("icd9_code")).alias("code"),
+        F.lit(CHART_CODE_SET).alias("code_set"),
+        plain_code("icd9_code").alias("code"),
     )
-    chart_misses = _near_misses(charted.drop("pat_id").distinct())
+    chart_misses = near_misses(charted.drop("pat_id").distinct())
     in_charts = lookup(charted.drop("code_set"), chart_misses, "code", "inner")
 
-    dictionary = tables["event_codes"].select(
-        "eventcodeid",
-        F.upper(F.rtrim("codeset")).alias("code_set"),
-        F.upper(F.rtrim("codevalue")).alias("code"),
-    )
+    dictionary = dictionary_codes(tables["event_codes"])
     events = tables["clinical_events"].select(F.col("personid").alias("person_id"), "eventcodeid")
-    persons = lookup(events, _near_misses(dictionary), "eventcodeid", "inner").drop("eventcodeid")
+    persons = lookup(events, near_misses(dictionary), "eventcodeid", "inner").drop("eventcodeid")
     links = tables["person_links"]
     linked = lookup(active_links(links), persons.distinct(), SkewedKey(links, "person_id"), "inner")
 
@@ -115,6 +113,7 @@ def condition_code_near_misses(spark: SparkSession, source: Source) -> DataFrame
     flagged = regular.groupBy("pat_id", "condition_name").count()
     return (
         found.dropna(subset="pat_id")
+        .drop("reading")
         .distinct()
         .join(flagged, ["pat_id", "condition_name"], "left")
         .groupBy(*code, "condition_name", "repair")
@@ -122,8 +121,22 @@ def condition_code_near_misses(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def _near_misses(codes: DataFrame) -> DataFrame:
-    """Each ``code`` of a ``code_set`` with every further ``condition_name`` and its ``repair``."""
+def plain_code(column: str) -> Column:
+    """A code or the name of a code set, in upper case and without trailing spaces."""
+    return F.upper(F.rtrim(column))
+
+
+def dictionary_codes(event_codes: DataFrame) -> DataFrame:
+    """Each ``eventcodeid`` with its plain ``code_set`` and ``code``."""
+    code_set, code = plain_code("codeset"), plain_code("codevalue")
+    return event_codes.select("eventcodeid", code_set.alias("code_set"), code.alias("code"))
+
+
+def near_misses(codes: DataFrame) -> DataFrame:
+    """Each ``code`` of a ``code_set`` with every further ``condition_name`` that it may mean.
+
+    ``repair`` is the first that brings the condition out, and ``reading`` the code that it gives.
+    """
 
     def in_own_set(code: str) -> Column:
         return first_match(
@@ -149,5 +162,6 @@ def _near_misses(codes: DataFrame) -> DataFrame:
         .withColumn("condition_name", F.nullif(meant, in_own_set("code")))
         .dropna(subset="condition_name")
     )
-    first = F.min_by("repair", "rank").alias("repair")
-    return materialize(helped.groupBy(*codes.columns, "condition_name").agg(first), "near-misses")
+    miss, first = [*codes.columns, "condition_name"], F.min(F.struct("rank", "repair", "reading"))
+    firsts = helped.groupBy(*miss).agg(first.alias("first"))
+    return materialize(firsts.select(*miss, "first.repair", "first.reading"), "near-misses")

@@ -1,6 +1,15 @@
 """Every job by name. A job takes a session and a source, and returns a DataFrame."""
 
-from turnout.audits import coding, feature_rules, feed, history, positions, privacy, warehouse
+from turnout.audits import (
+    coding,
+    feature_rules,
+    feed,
+    history,
+    positions,
+    privacy,
+    repairs,
+    warehouse,
+)
 from turnout.models import importance, odds, patterns, provider_effects, risk, segments
 from turnout.plans import (
     appointments,
@@ -70,6 +79,10 @@ _JOBS = (
     history.tied_last_outcomes,
     history.history_before_window,
     positions.clinic_position_check,
+    repairs.demographic_corrections,
+    repairs.diagnosis_corrections,
+    repairs.settled_clinic_positions,
+    repairs.repair_impact,
     vocabulary.specialty_frequencies,
     vocabulary.no_show_rate_by_reason,
     vocabulary.reason_rule_gaps,
