@@ -21,6 +21,14 @@ def test_run_uses_the_given_window_and_stores_the_result(spark, tmp_path):
     assert [row.appt_id for row in read_table(spark, output).collect()] == [2]
 
 
+def test_run_can_mend_its_source(spark, tmp_path):
+    source = write_tables(tmp_path / "source", diagnoses=[(1, "305.10", "problem", None)])
+    output = str(tmp_path / "result")
+    mended = ["--repair", "--start", "2021-02-01"]
+    main(["run", "chart_conditions", "--source", source, *mended, "--output", output])
+    assert read_table(spark, output).select("patient_id", "tobacco").collect() == [(1, 1)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_run_shows_the_result_by_default(tmp_path, capsys):
     source = write_tables(tmp_path, providers=[(1, None, "Dentist", None)])
@@ -35,6 +43,8 @@ def test_run_shows_the_result_by_default(tmp_path, capsys):
         (["feature_table_refresh", "--start", "2021-02-01", "--now", "2021-02-15"], "is empty"),
         (["chart_conditions", "--target", "somewhere"], "use --output"),
         (["chart_conditions", "--exclude", "1"], "cannot --exclude"),
+        (["chart_conditions", "--repair"], "--repair needs --start"),
+        (["stream_insurance_mix", "--repair", "--start", "2021-02-01"], "reads a stream"),
     ],
 )
 def test_bad_arguments_are_refused(arguments, complaint, capsys):

@@ -8,6 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from turnout import streaming
+from turnout.audits.repairs import RepairedSource
 from turnout.jobs import JOBS
 from turnout.session import session_builder
 from turnout.sources import catalog_source
@@ -28,10 +30,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         options = _job_options(args)
+        repair_study = _study(args, "--repair") if args.repair else None
     except ValueError as error:
         parser.error(str(error))
     spark = SparkSession.getActiveSession() or session_builder(args.job).getOrCreate()
     source = args.source or catalog_source(spark, args.database)
+    if repair_study:
+        source = RepairedSource(spark, source, repair_study)
     result = JOBS[args.job](spark, source, **options)
     if args.output:
         replace_table(result, args.output)
@@ -45,10 +50,9 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
     accepted = inspect.signature(JOBS[args.job]).parameters
     options: dict[str, object] = {}
     if "study" in accepted:
-        if args.start is None:
-            raise ValueError(f"{args.job} needs --start")
-        now = args.now or datetime.now()
-        options["study"] = Study(args.start, now, args.site, _WEEK_STARTS[args.week_starts])
+        options["study"] = _study(args, args.job)
+    if args.repair and JOBS[args.job].__module__.startswith(streaming.__name__):
+        raise ValueError(f"{args.job} reads a stream, which --repair cannot mend")
     if args.target:
         if "target" not in accepted:
             raise ValueError(f"{args.job} keeps nothing in a --target; use --output")
@@ -60,6 +64,12 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
     return options
 
 
+def _study(args: argparse.Namespace, needed_by: str) -> Study:
+    if args.start is None:
+        raise ValueError(f"{needed_by} needs --start")
+    return Study(args.start, args.now or datetime.now(), args.site, _WEEK_STARTS[args.week_starts])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="turnout", description="Appointment attendance jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -74,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--now", type=datetime.fromisoformat, help="default: the local clock")
     run.add_argument("--site", default=Study.site, help="whose clinic positions to use")
     run.add_argument("--week-starts", choices=_WEEK_STARTS, default="sunday")
+    run.add_argument("--repair", action="store_true", help="mend spellings, codes and positions")
     run.add_argument("--target", help="folder for the table or model that the job maintains")
     run.add_argument("--exclude", type=int, nargs="+", metavar="PAT_ID", help="never to be called")
     output = run.add_mutually_exclusive_group()
