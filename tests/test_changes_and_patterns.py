@@ -4,14 +4,16 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tests.builders import feature_rows, frame
+from tests.builders import feature_rows, frame, session_settings
 from tests.compare import assert_same_rows, connect
 from turnout.definitions import with_shared_terms
 from turnout.models.patterns import no_show_risk_patterns, risk_patterns
 from turnout.operators import itemsets
 from turnout.plans.changes import changed_appointments
+from turnout.session import METHOD_BYTES_SETTING
 
 
 def test_appointments_enter_leave_and_change(spark):
@@ -56,6 +58,25 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, monkeypatch):
     assert {own: both for level in levels for own, both in level.items()} == expected
 
 
+def test_small_batches_make_full_blocks_with_exact_counts(spark):
+    # Items 0 and 1 hold for every second row and pair of rows. Item 2 holds for all.
+    rows = spark.range(80_000, numPartitions=1).selectExpr("array(id % 4 + 4) AS bits")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
+        assert itemsets._bitmaps(rows, np.array([1, 2, 0])).count() == 3
+        levels = list(itemsets.frequent_itemsets(rows, [1, 2], 0, 1, Fraction(0)))
+    everyone, half = (80_000, 40_000), (40_000, 20_000)
+    assert levels == [{(): everyone}, {(1,): half, (2,): everyone}, {(1, 2): half}]
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "8000"), ("30000", "30000")])
+def test_patterns_limit_generated_methods_unless_the_session_has(spark, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(METHOD_BYTES_SETTING, chosen)
+    risk_patterns(feature_rows(session, []))
+    assert session.conf.get(METHOD_BYTES_SETTING) == used
+
+
 def plain_patterns(table):
     """A depth-first search, with each set of rows as the bits of one integer."""
 

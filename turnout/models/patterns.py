@@ -11,6 +11,7 @@ from turnout.operators.itemsets import Itemset, Support, frequent_itemsets, with
 from turnout.plans.features import appointment_features
 from turnout.plans.layout import FEATURE_LEVELS
 from turnout.plans.levels import level_bit, level_bits
+from turnout.session import limit_methods
 from turnout.sources import Source
 from turnout.study import DEFAULT_STUDY, Study
 
@@ -58,6 +59,7 @@ def risk_patterns(
         ``pattern`` (``feature=value`` in published order, joined by commas), ``n_items``,
         ``n_rows``, ``n_no_show``, ``no_show_rate`` and ``lift``.
     """
+    limit_methods(features.sparkSession)
     rows, missed = features.select(level_bits()), level_bit("appt_no_show", 1)
     levels = frequent_itemsets(rows, list(_ITEMS), missed, min_no_shows, min_share)
     patterns = [dict(zip(_PATTERNS.names, row)) for row in _telling(levels, min_lift)]

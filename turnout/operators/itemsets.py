@@ -4,27 +4,35 @@ The method is the count distribution of Agrawal and Shafer, "Parallel Mining of
 (1996). The rows are stored once, as blocks with a bitmap per item. A pass sends out the candidates
 of one size, counts them by intersecting bitmaps and shuffles only the counts. Unlike with the trees
 of FP-growth, neither a task's memory nor the number of candidates grows with the rows.
+
+A block keeps its hits apart from its other rows, so one intersection gives both counts of a set.
 """
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations, groupby, islice
+from itertools import combinations, cycle, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from turnout.sources.scratch import materialize, release
 
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Itemset = tuple[int, ...]
 
 # The most candidates that are broadcast for one pass. A level with more takes several.
 PASS_CANDIDATES = 500_000
 
-# The rows of a block, and the candidates whose bitmaps over it are held at a time.
-_BLOCK_ROWS, _STEP_CANDIDATES = 8_192, 2_048
+# The rows of a block, and the candidates whose bitmaps over it are held at a time. A block's counts
+# fit 16 bits, and a step's bitmaps fit a processor's cache.
+_BLOCK_ROWS, _STEP_CANDIDATES = 32_768, 96
 
 
 class Support(NamedTuple):
@@ -75,19 +83,44 @@ def _extensions(level: dict[Itemset, Support]) -> Iterator[Itemset]:
 
 
 def _bitmaps(rows: DataFrame, numbers: np.ndarray) -> DataFrame:
-    """Per block, a bitmap of the rows with each of the items, and then one of all its rows."""
+    """Per block, a bitmap of the rows with each of the items, and then one of all its rows.
+
+    The last number is the label. The first ``hit_words`` of each bitmap are the rows that have it.
+    """
+
+    def bitmaps_of(bits: np.ndarray) -> np.ndarray:
+        holds = np.zeros((len(numbers), len(bits) + -len(bits) % 64), bool)
+        holds[:-1, : len(bits)], holds[-1, : len(bits)] = bits[:, :-1].T, True
+        return np.packbits(holds, axis=1)
 
     def transpose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _BLOCK_ROWS):
-                block = batch["bits"][start : start + _BLOCK_ROWS]
-                words = block.flatten().to_numpy().astype("<i8").reshape(len(block), -1)
-                bits = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")
-                holds = np.zeros((len(numbers) + 1, len(block) + -len(block) % 64), bool)
-                holds[:-1, : len(block)], holds[-1, : len(block)] = bits[:, numbers].T, True
-                yield pa.record_batch([[np.packbits(holds).tobytes()]], ["bitmaps"])
+        for words in _blocks(batches):
+            bits = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little").take(numbers, 1)
+            hits, others = (bitmaps_of(bits[bits[:, -1] == label]) for label in (1, 0))
+            bitmaps = np.hstack([hits, others]).tobytes()
+            yield pa.record_batch({"bitmaps": [bitmaps], "hit_words": [hits.shape[1] // 8]})
 
-    return rows.select("bits").mapInArrow(transpose, "bitmaps binary")
+    return rows.select("bits").mapInArrow(transpose, "bitmaps binary, hit_words long")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows' words in full blocks and a last, shorter one, whatever the size of the batches."""
+    waiting: list[np.ndarray] = []
+    for batch in filter(len, batches):
+        waiting.append(batch["bits"].flatten().to_numpy().astype("<i8").reshape(len(batch), -1))
+        while sum(map(len, waiting)) >= _BLOCK_ROWS:
+            block, *waiting = np.split(np.concatenate(waiting), [_BLOCK_ROWS])
+            yield block
+    if sum(map(len, waiting)):
+        yield np.concatenate(waiting)
+
+
+def _prefix_tree(sets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the different prefixes of ordered sets: each one's parent, and its last item."""
+    if not sets.shape[1]:
+        return []
+    new_prefix = np.append(True, (sets[1:, :-1] != sets[:-1, :-1]).any(axis=1))
+    return [*_prefix_tree(sets[new_prefix, :-1]), (new_prefix.cumsum() - 1, sets[:, -1])]
 
 
 def _supports(
@@ -95,26 +128,28 @@ def _supports(
 ) -> dict[Itemset, Support]:
     """Count ordered candidates of one size in one pass, and keep those with the least hits."""
     places = numbers[:-1].searchsorted(np.array(candidates, int)).astype(np.int32)
-    shared, n_bitmaps = blocks.sparkSession.sparkContext.broadcast(places), len(numbers) + 1
-
-    def holders(bitmaps: np.ndarray, sets: np.ndarray) -> np.ndarray:
-        """The bitmap of each set. That of a prefix is made once for all sets that share it."""
-        if not sets.shape[1]:
-            return bitmaps[-1:]
-        new_prefix = np.append(True, (sets[1:, :-1] != sets[:-1, :-1]).any(axis=1))
-        prefixes = holders(bitmaps, sets[new_prefix, :-1])
-        return prefixes[new_prefix.cumsum() - 1] & bitmaps[sets[:, -1]]
+    shared = blocks.sparkSession.sparkContext.broadcast(places)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, len(shared.value)), np.int64)
-        for block in (block.as_py() for batch in batches for block in batch["bitmaps"]):
-            bitmaps = np.frombuffer(block, np.uint64).reshape(n_bitmaps, -1)
-            for start in range(0, len(shared.value), _STEP_CANDIDATES):
-                step = slice(start, start + _STEP_CANDIDATES)
-                found = holders(bitmaps, shared.value[step])
-                for total, own in zip(counts, (found, found & bitmaps[-2])):
-                    total[step] += np.bitwise_count(own).sum(axis=1, dtype=np.int64)
-        yield pa.record_batch([np.arange(counts.shape[1]), *counts], ["number", "n_rows", "n_hits"])
+        sets = shared.value
+        steps = [slice(n, n + _STEP_CANDIDATES) for n in range(0, len(sets), _STEP_CANDIDATES)]
+        trees = [_prefix_tree(sets[step]) for step in steps]
+        hits, others = np.zeros((2, len(sets)), np.int64)
+        for batch in batches:
+            for block, hit_words in zip(batch["bitmaps"], batch["hit_words"].to_pylist()):
+                bitmaps = np.frombuffer(block.as_py(), np.uint64).reshape(len(numbers), -1)
+                # Room that every step uses again: new arrays would cost more than the counting.
+                items, *turns = np.empty((3, _STEP_CANDIDATES, bitmaps.shape[1]), np.uint64)
+                for step, tree in zip(steps, trees):
+                    found = bitmaps[-1:]
+                    for (parents, last), room in zip(tree, cycle(turns)):
+                        found = found.take(parents, 0, room[: len(last)], "clip")
+                        found &= bitmaps.take(last, 0, items[: len(last)], "clip")
+                    ones = np.bitwise_count(found)
+                    hits[step] += ones[:, :hit_words].sum(axis=1, dtype=np.uint16)
+                    others[step] += ones[:, hit_words:].sum(axis=1, dtype=np.uint16)
+        counts = {"number": np.arange(len(sets)), "n_rows": hits + others, "n_hits": hits}
+        yield pa.record_batch(counts)
 
     partial = blocks.mapInArrow(count, "number long, n_rows long, n_hits long")
     totals = partial.groupBy("number").sum("n_rows", "n_hits").toDF(*partial.columns)

@@ -1,4 +1,4 @@
-"""Settings for a session that this library starts itself. No job depends on them."""
+"""Settings for the sessions that run this library. No result depends on them."""
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +11,22 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The JVM never compiles a method with more bytecode than this.
+_COMPILED_METHOD_BYTES = 8_000
+
 
 def session_builder(job: str) -> SparkSession.Builder:
     """A builder with these settings. Master, memory and partitions are left to the deployment."""
     return SparkSession.builder.appName(f"turnout {job}").config(map=SETTINGS)
+
+
+def limit_methods(spark: SparkSession) -> None:
+    """Keep Spark's generated code fit to compile, unless the session has chosen its own limit.
+
+    By default Spark fuses a step over all the features into one method, which the JVM can then only
+    interpret. With the limit, Spark splits such a step into small methods.
+    """
+    if spark.conf.get(METHOD_BYTES_SETTING, None) is None:
+        spark.conf.set(METHOD_BYTES_SETTING, _COMPILED_METHOD_BYTES)
