@@ -1,9 +1,6 @@
 """What each group of features adds to predicting no-shows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.columns import named, row_per_entry
@@ -27,11 +24,10 @@ def feature_group_importance(
     return group_importance(*split_by_time(study_features(Warehouse(spark, source), study), study))
 
 
-def group_importance(training: DataFrame, held_out: DataFrame, parallelism: int = 5) -> DataFrame:
+def group_importance(training: DataFrame, held_out: DataFrame) -> DataFrame:
     """Fit the no-show model with all features and without each group, and test all in one pass.
 
-    Args:
-        parallelism: How many models are fitted at a time. Each caches its own training rows.
+    Each model has its own weights and steps, but one pass over the training rows serves them all.
 
     Returns:
         Per group ``left_out``, and for ``none``: ``n_features``, ``n_test_rows``, the mean
@@ -43,14 +39,11 @@ def group_importance(training: DataFrame, held_out: DataFrame, parallelism: int
         group: [name for name in FEATURES if name not in members]
         for group, members in {_NO_GROUP: (), **FEATURE_GROUPS}.items()
     }
-
-    @inheritable_thread_target(training.sparkSession)
-    def mean_loss(features: list[str]) -> Column:
-        model = logistic.fit(training, features, label, n_classes=2)
-        return F.avg(logistic.log_loss(model, features, label))
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        losses = dict(zip(remaining, pool.map(mean_loss, remaining.values()), strict=True))
+    models = logistic.fit_each(training, list(remaining.values()), label, n_classes=2)
+    losses = {
+        group: F.avg(logistic.log_loss(model, features, label))
+        for (group, features), model in zip(remaining.items(), models, strict=True)
+    }
 
     report = {
         group: {

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.models.convergence import warn_unsettled
+from turnout.models.likelihood import best_weights, store_examples
 from turnout.plans.layout import FEATURE_LEVELS
+from turnout.sources.scratch import release
 
 # The ridge penalty, relative to the summed log-likelihood. It steadies rare levels in a small
 # practice and fades away as the rows grow.
@@ -25,17 +28,26 @@ def fit(
     Every class gets one added observation, so that one which the rows lack is still modelled,
     as rare. A fit that runs out of steps issues a ``ConvergenceWarning``.
     """
-    examples = rows.select(label.cast("double").alias("label"), _one_hot(features))
-    baseline = array_to_vector(F.array_repeat(F.lit(0.0), len(indicators(features))))
-    smoothing = rows.sparkSession.range(n_classes, numPartitions=1).select("id", baseline)
-    penalty = _PENALTY / (rows.count() + n_classes)
-    learner = LogisticRegression(regParam=penalty, tol=_TOLERANCE, maxIter=_MAX_STEPS)
-    model = learner.fit(examples.union(smoothing))
-    if model.summary.totalIterations >= _MAX_STEPS:
-        warn_unsettled("the logistic regression", _MAX_STEPS)
+    [model] = fit_each(rows, [features], label, n_classes)
     return model
 
 
+def fit_each(
+    rows: DataFrame, feature_sets: Sequence[Sequence[str]], label: Column, n_classes: int
+) -> list[LogisticRegressionModel]:
+    """``fit`` a model per set of features. The rows are read once, and all models share each pass.
+
+    Passes go over a stored bit per row and indicator, so nothing has to fit the executors' cache.
+    """
+    features = list(dict.fromkeys(name for own in feature_sets for name in own))
+    places = {test: place for place, test in enumerate(indicators(features))}
+    subsets = [[places[test] for test in indicators(own)] for own in feature_sets]
+    blocks = store_examples(rows, list(places), label, n_classes)
+    found = best_weights(blocks, len(places), n_classes, subsets, _PENALTY, _TOLERANCE, _MAX_STEPS)
+    release(blocks)
+    return [_as_model(rows.sparkSession, weights, n_classes) for weights in found]
+
+
 def predict(
     model: LogisticRegressionModel,
     rows: DataFrame,
@@ -89,7 +101,28 @@ def indicators(features: Sequence[str]) -> list[str]:
     ]
 
 
+def _as_model(spark: SparkSession, weights: np.ndarray, n_classes: int) -> LogisticRegressionModel:
+    """Spark's model with these weights, so that it can be saved, loaded and used as any other.
+
+    Spark makes such a model only by a fit, so this one is bound to the weights from both sides.
+    """
+    intercepts = Vectors.dense(weights[0])
+    coefficients = Matrices.dense(weights.shape[1], len(weights) - 1, weights[1:].ravel())
+    learner = LogisticRegression(
+        maxIter=0,
+        lowerBoundsOnIntercepts=intercepts,
+        upperBoundsOnIntercepts=intercepts,
+        lowerBoundsOnCoefficients=coefficients,
+        upperBoundsOnCoefficients=coefficients,
+    )
+    label = F.col("id").cast("double")
+    varying = array_to_vector(F.array_repeat(label, coefficients.numCols))
+    classes = spark.range(n_classes, numPartitions=1)
+    return learner.fit(classes.select(label.alias("label"), varying.alias("features")))
+
+
 def _one_hot(features: Sequence[str]) -> Column:
+    """The vector that a model's own ``transform`` takes."""
     flags = F.expr(f"array({', '.join(indicators(features))})")
     return array_to_vector(flags.cast("array<double>")).alias("features")
 
