@@ -46,3 +46,20 @@ def test_the_ten_models_of_the_importance_share_their_passes(rows, passes):
     alone = logistic.log_loss(logistic.fit(rows, VARIED, label, n_classes=2), VARIED, label)
     assert losses["none"] == pytest.approx(rows.agg(F.avg(alone)).first()[0], rel=1e-4)
     assert losses["demographics"] > losses["none"] + 0.1
+
+
+@pytest.mark.parametrize("n_classes", [2, 4])
+def test_a_few_passes_reach_the_optimum_of_sparks_solver(spark, rows, passes, n_classes):
+    # No row has the last feature.
+    features = [*VARIED, "stroke"]
+    label = (F.col("appt_no_show") + 2 * F.col("appt_can")) % n_classes
+    model = logistic.fit(rows, features, label, n_classes)
+    assert 2 <= len(passes) <= 15
+
+    added = [{"appt_no_show": n % 2, "appt_can": n // 2} for n in range(n_classes)]
+    examples = rows.union(feature_rows(spark, added))
+    learner = LogisticRegression(regParam=200 / examples.count(), tol=1e-13, maxIter=500)
+    expected = learner.fit(examples.select(label.alias("label"), logistic._one_hot(features)))
+    for part in ("coefficientMatrix", "interceptVector"):
+        found, wanted = (getattr(own, part).toArray() for own in (model, expected))
+        assert found == pytest.approx(wanted, abs=2e-5)

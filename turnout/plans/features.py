@@ -38,6 +38,7 @@ from turnout.plans.patients import (
 )
 from turnout.plans.places import clinic_points, with_distance_band, with_home_points
 from turnout.plans.providers import with_provider
+from turnout.session import limit_methods
 from turnout.sources import Source, Warehouse
 from turnout.sources.scratch import materialize
 from turnout.study import DEFAULT_STUDY, Study
@@ -83,6 +84,8 @@ def upcoming_features(tables: Warehouse, study: Study) -> DataFrame:
 
 
 def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime) -> DataFrame:
+    limit_methods(tables.spark)
+
     @inheritable_thread_target(tables.spark)
     def store_patients() -> DataFrame:
         return materialize(_patient_facts(tables, study, until), "patients")

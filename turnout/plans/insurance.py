@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout import rules
 from turnout.functions.dates import day_of
-from turnout.functions.encode import recode
+from turnout.functions.encode import first_match, recode
 from turnout.functions.text import is_any
 from turnout.operators.history import with_history
 from turnout.operators.joins import lookup
@@ -106,7 +106,10 @@ def cover() -> Column:
 
 def insurance_code() -> Column:
     """The published ``insurance``: the first kind in the ``cover``, if there is any."""
-    return F.coalesce(F.get(cover(), 0).insurance, F.lit(rules.UNINSURED)).alias("insurance")
+    # Spark interprets functions over arrays, so the same choice is made by plain comparisons.
+    latest = F.greatest(*map(_since, rules.INSURANCE_CODES))
+    kinds = ((F.col(_since(code)) == latest, code) for code in sorted(rules.INSURANCE_CODES))
+    return first_match(kinds, rules.UNINSURED).alias("insurance")
 
 
 def _since(code: int) -> str:
