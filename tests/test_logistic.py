@@ -63,3 +63,10 @@ def test_a_few_passes_reach_the_optimum_of_sparks_solver(spark, rows, passes, n_
     for part in ("coefficientMatrix", "interceptVector"):
         found, wanted = (getattr(own, part).toArray() for own in (model, expected))
         assert found == pytest.approx(wanted, abs=2e-5)
+
+
+def test_a_pass_reads_one_bit_per_row_and_indicator(rows):
+    tests = logistic.indicators(FEATURES)
+    blocks = likelihood.store_examples(rows, tests, F.col("appt_no_show"), n_classes=2)
+    n_bits = blocks.agg(F.sum(F.bit_length("block"))).first()[0]
+    assert n_bits == pytest.approx(3_001 * (1 + len(tests) + 2), rel=0.01)
