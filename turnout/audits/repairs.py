@@ -134,9 +134,11 @@ def repair_impact(spark: SparkSession, source: Source, study: Study = DEFAULT_ST
     None enters or leaves the table. The other columns are those of ``changed_appointments``;
     ``n_new_rows`` is lower where conflicting clinic positions had multiplied an appointment.
     """
-    as_stored = study_features(Warehouse(spark, source), study)
+    tables = Warehouse(spark, source)
+    as_stored = study_features(tables, study)
     mended = study_features(Warehouse(spark, RepairedSource(spark, source, study)), study)
-    return changed_appointments(as_stored, mended).drop("change_kind")
+    changes = changed_appointments(as_stored, mended, tables["appointments"].count())
+    return changes.drop("change_kind")
 
 
 def corrected_spellings() -> dict[str, Column]:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 HEAVY_ROWS_SETTING = "spark.turnout.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 20_000
 
+TASK_ROWS_SETTING = "spark.turnout.taskRows"
+DEFAULT_TASK_ROWS = 100_000
+
 # A value that is not among the thousand most frequent holds under a thousandth of the rows.
 MAX_HEAVY_VALUES = 1_000
 
@@ -28,6 +31,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by a key without heavy values, into tasks of bounded size.
+
+    Left to itself, Spark sizes tasks by compressed bytes and never makes more than the session's
+    shuffle partitions. In hash tables and sorts, rows of small codes take many times those bytes.
+    """
+    spark = rows.sparkSession
+    n_tasks = -(-n_rows // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if n_tasks <= 1:
+        return rows.repartition(key)
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), key)
+
+
 class SkewedKey:
     """A key column and its heavy values, which are measured once, when first needed.
 
@@ -56,12 +72,26 @@ class SkewedKey:
     @cached_property
     def heavy_values(self) -> list:
         """The heavy values: at most ``MAX_HEAVY_VALUES`` per table, most frequent first."""
-        fraction = min(1.0, _HITS_AT_THRESHOLD / self._heavy_rows)
-        hits = self._rows.select(self.name).sample(fraction, seed=0).groupBy(self.name).count()
-        heavy = hits.where(F.col("count") > self._heavy_rows * fraction)
-        values = [row[0] for row in heavy.orderBy(F.desc("count")).take(MAX_HEAVY_VALUES)]
+        _, values = self._measured
         return list(dict.fromkeys(values + (self._also.heavy_values if self._also else [])))
 
+    @property
+    def n_rows(self) -> int:
+        """About how many rows the key was measured on."""
+        return self._measured[0]
+
+    @cached_property
+    def _measured(self) -> tuple[int, list]:
+        fraction = min(1.0, _HITS_AT_THRESHOLD / self._heavy_rows)
+        seen = self._rows.select(F.col(self.name).alias("value")).sample(fraction, seed=0)
+        hits = seen.rollup("value").agg(
+            F.count("*").alias("hits"), (F.grouping("value") == 1).alias("is_total")
+        )
+        wanted = hits.where(F.col("is_total") | (F.col("hits") > self._heavy_rows * fraction))
+        found = wanted.orderBy(F.desc("hits")).take(MAX_HEAVY_VALUES + 1)
+        n_rows = round(sum(row.hits for row in found if row.is_total) / fraction)
+        return n_rows, [row.value for row in found if not row.is_total]
+
     @cached_property
     def is_heavy(self) -> Column:
         """Whether a row's key is one of the heavy values; never null."""

@@ -9,9 +9,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.functions.columns import named
+from turnout.operators.skew import spread
 from turnout.plans.features import study_features
 from turnout.plans.layout import COLUMNS
 from turnout.plans.levels import N_WORDS, column_mask, level_bits
+from turnout.session import limit_methods
 from turnout.sources import Source, Warehouse
 from turnout.study import DEFAULT_STUDY, Study, add_months
 
@@ -28,12 +31,16 @@ def feature_refresh_diff(
         months: How far the start moves.
     """
     tables, moved = Warehouse(spark, source), replace(study, start=add_months(study.start, months))
-    return changed_appointments(study_features(tables, study), study_features(tables, moved))
+    old, new = study_features(tables, study), study_features(tables, moved)
+    return changed_appointments(old, new, tables["appointments"].count())
 
 
-def changed_appointments(old: DataFrame, new: DataFrame) -> DataFrame:
+def changed_appointments(old: DataFrame, new: DataFrame, n_appointments: int = 0) -> DataFrame:
     """Compare two feature tables that have ``appt_id``, such as two published with their keys.
 
+    Args:
+        n_appointments: About how many there are, if known. It only sets the number of tasks.
+
     Returns:
         A row for each appointment whose set of rows differs, where null equals null: ``appt_id``,
         ``change_kind`` (``inserted``, ``deleted`` or ``updated``), ``n_old_rows``, ``n_new_rows``
@@ -41,22 +48,26 @@ def changed_appointments(old: DataFrame, new: DataFrame) -> DataFrame:
         in published order and joined by commas. There are none if the same values merely combine
         into other rows.
     """
-    is_old, is_new = ~F.col("is_new"), F.col("is_new")
+    limit_methods(old.sparkSession)
+    words = {f"word_{n}": F.col("bits")[n] for n in range(N_WORDS)}
+    in_old, in_new = F.col("n_old") > 0, F.col("n_new") > 0
 
-    def row_set(run: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(run, F.col("bits"))))
-
-    def values(run: Column, word: int) -> Column:
-        return F.bit_or(F.when(run, F.col("bits")[word]))
+    def in_one_run(word: str) -> Column:
+        old_values, new_values = (F.bit_or(F.when(run, F.col(word))) for run in (in_old, in_new))
+        return old_values.bitwiseXOR(new_values)
 
     rows = old.select("appt_id", level_bits(), F.lit(False).alias("is_new"))
     rows = rows.union(new.select("appt_id", level_bits(), F.lit(True)))
-    in_one_run = (values(is_old, word).bitwiseXOR(values(is_new, word)) for word in range(N_WORDS))
-    compared = rows.groupBy("appt_id").agg(
-        F.count_if(is_old).alias("n_old_rows"),
-        F.count_if(is_new).alias("n_new_rows"),
-        (row_set(is_old) != row_set(is_new)).alias("differs"),
-        F.array(*in_one_run).alias("in_one_run"),
+    versions = (
+        spread(rows, "appt_id", n_appointments)
+        .groupBy("appt_id", *named(words))
+        .agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
+    )
+    compared = versions.groupBy("appt_id").agg(
+        F.sum("n_old").alias("n_old_rows"),
+        F.sum("n_new").alias("n_new_rows"),
+        F.bool_or(in_old != in_new).alias("differs"),
+        F.array(*map(in_one_run, words)).alias("in_one_run"),
     )
 
     def if_changed(column: str) -> Column:
