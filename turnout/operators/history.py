@@ -1,7 +1,8 @@
 """Point-in-time history: what a key's other rows add up to, as seen from each row's day.
 
-No row is ever paired with another. Ordinary keys are shuffled once and read through windows.
-Heavy keys are first reduced to one row per day, so the calendar bounds their windows.
+No row is ever paired with another. Ordinary keys are shuffled once, into as many tasks as their
+rows need, and read through windows. Heavy keys are first reduced to one row per day, so the
+calendar bounds their windows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from turnout.functions.aggregates import Combine
 from turnout.functions.numbers import or_zero
 from turnout.operators.joins import join_groups
-from turnout.operators.skew import SkewedKey, Step
+from turnout.operators.skew import SkewedKey, Step, spread
 from turnout.sources.scratch import materialize
 
 # Days are ordered as yyyymmdd numbers, in which a calendar year is a constant distance.
@@ -81,7 +82,7 @@ def with_history(
     def row_by_row(part: DataFrame) -> DataFrame:
         windows = _windows(measures, [key.name], day)
         columns = {name: m.combine(m.value).over(windows[name]) for name, m in measures.items()}
-        history = collapse(part.repartition(key.name)).withColumns(columns)
+        history = collapse(spread(part, key.name, key.n_rows)).withColumns(columns)
         return per_day(history) if per_day else history
 
     def day_by_day(part: DataFrame) -> DataFrame:
