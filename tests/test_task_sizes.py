@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import appointment, patient, session_settings, write_tables
 from turnout.jobs import JOBS
 from turnout.operators.skew import TASK_ROWS_SETTING, SkewedKey
+from turnout.plans.refresh import published_months
 
 N_PATIENTS, TASK_ROWS = 600, 100
 
@@ -49,3 +50,11 @@ def test_rows_are_estimated_along_with_the_heavy_values(spark):
     key = SkewedKey(spark.range(300_000).selectExpr("if(id % 3 = 0, NULL, id) AS k"), "k")
     assert key.n_rows == pytest.approx(300_000, rel=0.1)
     assert key.heavy_values == [None]
+
+
+def test_published_rows_are_compared_in_bounded_tasks(spark, capsys):
+    rows = spark.range(20_000).selectExpr("id % 19000 AS appt_id", "DATE '2015-03-02' AS appt_date")
+    months = published_months(rows)
+    months.explain()
+    assert f", {20_000 // TASK_ROWS}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert months.select("n_appointments", "n_doubled").collect() == [(19_000, 1_000)]

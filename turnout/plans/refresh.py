@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.operators.skew import spread
 from turnout.plans.appointments import LABELS
 from turnout.plans.features import appointment_features, study_features
 from turnout.plans.layout import COLUMNS, KEYS
@@ -81,7 +82,8 @@ def published_months(keyed_features: DataFrame) -> DataFrame:
     ``n_doubled`` counts rows that repeat another in every column, and should be 0.
     """
     return (
-        keyed_features.groupBy(*keyed_features.columns)
+        spread(keyed_features, "appt_id", keyed_features.count())
+        .groupBy(*keyed_features.columns)
         .agg((F.count("*") - 1).alias("n_doubled"))
         .groupBy(F.trunc("appt_date", "month").alias("appt_month"))
         .agg(
