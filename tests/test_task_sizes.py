@@ -37,6 +37,7 @@ def small_tasks(spark):
     [
         "repair_impact",
         "appointment_features",
+        "feature_table_with_keys",
     ],
 )
 def test_no_task_gets_much_more_than_its_rows(spark, source, job):

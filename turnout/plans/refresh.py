@@ -73,7 +73,7 @@ def feature_table_with_keys(
     """
     target = target or new_folder(spark, "keyed-features")
     published = publish_features(spark, source, study, target, keep_keys=True)
-    return published.select(*KEYS, *LABELS).distinct()
+    return spread(published.select(*KEYS, *LABELS), "appt_id", published.count()).distinct()
 
 
 def published_months(keyed_features: DataFrame) -> DataFrame:
