@@ -38,6 +38,7 @@ def small_tasks(spark):
         "repair_impact",
         "appointment_features",
         "feature_table_with_keys",
+        "feature_refresh_diff",
     ],
 )
 def test_no_task_gets_much_more_than_its_rows(spark, source, job):
