@@ -40,6 +40,7 @@ def small_tasks(spark):
         "feature_table_with_keys",
         "feature_refresh_diff",
         "attendance_history",
+        "history_at_booking",
     ],
 )
 def test_no_task_gets_much_more_than_its_rows(spark, source, job):
