@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tests.builders import appointment, patient, session_settings, write_tables
 from turnout.jobs import JOBS
 from turnout.operators.skew import TASK_ROWS_SETTING, SkewedKey
+from turnout.plans.features import _patient_facts
 from turnout.plans.refresh import published_months
+from turnout.sources import Warehouse
+from turnout.study import DEFAULT_STUDY
 
 N_PATIENTS, TASK_ROWS = 600, 100
 
@@ -62,3 +65,14 @@ def test_published_rows_are_compared_in_bounded_tasks(spark, capsys):
     months.explain()
     assert f", {20_000 // TASK_ROWS}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert months.select("n_appointments", "n_doubled").collect() == [(19_000, 1_000)]
+
+
+def assert_bounded_tasks(result, n_rows):
+    sizes = Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
+    assert sizes.total() == n_rows
+    assert max(sizes.values()) < 2 * TASK_ROWS
+
+
+def test_patient_facts_are_gathered_in_bounded_tasks(spark, source):
+    facts = _patient_facts(Warehouse(spark, source), DEFAULT_STUDY, DEFAULT_STUDY.end)
+    assert_bounded_tasks(facts, N_PATIENTS)

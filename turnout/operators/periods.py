@@ -13,7 +13,7 @@ from turnout.functions.dates import first_day_from
 from turnout.functions.encode import flag
 from turnout.functions.numbers import or_zero
 from turnout.operators.sequences import with_preceding
-from turnout.operators.skew import SkewedKey
+from turnout.operators.skew import SkewedKey, spread
 
 
 def period_index(
@@ -23,6 +23,7 @@ def period_index(
     end: str,
     days: tuple[date, date],
     kind: Sequence[str] = (),
+    n_rows: int = 0,
 ) -> DataFrame:
     """One row per key, with the ``periods`` that ``in_force`` needs for a range of days.
 
@@ -31,6 +32,9 @@ def period_index(
     days within the range, and of those with the same kind and days only the newest is kept.
     Nor is one kept that a newer one with the same first day outlasts, which in practice leaves
     about one entry per day and kind. A period without a start is never in force.
+
+    Args:
+        n_rows: As for ``spread``, if known. It only sets the number of tasks.
     """
     first_day, last_day = map(F.lit, days)
     clipped = periods.where(F.col(key).isNotNull() & F.col(start).isNotNull()).withColumns(
@@ -43,7 +47,6 @@ def period_index(
         clipped.where(F.col("from_day") <= F.col("to_day"))
         .groupBy(key, *kind, "from_day", "to_day")
         .agg(F.max(start).alias(start))
-        .repartition(key)
     )
     longer = (
         Window.partitionBy(key, *kind, "from_day")
@@ -51,7 +54,8 @@ def period_index(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        distinct.withColumn("_hidden", flag(F.max(start).over(longer) >= F.col(start)))
+        spread(distinct, key, n_rows)
+        .withColumn("_hidden", flag(F.max(start).over(longer) >= F.col(start)))
         .where(F.col("_hidden") == 0)
         .groupBy(key)
         .agg(F.collect_list(F.struct(start, *kind, "from_day", "to_day")).alias("periods"))

@@ -5,7 +5,7 @@ ordinary values and send the heavy ones through a plan that spreads them out. Bo
 exact, so which values count as heavy affects the speed of a job and never its result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -31,17 +31,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+def tasks_for(rows: DataFrame, n_rows: int) -> int:
+    """How many tasks it takes to give each about ``spark.turnout.taskRows`` of ``n_rows`` rows."""
+    return -(-n_rows // int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def spread(rows: DataFrame, key: str | Sequence[str], n_rows: int) -> DataFrame:
     """Shuffle about ``n_rows`` rows by a key without heavy values, into tasks of bounded size.
 
     Left to itself, Spark sizes tasks by compressed bytes and never makes more than the session's
     shuffle partitions. In hash tables and sorts, rows of small codes take many times those bytes.
     """
-    spark = rows.sparkSession
-    n_tasks = -(-n_rows // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    columns, n_tasks = [key] if isinstance(key, str) else key, tasks_for(rows, n_rows)
     if n_tasks <= 1:
-        return rows.repartition(key)
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), key)
+        return rows.repartition(*columns)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_tasks, n_cores), *columns)
 
 
 class SkewedKey:

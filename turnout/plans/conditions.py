@@ -16,7 +16,7 @@ from turnout.functions.encode import first_match, flag
 from turnout.functions.text import is_any, like_any
 from turnout.operators.joins import lookup
 from turnout.operators.linked import with_linked_history
-from turnout.operators.skew import SkewedKey
+from turnout.operators.skew import SkewedKey, spread
 from turnout.plans.appointments import once, patient_appointments
 from turnout.plans.identity import active_links
 from turnout.plans.patients import study_patients
@@ -105,11 +105,16 @@ def with_event_conditions(patients: DataFrame, tables: Warehouse, study: Study)
     return patients.join(found, "pat_id", "left").fillna(0, rules.LASTING_CONDITIONS)
 
 
-def with_merged_conditions(patients: DataFrame, tables: Warehouse, study: Study) -> DataFrame:
+def with_merged_conditions(
+    patients: DataFrame, tables: Warehouse, study: Study, n_rows: int = 0
+) -> DataFrame:
     """Add the published condition flags, and the ``preg_date`` of the latest old event.
 
     Events count only for patients whose chart has some listed code. Any of the eight conditions
     will do for that, including the two that are never published. ``preg`` is from the chart.
+
+    Args:
+        n_rows: As for ``spread``, if known. It only sets the number of tasks.
     """
     charted = F.col("charted")
     chart = chart_evidence(tables["diagnoses"])
@@ -125,6 +130,7 @@ def with_merged_conditions(patients: DataFrame, tables: Warehouse, study: Study)
         .where(charted)
         .drop("charted")
     )
+    patients, found = (spread(side, "pat_id", n_rows) for side in (patients, found))
     return patients.join(found, "pat_id", "left").fillna(0, PUBLISHED_CONDITIONS)
 
 

@@ -148,6 +148,8 @@ def _patient_facts(tables: Warehouse, study: Study, until: datetime) -> DataFram
         *named(demographic_columns()),
     )
     banded = with_income_band(registered, tables["zip_areas"]).drop("imputed")
-    policies = policy_index(tables, study.start, until)
+    # Both joins run in the same tasks, so all their sides are sized by the same number of rows.
+    n_rows = tables["patients"].count() + tables["policies"].count()
+    policies = policy_index(tables, study.start, until, n_rows)
     placed = with_home_points(banded, tables)
-    return with_merged_conditions(placed, tables, study).join(policies, "pat_id", "left")
+    return with_merged_conditions(placed, tables, study, n_rows).join(policies, "pat_id", "left")

@@ -31,8 +31,12 @@ def insured_periods(tables: Warehouse) -> DataFrame:
     )
 
 
-def policy_index(tables: Warehouse, first: datetime, last: datetime) -> DataFrame:
-    """Each patient's policies as one row, good for the days from ``first`` to ``last``."""
+def policy_index(tables: Warehouse, first: datetime, last: datetime, n_rows: int = 0) -> DataFrame:
+    """Each patient's policies as one row, good for the days from ``first`` to ``last``.
+
+    Args:
+        n_rows: As for ``period_index``.
+    """
     return period_index(
         insured_periods(tables),
         key="pat_id",
@@ -40,6 +44,7 @@ def policy_index(tables: Warehouse, first: datetime, last: datetime) -> DataFram
         end="policy_end_dt",
         days=(first.date(), last.date()),
         kind=["insurance"],
+        n_rows=n_rows,
     )
 
 
