@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import appointment, patient, session_settings, write_tables
 from turnout.jobs import JOBS
-from turnout.operators.skew import TASK_ROWS_SETTING, SkewedKey
+from turnout.operators.joins import lookup
+from turnout.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, SkewedKey
 from turnout.plans.features import _patient_facts
 from turnout.plans.refresh import published_months
 from turnout.sources import Warehouse
@@ -76,3 +77,35 @@ def assert_bounded_tasks(result, n_rows):
 def test_patient_facts_are_gathered_in_bounded_tasks(spark, source):
     facts = _patient_facts(Warehouse(spark, source), DEFAULT_STUDY, DEFAULT_STUDY.end)
     assert_bounded_tasks(facts, N_PATIENTS)
+
+
+@pytest.fixture(scope="module")
+def walk_ins(tmp_path_factory):
+    """One placeholder patient with all the visits, two at each provider."""
+    visits = [
+        appointment(10_000 * year + n, f"{year}-03-02 09:00", appt_provider_id=n)
+        for n in range(N_PATIENTS)
+        for year in (2013, 2016)
+    ]
+    folder = tmp_path_factory.mktemp("walk-ins")
+    return write_tables(folder, appointments=visits, patients=[patient(1)])
+
+
+def test_a_placeholder_patient_is_published_in_bounded_tasks(spark, walk_ins, tmp_path):
+    with session_settings(spark, {HEAVY_ROWS_SETTING: "50"}):
+        JOBS["feature_table_refresh"](spark, walk_ins, target=str(tmp_path))
+    files = spark.read.parquet(str(tmp_path)).groupBy("_metadata.file_name").count().collect()
+    sizes = [size for _, size in files]
+    assert sum(sizes) == 2 * N_PATIENTS
+    assert max(sizes) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("key", ["id", "if(id % 10 = 0, 0, id)"])
+def test_a_table_too_large_to_broadcast_is_joined_in_bounded_tasks(spark, key):
+    facts = spark.range(0, 1200, numPartitions=12).selectExpr(f"{key} AS k")
+    table = spark.range(1200).selectExpr("id AS k", "-id AS v")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HEAVY_ROWS_SETTING: "50"}
+    with session_settings(spark, settings):
+        joined = lookup(facts, table, "k", n_rows=1200)
+        assert_bounded_tasks(joined, 1200)
+        assert all(row.v == -row.k for row in joined.collect())

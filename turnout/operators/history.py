@@ -2,7 +2,8 @@
 
 No row is ever paired with another. Ordinary keys are shuffled once, into as many tasks as their
 rows need, and read through windows. Heavy keys are first reduced to one row per day, so the
-calendar bounds their windows.
+calendar bounds their windows. Where a measure parts a heavy key into subgroups, such as a patient's
+providers, those are ordinary or heavy in their turn.
 """
 
 from collections.abc import Mapping, Sequence
@@ -80,39 +81,58 @@ def with_history(
     """
 
     def row_by_row(part: DataFrame) -> DataFrame:
-        windows = _windows(measures, [key.name], day)
-        columns = {name: m.combine(m.value).over(windows[name]) for name, m in measures.items()}
-        history = collapse(spread(part, key.name, key.n_rows)).withColumns(columns)
+        together = collapse(spread(part, key.name, key.n_rows))
+        history = _with_windows(together, [key.name], day, measures)
         return per_day(history) if per_day else history
 
     def day_by_day(part: DataFrame) -> DataFrame:
         # These rows are read several times. Storing them saves as many scans of the whole source.
         stored = materialize(collapse(part), "heavy-keys")
-        return with_daily_history(stored, [key.name], day, measures, per_day)
+        of_key = {name: m for name, m in measures.items() if not m.per}
+        # A measure takes its name only at the end, as others may read the column that it replaces.
+        names = {f"_measure_{name}": name for name in measures if name not in of_key}
+        history = stored
+        for per, members in _grains({new: measures[name] for new, name in names.items()}).items():
+            history = _with_subgroup_history(history, key, per, day, members)
+        history = history.drop(*measures).withColumnsRenamed(names)
+        days = daily_history(stored, [key.name], day, of_key)
+        # Once the planner sees how few the days are, the rows need no shuffle to meet them.
+        days = materialize(per_day(days) if per_day else days, "heavy-days")
+        return join_groups(history, days, [key.name, day])
 
     return key.route(rows, ordinary=row_by_row, heavy=day_by_day)
 
 
+def _with_subgroup_history(
+    rows: DataFrame, key: SkewedKey, per: Sequence[str], day: str, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Add measures with the same ``per`` columns to the rows of heavy keys.
+
+    The subgroups can have nearly as many days as there are rows, so only heavy ones go day by day.
+    """
+    labelled = rows.withColumn("_subgroup", F.xxhash64(key.name, *per))
+    subgroup = key.subgroups(labelled, "_subgroup")
+
+    def row_by_row(part: DataFrame) -> DataFrame:
+        together = spread(part, subgroup.name, subgroup.n_rows)
+        return _with_windows(together, [subgroup.name, key.name], day, measures)
+
+    def day_by_day(part: DataFrame) -> DataFrame:
+        return with_daily_history(part, [key.name], day, measures)
+
+    return subgroup.route(labelled, ordinary=row_by_row, heavy=day_by_day).drop(subgroup.name)
+
+
 def with_daily_history(
-    rows: DataFrame,
-    keys: Sequence[str],
-    day: str,
-    measures: Mapping[str, Measure],
-    per_day: Step | None = None,
+    rows: DataFrame, keys: Sequence[str], day: str, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """Add the measures by way of ``daily_history``, leaving the rows as they are.
 
     This is the better plan when all keys have many rows a day, as clinics do.
     """
-    grains: dict[tuple[str, ...], dict[str, Measure]] = {(): {}} if per_day else {}
-    for name, measure in measures.items():
-        grains.setdefault(measure.per, {})[name] = measure
-
     result = rows.drop(*measures)
-    for per, members in grains.items():
+    for per, members in _grains(measures).items():
         days = daily_history(rows, [*keys, *per], day, members)
-        if per_day and not per:
-            days = per_day(days)
         result = join_groups(result, days, [*keys, *per, day])
     return result
 
@@ -133,6 +153,22 @@ def daily_history(
     )
 
 
+def _grains(measures: Mapping[str, Measure]) -> dict[tuple[str, ...], dict[str, Measure]]:
+    grains: dict[tuple[str, ...], dict[str, Measure]] = {}
+    for name, measure in measures.items():
+        grains.setdefault(measure.per, {})[name] = measure
+    return grains
+
+
+def _with_windows(
+    rows: DataFrame, keys: Sequence[str], day: str, measures: Mapping[str, Measure]
+) -> DataFrame:
+    windows = _windows(measures, keys, day)
+    return rows.withColumns(
+        {name: m.combine(m.value).over(windows[name]) for name, m in measures.items()}
+    )
+
+
 def _windows(
     measures: Mapping[str, Measure], keys: Sequence[str], day: str
 ) -> dict[str, WindowSpec]:

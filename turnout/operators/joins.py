@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.columns import named
-from turnout.operators.skew import SkewedKey, shuffle_partitions
+from turnout.operators.skew import SkewedKey, shuffle_partitions, spread, tasks_for
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str | SkewedKey, how: str = "left"
+    facts: DataFrame, table: DataFrame, key: str | SkewedKey, how: str = "left", n_rows: int = 0
 ) -> DataFrame:
     """Join facts, skewed in any way, to a table with one or a few rows per key.
 
@@ -22,6 +22,8 @@ def lookup(
     Args:
         key: The column that both sides share. A plain name is measured on ``facts``.
         how: ``left``, ``inner``, ``semi`` or ``anti``.
+        n_rows: About how many facts there are, if known. A join that shuffles then takes as many
+            tasks as they need, as in ``spread``.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -29,15 +31,22 @@ def lookup(
         key = SkewedKey(facts, key)
     if _fits_broadcast(table):
         return facts.join(F.broadcast(table), key.name, how)
+    n_tasks = tasks_for(facts, n_rows)
+
+    def shuffled(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        if n_tasks > 1:
+            left, right = spread(left, columns, n_rows), spread(right, columns, n_rows)
+        return left.join(right, columns, how)
+
     if not key.heavy_values:
-        return facts.join(table, key.name, how)
+        return shuffled(facts, table, [key.name])
 
-    lanes = F.when(key.is_heavy, shuffle_partitions(facts)).otherwise(1)
+    lanes = F.when(key.is_heavy, max(shuffle_partitions(facts), n_tasks)).otherwise(1)
     # The partition number separates even identical rows and, unlike a random salt, comes out
     # the same when a task is run again.
     dealt = facts.withColumn("_lane", F.spark_partition_id() % lanes)
     repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(repeated, [key.name, "_lane"], how).drop("_lane")
+    return shuffled(dealt, repeated, [key.name, "_lane"]).drop("_lane")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -105,6 +105,10 @@ class SkewedKey:
             F.isnull(self.name) & F.lit(None in self.heavy_values)
         )
 
+    def subgroups(self, rows: DataFrame, name: str) -> "SkewedKey":
+        """A column that parts this key's values further, as a key with the same threshold."""
+        return SkewedKey(rows, name, self._heavy_rows)
+
     def route(self, rows: DataFrame, ordinary: Step, heavy: Step) -> DataFrame:
         """Apply one step to the rows of ordinary values and another to the rest; unite both."""
         if not self.heavy_values:

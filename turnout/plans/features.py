@@ -103,8 +103,9 @@ def _features(rows: DataFrame, tables: Warehouse, study: Study, until: datetime)
             per_day=lambda days: _with_patient(days, patients.result()),
         )
 
-    staffed = with_provider(history, tables["providers"], SkewedKey(rows, "appt_provider_id"))
-    placed = with_distance_band(lookup(staffed, clinics, SkewedKey(rows, "appt_location_id")))
+    provider, clinic = SkewedKey(rows, "appt_provider_id"), SkewedKey(rows, "appt_location_id")
+    staffed = with_provider(history, tables["providers"], provider, patient.n_rows)
+    placed = with_distance_band(lookup(staffed, clinics, clinic, n_rows=patient.n_rows))
     unpacked = placed.select("*", "traits.*", "specialties.*").withColumns(derived)
     first_row = F.greatest("copy_no", "income_no", "distance_no") == 0
     return unpacked.select(*KEYS, "appt_location_id", first_row.alias("first_row"), *COLUMNS)

@@ -16,10 +16,15 @@ from turnout.study import DEFAULT_STUDY, Study
 SPECIALTIES = tuple(rules.TYPED_SPECIALTY_PATTERNS)
 
 
-def with_provider(visits: DataFrame, providers: DataFrame, provider: SkewedKey) -> DataFrame:
+def with_provider(
+    visits: DataFrame, providers: DataFrame, provider: SkewedKey, n_rows: int = 0
+) -> DataFrame:
     """Add ``appt_prov_usual_loc`` and ``specialties``, a struct of flags or null if unknown.
 
     The specialty texts are matched once per provider, not once per appointment.
+
+    Args:
+        n_rows: As for ``lookup``.
     """
     specialties = {
         name: flag(
@@ -35,7 +40,7 @@ def with_provider(visits: DataFrame, providers: DataFrame, provider: SkewedKey)
     )
     at_usual_clinic = F.col("appt_location_id") == F.col("prov_usual_location_id")
     return (
-        lookup(visits, described, provider)
+        lookup(visits, described, provider, n_rows=n_rows)
         .withColumn("appt_prov_usual_loc", flag(at_usual_clinic))
         .drop("prov_usual_location_id")
     )
