@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import appointment, patient, session_settings, write_tables
 from turnout.jobs import JOBS
+from turnout.models.risk import _held_out_risk
 from turnout.operators.joins import lookup
 from turnout.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, SkewedKey
 from turnout.plans.features import _patient_facts
@@ -109,3 +110,7 @@ def test_a_table_too_large_to_broadcast_is_joined_in_bounded_tasks(spark, key):
         joined = lookup(facts, table, "k", n_rows=1200)
         assert_bounded_tasks(joined, 1200)
         assert all(row.v == -row.k for row in joined.collect())
+
+
+def test_the_risks_behind_the_calibration_are_averaged_in_bounded_tasks(spark, source):
+    assert_bounded_tasks(_held_out_risk(Warehouse(spark, source), DEFAULT_STUDY), N_PATIENTS)

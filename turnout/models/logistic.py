@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.models.likelihood import best_weights, store_examples
+from turnout.operators.skew import spread
 from turnout.plans.layout import FEATURE_LEVELS
 from turnout.sources.scratch import release
 
@@ -54,12 +55,16 @@ def predict(
     features: Sequence[str],
     keep: Sequence[str],
     classes: Sequence[str],
+    n_rows: int = 0,
 ) -> DataFrame:
     """One row per appointment with the ``keep`` columns and a ``p_<class>`` per class.
 
     An appointment with several feature rows gets the mean of their probabilities. Scoring is
     plain arithmetic on the coefficients: no vectors are built, and the model with its training
     summary is not shipped to the executors.
+
+    Args:
+        n_rows: About how many rows there are, if known. It only sets the number of tasks.
     """
     scores = [
         _score(intercept, weights.tolist())
@@ -73,7 +78,8 @@ def predict(
     total = sum(map(F.col, odds))
     means = [F.avg(F.col(name) / total).alias(name) for name in odds]
     scored = rows.withColumn("held", _held_indicators(features)).withColumns(odds)
-    return scored.groupBy("appt_id", *keep).agg(*means)
+    together = spread(scored.select("appt_id", *keep, *odds), "appt_id", n_rows)
+    return together.groupBy("appt_id", *keep).agg(*means)
 
 
 def log_loss(model: LogisticRegressionModel, features: Sequence[str], label: Column) -> Column:

@@ -146,7 +146,7 @@ def _held_out_risk(tables: Warehouse, study: Study) -> DataFrame:
     training, held_out = split_by_time(study_features(tables, study), study)
     model = logistic.fit(training, FEATURES, F.col("appt_no_show"), len(_NO_SHOW_CLASSES))
     keep = ["appt_location_id", "appt_date", "appt_no_show"]
-    return logistic.predict(model, held_out, FEATURES, keep, _NO_SHOW_CLASSES)
+    return logistic.predict(model, held_out, FEATURES, keep, _NO_SHOW_CLASSES, held_out.count())
 
 
 def split_by_time(features: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
