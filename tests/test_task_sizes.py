@@ -114,3 +114,8 @@ def test_a_table_too_large_to_broadcast_is_joined_in_bounded_tasks(spark, key):
 
 def test_the_risks_behind_the_calibration_are_averaged_in_bounded_tasks(spark, source):
     assert_bounded_tasks(_held_out_risk(Warehouse(spark, source), DEFAULT_STUDY), N_PATIENTS)
+
+
+def test_a_placeholder_patient_is_scored_in_bounded_tasks(spark, walk_ins):
+    with session_settings(spark, {HEAVY_ROWS_SETTING: "50"}):
+        assert_bounded_tasks(JOBS["no_show_classifier"](spark, walk_ins), N_PATIENTS)
