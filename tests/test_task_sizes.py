@@ -119,3 +119,7 @@ def test_the_risks_behind_the_calibration_are_averaged_in_bounded_tasks(spark, s
 def test_a_placeholder_patient_is_scored_in_bounded_tasks(spark, walk_ins):
     with session_settings(spark, {HEAVY_ROWS_SETTING: "50"}):
         assert_bounded_tasks(JOBS["no_show_classifier"](spark, walk_ins), N_PATIENTS)
+
+
+def test_outcomes_are_scored_in_bounded_tasks(spark, source):
+    assert_bounded_tasks(JOBS["outcome_classifier"](spark, source), N_PATIENTS)

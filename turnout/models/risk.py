@@ -80,7 +80,7 @@ def outcome_classifier(
     training, held_out = split_by_time(features.where(F.isnotnull("outcome")), study)
     label = F.array_position(F.lit(list(OUTCOMES)), F.col("outcome")) - 1
     model = logistic.fit(training, FEATURES, label, len(OUTCOMES))
-    return logistic.predict(model, held_out, FEATURES, ["outcome"], OUTCOMES)
+    return logistic.predict(model, held_out, FEATURES, ["outcome"], OUTCOMES, held_out.count())
 
 
 def reminder_call_list(
