@@ -1,5 +1,6 @@
 """More rows make more tasks, not larger ones, however few shuffle partitions a session has."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -123,3 +124,19 @@ def test_a_placeholder_patient_is_scored_in_bounded_tasks(spark, walk_ins):
 
 def test_outcomes_are_scored_in_bounded_tasks(spark, source):
     assert_bounded_tasks(JOBS["outcome_classifier"](spark, source), N_PATIENTS)
+
+
+def planned_tasks(result, column, capsys):
+    """The numbers of tasks over which the plan spreads rows by a column."""
+    result.explain()
+    shuffle = rf"hashpartitioning\({column}#\d+L, (\d+)\), REPARTITION_BY_NUM"
+    return [int(n) for n in re.findall(shuffle, capsys.readouterr().out)]
+
+
+def test_the_levels_of_a_placeholder_patient_are_counted_in_bounded_tasks(spark, walk_ins, capsys):
+    with session_settings(spark, {HEAVY_ROWS_SETTING: "50"}):
+        rates = JOBS["feature_level_outcome_rates"](spark, walk_ins)
+    [n_tasks] = planned_tasks(rates, "_subgroup", capsys)
+    assert n_tasks >= 2 * N_PATIENTS // TASK_ROWS
+    met = rates.where("feature = 'first_appt_w_prov'").select("feature_level", "n_rows")
+    assert dict(met.collect()) == {"0": N_PATIENTS, "1": N_PATIENTS}
