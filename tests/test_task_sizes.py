@@ -2,15 +2,17 @@
 
 import re
 from collections import Counter
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import appointment, patient, session_settings, write_tables
+from tests.builders import appointment, feature_rows, patient, session_settings, write_tables
 from turnout.jobs import JOBS
 from turnout.models.risk import _held_out_risk
 from turnout.operators.joins import lookup
 from turnout.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, SkewedKey
+from turnout.plans import changes
 from turnout.plans.features import _patient_facts
 from turnout.plans.refresh import published_months
 from turnout.sources import Warehouse
@@ -140,3 +142,24 @@ def test_the_levels_of_a_placeholder_patient_are_counted_in_bounded_tasks(spark,
     assert n_tasks >= 2 * N_PATIENTS // TASK_ROWS
     met = rates.where("feature = 'first_appt_w_prov'").select("feature_level", "n_rows")
     assert dict(met.collect()) == {"0": N_PATIENTS, "1": N_PATIENTS}
+
+
+def test_both_runs_of_a_diff_are_prepared_at_once(spark, source, monkeypatch):
+    both_begun = Barrier(2, timeout=20)
+
+    def features(tables, study):
+        both_begun.wait()
+        return feature_rows(spark, [{"appt_id": study.start.year}])
+
+    monkeypatch.setattr(changes, "study_features", features)
+    diff = changes.feature_refresh_diff(spark, source).select("appt_id", "change_kind")
+    assert dict(diff.collect()) == {2013: "deleted", 2014: "inserted"}
+
+
+def test_the_aggregations_of_a_diff_are_small_enough_to_compile(spark, capsys):
+    old, new = (feature_rows(spark, [{"race": race}]) for race in (1, 2))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        changes.changed_appointments(old, new).explain("codegen")
+    steps = capsys.readouterr().out.split("maxMethodCodeSize:")[1:]
+    [n_bytes] = [int(step.partition(";")[0]) for step in steps if "bit_or" in step]
+    assert n_bytes <= 8_000

@@ -4,8 +4,10 @@ Only each row's id and its values as bits are shuffled. An appointment has a few
 for each way in which its copies and conflicting lookups can fall, so no key is heavy.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,16 @@ def feature_refresh_diff(
         months: How far the start moves.
     """
     tables, moved = Warehouse(spark, source), replace(study, start=add_months(study.start, months))
-    old, new = study_features(tables, study), study_features(tables, moved)
-    return changed_appointments(old, new, tables["appointments"].count())
+
+    @inheritable_thread_target(spark)
+    def moved_features() -> DataFrame:
+        return study_features(tables, moved)
+
+    # Each run's stages fill the cluster while the other run is planned or waits for its last tasks.
+    with ThreadPoolExecutor(max_workers=1) as background:
+        new = background.submit(moved_features)
+        old = study_features(tables, study)
+    return changed_appointments(old, new.result(), tables["appointments"].count())
 
 
 def changed_appointments(old: DataFrame, new: DataFrame, n_appointments: int = 0) -> DataFrame:
@@ -75,10 +85,13 @@ def changed_appointments(old: DataFrame, new: DataFrame, n_appointments: int = 0
         return F.when(F.col("in_one_run")[word].bitwiseAND(mask) != 0, column)
 
     kind = F.when(F.col("n_old_rows") == 0, "inserted").when(F.col("n_new_rows") == 0, "deleted")
+    # Spark does not fuse a step with ``array_compact``. Fused with so many tests, the aggregations
+    # would be too large to compile.
+    changed = F.array_join(F.array_compact(F.array(*map(if_changed, COLUMNS))), ",")
     return compared.where("differs").select(
         "appt_id",
         kind.otherwise("updated").alias("change_kind"),
         "n_old_rows",
         "n_new_rows",
-        F.when(kind.isNull(), F.concat_ws(",", *map(if_changed, COLUMNS))).alias("changed_columns"),
+        F.when(kind.isNull(), changed).alias("changed_columns"),
     )
