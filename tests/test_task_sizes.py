@@ -163,3 +163,11 @@ def test_the_aggregations_of_a_diff_are_small_enough_to_compile(spark, capsys):
     steps = capsys.readouterr().out.split("maxMethodCodeSize:")[1:]
     [n_bytes] = [int(step.partition(";")[0]) for step in steps if "bit_or" in step]
     assert n_bytes <= 8_000
+
+
+def test_the_attendance_of_a_placeholder_patient_takes_bounded_tasks(spark, walk_ins):
+    with session_settings(spark, {HEAVY_ROWS_SETTING: "50"}):
+        history = JOBS["attendance_history"](spark, walk_ins)
+    assert_bounded_tasks(history, 2 * N_PATIENTS)
+    found = Counter(history.select("previous_appointments", "first_appt_w_prov").collect())
+    assert found == {(0, 0): N_PATIENTS, (N_PATIENTS, 1): N_PATIENTS}
