@@ -171,3 +171,12 @@ def test_the_attendance_of_a_placeholder_patient_takes_bounded_tasks(spark, walk
     assert_bounded_tasks(history, 2 * N_PATIENTS)
     found = Counter(history.select("previous_appointments", "first_appt_w_prov").collect())
     assert found == {(0, 0): N_PATIENTS, (N_PATIENTS, 1): N_PATIENTS}
+
+
+def test_the_features_of_a_placeholder_patient_are_paired_in_bounded_tasks(spark, walk_ins, capsys):
+    with session_settings(spark, {HEAVY_ROWS_SETTING: "50"}):
+        pairs = JOBS["feature_redundancy"](spark, walk_ins)
+    [n_tasks] = planned_tasks(pairs, "_subgroup", capsys)
+    assert n_tasks >= 2 * N_PATIENTS // TASK_ROWS
+    strength = {(row.feature_a, row.feature_b): row.cramers_v for row in pairs.collect()}
+    assert strength["days_last_appointment", "first_appt_w_prov"] == pytest.approx(1)
